@@ -1,0 +1,41 @@
+"""Running aggregates over time that don't send a whole key through one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import Literal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
+
+
+def with_earlier(
+    rows: DataFrame, keys: Sequence[str], time: str, measures: Mapping[str, Literal["sum", "max"]]
+) -> DataFrame:
+    """Add ``earlier_<column>``: the sum or maximum over the key's earlier rows, null if it has none.
+
+    ``rows`` has one row per key and time, and neither is null. A window over the key alone would
+    put all rows of a busy key into one task. Here one window runs within each hour, and another
+    over the hourly totals.
+    """
+    hourly = rows.withColumn("_hour", F.expr(f"struct(date({time}), hour({time}))"))
+    key_list = ", ".join(keys)
+
+    def before(function: str, value: str, partition: str, order: str) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"{function}({value}) OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
+
+    carried = hourly.groupBy(*keys, "_hour").agg(
+        *(
+            F.expr(before(function, f"{function}({column})", key_list, "_hour")).alias(f"_carried_{column}")
+            for column, function in measures.items()
+        )
+    )
+    totals = (
+        _COMBINE[function].format(f"_carried_{column}", before(function, column, f"{key_list}, _hour", time))
+        + f" AS earlier_{column}"
+        for column, function in measures.items()
+    )
+    return hourly.join(carried, [*keys, "_hour"]).selectExpr(*rows.columns, *totals)

@@ -1,0 +1,43 @@
+"""Merging new Bronze loads into a keyed Silver table, instead of rebuilding it from all history."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakesmelt.config import KeyList
+from lakesmelt.errors import SchemaError
+from lakesmelt.functions.columns import KEY_COMPLETE, quoted, resolve_keys
+from lakesmelt.functions.conversions import select_as
+from lakesmelt.functions.types import common_type
+from lakesmelt.operators.silver import clean_strings, flag_complete_keys, latest_per_key
+from lakesmelt.tables import TableName, recover_table, replace_table
+
+
+def upsert_silver(load: DataFrame, silver: TableName, keys: KeyList, *, buckets: int | None = None) -> None:
+    """Insert the load's new keys, and replace stored rows by greater versions.
+
+    The result equals a rebuild from all loads, in whatever order and however often they arrive.
+
+    The table is bucketed by its keys, so only the load is shuffled: each task merges one stored
+    bucket with its share of the load. ``buckets`` defaults to the table's own number or, for a new
+    table, to the session's shuffle partitions. Passing another number re-buckets the table.
+    """
+    spark = load.sparkSession
+    key_columns = resolve_keys(load.schema, keys)
+    if not key_columns:
+        raise SchemaError("merging into Silver needs key columns")
+    exists = recover_table(spark, silver)
+    buckets = buckets or (exists and _bucket_count(spark, silver)) or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    # The load is reduced first, so that a key with very many versions cannot swamp its bucket.
+    rows = latest_per_key(clean_strings(load), key_columns).repartition(buckets, *map(quoted, key_columns))
+    if exists:
+        stored = spark.table(silver.sql).drop(KEY_COMPLETE)
+        schema = common_type(stored.schema, rows.schema)
+        rows = latest_per_key(select_as(stored, schema).union(select_as(rows, schema)), resolve_keys(schema, key_columns))
+    replace_table(flag_complete_keys(rows, key_columns), silver, buckets=buckets, bucket_by=key_columns)
+
+
+def _bucket_count(spark: SparkSession, table: TableName) -> int:
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table.sql}").collect()}
+    return int(details.get("Num Buckets", 0))

@@ -1,0 +1,37 @@
+"""Rebuilding the Silver and Gold tables."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from lakesmelt.functions.columns import KEY_COMPLETE, RUN_ID
+from lakesmelt.operators.gold import Mart, numeric_summary
+from lakesmelt.runs import Run
+from lakesmelt.tables import TableName, replace_table
+
+
+@dataclass(frozen=True)
+class SilverCounts:
+    """The size of a written Silver table. ``flagged_rows`` is ``None`` if it has no keys."""
+
+    rows: int
+    flagged_rows: int | None
+
+
+def publish_silver(rows: DataFrame, table: TableName) -> SilverCounts:
+    """Replace the Silver table with the result of ``to_silver``, counting rows as they are written."""
+    keyed = KEY_COMPLETE in rows.columns
+    flagged = F.count_if(~F.col(KEY_COMPLETE) if keyed else F.lit(False))
+    observation = Observation()
+    replace_table(rows.observe(observation, F.count(F.lit(1)).alias("rows"), flagged.alias("flagged")), table)
+    counts = observation.get
+    return SilverCounts(counts.get("rows", 0), counts.get("flagged", 0) if keyed else None)
+
+
+def publish_gold(silver: DataFrame, table: TableName, run: Run, mart: Mart = numeric_summary) -> DataFrame:
+    """Replace the Gold table with ``mart`` of ``silver``, stamped with the run's id, and return it."""
+    replace_table(mart(silver).withColumn(RUN_ID, F.lit(run.id)), table)
+    return silver.sparkSession.table(table.sql)

@@ -1,0 +1,116 @@
+"""Names of the layer tables, and replacing a table without ever showing a half-written one."""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakesmelt.config import DEFAULT_CATALOG
+from lakesmelt.functions.columns import quoted
+
+# A dataset's three tables are <prefix><schema suffix>.<table><table suffix>.
+LAYER_SUFFIXES = {"bronze": ("_bronze", ""), "silver": ("_silver", ""), "gold": ("_gold", "_summary")}
+
+_STAGED = "__staged_"
+
+
+@dataclass(frozen=True)
+class TableName:
+    """A three-part table name. ``str()`` gives it for people, ``sql`` for Spark."""
+
+    catalog: str
+    schema: str
+    name: str
+
+    def __str__(self) -> str:
+        return f"{self.catalog}.{self.schema}.{self.name}"
+
+    @property
+    def schema_sql(self) -> str:
+        return f"{quoted(self.catalog)}.{quoted(self.schema)}"
+
+    @property
+    def sql(self) -> str:
+        return f"{self.schema_sql}.{quoted(self.name)}"
+
+    def with_suffix(self, suffix: str) -> TableName:
+        """The name of another table in the same schema."""
+        return replace(self, name=self.name + suffix)
+
+    def staging(self) -> TableName:
+        """A fresh name under which this table's next version is prepared."""
+        return self.with_suffix(f"{_STAGED}{time.time_ns()}")
+
+
+@dataclass(frozen=True)
+class LayerTables:
+    """The Bronze, Silver and Gold tables of one dataset."""
+
+    bronze: TableName
+    silver: TableName
+    gold: TableName
+
+    def __iter__(self):
+        return iter((self.bronze, self.silver, self.gold))
+
+    def create_schemas(self, spark: SparkSession, storage_root: str = "") -> None:
+        """Create the missing schemas, below ``storage_root`` or else in the catalog's warehouse."""
+        for table in self:
+            location = "LOCATION :folder" if storage_root else ""
+            folder = f"{storage_root.rstrip('/')}/{table.schema}"
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.schema_sql} {location}", {"folder": folder})
+
+
+def layer_tables(spark: SparkSession, catalog: str, schema_prefix: str, table_name: str) -> LayerTables:
+    """Name a dataset's tables. The default catalog, unless configured, is the session's current one."""
+    if catalog == DEFAULT_CATALOG and not spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+        catalog = spark.catalog.currentCatalog()
+    names = {
+        layer: TableName(catalog, schema_prefix + schema_suffix, table_name + table_suffix)
+        for layer, (schema_suffix, table_suffix) in LAYER_SUFFIXES.items()
+    }
+    return LayerTables(**names)
+
+
+def schema_folder(spark: SparkSession, table: TableName) -> str:
+    """The folder of the schema that ``table`` belongs to."""
+    return unquote(spark.catalog.getDatabase(table.schema_sql).locationUri).rstrip("/")
+
+
+def replace_table(rows: DataFrame, table: TableName, *, buckets: int = 0, bucket_by: Sequence[str] = ()) -> None:
+    """Replace the rows and the schema of ``table``, which ``rows`` may itself read.
+
+    The new version is written in full under another name first. Readers keep the old version
+    meanwhile, and a failed write leaves it in place.
+    """
+    staged = table.staging()
+    writer = rows.write.format("parquet")
+    if bucket_by:
+        writer = writer.bucketBy(buckets, *bucket_by)
+    writer.saveAsTable(staged.sql)
+    promote(rows.sparkSession, staged, table)
+
+
+def promote(spark: SparkSession, staged: TableName, table: TableName) -> None:
+    """Let the finished table ``staged`` take the place of ``table``."""
+    spark.sql(f"DROP TABLE IF EXISTS {table.sql}")
+    spark.sql(f"ALTER TABLE {staged.sql} RENAME TO {quoted(table.schema)}.{quoted(table.name)}")
+
+
+def recover_table(spark: SparkSession, table: TableName) -> bool:
+    """Tell whether ``table`` exists, after finishing a promotion that was cut off halfway.
+
+    Jobs that build on a table's earlier content call this, so that they never mistake an
+    interrupted replacement for a first run.
+    """
+    if spark.catalog.tableExists(table.sql):
+        return True
+    listing = spark.sql(f"SHOW TABLES IN {table.schema_sql} LIKE :names", {"names": f"{table.name}{_STAGED}*"})
+    newest = max((row.tableName for row in listing.collect()), default=None)
+    if newest:
+        promote(spark, replace(table, name=newest), table)
+    return newest is not None
