@@ -20,10 +20,10 @@ from lakesmelt.functions.columns import literal, quoted
 from lakesmelt.functions.text_types import text_as
 from lakesmelt.functions.types import common_type, contains, fields_by_name, is_nested, type_sql
 
-# JSON output drops microseconds unless it is told to keep them.
+# JSON that keeps microseconds, and that doesn't depend on the session's settings.
 _EXACT_JSON = (
     "map('timestampFormat', \"yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX\", 'timeZone', 'UTC',"
-    " 'timestampNTZFormat', \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\")"
+    " 'timestampNTZFormat', \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\", 'ignoreNullFields', 'true')"
 )
 
 

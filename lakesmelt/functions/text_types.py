@@ -30,7 +30,8 @@ from lakesmelt.functions.types import common_type, is_nested, type_sql
 _WHOLE = r"[+-]?\d+"
 _PLAIN_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _EXPONENT = r"[eE][+-]?\d+"
-_NUMBER = rf"{_PLAIN_NUMBER}(?:{_EXPONENT})?|NaN|[+-]?Inf(?:inity)?"
+_NOT_FINITE = r"NaN|[+-]?Inf(?:inity)?"
+_NUMBER = rf"{_PLAIN_NUMBER}(?:{_EXPONENT})?|{_NOT_FINITE}"
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIMESTAMP = rf"{_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?"
 _BOOLEAN = r"(?i:true|false)"
@@ -45,24 +46,34 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def type_evidence(text: str) -> str:
-    """SQL aggregate that notes the narrowest type of every value; see ``type_from_evidence``."""
+    """SQL aggregate that notes the narrowest type of every value; see ``type_from_evidence``.
+
+    Pattern matching is the costly part, so cheap tests see to it that most values meet one pattern,
+    and that words too long to be ``Infinity`` meet none.
+    """
     return f"""bit_or(CASE
         WHEN {text} IS NULL THEN 0
-        WHEN {_matches(text, _WHOLE)} THEN CASE
-            WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_BIT["int"]}
-            WHEN try_cast({text} AS bigint) IS NOT NULL THEN {_BIT["bigint"]}
+        WHEN {text} IN ('true', 'false') THEN {_BIT["boolean"]}
+        WHEN {text} > ':' THEN CASE
+            WHEN octet_length({text}) > 8 AND NOT endswith({text}, ' ') THEN {_BIT["string"]}
+            WHEN NOT {_matches(text, f"{_BOOLEAN}|{_NOT_FINITE}")} THEN {_BIT["string"]}
+            WHEN {_matches(text, _BOOLEAN)} THEN {_BIT["boolean"]}
             ELSE {_BIT["double"]} END
+        WHEN contains({text}, '-') AND {_matches(text, _DATE)}
+            THEN IF(try_cast({text} AS date) IS NULL, {_BIT["string"]}, {_BIT["date"]})
+        WHEN NOT contains({text}, '.') AND {_matches(text, _WHOLE)} THEN CASE
+            WHEN try_cast({text} AS bigint) IS NULL THEN {_BIT["double"]}
+            WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_BIT["int"]}
+            ELSE {_BIT["bigint"]} END
         WHEN {_matches(text, _NUMBER)} THEN {_BIT["double"]}
+        WHEN {_matches(text, _TIMESTAMP)} AND try_cast({text} AS timestamp) IS NOT NULL THEN {_BIT["timestamp"]}
         WHEN {_matches(text, _BOOLEAN)} THEN {_BIT["boolean"]}
-        WHEN NOT {_matches(text, _TIMESTAMP)} THEN {_BIT["string"]}
-        WHEN {_matches(text, _DATE)} AND try_cast({text} AS date) IS NOT NULL THEN {_BIT["date"]}
-        WHEN try_cast({text} AS timestamp) IS NOT NULL THEN {_BIT["timestamp"]}
         ELSE {_BIT["string"]} END)"""
 
 
-def type_from_evidence(evidence: int | None) -> DataType:
+def type_from_evidence(evidence: int) -> DataType:
     """The narrowest type that fits all values seen; ``NullType`` if there were none."""
-    seen = [candidate for candidate in _CANDIDATES if (evidence or 0) & _BIT[candidate.simpleString()]]
+    seen = [candidate for candidate in _CANDIDATES if evidence & _BIT[candidate.simpleString()]]
     return reduce(common_type, seen, NullType())
 
 

@@ -180,8 +180,13 @@ class BronzeTable:
 
 def read_bronze(spark: SparkSession, name: TableName) -> DataFrame:
     """All of Bronze in its discovered types, with rescued values back in their columns."""
-    rows = spark.table(name.sql).drop(LOAD_ID)
-    schema = _schema_of(rows.schema, _properties(spark, name))
+    return in_discovered_types(spark.table(name.sql), name)
+
+
+def in_discovered_types(stored: DataFrame, name: TableName) -> DataFrame:
+    """Do what ``read_bronze`` does to any ``stored`` rows of the table, such as a stream of them."""
+    rows = stored.drop(LOAD_ID)
+    schema = _schema_of(rows.schema, _properties(rows.sparkSession, name))
     restored = {}
     for kept, found in zip(schema.stored, storable(schema.discovered), strict=True):
         if kept.dataType != found.dataType:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.functions import paths
+from lakesmelt.operators.skew import sliced_join
 
 # Lake addresses read abfss://CONTAINER@ACCOUNT.HOST/PREFIX.
 LAKE_SCHEME = "abfss://"
@@ -41,11 +42,6 @@ def under_each_ancestor(directories: DataFrame) -> DataFrame:
     return folders.withColumn("below", paths.path_below(F.concat("directory", F.lit("/")), F.col("folder")))
 
 
-def directories_under(inventory: DataFrame, folders: DataFrame) -> DataFrame:
-    """Each ``directory`` with files, once for each of the given ``folder`` values that it lies in."""
-    return under_each_ancestor(inventory.select(directory()).distinct()).join(folders, "folder", "semi")
-
-
 def folder_tree(inventory: DataFrame) -> DataFrame:
     """Files, bytes and freshness of every folder from the containers down, and which are Delta tables."""
     directories = inventory.groupBy(directory()).agg(
@@ -74,12 +70,10 @@ def extension_totals(inventory: DataFrame) -> DataFrame:
 
 
 def list_files(inventory: DataFrame, folders: DataFrame) -> DataFrame:
-    """Every file under each ``folder``, with its relative path and whether a load would skip it.
-
-    The join on the directory is the last step, which lets adaptive execution split a directory
-    that holds a large share of the files.
-    """
-    files = inventory.select("*", directory()).join(directories_under(inventory, folders), "directory")
+    """Every file under each distinct ``folder``, with its relative path and whether a load skips it."""
+    ancestry = under_each_ancestor(inventory.select(directory()).distinct()).select("directory", "folder")
+    wanted = sliced_join(ancestry, folders, "folder", "directory", "semi")
+    files = sliced_join(inventory.select("*", directory()), wanted, "directory", "file_url")
     relative_path = paths.path_below(F.col("file_url"), F.col("folder"))
     return files.select(
         "folder",
@@ -90,6 +84,13 @@ def list_files(inventory: DataFrame, folders: DataFrame) -> DataFrame:
     )
 
 
+def landings(inventory: DataFrame, folders: DataFrame) -> DataFrame:
+    """The visible ``files`` and ``bytes`` that each ``folder`` gained at each ``time``."""
+    visible = list_files(inventory, folders).where("NOT is_hidden")
+    moments = visible.groupBy("folder", F.col("modified_at").alias("time"))
+    return moments.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+
+
 def count_files(inventory: DataFrame) -> DataFrame:
     """``files_found`` at any depth for every ``folder`` that has files."""
     directories = inventory.groupBy(directory()).agg(F.count("*").alias("files"))
@@ -99,18 +100,18 @@ def count_files(inventory: DataFrame) -> DataFrame:
 def discovery_records(inventory: DataFrame, folders: DataFrame) -> DataFrame:
     """For each distinct ``folder`` that is a lake address: its parts, file count and extensions."""
     kinds = inventory.groupBy(directory(), paths.extension(own_name()).alias("extension")).count()
-    contents = under_each_ancestor(kinds).join(folders, "folder", "semi").groupBy("folder")
-    contents = contents.agg(F.sum("count").alias("files"), F.sort_array(F.collect_set("extension")).alias("extensions"))
+    kinds = under_each_ancestor(kinds).groupBy("folder", "extension").agg(F.sum("count").alias("files"))
     address = F.concat("folder", F.lit("/"))
-    records = folders.where(address.rlike(_ADDRESS)).join(contents, "folder", "left")
-    return records.select(
+    contents = folders.where(address.rlike(_ADDRESS)).join(kinds, "folder", "left")
+    records = contents.groupBy("folder").agg(
         address.alias("abfss_path"),
         F.regexp_extract(address, _ADDRESS, 2).alias("storage_account"),
         F.regexp_extract(address, _ADDRESS, 1).alias("container"),
         F.regexp_extract(address, _ADDRESS, 3).alias("prefix"),
-        F.coalesce("files", F.lit(0)).alias("files_found"),
-        F.coalesce("extensions", F.array()).alias("detected_formats"),
+        F.coalesce(F.sum("files"), F.lit(0)).alias("files_found"),
+        F.sort_array(F.collect_list("extension")).alias("detected_formats"),
     )
+    return records.drop("folder")
 
 
 def formats_by_direct_children(inventory: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from lakesmelt.functions.reshape import rows_sql
 from lakesmelt.operators.silver import clean_strings
 
 # White space that cleaning leaves in place: tab, CR, LF and the no-break space.
-_RESIDUAL_SPACE = "\t\r\n "
+_RESIDUAL_SPACE = "\t\r\n\N{NO-BREAK SPACE}"
 # Distinct counts use 2**15 registers, for a standard error of about 0.6%.
 _SKETCH_BITS = 15
 
@@ -34,7 +34,7 @@ def cleanup_report(bronze: DataFrame) -> DataFrame:
     Null, blank, trimmed and unchanged values add up to the run's rows. ``residual_values`` still
     start or end with other white space afterwards.
     """
-    rows = []
+    rows, residual = [], ", ".join(map(literal, _RESIDUAL_SPACE))
     for name in business_columns(bronze.schema, StringType):
         value, trimmed = quoted(name), f"trim({quoted(name)})"
         conditions = (
@@ -42,7 +42,7 @@ def cleanup_report(bronze: DataFrame) -> DataFrame:
             f"{trimmed} = ''",
             f"{trimmed} != '' AND {trimmed} != {value}",
             f"{trimmed} != '' AND {trimmed} = {value}",
-            f"{trimmed} RLIKE " + literal(rf"(?s)\A(?:[{_RESIDUAL_SPACE}]|.*+(?<=[{_RESIDUAL_SPACE}]))"),
+            f"left({trimmed}, 1) IN ({residual}) OR right({trimmed}, 1) IN ({residual})",
         )
         rows.append([literal(name), *(f"count_if({condition})" for condition in conditions)])
     counts = ", ".join(f"{kind}_values bigint" for kind in ("null", "blank", "trimmed", "unchanged", "residual"))

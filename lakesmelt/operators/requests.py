@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from lakesmelt import config
 from lakesmelt.functions import paths
 from lakesmelt.operators import inventory as lake
-from lakesmelt.operators.running import with_earlier
-from lakesmelt.session import materialize
+from lakesmelt.operators.skew import sliced_join, with_earlier
 from lakesmelt.tables import LAYER_SUFFIXES
 
 _DEFAULTS = {
@@ -106,36 +105,19 @@ def workloads(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     """The visible files and bytes that each request has to read.
 
     A batch request reads all that its folder held at its time. A streaming request reads what
-    landed since the previous streaming request with the same folder and checkpoint root. Both follow
-    from each folder's running totals, so that requests are never paired with files.
+    landed since the previous streaming request with the same folder and checkpoint root. Both are
+    read off the folder's running totals, so that requests are never paired with files.
     """
     asked = _with_defaults(requests).withColumnRenamed("requested_at", "time")
-    held = _held_at(asked.select("folder", "time"), requested_folders(requests), inventory)
-    # Of several streaming requests at one moment, the first takes all new files.
-    firsts = asked.where(_is_streaming()).groupBy("folder", "checkpoint_root", "time")
-    firsts = firsts.agg(F.min("request_id").alias("request_id")).join(held, ["folder", "time"])
-    # Totals only grow, so the greatest earlier total is that of the previous request.
-    streamed = with_earlier(firsts, ["folder", "checkpoint_root"], "time", {"files": "max", "bytes": "max"}).selectExpr(
-        "request_id", "files - coalesce(earlier_files, 0) AS files", "bytes - coalesce(earlier_bytes, 0) AS bytes"
-    )
-    batched = asked.where(~_is_streaming()).join(held, ["folder", "time"]).select(streamed.columns)
-    sized = requests.select("request_id").join(streamed.union(batched), "request_id", "left")
-    return sized.selectExpr("request_id", "coalesce(files, 0) AS files_to_read", "coalesce(bytes, 0) AS bytes_to_read")
-
-
-def _held_at(moments: DataFrame, folders: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The visible ``files`` and ``bytes`` that had landed at each distinct ``folder`` and ``time``."""
-    visible = inventory.where(~paths.is_hidden(lake.own_name()))
-    directories = lake.directories_under(visible, folders).where(~paths.is_hidden(F.col("below")))
-    landings = visible.select(lake.directory(), "modified_at", "size_bytes").join(directories, "directory")
-    events = landings.selectExpr("folder", "modified_at AS time", "1 AS files", "size_bytes AS bytes", "false AS asked")
-    events = events.union(moments.selectExpr("folder", "time", "0", "0", "true"))
-    timeline = events.groupBy("folder", "time").agg(
-        F.sum("files").alias("files"), F.sum("bytes").alias("bytes"), F.bool_or("asked").alias("asked")
-    )
-    running = with_earlier(materialize(timeline), ["folder"], "time", {"files": "sum", "bytes": "sum"})
-    totals = ("files + coalesce(earlier_files, 0) AS files", "bytes + coalesce(earlier_bytes, 0) AS bytes")
-    return materialize(running.where("asked").selectExpr("folder", "time", *totals))
+    order = ["time", "request_id"]
+    streaming = with_earlier(asked.where(_is_streaming()), ["folder", "checkpoint_root"], order, {"time": "max"})
+    ends = asked.selectExpr("folder", "time", "request_id", "1 AS sign")
+    starts = streaming.where("earlier_time IS NOT NULL").selectExpr("folder", "earlier_time", "request_id", "-1")
+    # Landings have no request id, and so come before the requests of the same moment.
+    timeline = lake.landings(inventory, requested_folders(requests)).unionByName(ends.union(starts), True)
+    running = with_earlier(timeline, ["folder"], order, {"files": "sum", "bytes": "sum"})
+    totals = (F.expr(f"coalesce(sum(sign * earlier_{unit}), 0) AS {unit}_to_read") for unit in ("files", "bytes"))
+    return running.where("request_id IS NOT NULL").groupBy("request_id").agg(*totals)
 
 
 def _with_defaults(requests: DataFrame) -> DataFrame:
@@ -143,8 +125,7 @@ def _with_defaults(requests: DataFrame) -> DataFrame:
 
 
 def _with_folder_facts(requests: DataFrame, facts: DataFrame) -> DataFrame:
-    """Attach one row of ``facts`` per folder. Adaptive execution splits a much-requested folder."""
-    return _with_defaults(requests).join(facts.where("folder != ''"), "folder", "left")
+    return sliced_join(_with_defaults(requests), facts.where("folder != ''"), "folder", "request_id", "left")
 
 
 def _is_streaming() -> Column:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesmelt import storage
 from lakesmelt.config import KeyList
 from lakesmelt.errors import SchemaError
 from lakesmelt.functions.columns import KEY_COMPLETE, quoted, resolve_keys
@@ -12,32 +15,46 @@ from lakesmelt.functions.types import common_type
 from lakesmelt.operators.silver import clean_strings, flag_complete_keys, latest_per_key
 from lakesmelt.tables import TableName, recover_table, replace_table
 
+# The table is split into twice as many buckets whenever they have grown beyond this size.
+MAX_BUCKET_BYTES = 512 * 1024**2
+
 
-def upsert_silver(load: DataFrame, silver: TableName, keys: KeyList, *, buckets: int | None = None) -> None:
+def upsert_silver(load: DataFrame, silver: TableName, keys: KeyList, *, start_over: bool = False) -> None:
     """Insert the load's new keys, and replace stored rows by greater versions.
 
     The result equals a rebuild from all loads, in whatever order and however often they arrive.
+    ``start_over`` makes this load the first, whatever the table holds.
 
     The table is bucketed by its keys, so only the load is shuffled: each task merges one stored
-    bucket with its share of the load. ``buckets`` defaults to the table's own number or, for a new
-    table, to the session's shuffle partitions. Passing another number re-buckets the table.
+    bucket with its share of the load, and the new version replaces the old one as a whole.
     """
     spark = load.sparkSession
     key_columns = resolve_keys(load.schema, keys)
     if not key_columns:
         raise SchemaError("merging into Silver needs key columns")
-    exists = recover_table(spark, silver)
-    buckets = buckets or (exists and _bucket_count(spark, silver)) or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merging = not start_over and recover_table(spark, silver)
+    buckets = _buckets_for(spark, silver) if merging else _fewest_buckets(spark)
 
     # The load is reduced first, so that a key with very many versions cannot swamp its bucket.
     rows = latest_per_key(clean_strings(load), key_columns).repartition(buckets, *map(quoted, key_columns))
-    if exists:
+    if merging:
         stored = spark.table(silver.sql).drop(KEY_COMPLETE)
         schema = common_type(stored.schema, rows.schema)
-        rows = latest_per_key(select_as(stored, schema).union(select_as(rows, schema)), resolve_keys(schema, key_columns))
+        both = select_as(stored, schema).union(select_as(rows, schema))
+        rows = latest_per_key(both, resolve_keys(schema, key_columns))
     replace_table(flag_complete_keys(rows, key_columns), silver, buckets=buckets, bucket_by=key_columns)
 
 
-def _bucket_count(spark: SparkSession, table: TableName) -> int:
+def _fewest_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _buckets_for(spark: SparkSession, table: TableName) -> int:
+    """The table's number of buckets, doubled as often as its size calls for and Spark allows."""
     details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table.sql}").collect()}
-    return int(details.get("Num Buckets", 0))
+    buckets = int(details.get("Num Buckets", 0)) or _fewest_buckets(spark)
+    size = storage.count_bytes(spark, unquote(details["Location"]))
+    limit = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    while size > buckets * MAX_BUCKET_BYTES and 2 * buckets <= limit:
+        buckets *= 2
+    return buckets

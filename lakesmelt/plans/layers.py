@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -12,6 +13,8 @@ from lakesmelt.operators.gold import Mart, numeric_summary
 from lakesmelt.runs import Run
 from lakesmelt.tables import TableName, replace_table
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SilverCounts:
@@ -27,8 +30,10 @@ def publish_silver(rows: DataFrame, table: TableName) -> SilverCounts:
     flagged = F.count_if(~F.col(KEY_COMPLETE) if keyed else F.lit(False))
     observation = Observation()
     replace_table(rows.observe(observation, F.count(F.lit(1)).alias("rows"), flagged.alias("flagged")), table)
-    counts = observation.get
-    return SilverCounts(counts.get("rows", 0), counts.get("flagged", 0) if keyed else None)
+    observed = observation.get
+    counts = SilverCounts(observed["rows"], observed["flagged"] if keyed else None)
+    _log.info("%s now has %d rows", table, counts.rows)
+    return counts
 
 
 def publish_gold(silver: DataFrame, table: TableName, run: Run, mart: Mart = numeric_summary) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NullType, StringType, StructField, StructType
 
 from lakesmelt.functions import csv_text
-from lakesmelt.functions.columns import SOURCE_FILE, literal, quoted
+from lakesmelt.functions.columns import SOURCE_FILE, literal, quoted, quoted_list
 from lakesmelt.functions.text_types import type_evidence, type_from_evidence
 from lakesmelt.session import materialize
 from lakesmelt.sources.files import (
@@ -95,6 +95,10 @@ def _discover_types(rows: DataFrame, names: list[str], known: StructType) -> lis
     """Test all values in one pass, skipping the columns that are already known to be text."""
     settled = {field.name.lower() for field in known if isinstance(field.dataType, StringType)}
     open_names = [name for name in names if name.lower() not in settled]
-    evidence = rows.selectExpr(*(type_evidence(quoted(name)) for name in open_names)).first() if open_names else ()
-    found = dict(zip(open_names, map(type_from_evidence, evidence), strict=True))
+    found = dict.fromkeys(open_names, NullType())
+    if open_names:
+        # One row per cell keeps the generated code small, however many columns there are.
+        cells = rows.selectExpr(f"posexplode(array({quoted_list(open_names)})) AS (place, cell)")
+        for place, evidence in cells.groupBy("place").agg(F.expr(type_evidence("cell"))).collect():
+            found[open_names[place]] = type_from_evidence(evidence)
     return [StructField(name, found.get(name, StringType())) for name in names]

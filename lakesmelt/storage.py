@@ -41,6 +41,12 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getFileCount()
 
 
+def count_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files at any depth below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small JSON document to a new file. An existing file is never replaced."""
     file_system, location = _locate(spark, path)

@@ -6,21 +6,27 @@ the tables always equal those of a batch rebuild.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmelt.config import KeyList
-from lakesmelt.functions.columns import business_columns, quoted
+from lakesmelt.functions.columns import RUN_ID, business_columns, quoted
 from lakesmelt.functions.conversions import as_text, canonical
+from lakesmelt.operators.bronze import in_discovered_types
 from lakesmelt.operators.gold import Mart, numeric_summary
 from lakesmelt.operators.silver import clean_strings
 from lakesmelt.operators.upsert import upsert_silver
 from lakesmelt.plans.layers import publish_gold
 from lakesmelt.runs import Run
-from lakesmelt.streaming.queries import drain_in_batches, drain_to_table
+from lakesmelt.streaming.queries import drain_in_batches, drain_to_table, table_stream
 from lakesmelt.streaming.totals import keep_table_current
-from lakesmelt.tables import TableName
+from lakesmelt.tables import TableName, forget_cached_files
+
+
+def stream_bronze(spark: SparkSession, table: TableName) -> DataFrame:
+    """The rows of a Bronze table as they are loaded, in the types discovered when the stream starts."""
+    return in_discovered_types(table_stream(spark, table), table)
 
 
 def first_sightings(bronze: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def feed_silver(bronze: DataFrame, silver: TableName, checkpoint: str) -> None:
 def maintain_summary(bronze: DataFrame, gold: TableName, checkpoint: str, run: Run) -> None:
     """Keep the generic Gold row current. Each batch adds only its new tuples to the running figures."""
     summary = numeric_summary(first_sightings(bronze))
-    keep_table_current(summary.withColumn("_run_id", F.lit(run.id)), gold, checkpoint)
+    keep_table_current(summary.withColumn(RUN_ID, F.lit(run.id)), gold, checkpoint)
 
 
 def maintain_mart(
@@ -55,11 +61,9 @@ def maintain_mart(
     steps give the same tables when a batch is repeated.
     """
 
-    def handle(batch: DataFrame, _number: int) -> None:
-        upsert_silver(batch, silver, keys)
+    def handle(batch: DataFrame, number: int) -> None:
+        upsert_silver(batch, silver, keys, start_over=number == 0)
         publish_gold(batch.sparkSession.table(silver.sql), gold, run, mart)
 
     drain_in_batches(bronze, checkpoint, handle)
-    for table in (silver, gold):
-        if bronze.sparkSession.catalog.tableExists(table.sql):
-            bronze.sparkSession.catalog.refreshTable(table.sql)
+    forget_cached_files(bronze.sparkSession, silver, gold)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lakesmelt.session import settings
 from lakesmelt.storage import literal_path
-from lakesmelt.tables import TableName
+from lakesmelt.tables import TableName, forget_cached_files
 
 # State here is never expired, so it is kept on disk and only its changes are checkpointed.
 _STATE_SETTINGS = {
@@ -29,10 +29,15 @@ def file_stream(spark: SparkSession, folder: str, as_format: str, schema: Struct
     return spark.readStream.load(literal_path(folder), as_format, schema, maxFileAge=_ANY_AGE, **options)
 
 
+def table_stream(spark: SparkSession, table: TableName) -> DataFrame:
+    """Stream the files of a table. One that a repeated load has replaced meanwhile is passed over."""
+    return spark.readStream.options(maxFileAge=_ANY_AGE, ignoreMissingFiles=True).table(table.sql)
+
+
 def drain_to_table(stream: DataFrame, checkpoint: str, table: TableName) -> None:
     """Append all available rows to ``table``, exactly once."""
     _drain(stream, checkpoint, lambda writer: writer.toTable(table.sql, "parquet", "append"))
-    stream.sparkSession.catalog.refreshTable(table.sql)
+    forget_cached_files(stream.sparkSession, table)
 
 
 def drain_in_batches(

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 
 from lakesmelt.operators.inventory import extension_totals
 from lakesmelt.streaming.queries import drain_in_batches
-from lakesmelt.tables import TableName, replace_table
+from lakesmelt.tables import TableName, forget_cached_files, replace_table
 
 
 def keep_table_current(totals: DataFrame, table: TableName, checkpoint: str) -> None:
     """Replace ``table`` with the aggregation's whole result after each batch."""
     drain_in_batches(totals, checkpoint, lambda result, _number: replace_table(result, table), "complete")
-    if totals.sparkSession.catalog.tableExists(table.sql):
-        totals.sparkSession.catalog.refreshTable(table.sql)
+    forget_cached_files(totals.sparkSession, table)
 
 
 def maintain_folder_totals(arrivals: DataFrame, table: TableName, checkpoint: str) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -54,7 +54,7 @@ class LayerTables:
     silver: TableName
     gold: TableName
 
-    def __iter__(self):
+    def __iter__(self) -> Iterator[TableName]:
         return iter((self.bronze, self.silver, self.gold))
 
     def create_schemas(self, spark: SparkSession, storage_root: str = "") -> None:
@@ -101,6 +101,13 @@ def promote(spark: SparkSession, staged: TableName, table: TableName) -> None:
     spark.sql(f"ALTER TABLE {staged.sql} RENAME TO {quoted(table.schema)}.{quoted(table.name)}")
 
 
+def forget_cached_files(spark: SparkSession, *tables: TableName) -> None:
+    """Let ``spark`` see what another session, such as that of a stream, has written to the tables."""
+    for table in tables:
+        if spark.catalog.tableExists(table.sql):
+            spark.catalog.refreshTable(table.sql)
+
+
 def recover_table(spark: SparkSession, table: TableName) -> bool:
     """Tell whether ``table`` exists, after finishing a promotion that was cut off halfway.
 
