@@ -2,15 +2,18 @@
 
 from lakesmelt.config import RunConfig
 from lakesmelt.errors import ConfigError, LakesmeltError, SchemaError, SourceError
-from lakesmelt.operators.bronze import read_bronze
 from lakesmelt.operators.gold import numeric_summary
 from lakesmelt.operators.silver import to_silver
 from lakesmelt.plans.launch import Launch, LaunchRefused, launch
+from lakesmelt.plans.many import run_many
 from lakesmelt.plans.run import RunSummary, ingest, run_layers, tables_of
 from lakesmelt.plans.trial import TrialReport, trial_run
+from lakesmelt.sources.folder import DiscoveryRecord, discover
+from lakesmelt.tables.bronze import read_bronze
 
 __all__ = [
     "ConfigError",
+    "DiscoveryRecord",
     "LakesmeltError",
     "Launch",
     "LaunchRefused",
@@ -19,11 +22,13 @@ __all__ = [
     "SchemaError",
     "SourceError",
     "TrialReport",
+    "discover",
     "ingest",
     "launch",
     "numeric_summary",
     "read_bronze",
     "run_layers",
+    "run_many",
     "tables_of",
     "to_silver",
     "trial_run",

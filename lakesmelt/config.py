@@ -19,6 +19,9 @@ INCREMENTAL = "incremental"
 FULL_REFRESH = "full_refresh"
 WRITE_MODES = (INCREMENTAL, FULL_REFRESH)
 
+# A dataset's three tables are <prefix><schema suffix>.<table><table suffix>.
+LAYER_SUFFIXES = {"bronze": ("_bronze", ""), "silver": ("_silver", ""), "gold": ("_gold", "_summary")}
+
 # Folder names of the streaming engine's state: the default root below the source, and its children.
 CHECKPOINT_FOLDER = "_checkpoints"
 SCHEMA_FOLDER = "bronze_schema"
@@ -50,6 +53,8 @@ class RunConfig:
         write_mode: ``incremental`` appends to Bronze, ``full_refresh`` replaces it.
         storage_root: Folder in which missing schemas are created; the catalog's warehouse if empty.
         column_types: SQL types that overrule discovery for the named columns.
+        fail_on_unfit_values: Refuse a load with a value that doesn't fit its column's stored type,
+            instead of keeping the value in ``_rescued``.
         max_files_per_batch: Files that the streaming engine commits at a time.
         keep_incomplete_keys: Keep every row with a null key column instead of one per key.
         drop_null_columns: Leave columns without a single value out of Silver.
@@ -67,6 +72,7 @@ class RunConfig:
     write_mode: str = INCREMENTAL
     storage_root: str = ""
     column_types: Mapping[str, str] = field(default_factory=dict)
+    fail_on_unfit_values: bool = False
     max_files_per_batch: int = 20_000
     keep_incomplete_keys: bool = False
     drop_null_columns: bool = False

@@ -23,6 +23,10 @@ RESCUED = "_rescued"
 CORRUPT_RECORD = "_corrupt_record"
 BOOKKEEPING = (LOAD_ID, RESCUED, CORRUPT_RECORD)
 
+# A Silver table that is fed bit by bit: each tuple's fingerprint, and the batch that brought it.
+DIGEST = "_digest"
+ARRIVAL = "_arrival"
+
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, so that dots and spaces in it are just characters."""

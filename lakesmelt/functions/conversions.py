@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
@@ -96,6 +98,13 @@ def select_as(rows: DataFrame, schema: StructType | str) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
+def with_replaced(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """``rows`` with the named columns replaced, in place, by SQL expressions."""
+    if not values:
+        return rows
+    return rows.selectExpr(*(f"{values.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))
+
+
 def _converted_struct(value: str, source: StructType, target: StructType) -> str:
     parts = [f"{value}.{quoted(name)}" for name in source.names]
     if len(fields_by_name(source)) < len(source):

@@ -19,9 +19,9 @@ def nonblank_lines(body: Column) -> Column:
 
 
 def header_line(body: Column) -> Column:
-    """The first nonblank line of a file's text, or null, found without splitting the rest."""
-    line = F.regexp_extract(body, r"\A(?:[ \t]*+\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
-    return F.when(~is_blank(line), line)
+    """The first nonblank line of a file's text, without a byte order mark; null if there is none."""
+    line = F.regexp_extract(body, r"\A\x{FEFF}?+(?:[ \t]*+(?:[\r\n]|\z))*+([^\r\n]*+)", 1)
+    return F.nullif(line, F.lit(""))
 
 
 def field_count(line: Column) -> Column:

@@ -13,6 +13,9 @@ DELTA_LOG = "_delta_log"
 # Suffixes that Spark decompresses by itself, and other extensions in use for JSON lines.
 COMPRESSION_SUFFIXES = ("gz", "bz2", "zst")
 JSON_ALIASES = ("jsonl", "ndjson")
+# Lake addresses read abfss://CONTAINER@ACCOUNT.HOST/PREFIX.
+LAKE_SCHEME = "abfss://"
+LAKE_ADDRESS = rf"(?s)\A{LAKE_SCHEME}([^/@.]+)@([^/@.]+)\.[^/]*/(.*)"
 
 
 def without_trailing_slashes(path: Column) -> Column:

@@ -1,6 +1,6 @@
 """Ready-made jobs over a lake's own tables: payments, accounts, readings, inventory and requests.
 
 Each job takes a session and the folder that holds the tables as ``<name>.parquet``, and returns a
-DataFrame. Jobs that publish tables do so in schemas of their own, in the cluster's shared folder.
-Beside each module, ``*_sql`` states the same results in DuckDB's SQL, as a second opinion.
+DataFrame. ``lake`` says where jobs publish their tables. Beside each module, ``*_sql`` states the
+same results in DuckDB's SQL, as a second opinion for the tests.
 """

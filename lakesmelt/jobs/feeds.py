@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from lakesmelt import storage
 from lakesmelt.functions.types import storable
-from lakesmelt.jobs.lake import new_layers, read_table
+from lakesmelt.jobs.lake import output_layers, read_table
 from lakesmelt.operators import source_reports
 from lakesmelt.session import report_frame, scratch_folder
 from lakesmelt.sources.json_files import infer_json_schema
-from lakesmelt.tables import replace_table
+from lakesmelt.tables.replace import replace_table
 
 
 def shipment_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def shipment_field_preview(spark: SparkSession, data_dir: str, fraction: float =
 
 def invoice_column_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return how the invoice feed's columns grew from delivery to delivery."""
-    table = new_layers(spark, "invoices").bronze.with_suffix("_columns")
+    table = output_layers(spark, "invoices").bronze.with_suffix("_columns")
     replace_table(source_reports.column_history(read_table(spark, data_dir, "csv_files")), table)
     return spark.table(table.sql)
 

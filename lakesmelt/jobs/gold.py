@@ -8,40 +8,39 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmelt.config import KeyList
 from lakesmelt.functions.columns import RUN_ID
-from lakesmelt.jobs.lake import QUARTER_CLOSE, new_layers, read_table
+from lakesmelt.jobs.lake import QUARTER_CLOSE, output_layers, read_table
 from lakesmelt.jobs.silver import build_silver, latest_accounts
 from lakesmelt.operators import marts
 from lakesmelt.operators.gold import Mart, numeric_summary, quantile_summary, summary_columns, summary_history
 from lakesmelt.operators.silver import to_silver
-from lakesmelt.plans.layers import publish_gold, publish_silver
 from lakesmelt.runs import Run
+from lakesmelt.tables.publish import publish_gold, publish_silver
 
 
 def readings_summary(spark: SparkSession, data_dir: str, started_at: datetime = QUARTER_CLOSE) -> DataFrame:
     """Count, average, minimum and maximum of the readings' int, bigint, float and double columns."""
     readings = read_table(spark, data_dir, "meter_readings")
-    return publish_gold(readings, new_layers(spark, "readings").gold, Run.starting(started_at))
+    return publish_gold(readings, output_layers(spark, "readings").gold, Run.starting(started_at))
 
 
 def readings_summary_of_small_and_decimal_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise all numeric columns of the readings, and return those that the default leaves out."""
     readings, mart = read_table(spark, data_dir, "meter_readings"), partial(numeric_summary, all_numeric_types=True)
-    gold = publish_gold(readings, new_layers(spark, "readings").gold, Run.starting(), mart)
+    gold = publish_gold(readings, output_layers(spark, "readings").gold, Run.starting(), mart)
     return gold.drop(*numeric_summary(readings).columns, RUN_ID)
 
 
 def accounts_row_count(spark: SparkSession, data_dir: str, started_at: datetime = QUARTER_CLOSE) -> DataFrame:
     """Gold of the accounts, which have no numeric business column: the number of Silver rows."""
-    tables = new_layers(spark, "accounts")
+    tables = output_layers(spark, "accounts")
     silver = build_silver(read_table(spark, data_dir, "bronze_accounts"), tables, "account_code")
     return publish_gold(silver, tables.gold, Run.starting(started_at))
 
 
 def latest_payments_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the payments' Silver by id, then its generic Gold row; return that with Silver's size."""
-    tables = new_layers(spark, "payments")
+    tables = output_layers(spark, "payments")
     counts = publish_silver(to_silver(read_table(spark, data_dir, "bronze_payments"), "id"), tables.silver)
     gold = publish_gold(spark.table(tables.silver.sql), tables.gold, Run.starting())
     return gold.drop(RUN_ID).select(F.lit(counts.rows).cast("bigint").alias("silver_rows"), "*")
@@ -49,18 +48,19 @@ def latest_payments_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_by_region_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current payments by region and booking day. A corrected payment counts once, as corrected."""
-    return _payments_mart(spark, data_dir, "id", marts.payments_by_region_and_day)
+    return _payments_mart(spark, data_dir, marts.payments_by_region_and_day)
 
 
 def payments_by_account_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current payments by the current tier and region of the account that paid."""
     mart = partial(marts.payments_by_account_tier, accounts=latest_accounts(spark, data_dir))
-    return _payments_mart(spark, data_dir, "id", mart)
+    return _payments_mart(spark, data_dir, mart)
 
 
 def payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tails of each numeric column of the distinct payments."""
-    return _payments_mart(spark, data_dir, (), quantile_summary)
+    distinct, gold = to_silver(read_table(spark, data_dir, "bronze_payments")), output_layers(spark, "payments").gold
+    return publish_gold(distinct, gold, Run.starting(), quantile_summary).drop(RUN_ID)
 
 
 def payment_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def payment_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select(RUN_ID, "silver_rows", *summary_columns("amount", "quantity"))
 
 
-def _payments_mart(spark: SparkSession, data_dir: str, keys: KeyList, mart: Mart) -> DataFrame:
-    tables = new_layers(spark, "payments")
-    silver = build_silver(read_table(spark, data_dir, "bronze_payments"), tables, keys)
+def _payments_mart(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
+    tables = output_layers(spark, "payments")
+    silver = build_silver(read_table(spark, data_dir, "bronze_payments"), tables, "id")
     return publish_gold(silver, tables.gold, Run.starting(), mart).drop(RUN_ID)

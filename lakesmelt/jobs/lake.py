@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +10,32 @@ from lakesmelt.config import DEFAULT_CATALOG
 from lakesmelt.session import scratch_folder, unique_name
 from lakesmelt.tables import LayerTables, layer_tables
 
-QUARTER_CLOSE = datetime(2025, 4, 1, 6, 0, tzinfo=timezone.utc)
+QUARTER_CLOSE = datetime(2025, 4, 1, 6, 0, tzinfo=UTC)
 """The start with which jobs stamp their tables unless given another: the close of the lake's quarter."""
 
+SCHEMA_PREFIX_SETTING = "spark.lakesmelt.schemaPrefix"
+"""The session setting that names the schemas in which jobs publish. Unset, each job gets new ones."""
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder of one of the lake's tables."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the lake's tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def scratch_schemas(spark: SparkSession, label: str) -> dict[str, str]:
+    """The ``schema_prefix`` and ``storage_root`` of schemas that nothing else uses, in the shared folder."""
+    return {"schema_prefix": unique_name("job"), "storage_root": scratch_folder(spark, label)}
 
 
-def new_layers(spark: SparkSession, table_name: str) -> LayerTables:
-    """Create three empty schemas that no other job uses, and name a dataset's tables in them."""
-    tables = layer_tables(spark, DEFAULT_CATALOG, unique_name("job"), table_name)
-    tables.create_schemas(spark, scratch_folder(spark, table_name))
+def output_layers(spark: SparkSession, table_name: str) -> LayerTables:
+    """Name the tables in which a job publishes a dataset, and create their schemas if missing."""
+    named = spark.conf.get(SCHEMA_PREFIX_SETTING, None)
+    target = {"schema_prefix": named, "storage_root": ""} if named else scratch_schemas(spark, table_name)
+    tables = layer_tables(spark, DEFAULT_CATALOG, target["schema_prefix"], table_name)
+    tables.create_schemas(spark, target["storage_root"])
     return tables

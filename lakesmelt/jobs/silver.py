@@ -11,11 +11,11 @@ from lakesmelt.config import KeyList
 from lakesmelt.errors import SchemaError
 from lakesmelt.functions.columns import KEY_COMPLETE, business_columns, literal, quoted
 from lakesmelt.functions.reshape import rows_sql
-from lakesmelt.jobs.lake import new_layers, read_table
+from lakesmelt.jobs.lake import output_layers, read_table
 from lakesmelt.operators.silver import clean_strings, to_silver
-from lakesmelt.plans.layers import SilverCounts, publish_silver
 from lakesmelt.session import report_frame
 from lakesmelt.tables import LayerTables
+from lakesmelt.tables.publish import SilverCounts, count_silver, publish_silver
 
 
 def build_silver(bronze: DataFrame, tables: LayerTables, keys: KeyList = (), **rules: bool) -> DataFrame:
@@ -25,7 +25,7 @@ def build_silver(bronze: DataFrame, tables: LayerTables, keys: KeyList = (), **r
 
 
 def _payments(spark: SparkSession, data_dir: str, keys: KeyList = (), **rules: bool) -> DataFrame:
-    return build_silver(read_table(spark, data_dir, "bronze_payments"), new_layers(spark, "payments"), keys, **rules)
+    return build_silver(read_table(spark, data_dir, "bronze_payments"), output_layers(spark, "payments"), keys, **rules)
 
 
 def latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +59,15 @@ def payments_under_changing_keys(
 
     A build with an unknown key column is refused, and leaves the table as it was.
     """
-    bronze, table = read_table(spark, data_dir, "bronze_payments"), new_layers(spark, "payments").silver
-    builds, counts = [], SilverCounts(0, None)
+    bronze, table = read_table(spark, data_dir, "bronze_payments"), output_layers(spark, "payments").silver
+    builds = []
     for number, keys in enumerate(key_lists, start=1):
         try:
             counts, succeeded = publish_silver(to_silver(bronze, keys), table), True
         except SchemaError:
-            succeeded = False
-        has_flag = spark.catalog.tableExists(table.sql) and KEY_COMPLETE in spark.table(table.sql).columns
-        builds.append((number, succeeded, counts.rows, has_flag, counts.flagged_rows))
+            exists = spark.catalog.tableExists(table.sql)
+            counts, succeeded = count_silver(spark.table(table.sql)) if exists else SilverCounts(), False
+        builds.append((number, succeeded, counts.rows, counts.flagged_rows is not None, counts.flagged_rows))
     return report_frame(
         spark, builds, "build_no int, succeeded boolean, silver_rows bigint, has_flag boolean, dq_flagged bigint"
     )
@@ -80,19 +80,19 @@ def cleaned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently loaded version of each cleaned account code."""
-    return build_silver(read_table(spark, data_dir, "bronze_accounts"), new_layers(spark, "accounts"), "account_code")
+    return build_silver(read_table(spark, data_dir, "bronze_accounts"), output_layers(spark, "accounts"), "account_code")
 
 
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct meter reading once, comparing lists and structs as they are."""
-    silver = build_silver(read_table(spark, data_dir, "meter_readings"), new_layers(spark, "readings"))
+    silver = build_silver(read_table(spark, data_dir, "meter_readings"), output_layers(spark, "readings"))
     return silver.select(business_columns(silver.schema))
 
 
 def plant_columns_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the plant samples' Silver without its all-null columns, and tell which columns stayed."""
     bronze = read_table(spark, data_dir, "plant_samples")
-    silver = build_silver(bronze, new_layers(spark, "plant_samples"), drop_null_columns=True)
+    silver = build_silver(bronze, output_layers(spark, "plant_samples"), drop_null_columns=True)
     rows = [
         (literal(name), "true", f"count({quoted(name)})") if name in silver.columns else (literal(name), "false", "NULL")
         for name in business_columns(bronze.schema)

@@ -1,41 +1,24 @@
-"""Bronze: every source record with its lineage, in a table that follows the source's schema.
-
-Bronze is a plain Parquet table with one partition per load, so appending never touches earlier
-rows and repeating a load replaces exactly its own.
+"""Bronze: every source record with its lineage, under a schema that follows the source's.
 
 Columns and nested fields are added as they appear, but a stored type never changes, as that would
 mean rewriting all history. A value that doesn't fit its column goes to the ``_rescued`` map as
-text, and the table notes the type that would fit. ``read_bronze`` puts the two back together, so
-Silver gets the values and types that a single load of all files would have given it.
+text, and the schema notes the type that would fit. ``in_discovered_types`` puts the two back
+together, so that Silver gets every value in the type that fits all loads.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, TimestampType
 
-from lakesmelt.errors import SchemaError
-from lakesmelt.functions.columns import (
-    BOOKKEEPING,
-    INGEST_RUN_ID,
-    INGEST_TS,
-    LINEAGE,
-    LOAD_ID,
-    RESCUED,
-    SOURCE_FILE,
-    literal,
-    quoted,
-)
-from lakesmelt.functions.conversions import as_text, converted, is_unfit, select_as
-from lakesmelt.functions.types import columns_sql, common_type, fields_by_name, holds, storable, type_sql, with_new_fields
+from lakesmelt.functions.columns import INGEST_RUN_ID, INGEST_TS, LOAD_ID, RESCUED, SOURCE_FILE, literal, quoted
+from lakesmelt.functions.conversions import as_text, converted, is_unfit, with_replaced
+from lakesmelt.functions.types import common_type, fields_by_name, holds, storable, type_sql, with_new_fields
 from lakesmelt.runs import Run
-from lakesmelt.session import unique_name
 from lakesmelt.sources import SourceRows
-from lakesmelt.tables import TableName, promote, recover_table, schema_folder
 
 _LINEAGE_FIELDS = (
     StructField(INGEST_TS, TimestampType()),
@@ -44,10 +27,6 @@ _LINEAGE_FIELDS = (
 )
 _RESCUED_FIELD = StructField(RESCUED, MapType(StringType(), StringType()))
 
-# Table properties: the folder of the table's files, and the columns that outgrew their stored type.
-_FOLDER_PROPERTY = "lakesmelt.folder"
-_DRIFT_PROPERTY = "lakesmelt.drifted"
-
 
 @dataclass(frozen=True)
 class BronzeSchema:
@@ -68,6 +47,11 @@ class BronzeSchema:
         """The table's columns, apart from its partition."""
         return StructType([*self.stored, *_LINEAGE_FIELDS, *([_RESCUED_FIELD] if self.rescues else [])])
 
+    @property
+    def drifted(self) -> StructType:
+        """The discovered columns whose type is not the stored one."""
+        return StructType([found for found, kept in zip(self.discovered, self.stored, strict=True) if found != kept])
+
     def after(self, load: StructType, pinned: Mapping[str, DataType]) -> BronzeSchema:
         """The schema once a load is added. Columns in ``pinned`` get that type whatever they hold."""
 
@@ -110,109 +94,12 @@ def to_bronze(load: SourceRows, schema: BronzeSchema, run: Run) -> DataFrame:
     return load.rows.selectExpr(*columns, *lineage, SOURCE_FILE)
 
 
-class BronzeTable:
-    """Appends loads to a Bronze table and evolves its schema. One run at a time may write."""
-
-    def __init__(self, spark: SparkSession, name: TableName, folder: str, schema: BronzeSchema | None) -> None:
-        self.spark = spark
-        self.name = name
-        self.schema = schema or BronzeSchema()
-        self._folder = folder
-        self._in_catalog = schema is not None
-
-    @classmethod
-    def open(cls, spark: SparkSession, name: TableName) -> BronzeTable:
-        """Continue the table ``name``, or begin it if there is none."""
-        if not recover_table(spark, name):
-            return cls(spark, name, _new_folder(spark, name), None)
-        properties = _properties(spark, name)
-        if _FOLDER_PROPERTY not in properties:
-            raise SchemaError(f"{name} exists, but is not a Bronze table that loads can be appended to")
-        return cls(spark, name, properties[_FOLDER_PROPERTY], _schema_of(spark.table(name.sql).schema, properties))
-
-    @classmethod
-    def successor(cls, spark: SparkSession, name: TableName) -> BronzeTable:
-        """Begin an empty table beside ``name``, to be promoted to that name once it is loaded."""
-        return cls(spark, name.with_suffix(unique_name("__refresh")), _new_folder(spark, name), None)
-
-    @property
-    def generation(self) -> str:
-        """Changes whenever the table begins anew, which voids any record of files already read."""
-        return self._folder.rpartition("/")[2]
-
-    def append(self, load: SourceRows, load_id: str, run: Run, pinned: Mapping[str, DataType] | None = None) -> None:
-        """Write the partition ``load_id``. Writing the same id again replaces the earlier attempt."""
-        self.declare(self.schema.after(load.schema, pinned or {}))
-        columns = self.spark.table(self.name.sql).drop(LOAD_ID).schema
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name.sql} PARTITION ({LOAD_ID} = {literal(load_id)}) SELECT * FROM {{rows}}",
-            rows=select_as(to_bronze(load, self.schema, run), columns),
-        )
-
-    def declare(self, schema: BronzeSchema) -> None:
-        """Make the catalog show the table with ``schema``. No data file is touched."""
-        if not self._in_catalog:
-            self._create(self.name, schema)
-        elif schema.stored[: len(self.schema.stored)] != self.schema.stored:
-            # The catalog cannot add a nested field in place, so the same files are declared anew.
-            staged = self.name.staging()
-            self._create(staged, schema)
-            self.spark.sql(f"ALTER TABLE {staged.sql} RECOVER PARTITIONS")
-            promote(self.spark, staged, self.name)
-        elif schema != self.schema:
-            self.spark.sql(f"ALTER TABLE {self.name.sql} SET {self._properties_sql(schema)}")
-            added = StructType([col for col in schema.table_schema if col.name not in self.schema.table_schema.names])
-            if added:
-                self.spark.sql(f"ALTER TABLE {self.name.sql} ADD COLUMNS ({columns_sql(added)})")
-        self.schema, self._in_catalog = schema, True
-
-    def _create(self, name: TableName, schema: BronzeSchema) -> None:
-        self.spark.sql(
-            f"CREATE TABLE {name.sql} ({columns_sql(schema.table_schema)}, {LOAD_ID} string) USING parquet"
-            f" PARTITIONED BY ({LOAD_ID}) LOCATION {literal(self._folder)} {self._properties_sql(schema)}"
-        )
-
-    def _properties_sql(self, schema: BronzeSchema) -> str:
-        drifted = StructType([found for found, kept in zip(schema.discovered, schema.stored) if found != kept])
-        values = {_FOLDER_PROPERTY: self._folder, _DRIFT_PROPERTY: drifted.json()}
-        return f"TBLPROPERTIES ({', '.join(f'{literal(key)} = {literal(value)}' for key, value in values.items())})"
-
-
-def read_bronze(spark: SparkSession, name: TableName) -> DataFrame:
-    """All of Bronze in its discovered types, with rescued values back in their columns."""
-    return in_discovered_types(spark.table(name.sql), name)
-
-
-def in_discovered_types(stored: DataFrame, name: TableName) -> DataFrame:
-    """Do what ``read_bronze`` does to any ``stored`` rows of the table, such as a stream of them."""
-    rows = stored.drop(LOAD_ID)
-    schema = _schema_of(rows.schema, _properties(rows.sparkSession, name))
+def in_discovered_types(stored: DataFrame, schema: BronzeSchema) -> DataFrame:
+    """Stored rows, or a stream of them, with rescued values back in their columns."""
     restored = {}
     for kept, found in zip(schema.stored, storable(schema.discovered), strict=True):
         if kept.dataType != found.dataType:
             rescued = converted(f"{RESCUED}[{literal(kept.name)}]", StringType(), found.dataType)
             in_place = converted(quoted(kept.name), kept.dataType, found.dataType)
             restored[kept.name] = f"coalesce({rescued}, {in_place})" if schema.rescues else in_place
-    if not restored:
-        return rows
-    return rows.selectExpr(*(f"{restored.get(column, quoted(column))} AS {quoted(column)}" for column in rows.columns))
-
-
-def discovered_schema(spark: SparkSession, name: TableName) -> StructType:
-    """The source and lineage columns of the written table; ``.json()`` gives them as JSON."""
-    return StructType([column for column in spark.table(name.sql).schema if column.name not in BOOKKEEPING])
-
-
-def _new_folder(spark: SparkSession, name: TableName) -> str:
-    return f"{schema_folder(spark, name)}/{name.name.lower()}/{unique_name('generation')}"
-
-
-def _properties(spark: SparkSession, name: TableName) -> dict[str, str]:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name.sql}").collect())
-
-
-def _schema_of(columns: StructType, properties: Mapping[str, str]) -> BronzeSchema:
-    stored = StructType([StructField(col.name, col.dataType) for col in columns if col.name not in (*LINEAGE, LOAD_ID, RESCUED)])
-    drifted = fields_by_name(StructType.fromJson(json.loads(properties.get(_DRIFT_PROPERTY, StructType().json()))))
-    discovered = StructType([drifted.get(column.name.lower(), column) for column in stored])
-    return BronzeSchema(stored, discovered, RESCUED in columns.names)
+    return with_replaced(stored.drop(LOAD_ID), restored)

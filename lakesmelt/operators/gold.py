@@ -52,6 +52,20 @@ def numeric_summary(silver: DataFrame, *, all_numeric_types: bool = False) -> Da
     return silver.selectExpr(*(measures or [f"count(*) AS {ROW_COUNT}"]))
 
 
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine the ``numeric_summary`` rows of disjoint parts of a table into that of the whole."""
+    measures = []
+    for column in summarised_columns(summaries):
+        count, average, least, greatest = map(quoted, summary_columns(column))
+        measures += [
+            f"coalesce(sum({count}), 0) AS {count}",
+            f"try_divide(sum({average} * {count}), sum({count})) AS {average}",
+            f"min({least}) AS {least}",
+            f"max({greatest}) AS {greatest}",
+        ]
+    return summaries.selectExpr(*(measures or [f"coalesce(sum({ROW_COUNT}), 0) AS {ROW_COUNT}"]))
+
+
 def summarised_columns(summary: DataFrame) -> list[str]:
     """The Silver columns that a ``numeric_summary`` covers."""
     suffix = statistic_column("", "count")

@@ -3,9 +3,9 @@
 An inventory has one row per file: ``file_url``, ``size_bytes`` and ``modified_at``. A file lies
 under a folder if its URL starts with the folder and a slash.
 
-Tested as such, that would compare every file with every folder. Instead, files are reduced to one
-row per directory, and each directory is listed once under each of its few ancestors, which leaves
-joins on equal folder names.
+Tested as such, that would compare every file with every folder. Instead, each row is listed once
+under each of its few ancestors, which leaves joins on equal folder names. Where only totals are
+wanted, files are first reduced to one row per directory.
 """
 
 from __future__ import annotations
@@ -14,11 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.functions import paths
-from lakesmelt.operators.skew import sliced_join
-
-# Lake addresses read abfss://CONTAINER@ACCOUNT.HOST/PREFIX.
-LAKE_SCHEME = "abfss://"
-_ADDRESS = rf"(?s)\A{LAKE_SCHEME}([^/@.]+)@([^/@.]+)\.[^/]*/(.*)"
+from lakesmelt.operators.skew import lookup_join
 
 
 def directory() -> Column:
@@ -71,9 +67,8 @@ def extension_totals(inventory: DataFrame) -> DataFrame:
 
 def list_files(inventory: DataFrame, folders: DataFrame) -> DataFrame:
     """Every file under each distinct ``folder``, with its relative path and whether a load skips it."""
-    ancestry = under_each_ancestor(inventory.select(directory()).distinct()).select("directory", "folder")
-    wanted = sliced_join(ancestry, folders, "folder", "directory", "semi")
-    files = sliced_join(inventory.select("*", directory()), wanted, "directory", "file_url")
+    ancestry = under_each_ancestor(inventory.select("*", directory()))
+    files = lookup_join(ancestry, folders, "folder", "file_url", "semi")
     relative_path = paths.path_below(F.col("file_url"), F.col("folder"))
     return files.select(
         "folder",
@@ -102,12 +97,12 @@ def discovery_records(inventory: DataFrame, folders: DataFrame) -> DataFrame:
     kinds = inventory.groupBy(directory(), paths.extension(own_name()).alias("extension")).count()
     kinds = under_each_ancestor(kinds).groupBy("folder", "extension").agg(F.sum("count").alias("files"))
     address = F.concat("folder", F.lit("/"))
-    contents = folders.where(address.rlike(_ADDRESS)).join(kinds, "folder", "left")
+    contents = folders.where(address.rlike(paths.LAKE_ADDRESS)).join(kinds, "folder", "left")
     records = contents.groupBy("folder").agg(
         address.alias("abfss_path"),
-        F.regexp_extract(address, _ADDRESS, 2).alias("storage_account"),
-        F.regexp_extract(address, _ADDRESS, 1).alias("container"),
-        F.regexp_extract(address, _ADDRESS, 3).alias("prefix"),
+        F.regexp_extract(address, paths.LAKE_ADDRESS, 2).alias("storage_account"),
+        F.regexp_extract(address, paths.LAKE_ADDRESS, 1).alias("container"),
+        F.regexp_extract(address, paths.LAKE_ADDRESS, 3).alias("prefix"),
         F.coalesce(F.sum("files"), F.lit(0)).alias("files_found"),
         F.sort_array(F.collect_list("extension")).alias("detected_formats"),
     )

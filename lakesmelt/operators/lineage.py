@@ -10,6 +10,16 @@ from lakesmelt.functions import paths
 from lakesmelt.functions.columns import INGEST_RUN_ID, INGEST_TS, SOURCE_FILE, all_present, quoted, resolve_keys
 
 
+def run_growth(bronze: DataFrame, run_id: str) -> DataFrame:
+    """One row: the ``new_files`` and ``new_rows`` that a run added, and all ``bronze_rows``."""
+    new_file = F.when(F.col(INGEST_RUN_ID) == run_id, F.col(SOURCE_FILE))
+    return bronze.agg(
+        F.count_distinct(new_file).alias("new_files"),
+        F.count(new_file).alias("new_rows"),
+        F.count("*").alias("bronze_rows"),
+    )
+
+
 def run_audit(bronze: DataFrame, keys: KeyList) -> DataFrame:
     """Per run: the files and rows it loaded, those that an earlier run had read too, and its new keys.
 

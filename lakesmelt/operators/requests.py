@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from lakesmelt import config
 from lakesmelt.functions import paths
 from lakesmelt.operators import inventory as lake
-from lakesmelt.operators.skew import sliced_join, with_earlier
-from lakesmelt.tables import LAYER_SUFFIXES
+from lakesmelt.operators.skew import lookup_join, with_earlier
 
 _DEFAULTS = {
     "catalog_name": config.DEFAULT_CATALOG,
@@ -26,6 +25,7 @@ _DEFAULTS = {
     "checkpoint_root": "",
     "primary_keys": "",
 }
+_TABLE_PARTS = ("catalog_name", "schema_prefix", "table_name")
 # One name of a key list: everything between two commas, less the white space around it.
 _KEY_NAME = r"[^,\p{IsWhite_Space}](?:[^,]*[^,\p{IsWhite_Space}])?"
 
@@ -39,8 +39,8 @@ def resolve_parameters(requests: DataFrame) -> DataFrame:
     """The table names, state folders and key columns of each request that has a source path."""
     root = F.when(F.col("checkpoint_root") != "", F.col("checkpoint_root")).otherwise(_default_checkpoint())
     tables = (
-        F.format_string(f"%s.%s{schema}.%s{table}", "catalog_name", "schema_prefix", "table_name").alias(f"{layer}_table")
-        for layer, (schema, table) in LAYER_SUFFIXES.items()
+        F.format_string(f"%s.%s{schema}.%s{table}", *_TABLE_PARTS).alias(f"{layer}_table")
+        for layer, (schema, table) in config.LAYER_SUFFIXES.items()
     )
     named = _with_defaults(requests).where("source_path != ''")
     return named.select(
@@ -59,7 +59,7 @@ def launch_checks(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     checks = _with_folder_facts(requests, lake.count_files(inventory)).select(
         "request_id",
         (F.col("source_path") != "").alias("has_path"),
-        F.col("source_path").startswith(lake.LAKE_SCHEME).alias("is_abfss"),
+        F.col("source_path").startswith(paths.LAKE_SCHEME).alias("is_abfss"),
         F.coalesce("files_found", F.lit(0)).alias("files_found"),
         (F.col("discovery_engine").isin(*config.ENGINES) & F.col("write_mode").isin(*config.WRITE_MODES)).alias(
             "options_valid"
@@ -92,7 +92,7 @@ def checkpoint_conflicts(requests: DataFrame) -> DataFrame:
     given = F.col("checkpoint_root")
     checkpoint = F.when(given != "", paths.without_trailing_slashes(given)).otherwise(_default_checkpoint())
     streaming = _with_defaults(requests).where(_is_streaming() & (F.col("source_path") != ""))
-    datasets = streaming.groupBy(checkpoint.alias("checkpoint_path"), "folder", "catalog_name", "schema_prefix", "table_name")
+    datasets = streaming.groupBy(checkpoint.alias("checkpoint_path"), "folder", *_TABLE_PARTS)
     datasets = datasets.agg(F.count("*").alias("requests"), F.min("requested_at").alias("shared_since"))
     totals = datasets.groupBy("checkpoint_path").agg(F.count("*").alias("datasets"), F.sum("requests").alias("requests"))
     # Sharing begins with the second dataset. Each task passes on only its first two per checkpoint.
@@ -125,7 +125,7 @@ def _with_defaults(requests: DataFrame) -> DataFrame:
 
 
 def _with_folder_facts(requests: DataFrame, facts: DataFrame) -> DataFrame:
-    return sliced_join(_with_defaults(requests), facts.where("folder != ''"), "folder", "request_id", "left")
+    return lookup_join(_with_defaults(requests), facts.where("folder != ''"), "folder", "request_id", "left")
 
 
 def _is_streaming() -> Column:

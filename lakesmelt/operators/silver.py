@@ -10,11 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
+from pyspark.sql.types import MapType, StringType, StructType, VariantType
 
 from lakesmelt.config import KeyList
 from lakesmelt.errors import SchemaError
 from lakesmelt.functions.columns import (
+    DIGEST,
     INGEST_TS,
     KEY_COMPLETE,
     SOURCE_FILE,
@@ -24,9 +25,11 @@ from lakesmelt.functions.columns import (
     quoted_list,
     resolve_keys,
 )
-from lakesmelt.functions.conversions import canonical
+from lakesmelt.functions.conversions import as_text, canonical, with_replaced
 from lakesmelt.functions.types import contains
 
+_ALL_TECHNICAL = "all columns are technical, so every row would be a duplicate; declare keys"
+
 
 def to_silver(
     bronze: DataFrame, keys: KeyList = (), *, keep_incomplete_keys: bool = False, drop_null_columns: bool = False
@@ -52,8 +55,8 @@ def clean_strings(rows: DataFrame) -> DataFrame:
 
     Only U+0020 counts: tabs and no-break spaces stay, as does text inside lists and structs.
     """
-    cleaned = {name: f"nullif(trim({quoted(name)}), '')" for name in business_columns(rows.schema, StringType)}
-    return rows.selectExpr(*(f"{cleaned.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))
+    strings = business_columns(rows.schema, StringType)
+    return with_replaced(rows, {name: f"nullif(trim({quoted(name)}), '')" for name in strings})
 
 
 def without_null_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +74,7 @@ def distinct_tuples(rows: DataFrame) -> DataFrame:
     if columns:
         return latest_per_key(rows, columns)
     if not rows.isEmpty():
-        raise SchemaError("all columns are technical, so every row would be a duplicate; declare keys")
+        raise SchemaError(_ALL_TECHNICAL)
     return rows
 
 
@@ -95,7 +98,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = f"max_by({version}, {order})" if sortable else f"max({version})"
     groups = rows.groupBy(*(F.expr(sortable.get(key, quoted(key))) for key in keys))
     survivors = groups.agg(F.expr(f"{latest} AS _latest"))
-    return survivors.selectExpr(*(f"_latest.{quoted(name)}" if name in others else quoted(name) for name in rows.columns))
+    return survivors.selectExpr(*(("_latest." if name in others else "") + quoted(name) for name in rows.columns))
+
+
+def with_digest(rows: DataFrame) -> DataFrame:
+    """Add ``_digest``: the SHA-256 of the business tuple, which takes 32 bytes however wide the row is."""
+    fields = StructType([rows.schema[name] for name in business_columns(rows.schema)])
+    if not fields:
+        raise SchemaError(_ALL_TECHNICAL)
+    values = ", ".join(f"{canonical(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in fields)
+    return rows.withColumn(DIGEST, F.expr(f"unhex(sha2({as_text(f'struct({values})', fields)}, 256))"))
 
 
 def flag_complete_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,33 +8,42 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesmelt.session import materialize
+
+JoinType = Literal["inner", "left", "semi"]
+
+MAX_LOOKUP_BYTES = 32 * 1024**2
+
 # A key gets one slice per so many rows. Only the busiest keys are sliced, which bounds the list
 # that is broadcast; any other key has less than a thousandth of the rows, and is joined whole.
-_ROWS_PER_SLICE = 1_000
+ROWS_PER_SLICE = 50_000
 _MAX_SLICES = 10_000
 _BUSIEST_KEYS = 1_000
 
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
 
-def sliced_join(
-    rows: DataFrame, facts: DataFrame, key: str, slice_by: str, how: Literal["inner", "left", "semi"] = "inner"
-) -> DataFrame:
-    """Join ``rows`` to the few ``facts`` of their ``key``, with each busy key spread over many tasks.
+def lookup_join(rows: DataFrame, facts: DataFrame, key: str, slice_by: str, how: JoinType = "inner") -> DataFrame:
+    """Join ``rows`` to ``facts``, which has one row per ``key``, without a task that takes a whole key.
 
-    A busy key's rows are dealt into slices by the hash of ``slice_by``, and its facts are repeated
-    for each slice.
+    The facts are measured, and broadcast if small. Otherwise each busy key's rows are dealt into
+    slices by the hash of ``slice_by``, and its facts are repeated for each slice.
     """
-    slices = F.least(F.ceil(F.count("*") / _ROWS_PER_SLICE), F.lit(_MAX_SLICES)).alias("_slices")
-    busiest = rows.groupBy(key).agg(slices).where("_slices > 1").orderBy(F.desc("_slices"), key).limit(_BUSIEST_KEYS)
+    measured = materialize(facts)
+    if measured.size_bytes <= MAX_LOOKUP_BYTES:
+        return rows.join(F.broadcast(measured.rows), key, how)
+
+    slices = F.least(F.ceil(F.count("*") / ROWS_PER_SLICE), F.lit(_MAX_SLICES)).alias("_slices")
+    busy = rows.groupBy(key).agg(slices).where("_slices > 1")
+    busiest = materialize(busy.orderBy(F.desc("_slices")).limit(_BUSIEST_KEYS)).rows
 
     def with_slice(side: DataFrame, slice_sql: str) -> DataFrame:
-        counted = side.join(F.broadcast(busiest), key, "left")
-        return counted.withColumn("_slice", F.expr(slice_sql.format("coalesce(_slices, 1L)"))).drop("_slices")
+        counted = side.join(F.broadcast(busiest), key, "left").fillna(1, ["_slices"])
+        return counted.withColumn("_slice", F.expr(slice_sql)).drop("_slices")
 
-    dealt = with_slice(rows, f"pmod(xxhash64({slice_by}), {{}})")
-    repeated = with_slice(facts, "explode(sequence(0L, {} - 1))")
-    return dealt.join(repeated, [key, "_slice"], how).drop("_slice")
+    dealt = with_slice(rows, f"pmod(xxhash64({slice_by}), _slices)")
+    repeated = with_slice(measured.rows, "explode(sequence(0L, _slices - 1))")
+    return dealt.join(repeated.hint("merge"), [key, "_slice"], how).drop("_slice")
 
 
 def with_earlier(
@@ -52,10 +61,10 @@ def with_earlier(
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"{aggregate} OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(sort)} {frame})"
 
-    carried, totals = [], []
+    within, carried, totals = [], [], []
     for column, function in measures.items():
-        carried.append(F.expr(before(f"{function}({function}({column}))", keys, ["_hour"])).alias(f"_carried_{column}"))
-        within_hour = before(f"{function}({column})", [*keys, "_hour"], order)
-        totals.append(f"{_COMBINE[function].format(f'_carried_{column}', within_hour)} AS earlier_{column}")
+        within.append(f"{before(f'{function}({column})', [*keys, '_hour'], order)} AS _within_{column}")
+        carried.append(F.expr(f"{before(f'{function}({function}({column}))', keys, ['_hour'])} AS _carried_{column}"))
+        totals.append(f"{_COMBINE[function].format(f'_carried_{column}', f'_within_{column}')} AS earlier_{column}")
     hours = hourly.groupBy(*keys, "_hour").agg(*carried)
-    return hourly.join(hours, [*keys, "_hour"]).selectExpr(*rows.columns, *totals)
+    return hourly.selectExpr("*", *within).join(hours.hint("merge"), [*keys, "_hour"]).selectExpr(*rows.columns, *totals)

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from lakesmelt import storage
 from lakesmelt.config import BATCH_ENGINE, FULL_REFRESH, PROGRESS_FOLDER, SCHEMA_FOLDER, RunConfig
-from lakesmelt.functions.columns import resolve_keys
+from lakesmelt.errors import SchemaError
+from lakesmelt.functions.columns import RESCUED, SOURCE_FILE, business_columns, resolve_keys
 from lakesmelt.functions.types import common_type
-from lakesmelt.operators.bronze import BronzeTable, pinned_types
+from lakesmelt.operators.bronze import BronzeSchema, to_bronze
 from lakesmelt.runs import Run
-from lakesmelt.session import unique_name
-from lakesmelt.sources import Source, SourceRows, read_source
+from lakesmelt.session import preferring, unique_name
+from lakesmelt.sources import Source, read_source
 from lakesmelt.streaming.new_files import for_each_new_batch
-from lakesmelt.tables import TableName, promote
+from lakesmelt.tables import TableName
+from lakesmelt.tables.bronze import BronzeTable
+
+# By default a task takes at most 32 files, and a feed of tiny files would give tiny Bronze files.
+_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": 256 * 1024}
 
 
 def engine_for(source: Source, config: RunConfig) -> str:
@@ -25,12 +31,7 @@ def engine_for(source: Source, config: RunConfig) -> str:
 
 
 def load_bronze(
-    spark: SparkSession,
-    source: Source,
-    table: TableName,
-    config: RunConfig,
-    run: Run,
-    on_load: Callable[[str], None] = lambda load_id: None,
+    spark: SparkSession, source: Source, table: TableName, config: RunConfig, run: Run, on_load: Callable[[str], None]
 ) -> None:
     """Bring ``table`` up to date with ``source``. ``on_load`` hears of each load once it is written.
 
@@ -38,55 +39,57 @@ def load_bronze(
     only when it is complete.
     """
     engine = _load_all_files if engine_for(source, config) == BATCH_ENGINE else _load_new_files
-
-    def fill(bronze: BronzeTable) -> None:
+    refreshing = config.write_mode == FULL_REFRESH
+    target = BronzeTable.replacing(spark, table) if refreshing else nullcontext(BronzeTable.open(spark, table))
+    with target as bronze, preferring(spark, _PACK_SMALL_FILES):
         engine(bronze, source, config, run, on_load)
+        # Even a source without files gets its table.
         bronze.declare(bronze.schema)
 
-    if config.write_mode != FULL_REFRESH:
-        fill(BronzeTable.open(spark, table))
-        return
-    successor = BronzeTable.successor(spark, table)
-    try:
-        fill(successor)
-        promote(spark, successor.name, table)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {successor.name.sql}")
 
-
-def read_load(spark: SparkSession, files: Source, config: RunConfig, discovered: StructType) -> SourceRows:
-    """Read ``files`` with the benefit of the types that are pinned or were discovered before."""
-    pins = StructType([StructField(*pin) for pin in pinned_types(config.column_types).items()])
-    return read_source(spark, files, common_type(discovered, pins))
+def read_load(
+    spark: SparkSession, files: Source, config: RunConfig, run: Run, before: BronzeSchema
+) -> tuple[DataFrame, BronzeSchema]:
+    """The Bronze rows of ``files``, and the schema that a table with ``before`` needs to take them."""
+    pinned = {name.lower(): DataType.fromDDL(sql_type) for name, sql_type in config.column_types.items()}
+    known = common_type(before.discovered, StructType([StructField(*pin) for pin in pinned.items()]))
+    load = read_source(spark, files, known)
+    after = before.after(load.schema, pinned)
+    rows = to_bronze(load, after, run)
+    if config.fail_on_unfit_values and RESCUED in rows.columns:
+        unfit = rows.select(SOURCE_FILE, RESCUED).dropna().first()
+        if unfit:
+            raise SchemaError(f"{unfit[SOURCE_FILE]} has values that don't fit the type of {', '.join(unfit[RESCUED])}")
+    return rows, after
 
 
 def _load_all_files(
     bronze: BronzeTable, source: Source, config: RunConfig, run: Run, on_load: Callable[[str], None]
 ) -> None:
-    pinned = pinned_types(config.column_types)
-    load = read_load(bronze.spark, source, config, bronze.schema.discovered)
-    if load.schema:
+    rows, schema = read_load(bronze.spark, source, config, run, bronze.schema)
+    if business_columns(schema.stored):
         # A mistyped key would only fail Silver, and the corrected run would append everything again.
-        resolve_keys(bronze.schema.after(load.schema, pinned).table_schema, config.primary_keys)
+        resolve_keys(schema.table_schema, config.primary_keys)
     load_id = unique_name(f"batch_{run.id}")
-    bronze.append(load, load_id, run, pinned)
+    bronze.declare(schema)
+    bronze.write(rows, load_id)
     on_load(load_id)
 
 
 def _load_new_files(
     bronze: BronzeTable, source: Source, config: RunConfig, run: Run, on_load: Callable[[str], None]
 ) -> None:
-    spark, pinned = bronze.spark, pinned_types(config.column_types)
-
     def load_batch(files: Source, number: int) -> None:
-        before, load_id = bronze.schema.discovered, f"stream_{number:09d}"
-        bronze.append(read_load(spark, files, config, before), load_id, run, pinned)
-        if bronze.schema.discovered != before:
+        load_id = f"stream_{number:09d}"
+        rows, schema = read_load(bronze.spark, files, config, run, bronze.schema)
+        if schema.discovered != bronze.schema.discovered:
             version = f"{config.state_root}/{SCHEMA_FOLDER}/{bronze.generation}/{unique_name(load_id)}.json"
-            storage.write_json(spark, version, bronze.schema.discovered.jsonValue())
+            storage.write_json(bronze.spark, version, schema.discovered.jsonValue())
+        bronze.declare(schema)
+        bronze.write(rows, load_id)
         on_load(load_id)
 
     # Progress is kept per generation of the table. Datasets that share a root therefore never skip
     # each other's files, and a table that was dropped or refreshed starts from the first file again.
     checkpoint = f"{config.state_root}/{PROGRESS_FOLDER}/{bronze.generation}"
-    for_each_new_batch(spark, source, checkpoint, config.max_files_per_batch, load_batch)
+    for_each_new_batch(bronze.spark, source, checkpoint, config.max_files_per_batch, load_batch)

@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakesmelt.config import RunConfig
-from lakesmelt.functions.columns import business_columns
-from lakesmelt.operators.bronze import discovered_schema, read_bronze
+from lakesmelt.functions.columns import LINEAGE, business_columns
 from lakesmelt.operators.gold import Mart, numeric_summary
 from lakesmelt.operators.silver import to_silver
 from lakesmelt.plans.ingest import engine_for, load_bronze
-from lakesmelt.plans.layers import publish_gold, publish_silver
 from lakesmelt.runs import AuditTrail, Run
 from lakesmelt.sources import Source, open_source
-from lakesmelt.tables import LayerTables, layer_tables, schema_folder
+from lakesmelt.tables.bronze import discovered_schema, read_bronze
+from lakesmelt.tables.names import LayerTables, layer_tables, schema_folder
+from lakesmelt.tables.publish import publish_gold, publish_silver
 
 ProgressListener = Callable[[str, str], None]
 """Hears the layer and the name of what was just written: a Bronze load, or a whole table.
@@ -56,6 +56,11 @@ class RunSummary:
     silver_rows: int
     flagged_rows: int | None
 
+    @property
+    def source_columns(self) -> list[str]:
+        """The discovered columns that came from the source."""
+        return [name for name in self.discovered_columns if name not in LINEAGE]
+
 
 def log_progress(layer: str, written: str) -> None:
     """The default ``ProgressListener``."""

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from lakesmelt.config import RunConfig
 from lakesmelt.functions.columns import KEY_COMPLETE, all_present, business_columns, quoted, resolve_keys
-from lakesmelt.operators.bronze import BronzeSchema, pinned_types, to_bronze
+from lakesmelt.operators.bronze import BronzeSchema
 from lakesmelt.operators.gold import statistic_column, summarised_columns
 from lakesmelt.operators.silver import distinct_tuples
 from lakesmelt.plans.ingest import read_load
@@ -51,9 +51,8 @@ def trial_run(spark: SparkSession, config: RunConfig, expected_columns: Sequence
     The strings that are watched are the expected columns or, if none are given, all business ones.
     """
     scratch = scratch_folder(spark, "trial")
-    load = read_load(spark, open_source(spark, config.source_path, config.source_format), config, StructType())
-    schema = BronzeSchema().after(load.schema, pinned_types(config.column_types))
-    bronze = _written(to_bronze(load, schema, Run.starting()), f"{scratch}/bronze")
+    source = open_source(spark, config.source_path, config.source_format)
+    bronze = _written(read_load(spark, source, config, Run.starting(), BronzeSchema())[0], f"{scratch}/bronze")
     silver = _written(silver_rows(bronze, config), f"{scratch}/silver")
     gold = generic_mart(config)(silver)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,8 +25,8 @@ class Run:
     @classmethod
     def starting(cls, at: datetime | None = None) -> Run:
         """A run that starts now, or at the given time. A time without a zone is UTC."""
-        moment = at or datetime.now(timezone.utc)
-        moment = moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+        moment = at or datetime.now(UTC)
+        moment = moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
         return cls(moment.strftime(RUN_ID_FORMAT), moment)
 
 

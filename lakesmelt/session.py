@@ -1,4 +1,4 @@
-"""What jobs need from the Spark session: shared scratch space and temporary settings."""
+"""What jobs need from the Spark session: shared scratch space, and settings that don't outlast them."""
 
 from __future__ import annotations
 
@@ -6,13 +6,24 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakesmelt.errors import ConfigError
+from lakesmelt.functions.columns import quoted_list
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Rows that are already computed, and their size as JSON, which decides whether to broadcast them."""
+
+    rows: DataFrame
+    size_bytes: int
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,26 +52,37 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lakesmelt/{unique_name(label)}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame) -> Measured:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    observation = Observation()
+    size = F.expr(f"coalesce(sum(octet_length(to_json(struct({quoted_list(rows.columns)})))), 0) AS size")
+    stored = rows.observe(observation, size).checkpoint()
+    return Measured(stored, observation.get["size"])
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
+def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply, for the length of a ``with`` block, those settings that the session has not set itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
+        for key in unset:
+            spark.conf.set(key, str(settings[key]))
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def forked(spark: SparkSession, settings: Mapping[str, object] | None = None) -> SparkSession:
+    """A session like ``spark``, plus ``settings``, whose later settings affect nobody else."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **(settings or {})}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, str(value))
+    session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    return session
 
 
 def report_frame(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:

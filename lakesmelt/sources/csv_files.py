@@ -7,19 +7,20 @@ by name through their own file's header. Large files stay splittable throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StringType, StructField, StructType
 
-from lakesmelt.functions import csv_text
 from lakesmelt.functions.columns import SOURCE_FILE, literal, quoted, quoted_list
 from lakesmelt.functions.text_types import type_evidence, type_from_evidence
 from lakesmelt.session import materialize
+from lakesmelt.sources.csv_headers import file_headers
 from lakesmelt.sources.files import (
     FILE_OFFSET_SQL,
     FILE_PATH_SQL,
     FILE_SIZE,
-    FILE_SIZE_SQL,
     Source,
     SourceRows,
     join_file_facts,
@@ -32,18 +33,16 @@ def read_csv(spark: SparkSession, source: Source, known: StructType) -> SourceRo
 
     Fields that are empty or that a file lacks are null; surplus fields are ignored.
     """
-    lines = source.scan(spark, "text", "_line string")
-    folder_columns = source_fields(lines.schema[1:])
-    headers = materialize(file_headers(lines))
-    columns = _header_columns(headers)
+    headers = materialize(file_headers(spark, source))
+    columns = _header_columns(headers.rows)
     if not columns:
         return SourceRows.empty(spark)
 
+    records, folder_columns = _records_by_position(spark, source, max(column.width for column in columns))
     as_text = StructType([StructField(column.name, StringType()) for column in columns])
     names = source_fields(as_text, excluding=folder_columns.names).names
-    places = ", ".join(f"int(array_position(keys, lower({literal(name)}))) - 1" for name in names)
-    layouts = headers.selectExpr(SOURCE_FILE, FILE_SIZE, f"array({places}) AS _places")
-    records = _records_by_position(spark, source, max(column.width for column in columns), folder_columns)
+    places = f"transform(array({', '.join(map(literal, names))}), name -> int(array_position(keys, lower(name))) - 1)"
+    layouts = replace(headers, rows=headers.rows.selectExpr(SOURCE_FILE, FILE_SIZE, f"{places} AS _places"))
     rows = join_file_facts(records, layouts).selectExpr(
         *(f"get(_fields, _places[{place}]) AS {quoted(name)}" for place, name in enumerate(names)),
         *map(quoted, folder_columns.names),
@@ -52,29 +51,6 @@ def read_csv(spark: SparkSession, source: Source, known: StructType) -> SourceRo
     return SourceRows(rows, StructType(_discover_types(rows, names, known) + folder_columns.fields))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file with a nonblank line: its header's ``names``, and these in lower case as ``keys``."""
-    opening = lines.where((F.col("_metadata.file_block_start") == 0) & ~csv_text.is_blank(F.col("_line")))
-    numbered = opening.selectExpr(FILE_PATH_SQL, FILE_SIZE_SQL, "_line", "monotonically_increasing_id() AS position")
-    first = numbered.groupBy(SOURCE_FILE, FILE_SIZE).agg(F.min_by("_line", "position").alias("header"))
-    return (
-        first.select(SOURCE_FILE, FILE_SIZE, csv_text.header_names(F.col("header")).alias("names"))
-        .withColumn("keys", _lower_case("names"))
-        .withColumn("names", F.transform("names", _usable_name))
-        .withColumn("keys", _lower_case("names"))
-    )
-
-
-def _lower_case(names: str) -> Column:
-    return F.expr(f"transform({names}, name -> lower(name))")
-
-
-def _usable_name(name: Column, place: Column) -> Column:
-    """Number the names that are empty or that repeat an earlier one in the same header."""
-    repeated = F.array_position("keys", F.lower(name)) <= place
-    return F.when(name == "", F.concat(F.lit("_c"), place)).when(repeated, F.concat_ws("_", name, place)).otherwise(name)
-
-
 def _header_columns(headers: DataFrame) -> list[Row]:
     """One row per column of any file, in the order that most files use."""
     named = headers.selectExpr("posexplode(names) AS (place, name)").groupBy(F.lower("name"))
@@ -82,13 +58,15 @@ def _header_columns(headers: DataFrame) -> list[Row]:
     return sorted(columns.collect(), key=lambda column: (column.place, column.name))
 
 
-def _records_by_position(spark: SparkSession, source: Source, width: int, folder_columns: StructType) -> DataFrame:
+def _records_by_position(spark: SparkSession, source: Source, width: int) -> tuple[DataFrame, StructType]:
+    """Each record's first ``width`` fields as the list ``_fields``, and the columns of its folders."""
     # With one column more than is selected, the parser picks fields by index and pads short
     # records. Otherwise each record of a narrower file would take its slow error path.
     positions = [f"_field{place}" for place in range(width + 1)]
-    records = source.scan(spark, "csv", ", ".join(f"{name} string" for name in positions), header=True, escape='"')
+    scan = source.scan(spark, "csv", ", ".join(f"{name} string" for name in positions), header=True, escape='"')
+    folder_columns = source_fields(scan.schema[len(positions) :])
     fields = f"array({', '.join(positions[:width])}) AS _fields"
-    return records.selectExpr(fields, *map(quoted, folder_columns.names), FILE_PATH_SQL, FILE_OFFSET_SQL)
+    return scan.selectExpr(fields, *map(quoted, folder_columns.names), FILE_PATH_SQL, FILE_OFFSET_SQL), folder_columns
 
 
 def _discover_types(rows: DataFrame, names: list[str], known: StructType) -> list[StructField]:

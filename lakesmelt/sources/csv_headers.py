@@ -1,0 +1,53 @@
+"""Finding the header of every CSV file without a pass over all of the data."""
+
+from __future__ import annotations
+
+from itertools import islice
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakesmelt.functions import csv_text
+from lakesmelt.functions.columns import SOURCE_FILE
+from lakesmelt.session import forked, scratch_folder
+from lakesmelt.sources.files import FILE_PATH_SQL, FILE_SIZE, FILE_SIZE_SQL, Source
+
+# Up to this size, reading a whole file costs about as much as opening it.
+SMALL_FILE_BYTES = 4 * 1024**2
+
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 2**42,
+    "spark.sql.files.openCostInBytes": 2**42,
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1,
+}
+# Names that are empty, or that repeat an earlier one in the same header, get their position.
+_USABLE_NAMES = """transform(names, (name, place) -> CASE
+    WHEN name = '' THEN concat('_c', string(place))
+    WHEN array_position(keys, lower(name)) <= place THEN concat(name, '_', string(place))
+    ELSE name END)"""
+_KEYS = "transform(names, name -> lower(name))"
+
+
+def file_headers(spark: SparkSession, source: Source) -> DataFrame:
+    """Per file with a nonblank line: its header's ``names``, and these in lower case as ``keys``."""
+    texts = _text_of(spark, source, wholetext=True)
+    if source.largest_file_bytes > SMALL_FILE_BYTES:
+        texts = texts.where(F.col(FILE_SIZE) <= SMALL_FILE_BYTES).union(_first_lines_of_large_files(spark, source))
+    headers = texts.withColumn("header", csv_text.header_line(F.col("_text"))).where("header IS NOT NULL")
+    named = headers.select(SOURCE_FILE, FILE_SIZE, csv_text.header_names(F.col("header")).alias("names"))
+    usable = named.withColumn("keys", F.expr(_KEYS)).withColumn("names", F.expr(_USABLE_NAMES))
+    return usable.withColumn("keys", F.expr(_KEYS))
+
+
+def _text_of(spark: SparkSession, source: Source, **options) -> DataFrame:
+    return source.scan(spark, "text", "_text string", **options).selectExpr(FILE_PATH_SQL, FILE_SIZE_SQL, "_text")
+
+
+def _first_lines_of_large_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each large file a task of its own, which stops reading after the first nonblank line."""
+    lines = _text_of(forked(spark, _ONE_TASK_PER_FILE), source)
+    lines = lines.where((F.col(FILE_SIZE) > SMALL_FILE_BYTES) & ~csv_text.is_blank(F.col("_text")))
+    folder = scratch_folder(spark, "headers")
+    lines.mapInArrow(lambda single_lines: islice(single_lines, 1), lines.schema).hint("rebalance").write.parquet(folder)
+    return spark.read.schema(lines.schema).parquet(folder)

@@ -22,6 +22,7 @@ from lakesmelt.session import materialize
 from lakesmelt.sources.files import (
     FILE_OFFSET_SQL,
     FILE_PATH_SQL,
+    FILE_SIZE,
     MAX_NAMED_FILES,
     Source,
     SourceRows,
@@ -47,23 +48,23 @@ def read_delta(spark: SparkSession, source: Source) -> SourceRows:
     if "DeltaSparkSessionExtension" in (spark.conf.get("spark.sql.extensions", None) or ""):
         return typed_rows(spark.read.format("delta").load(source.folder))
 
-    state = materialize(_latest_actions(_log_actions(spark, source.folder)))
+    state = materialize(_latest_actions(_log_actions(spark, source.folder))).rows
     metadata = _checked_metadata(state, source.folder)
     schema = source_fields(fold_case(StructType.fromJson(json.loads(metadata.schemaString))))
     added = state.where("add IS NOT NULL").select(
-        F.concat(F.lit(source.folder + "/"), "file").alias("path"), F.col("add.partitionValues").alias("_partition")
+        F.concat(F.lit(source.folder + "/"), "file").alias("_path"), F.col("add.partitionValues").alias("_partition")
     )
-    live = materialize(source.listing(spark).join(added, "path"))
+    live = materialize(source.listing(spark).selectExpr("path AS _path", SOURCE_FILE, FILE_SIZE).join(added, "_path"))
 
     # Naming the live files spares reading the removed ones. With too many to name, the whole
     # folder is scanned and the join leaves the removed ones out.
-    named = [file.path for file in live.select("path").take(MAX_NAMED_FILES + 1)]
+    named = [path for (path,) in live.rows.select("_path").take(MAX_NAMED_FILES + 1)]
     all_named = 0 < len(named) <= MAX_NAMED_FILES
     in_files = source_fields(schema, excluding=metadata.partitionColumns or ())
     scan = (source.only(named) if all_named else source).scan(spark, "parquet", in_files)
     rows = scan.selectExpr("*", FILE_PATH_SQL, FILE_OFFSET_SQL)
     if metadata.partitionColumns or not all_named:
-        rows = join_file_facts(rows, live.drop("path"))
+        rows = join_file_facts(rows, live)
     columns = [
         quoted(field.name)
         if field.name in in_files.names
@@ -115,7 +116,8 @@ def _checked_metadata(state: DataFrame, folder: str) -> Row:
         "deletion vectors": table.deletes_rows,
         "files outside its folder": table.borrows_files,
     }
-    obstacles = [name for name, used in in_use.items() if used] + sorted(set(table.features or ()) - _TOLERATED_FEATURES)
+    unknown = sorted(set(table.features or ()) - _TOLERATED_FEATURES)
+    obstacles = [name for name, used in in_use.items() if used] + unknown
     if obstacles:
         raise SourceError(f"{folder} needs the Delta connector, because it uses {', '.join(obstacles)}")
     return table.metadata

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmelt.functions.columns import BOOKKEEPING, LINEAGE, SOURCE_FILE
-from lakesmelt.session import settings
+from lakesmelt.session import Measured, preferring
 from lakesmelt.storage import literal_path
 
 # The most files that a reader names one by one instead of naming their folder.
@@ -37,6 +38,7 @@ class Source:
         name_glob: Limits the load to matching file names.
         partitioned: Whether the subfolders are ``column=value`` levels that become columns.
         paths: Limits the load to these files of the folder.
+        largest_file_bytes: The size of the largest file, when the files were listed.
     """
 
     folder: str
@@ -44,6 +46,7 @@ class Source:
     name_glob: str = "*"
     partitioned: bool = False
     paths: tuple[str, ...] | None = None
+    largest_file_bytes: int = 0
 
     def only(self, paths: Iterable[str]) -> Source:
         """The same source, limited to the given files."""
@@ -53,9 +56,7 @@ class Source:
         """Scan the files with one of Spark's readers. Folder columns follow the files' own."""
         layout = {"basePath": self.folder} if self.partitioned else {"recursiveFileLookup": True}
         roots = [literal_path(path) for path in ((self.folder,) if self.paths is None else self.paths)]
-        # Left alone, Spark spends a task on each named file just to look up its size.
-        listing_tasks = spark.sparkContext.defaultParallelism
-        with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        with listing_in_bulk(spark):
             return spark.read.load(roots, as_format, schema, pathGlobFilter=self.name_glob, **layout, **options)
 
     def listing(self, spark: SparkSession) -> DataFrame:
@@ -84,24 +85,29 @@ class SourceRows:
         return cls(spark.sql(f"SELECT '' AS {SOURCE_FILE} LIMIT 0"), StructType())
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """List with one task per core. Left alone, Spark spends a task on each file that is named."""
+    tasks = spark.sparkContext.defaultParallelism
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def source_fields(schema: StructType, *, excluding: Iterable[str] = ()) -> StructType:
     """The fields that a source may bring. Bronze's own columns replace any of the same name."""
     taken = {name.lower() for name in (*LINEAGE, *BOOKKEEPING, *excluding)}
     return StructType([field for field in schema if field.name.lower() not in taken])
 
 
-def join_file_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+def join_file_facts(rows: DataFrame, facts: Measured) -> DataFrame:
     """Give each row the facts about its file, and leave out the files that have none.
 
     ``rows`` has ``_source_file`` and ``_file_offset``; ``facts`` has one row per ``_source_file``,
-    with ``_file_size``. The facts are measured and broadcast if small, so that the rows aren't
-    shuffled at all. Otherwise the join is keyed on slices of files, which keeps a huge file from
-    ending up in one task.
+    with ``_file_size``. The facts are broadcast if small, so that the rows aren't shuffled at all.
+    Otherwise the join is keyed on slices of files, which keeps a huge file from ending up in one
+    task.
     """
-    facts_bytes = facts.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if facts_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(facts), SOURCE_FILE).drop(FILE_OFFSET, FILE_SIZE)
+    if facts.size_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(facts.rows), SOURCE_FILE).drop(FILE_OFFSET, FILE_SIZE)
     sliced_rows = rows.withColumn("_slice", F.expr(f"{FILE_OFFSET} div {SLICE_BYTES}"))
-    sliced_facts = facts.withColumn("_slice", F.expr(f"explode(sequence(0L, {FILE_SIZE} div {SLICE_BYTES}))"))
+    sliced_facts = facts.rows.withColumn("_slice", F.expr(f"explode(sequence(0L, {FILE_SIZE} div {SLICE_BYTES}))"))
     joined = sliced_rows.join(sliced_facts.hint("shuffle_hash"), [SOURCE_FILE, "_slice"])
     return joined.drop(FILE_OFFSET, FILE_SIZE, "_slice")

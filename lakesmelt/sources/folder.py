@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt import storage
@@ -25,27 +25,42 @@ class DiscoveryRecord:
 
     Attributes:
         source_path: The path as given.
+        storage_account: The account that a lake address names; empty for any other kind of path.
+        container: Its container, likewise.
+        prefix: Its folder within the container, likewise.
         files_found: Its files at any depth, hidden and zero-byte ones too; 0 if it doesn't exist.
         detected_formats: The distinct extensions of its visible files, lower case and sorted.
             Zero-byte files have a say only if there are no others.
     """
 
     source_path: str
+    storage_account: str = ""
+    container: str = ""
+    prefix: str = ""
     files_found: int = 0
     detected_formats: tuple[str, ...] = ()
 
+    @classmethod
+    def without_files(cls, source_path: str) -> DiscoveryRecord:
+        """What can be told from the path alone."""
+        address = re.match(paths.LAKE_ADDRESS, source_path.rstrip("/") + "/")
+        container, storage_account, prefix = address.groups() if address else ("", "", "")
+        return cls(source_path, storage_account, container, prefix)
+
 
 def discover(spark: SparkSession, source_path: str) -> DiscoveryRecord:
     """Count the files under ``source_path`` and note their extensions."""
-    if not source_path or not storage.exists(spark, source_path):
-        return DiscoveryRecord(source_path)
-    files_found = storage.count_files(spark, source_path)
+    record = DiscoveryRecord.without_files(source_path)
+    exists = source_path and storage.exists(spark, source_path)
+    files_found = storage.count_files(spark, source_path) if exists else 0
+    if not files_found:
+        return record
     files = take_inventory(spark, source_path)
-    if files_found <= MAX_NAMED_FILES and files.isEmpty():
+    extensions = _extensions(files)
+    if not extensions and files_found <= MAX_NAMED_FILES:
         # A scan passes over zero-byte files, but still knows their names.
-        files = report_frame(spark, [(url,) for url in files.inputFiles()], "file_url string")
-    extensions = F.sort_array(F.collect_set(paths.extension(paths.file_name(F.col("file_url")))))
-    return DiscoveryRecord(source_path, files_found, tuple(files.agg(extensions).first()[0]))
+        extensions = _extensions(report_frame(spark, [(url,) for url in files.inputFiles()], "file_url string"))
+    return replace(record, files_found=files_found, detected_formats=extensions)
 
 
 def take_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,26 +86,35 @@ def open_source(spark: SparkSession, source_path: str, declared_format: str = AU
     if declared == "delta" or (not declared and storage.exists(spark, f"{folder}/{paths.DELTA_LOG}")):
         return Source(folder, "delta")
 
-    layouts = _layouts_by_format(spark, folder)
-    detected = None if declared else next((name for name in paths.DETECTABLE_FORMATS if name in layouts), None)
-    seen = layouts[detected] if detected else set().union(*layouts.values())
+    kinds = _files_by_format(spark, folder)
+    detected = None if declared else next((name for name in paths.DETECTABLE_FORMATS if name in kinds), None)
+    chosen = [kinds[detected]] if detected else kinds.values()
+    layouts = {layout for kind in chosen for layout in (kind.least_layout, kind.greatest_layout)}
     return Source(
         folder,
         declared or detected or paths.FALLBACK_FORMAT,
         name_glob=paths.name_glob(detected) if detected else "*",
-        partitioned=len(seen) == 1 and seen != {""},
-        paths=None if layouts else (),
+        partitioned=len(layouts) == 1 and layouts != {""},
+        paths=None if kinds else (),
+        largest_file_bytes=max((kind.largest_file_bytes for kind in chosen), default=0),
     )
 
 
-def _layouts_by_format(spark: SparkSession, folder: str) -> dict[str | None, set[str]]:
-    """The least and the greatest layout among the files of each format: one value if they agree."""
+def _extensions(files: DataFrame) -> tuple[str, ...]:
+    extension = paths.extension(paths.file_name(paths.decoded(F.col("file_url"))))
+    return tuple(files.agg(F.sort_array(F.collect_set(extension))).first()[0])
+
+
+def _files_by_format(spark: SparkSession, folder: str) -> dict[str | None, Row]:
+    """One row of figures per detectable format, and one under ``None`` for all other files."""
     url = F.col("file_url")
-    files = take_inventory(spark, folder).select(
-        paths.content_format(paths.file_name(url)).alias("format"), _layout(url, folder).alias("layout")
+    kinds = take_inventory(spark, folder).withColumn("layout", _layout(url, folder))
+    figures = kinds.groupBy(paths.content_format(paths.file_name(url)).alias("format")).agg(
+        F.expr("min(layout) AS least_layout"),
+        F.expr("max(layout) AS greatest_layout"),
+        F.expr("max(size_bytes) AS largest_file_bytes"),
     )
-    ranges = files.groupBy("format").agg(F.min("layout"), F.max("layout"))
-    return {name: {least, greatest} for name, least, greatest in ranges.collect()}
+    return {kind.format: kind for kind in figures.collect()}
 
 
 def _layout(url: Column, folder: str) -> Column:

@@ -13,7 +13,7 @@ from lakesmelt.functions.conversions import converted
 from lakesmelt.functions.csv_text import is_blank
 from lakesmelt.functions.json_text import json_objects, with_record
 from lakesmelt.functions.types import common_type, fold_case, map_children, storable
-from lakesmelt.session import settings
+from lakesmelt.session import preferring
 from lakesmelt.sources.files import FILE_PATH_SQL, Source, SourceRows, source_fields
 
 
@@ -49,7 +49,7 @@ def infer_json_schema(lines: DataFrame, line: str) -> StructType:
     of mixed kinds string. A field that is only ever null is ``NullType``.
     """
     # The later of two equal keys wins when records are parsed, so such lines count here too.
-    with settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": True}):
+    with preferring(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": True}):
         described = json_objects(lines, line).agg(F.schema_of_variant_agg("object")).first()[0]
     ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", described)
     schema = _column_type(DataType.fromDDL(ddl))

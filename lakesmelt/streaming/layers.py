@@ -1,54 +1,50 @@
 """Keeping Silver and Gold current from a stream of Bronze rows, without rebuilding them.
 
-There are no watermarks: a repeat is recognised however late it comes, and no row is too late, so
-the tables always equal those of a batch rebuild.
+A repeat must be recognised however late it comes, so the memory of earlier rows can never expire.
+It is therefore the Silver table itself and not streaming state, which would be a second copy of
+the same size, and would send all copies of a row to one task without reducing them first.
+
+The tables always equal those of a batch rebuild. A new checkpoint starts them over.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakesmelt.config import KeyList
-from lakesmelt.functions.columns import RUN_ID, business_columns, quoted
-from lakesmelt.functions.conversions import as_text, canonical
+from lakesmelt.functions.columns import ARRIVAL, RUN_ID
 from lakesmelt.operators.bronze import in_discovered_types
-from lakesmelt.operators.gold import Mart, numeric_summary
-from lakesmelt.operators.silver import clean_strings
-from lakesmelt.operators.upsert import upsert_silver
-from lakesmelt.plans.layers import publish_gold
+from lakesmelt.operators.gold import Mart, merge_summaries, numeric_summary
 from lakesmelt.runs import Run
-from lakesmelt.streaming.queries import drain_in_batches, drain_to_table, table_stream
-from lakesmelt.streaming.totals import keep_table_current
-from lakesmelt.tables import TableName, forget_cached_files
+from lakesmelt.streaming.queries import drain_in_batches, table_stream
+from lakesmelt.tables import TableName
+from lakesmelt.tables.bronze import bronze_schema
+from lakesmelt.tables.merge import append_new_tuples, upsert_silver
+from lakesmelt.tables.publish import publish_gold
+from lakesmelt.tables.replace import forget_cached_files, recover_table
 
 
 def stream_bronze(spark: SparkSession, table: TableName) -> DataFrame:
     """The rows of a Bronze table as they are loaded, in the types discovered when the stream starts."""
-    return in_discovered_types(table_stream(spark, table), table)
-
+    return in_discovered_types(table_stream(spark, table), bronze_schema(spark, table))
 
-def first_sightings(bronze: DataFrame) -> DataFrame:
-    """Pass on each cleaned business tuple of the stream the first time it is seen.
 
-    The state holds a SHA-256 digest per tuple, which takes 32 bytes however wide the rows are.
-    """
-    fields = [bronze.schema[name] for name in business_columns(bronze.schema)]
-    values = ", ".join(f"{canonical(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in fields)
-    digest = F.expr(f"unhex(sha2({as_text(f'struct({values})', StructType(fields))}, 256))")
-    return clean_strings(bronze).withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+def feed_silver(bronze: DataFrame, silver: TableName, checkpoint: str) -> None:
+    """Append each cleaned business tuple to a keyless Silver table the first time it is seen."""
+    drain_in_batches(bronze, checkpoint, lambda batch, number: _append(batch, number, silver))
+    forget_cached_files(bronze.sparkSession, silver)
 
 
-def feed_silver(bronze: DataFrame, silver: TableName, checkpoint: str) -> None:
-    """Append the stream's new tuples to a keyless Silver table."""
-    drain_to_table(first_sightings(bronze), checkpoint, silver)
+def maintain_summary(bronze: DataFrame, silver: TableName, gold: TableName, checkpoint: str, run: Run) -> None:
+    """Feed a keyless Silver table, and add only each batch's new tuples to the generic Gold row."""
 
+    def handle(batch: DataFrame, number: int) -> None:
+        _append(batch, number, silver)
+        publish_gold(batch.sparkSession.table(silver.sql), gold, run, lambda rows: _caught_up(rows, gold, number))
 
-def maintain_summary(bronze: DataFrame, gold: TableName, checkpoint: str, run: Run) -> None:
-    """Keep the generic Gold row current. Each batch adds only its new tuples to the running figures."""
-    summary = numeric_summary(first_sightings(bronze))
-    keep_table_current(summary.withColumn(RUN_ID, F.lit(run.id)), gold, checkpoint)
+    drain_in_batches(bronze, checkpoint, handle)
+    forget_cached_files(bronze.sparkSession, silver, gold)
 
 
 def maintain_mart(
@@ -67,3 +63,26 @@ def maintain_mart(
 
     drain_in_batches(bronze, checkpoint, handle)
     forget_cached_files(bronze.sparkSession, silver, gold)
+
+
+def _append(batch: DataFrame, number: int, silver: TableName) -> None:
+    append_new_tuples(_stamped(batch, number), silver, start_over=number == 0)
+
+
+def _stamped(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn(ARRIVAL, F.lit(number).cast("bigint"))
+
+
+def _caught_up(silver: DataFrame, gold: TableName, number: int) -> DataFrame:
+    """The summary of ``silver`` after batch ``number``, built on the stored one where that is possible.
+
+    The stored row names the last batch that it covers, so a repeated batch is not counted again.
+    """
+    spark, whole = silver.sparkSession, _stamped(numeric_summary(silver), number)
+    if number == 0 or not recover_table(spark, gold):
+        return whole
+    stored = spark.table(gold.sql).drop(RUN_ID)
+    if stored.dtypes != whole.dtypes:
+        return whole
+    newer = silver.where(F.col(ARRIVAL) > stored.first()[ARRIVAL])
+    return _stamped(merge_summaries(stored.drop(ARRIVAL).union(numeric_summary(newer))), number)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesmelt.sources import Source
+from lakesmelt.sources.files import Source, listing_in_bulk
 from lakesmelt.streaming.queries import drain_in_batches, file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -22,10 +23,11 @@ def for_each_new_batch(
     restart, and only new files are ever opened.
     """
     options = {"recursiveFileLookup": True, "pathGlobFilter": source.name_glob, "maxFilesPerTrigger": max_files}
-    names = file_stream(spark, source.folder, "binaryFile", _FILE_SCHEMA, **options).select("path")
 
     def handle(batch: DataFrame, number: int) -> None:
-        files = batch.coalesce(spark.sparkContext.defaultParallelism).collect()
-        load(source.only(sorted(file.path for file in files)), number)
+        sizes = dict(batch.coalesce(spark.sparkContext.defaultParallelism).collect())
+        load(replace(source.only(sorted(sizes)), largest_file_bytes=max(sizes.values(), default=0)), number)
 
-    drain_in_batches(names, checkpoint, handle)
+    with listing_in_bulk(spark):
+        names = file_stream(spark, source.folder, "binaryFile", _FILE_SCHEMA, **options).select("path", "length")
+        drain_in_batches(names, checkpoint, handle)

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from lakesmelt.session import settings
 from lakesmelt.storage import literal_path
-from lakesmelt.tables import TableName, forget_cached_files
+from lakesmelt.tables import TableName
 
-# State here is never expired, so it is kept on disk and only its changes are checkpointed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-}
 # By default Spark skips files more than a week older than the newest. No file is too late here.
 _ANY_AGE = "365000d"
+# PySpark sets up its calls from the JVM into Python on first use, which is not thread-safe.
+_starting = threading.Lock()
 
 
 def file_stream(spark: SparkSession, folder: str, as_format: str, schema: StructType | str, **options) -> DataFrame:
@@ -34,12 +28,6 @@ def table_stream(spark: SparkSession, table: TableName) -> DataFrame:
     return spark.readStream.options(maxFileAge=_ANY_AGE, ignoreMissingFiles=True).table(table.sql)
 
 
-def drain_to_table(stream: DataFrame, checkpoint: str, table: TableName) -> None:
-    """Append all available rows to ``table``, exactly once."""
-    _drain(stream, checkpoint, lambda writer: writer.toTable(table.sql, "parquet", "append"))
-    forget_cached_files(stream.sparkSession, table)
-
-
 def drain_in_batches(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
@@ -57,19 +45,15 @@ def drain_in_batches(
             failures.append(failure)
             raise
 
+    writer = stream.writeStream.trigger(availableNow=True).outputMode(output_mode)
+    with _starting:
+        query = writer.foreachBatch(watched).start(checkpointLocation=checkpoint)
     try:
-        _drain(stream, checkpoint, lambda writer: writer.outputMode(output_mode).foreachBatch(watched).start())
+        query.awaitTermination()
     except StreamingQueryException:
         if not failures:
             raise
-    if failures:
-        raise failures[0]
-
-
-def _drain(stream: DataFrame, checkpoint: str, start: Callable[[DataStreamWriter], StreamingQuery]) -> None:
-    with settings(stream.sparkSession, _STATE_SETTINGS):
-        query = start(stream.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint))
-    try:
-        query.awaitTermination()
     finally:
         query.stop()
+    if failures:
+        raise failures[0]

@@ -1,20 +1,30 @@
-"""Keeping the result of a streaming aggregation current in a table."""
+"""Keeping each folder's totals current as files arrive, so that discovery needs no new listing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from lakesmelt.operators.inventory import extension_totals
+from lakesmelt.session import preferring
 from lakesmelt.streaming.queries import drain_in_batches
-from lakesmelt.tables import TableName, forget_cached_files, replace_table
+from lakesmelt.tables import TableName
+from lakesmelt.tables.replace import forget_cached_files, replace_table
 
-
-def keep_table_current(totals: DataFrame, table: TableName, checkpoint: str) -> None:
-    """Replace ``table`` with the aggregation's whole result after each batch."""
-    drain_in_batches(totals, checkpoint, lambda result, _number: replace_table(result, table), "complete")
-    forget_cached_files(totals.sparkSession, table)
+# The totals never expire, so they are kept on disk and only their changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 def maintain_folder_totals(arrivals: DataFrame, table: TableName, checkpoint: str) -> None:
-    """Keep files and bytes per folder and extension current from a stream of inventory rows."""
-    keep_table_current(extension_totals(arrivals), table, checkpoint)
+    """Keep files and bytes per folder and extension current from a stream of inventory rows.
+
+    The state and the table have one row per folder and extension, however many files arrive.
+    """
+    spark, totals = arrivals.sparkSession, extension_totals(arrivals)
+    with preferring(spark, _STATE_SETTINGS):
+        drain_in_batches(totals, checkpoint, lambda result, _number: replace_table(result, table), "complete")
+    forget_cached_files(spark, table)

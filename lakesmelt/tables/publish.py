@@ -5,38 +5,46 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakesmelt.functions.columns import KEY_COMPLETE, RUN_ID
 from lakesmelt.operators.gold import Mart, numeric_summary
 from lakesmelt.runs import Run
-from lakesmelt.tables import TableName, replace_table
+from lakesmelt.tables.names import TableName
+from lakesmelt.tables.replace import replace_table
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SilverCounts:
-    """The size of a written Silver table. ``flagged_rows`` is ``None`` if it has no keys."""
+    """The size of a Silver table. ``flagged_rows`` is ``None`` if it has no keys."""
 
-    rows: int
-    flagged_rows: int | None
+    rows: int = 0
+    flagged_rows: int | None = None
 
 
 def publish_silver(rows: DataFrame, table: TableName) -> SilverCounts:
     """Replace the Silver table with the result of ``to_silver``, counting rows as they are written."""
-    keyed = KEY_COMPLETE in rows.columns
-    flagged = F.count_if(~F.col(KEY_COMPLETE) if keyed else F.lit(False))
     observation = Observation()
-    replace_table(rows.observe(observation, F.count(F.lit(1)).alias("rows"), flagged.alias("flagged")), table)
-    observed = observation.get
-    counts = SilverCounts(observed["rows"], observed["flagged"] if keyed else None)
+    replace_table(rows.observe(observation, *_counters(rows)), table)
+    counts = SilverCounts(**observation.get)
     _log.info("%s now has %d rows", table, counts.rows)
     return counts
 
 
+def count_silver(silver: DataFrame) -> SilverCounts:
+    """Count the rows of a Silver table that was written earlier."""
+    return SilverCounts(**silver.agg(*_counters(silver)).first().asDict())
+
+
 def publish_gold(silver: DataFrame, table: TableName, run: Run, mart: Mart = numeric_summary) -> DataFrame:
     """Replace the Gold table with ``mart`` of ``silver``, stamped with the run's id, and return it."""
     replace_table(mart(silver).withColumn(RUN_ID, F.lit(run.id)), table)
     return silver.sparkSession.table(table.sql)
+
+
+def _counters(silver: DataFrame) -> list[Column]:
+    flagged = [F.expr(f"count_if(NOT {KEY_COMPLETE}) AS flagged_rows")] if KEY_COMPLETE in silver.columns else []
+    return [F.expr("count(1) AS rows"), *flagged]
