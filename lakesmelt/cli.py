@@ -6,23 +6,26 @@ import argparse
 import json
 import pkgutil
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from lakesmelt import config
-from lakesmelt.errors import LakesmeltError
+from lakesmelt import config, storage
+from lakesmelt.errors import ConfigError, LakesmeltError
+from lakesmelt.jobs.listing import all_jobs, purpose
 from lakesmelt.plans.launch import launch
 from lakesmelt.plans.trial import trial_run
-from lakesmelt.sources.folder import discover
+from lakesmelt.sources.folder import DiscoveryRecord, discover
 
 # Exit statuses. An unexpected error gives Python's own status 1, with a traceback.
 SUCCEEDED = 0
 REFUSED = 2
 CHECKS_FAILED = 3
 
+_Outcome = tuple[dict[str, Any], int]
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command on the session that the environment configures, and return the exit status."""
@@ -31,48 +34,80 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if "column_types" in options:
         options["column_types"] = dict(options["column_types"])
     try:
-        outcome, status = command(SparkSession.builder.getOrCreate(), **options)
+        document, status = command(**options)
     except LakesmeltError as error:
         print(f"lakesmelt: {error}", file=sys.stderr)
         return REFUSED
-    print(json.dumps(asdict(outcome), indent=2))
+    print(json.dumps(document, indent=2))
     return status
 
 
-def _discover(spark: SparkSession, source_path: str) -> tuple[Any, int]:
-    record = discover(spark, source_path)
-    return record, SUCCEEDED if record.files_found else REFUSED
+def _session() -> SparkSession:
+    return SparkSession.builder.getOrCreate()
+
+
+def _discover(source_path: str) -> _Outcome:
+    record = discover(_session(), source_path)
+    return asdict(record), SUCCEEDED if record.files_found else REFUSED
+
+
+def _try(expect: str = "", **parameters: Any) -> _Outcome:
+    report = trial_run(_session(), config.RunConfig(**parameters), config.parse_keys(expect))
+    return asdict(report), CHECKS_FAILED if report.failed_checks else SUCCEEDED
+
+
+def _run(source_path: str = "", discovery_json: str = "", **parameters: Any) -> _Outcome:
+    source = _saved_record(discovery_json) if discovery_json else source_path
+    return asdict(launch(_session(), source, **parameters)), SUCCEEDED
 
 
-def _try(spark: SparkSession, expect: str = "", **parameters: Any) -> tuple[Any, int]:
-    report = trial_run(spark, config.RunConfig(**parameters), config.parse_keys(expect))
-    return report, CHECKS_FAILED if report.failed_checks else SUCCEEDED
+def _saved_record(path: str) -> DiscoveryRecord:
+    if not storage.exists(_session(), path):
+        raise ConfigError(f"there is no discovery record at {path}")
+    return DiscoveryRecord.from_document(storage.read_json(_session(), path))
 
 
-def _run(spark: SparkSession, **parameters: Any) -> tuple[Any, int]:
-    return launch(spark, **parameters), SUCCEEDED
+def _list_jobs() -> _Outcome:
+    return {name: purpose(job) for name, job in all_jobs().items()}, SUCCEEDED
+
+
+def _run_job(name: str, data_dir: str, output: str) -> _Outcome:
+    result = all_jobs()[name](_session(), data_dir)
+    result.write.parquet(output)
+    return {"job": name, "output": output, "columns": result.columns}, SUCCEEDED
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lakesmelt", description="Load a folder into Bronze, Silver and Gold tables.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: object, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., _Outcome], summary: str) -> argparse.ArgumentParser:
         # Options that aren't given stay out, so that the defaults are those of RunConfig.
         subparser = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
-        subparser.add_argument("source_path", help="the folder to load")
         subparser.set_defaults(command=action)
         return subparser
 
-    command("discover", _discover, "count a folder's files and list their extensions")
+    look = command("discover", _discover, "count a folder's files and list their extensions")
+    look.add_argument("source_path", help="the folder to look at")
 
     trial = command("trial", _try, "apply a run's rules and check the outcome, without creating tables")
-    _add_rule_options(trial)
+    trial.add_argument("source_path", help="the folder to try")
     trial.add_argument("--expect", metavar="A,B", help="columns that discovery has to find")
+    _add_rule_options(trial)
 
     run = command("run", _run, "write all three layers, unless the folder has no files")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("source_path", nargs="?", help="the folder to load")
+    source.add_argument("--discovery-json", metavar="FILE", help="a saved discovery record that names the folder")
     _add_rule_options(run)
     _add_target_options(run)
+
+    command("jobs", _list_jobs, "list the ready-made jobs and what they do")
+
+    job = command("job", _run_job, "run a ready-made job and save its result")
+    job.add_argument("name", choices=all_jobs(), metavar="name", help="a name that 'jobs' lists")
+    job.add_argument("data_dir", help="the folder that holds the lake's tables")
+    job.add_argument("output", help="a new folder for the result, as Parquet")
     return parser
 
 
@@ -97,6 +132,7 @@ def _add_target_options(parser: argparse.ArgumentParser) -> None:
     add("--discovery-engine", choices=config.ENGINES, help="read each file once (default), or all in every run")
     add("--write-mode", choices=config.WRITE_MODES, help="append to Bronze (default), or replace it")
     add("--max-files-per-batch", type=int, help="files that the streaming engine commits at a time")
+    add("--merge-silver", action="store_true", help="merge only new loads into Silver instead of rebuilding it")
     add("--mart", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="builds Gold from Silver")
 
 

@@ -58,6 +58,7 @@ class RunConfig:
         max_files_per_batch: Files that the streaming engine commits at a time.
         keep_incomplete_keys: Keep every row with a null key column instead of one per key.
         drop_null_columns: Leave columns without a single value out of Silver.
+        merge_silver: Merge only new Bronze loads into Silver instead of rebuilding it from all.
         all_numeric_types: Let Gold cover tinyint, smallint and decimal columns too.
     """
 
@@ -76,6 +77,7 @@ class RunConfig:
     max_files_per_batch: int = 20_000
     keep_incomplete_keys: bool = False
     drop_null_columns: bool = False
+    merge_silver: bool = False
     all_numeric_types: bool = False
 
     def __post_init__(self) -> None:
@@ -88,6 +90,8 @@ class RunConfig:
                 raise ConfigError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
         if self.max_files_per_batch < 1:
             raise ConfigError("max_files_per_batch must be at least 1")
+        if self.merge_silver and (self.keep_incomplete_keys or self.drop_null_columns):
+            raise ConfigError("keep_incomplete_keys and drop_null_columns need a rebuild, and so rule out merge_silver")
         if self._checkpoints_look_like_data():
             raise ConfigError("a checkpoint_root inside the source folder needs a name that starts with '_'")
 

@@ -59,10 +59,15 @@ def converted(value: str, source: DataType, target: DataType) -> str:
 
 def is_unfit(value: str, source: DataType, target: DataType) -> str:
     """SQL that is true where ``converted`` would lose ``value`` or a part of it."""
-    kept = converted(value, source, target)
-    if not is_nested(target):
-        return f"({value} IS NOT NULL AND {kept} IS NULL)"
-    return f"NOT ({as_text(value, source)} <=> {as_text(converted(f'({kept})', target, source), source)})"
+    if is_nested(target):
+        return is_respelled(value, source, target)
+    return f"({value} IS NOT NULL AND {converted(value, source, target)} IS NULL)"
+
+
+def is_respelled(value: str, source: DataType, target: DataType) -> str:
+    """SQL that is true where ``value`` has another text after a trip to ``target`` and back."""
+    returned = converted(f"({converted(value, source, target)})", target, source)
+    return f"NOT ({as_text(value, source)} <=> {as_text(returned, source)})"
 
 
 def as_text(value: str, source: DataType) -> str:

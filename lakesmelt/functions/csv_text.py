@@ -13,9 +13,9 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
-def nonblank_lines(body: Column) -> Column:
-    """The lines of a file's text that aren't blank, without their LF or CRLF."""
-    return F.filter(F.split(body, r"\r?\n"), lambda line: ~is_blank(line))
+def lines_of(body: Column) -> Column:
+    """The lines of a file's text, without their LF or CRLF."""
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def header_line(body: Column) -> Column:
@@ -26,7 +26,8 @@ def header_line(body: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """The number of fields in ``line``, empty ones included."""
-    return F.length(F.regexp_replace(line, rf'{_QUOTED}|[^",]++', "")) + 1
+    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED, "")).otherwise(line)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
 def header_names(line: Column) -> Column:

@@ -13,6 +13,8 @@ DELTA_LOG = "_delta_log"
 # Suffixes that Spark decompresses by itself, and other extensions in use for JSON lines.
 COMPRESSION_SUFFIXES = ("gz", "bz2", "zst")
 JSON_ALIASES = ("jsonl", "ndjson")
+# Compressed files that one task has to read from start to end.
+UNSPLITTABLE_SUFFIXES = ("gz", "zst")
 # Lake addresses read abfss://CONTAINER@ACCOUNT.HOST/PREFIX.
 LAKE_SCHEME = "abfss://"
 LAKE_ADDRESS = rf"(?s)\A{LAKE_SCHEME}([^/@.]+)@([^/@.]+)\.[^/]*/(.*)"
@@ -38,6 +40,11 @@ def parent_folder(url: Column) -> Column:
     return F.substring(url, 1, F.length(url) - F.length(file_name(url)) - 1)
 
 
+def segment_count(path: Column) -> Column:
+    """One more than the number of slashes."""
+    return F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/"))) + 1
+
+
 def path_below(url: Column, folder: Column) -> Column:
     """The rest of ``url`` after ``folder`` and its slash."""
     return F.substr(url, F.length(folder) + 2)
@@ -45,7 +52,8 @@ def path_below(url: Column, folder: Column) -> Column:
 
 def is_hidden(relative_path: Column) -> Column:
     """Whether any segment starts with ``_`` or a dot, which makes a load skip the file."""
-    return relative_path.rlike(r"(?:\A|/)[_.]")
+    rooted = F.concat(F.lit("/"), relative_path)
+    return rooted.contains("/_") | rooted.contains("/.")
 
 
 def extension(name: Column) -> Column:
@@ -53,6 +61,11 @@ def extension(name: Column) -> Column:
     return F.when(name.contains(".") & ~name.endswith("."), F.lower(F.substring_index(name, ".", -1)))
 
 
+def is_unsplittable(url: Column) -> Column:
+    """Whether the file's compression keeps Spark from sharing it among tasks."""
+    return F.substring_index(url, ".", -1).isin(*UNSPLITTABLE_SUFFIXES)
+
+
 def detectable(format_name: Column) -> Column:
     """``format_name`` if detection knows it, else null."""
     return F.when(format_name.isin(*DETECTABLE_FORMATS), format_name)

@@ -9,7 +9,7 @@ def rows_sql(rows: Iterable[Sequence[str]], schema: str) -> str:
     """SQL that yields one row per list of expressions. ``schema`` reads ``"name type, ..."``."""
     columns = [column.split() for column in schema.split(", ")]
     structs = (
-        ", ".join(f"CAST({value} AS {sql_type}) AS {name}" for value, (name, sql_type) in zip(row, columns, strict=True))
+        ", ".join(f"CAST({value} AS {kind}) AS {name}" for value, (name, kind) in zip(row, columns, strict=True))
         for row in rows
     )
     return f"inline(CAST(array({', '.join(f'struct({fields})' for fields in structs)}) AS array<struct<{schema}>>))"

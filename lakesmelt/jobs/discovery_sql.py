@@ -44,7 +44,8 @@ REQUEST_FORMATS = f"""{_REQUESTED}, entries AS (
     FROM contents GROUP BY 1
 ), looked AS (
     SELECT *, CASE WHEN list_contains(kinds, 'delta') THEN 'delta' WHEN list_contains(kinds, 'parquet') THEN 'parquet'
-                   WHEN list_contains(kinds, 'json') THEN 'json' WHEN list_contains(kinds, 'csv') THEN 'csv' END AS seen,
+                   WHEN list_contains(kinds, 'json') THEN 'json'
+                   WHEN list_contains(kinds, 'csv') THEN 'csv' END AS seen,
            CASE WHEN source_format NOT IN ('', 'auto') THEN 'declared' WHEN kinds IS NULL THEN 'unlistable'
                 WHEN seen IS NOT NULL THEN 'detected' ELSE 'default' END AS basis
     FROM requests LEFT JOIN entries USING (folder)
@@ -55,7 +56,8 @@ FROM looked
 """
 
 REQUESTED_FOLDER_FORMATS = rf"""{_REQUESTED}, kinds AS (
-    SELECT *, regexp_extract(regexp_replace(lower(relative_path), '\.(gz|bz2|zst)$', ''), '\.([^./]*)$', 1) AS inner_ext,
+    SELECT *,
+           regexp_extract(regexp_replace(lower(relative_path), '\.(gz|bz2|zst)$', ''), '\.([^./]*)$', 1) AS inner_ext,
            CASE WHEN is_hidden THEN NULL WHEN inner_ext IN ('jsonl', 'ndjson') THEN 'json' ELSE inner_ext END AS kind
     FROM contents
 ), resolved AS (

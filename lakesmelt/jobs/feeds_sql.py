@@ -35,7 +35,8 @@ INVOICE_COLUMN_HISTORY = f"""
 WITH headers AS (
     SELECT delivery, [lower(field) FOR field IN fields] AS names FROM ({CSV_LINES}) WHERE line_no = 1
 ), firsts AS (
-    SELECT column_name, min(delivery) AS since FROM (SELECT delivery, unnest(names) AS column_name FROM headers) GROUP BY 1
+    SELECT column_name, min(delivery) AS since
+    FROM (SELECT delivery, unnest(names) AS column_name FROM headers) GROUP BY 1
 )
 SELECT delivery, column_name, delivery = since AS is_new,
        count(*) FILTER (list_contains(names, column_name)) AS files_with,

@@ -80,7 +80,8 @@ def cleaned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently loaded version of each cleaned account code."""
-    return build_silver(read_table(spark, data_dir, "bronze_accounts"), output_layers(spark, "accounts"), "account_code")
+    bronze = read_table(spark, data_dir, "bronze_accounts")
+    return build_silver(bronze, output_layers(spark, "accounts"), "account_code")
 
 
 def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +94,9 @@ def plant_columns_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the plant samples' Silver without its all-null columns, and tell which columns stayed."""
     bronze = read_table(spark, data_dir, "plant_samples")
     silver = build_silver(bronze, output_layers(spark, "plant_samples"), drop_null_columns=True)
+    kept = set(silver.columns)
     rows = [
-        (literal(name), "true", f"count({quoted(name)})") if name in silver.columns else (literal(name), "false", "NULL")
+        (literal(name), "true", f"count({quoted(name)})") if name in kept else (literal(name), "false", "NULL")
         for name in business_columns(bronze.schema)
     ]
     return silver.groupBy().agg(F.expr(rows_sql(rows, "column_name string, kept boolean, silver_values bigint")))

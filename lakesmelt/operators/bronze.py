@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, TimestampType
 
 from lakesmelt.functions.columns import INGEST_RUN_ID, INGEST_TS, LOAD_ID, RESCUED, SOURCE_FILE, literal, quoted
-from lakesmelt.functions.conversions import as_text, converted, is_unfit, with_replaced
+from lakesmelt.functions.conversions import as_text, converted, is_respelled, is_unfit, with_replaced
 from lakesmelt.functions.types import common_type, fields_by_name, holds, storable, type_sql, with_new_fields
 from lakesmelt.runs import Run
 from lakesmelt.sources import SourceRows
@@ -76,12 +76,14 @@ def pinned_types(column_types: Mapping[str, str]) -> dict[str, DataType]:
 def to_bronze(load: SourceRows, schema: BronzeSchema, run: Run) -> DataFrame:
     """The load's columns in their stored types, with lineage and any rescued values."""
     stored, misfits = fields_by_name(schema.stored), schema.misfits(load.schema)
-    as_read = fields_by_name(load.rows.schema)
+    as_read, discovered = fields_by_name(load.rows.schema), fields_by_name(schema.discovered)
     columns, rescued = [], []
     for name, found in fields_by_name(load.schema).items():
         value, source, target = quoted(found.name), as_read[name].dataType, stored[name]
         if name in misfits:
-            unfit = is_unfit(value, source, target.dataType)
+            # Once a column has turned to text, 007 and 7 are different values.
+            is_lost = is_respelled if discovered[name].dataType == StringType() else is_unfit
+            unfit = is_lost(value, source, target.dataType)
             rescued.append(f"IF({unfit}, struct({literal(target.name)}, {as_text(value, source)}), NULL)")
         # Discovery has already tested every value of a text column, so a plain cast will do.
         tested = name not in misfits and source != storable(StructType([found]))[0].dataType

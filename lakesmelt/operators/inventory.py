@@ -33,7 +33,7 @@ def under_each_ancestor(directories: DataFrame) -> DataFrame:
     ``level`` counts the folder's segments. ``below`` is the way down from it to the directory, with
     a slash after each segment, and so is empty for the directory itself.
     """
-    levels = directories.selectExpr("*", "explode(sequence(1, size(split(directory, '/')))) AS level")
+    levels = directories.withColumn("level", F.explode(F.sequence(F.lit(1), paths.segment_count(F.col("directory")))))
     folders = levels.withColumn("folder", F.expr("substring_index(directory, '/', level)"))
     return folders.withColumn("below", paths.path_below(F.concat("directory", F.lit("/")), F.col("folder")))
 

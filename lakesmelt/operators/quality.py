@@ -1,4 +1,4 @@
-"""Reports on what Silver's rules do to a Bronze table, for choosing keys and repairing data."""
+"""Reports on a Bronze table and on what Silver's rules do to it, for choosing keys and repairing data."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from lakesmelt.config import KeyList
 from lakesmelt.functions.columns import (
     INGEST_RUN_ID,
+    RESCUED,
     SOURCE_FILE,
     all_present,
     business_columns,
@@ -49,6 +50,20 @@ def cleanup_report(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(INGEST_RUN_ID).agg(F.expr(rows_sql(rows, f"column_name string, {counts}")))
 
 
+def rescue_report(bronze: DataFrame) -> DataFrame:
+    """Per run and column, the values that didn't fit the stored type, their files, and the lowest as an example.
+
+    It shows when a sender changed a column. A table that never rescued a value gives no row.
+    """
+    rescued = F.col(RESCUED) if RESCUED in bronze.columns else F.lit(None).cast("map<string, string>")
+    values = bronze.select(INGEST_RUN_ID, SOURCE_FILE, F.explode(rescued).alias("column_name", "text"))
+    return values.groupBy(INGEST_RUN_ID, "column_name").agg(
+        F.count("*").alias("rescued_values"),
+        F.count_distinct(SOURCE_FILE).alias("source_files"),
+        F.min("text").alias("example"),
+    )
+
+
 def incomplete_keys(bronze: DataFrame, keys: KeyList) -> DataFrame:
     """The keys that Silver flags: what each lacks, and how many rows and files it stands for."""
     key_columns = resolve_keys(bronze.schema, keys)

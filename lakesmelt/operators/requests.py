@@ -94,7 +94,9 @@ def checkpoint_conflicts(requests: DataFrame) -> DataFrame:
     streaming = _with_defaults(requests).where(_is_streaming() & (F.col("source_path") != ""))
     datasets = streaming.groupBy(checkpoint.alias("checkpoint_path"), "folder", *_TABLE_PARTS)
     datasets = datasets.agg(F.count("*").alias("requests"), F.min("requested_at").alias("shared_since"))
-    totals = datasets.groupBy("checkpoint_path").agg(F.count("*").alias("datasets"), F.sum("requests").alias("requests"))
+    totals = datasets.groupBy("checkpoint_path").agg(
+        F.count("*").alias("datasets"), F.sum("requests").alias("requests")
+    )
     # Sharing begins with the second dataset. Each task passes on only its first two per checkpoint.
     arrival = F.row_number().over(Window.partitionBy("checkpoint_path").orderBy("shared_since"))
     second = datasets.withColumn("arrival", arrival).where("arrival = 2").select("checkpoint_path", "shared_since")

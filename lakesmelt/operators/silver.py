@@ -101,6 +101,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return survivors.selectExpr(*(("_latest." if name in others else "") + quoted(name) for name in rows.columns))
 
 
+def narrowed_to(rows: DataFrame, keys: KeyList, columns: KeyList) -> DataFrame:
+    """Drop the columns that have no say in which values of ``columns`` each key's latest row has.
+
+    Versions are ranked column by column, so any column after the last wanted one could only decide
+    between versions that agree in all wanted ones.
+    """
+    last = max(map(rows.columns.index, resolve_keys(rows.schema, columns)))
+    needed = {*rows.columns[: last + 1], *resolve_keys(rows.schema, keys), INGEST_TS, SOURCE_FILE}
+    return rows.drop(*(name for name in rows.columns if name not in needed))
+
+
 def with_digest(rows: DataFrame) -> DataFrame:
     """Add ``_digest``: the SHA-256 of the business tuple, which takes 32 bytes however wide the row is."""
     fields = StructType([rows.schema[name] for name in business_columns(rows.schema)])

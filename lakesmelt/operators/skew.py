@@ -55,7 +55,8 @@ def with_earlier(
     would put all rows of a busy key into one task. Here one window runs within each hour, and
     another over the hourly totals.
     """
-    hourly = rows.withColumn("_hour", F.expr(f"unix_date(date({order[0]})) * 24L + hour({order[0]})"))
+    # Were the hour nullable, the join would filter only one of its sides, and they couldn't share shuffles.
+    hourly = rows.withColumn("_hour", F.expr(f"coalesce(unix_date(date({order[0]})) * 24L + hour({order[0]}), 0)"))
 
     def before(aggregate: str, partition: Sequence[str], sort: Sequence[str]) -> str:
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -67,4 +68,5 @@ def with_earlier(
         carried.append(F.expr(f"{before(f'{function}({function}({column}))', keys, ['_hour'])} AS _carried_{column}"))
         totals.append(f"{_COMBINE[function].format(f'_carried_{column}', f'_within_{column}')} AS earlier_{column}")
     hours = hourly.groupBy(*keys, "_hour").agg(*carried)
-    return hourly.selectExpr("*", *within).join(hours.hint("merge"), [*keys, "_hour"]).selectExpr(*rows.columns, *totals)
+    joined = hourly.selectExpr("*", *within).join(hours.hint("merge"), [*keys, "_hour"])
+    return joined.selectExpr(*rows.columns, *totals)

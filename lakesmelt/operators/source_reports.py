@@ -22,7 +22,7 @@ def malformed_csv_lines(files: DataFrame) -> DataFrame:
     """
     body, line = F.col("body"), F.col("line_text")
     expecting = files.withColumn("expected", csv_text.field_count(csv_text.header_line(body)))
-    lines = expecting.withColumn("line_text", F.explode(csv_text.nonblank_lines(body)))
+    lines = expecting.withColumn("line_text", F.explode(csv_text.lines_of(body))).where(~csv_text.is_blank(line))
     surplus = csv_text.field_count(line) - F.col("expected")
     problem = F.when(surplus < 0, "too_few_fields").otherwise("too_many_fields")
     return lines.where(surplus != 0).withColumn("problem", problem).drop("body", "expected")

@@ -6,14 +6,14 @@ from collections.abc import Callable
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from lakesmelt import storage
 from lakesmelt.config import BATCH_ENGINE, FULL_REFRESH, PROGRESS_FOLDER, SCHEMA_FOLDER, RunConfig
 from lakesmelt.errors import SchemaError
 from lakesmelt.functions.columns import RESCUED, SOURCE_FILE, business_columns, resolve_keys
 from lakesmelt.functions.types import common_type
-from lakesmelt.operators.bronze import BronzeSchema, to_bronze
+from lakesmelt.operators.bronze import BronzeSchema, pinned_types, to_bronze
 from lakesmelt.runs import Run
 from lakesmelt.session import preferring, unique_name
 from lakesmelt.sources import Source, read_source
@@ -22,7 +22,7 @@ from lakesmelt.tables import TableName
 from lakesmelt.tables.bronze import BronzeTable
 
 # By default a task takes at most 32 files, and a feed of tiny files would give tiny Bronze files.
-_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": 256 * 1024}
+_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": 32 * 1024}
 
 
 def engine_for(source: Source, config: RunConfig) -> str:
@@ -51,7 +51,7 @@ def read_load(
     spark: SparkSession, files: Source, config: RunConfig, run: Run, before: BronzeSchema
 ) -> tuple[DataFrame, BronzeSchema]:
     """The Bronze rows of ``files``, and the schema that a table with ``before`` needs to take them."""
-    pinned = {name.lower(): DataType.fromDDL(sql_type) for name, sql_type in config.column_types.items()}
+    pinned = pinned_types(config.column_types)
     known = common_type(before.discovered, StructType([StructField(*pin) for pin in pinned.items()]))
     load = read_source(spark, files, known)
     after = before.after(load.schema, pinned)
@@ -79,11 +79,11 @@ def _load_all_files(
 def _load_new_files(
     bronze: BronzeTable, source: Source, config: RunConfig, run: Run, on_load: Callable[[str], None]
 ) -> None:
-    def load_batch(files: Source, number: int) -> None:
-        load_id = f"stream_{number:09d}"
+    def load_batch(files: Source, batch_name: str) -> None:
+        load_id = f"stream_{batch_name}"
         rows, schema = read_load(bronze.spark, files, config, run, bronze.schema)
         if schema.discovered != bronze.schema.discovered:
-            version = f"{config.state_root}/{SCHEMA_FOLDER}/{bronze.generation}/{unique_name(load_id)}.json"
+            version = f"{config.state_root}/{SCHEMA_FOLDER}/{bronze.generation}/{unique_name(run.id)}.json"
             storage.write_json(bronze.spark, version, schema.discovered.jsonValue())
         bronze.declare(schema)
         bronze.write(rows, load_id)

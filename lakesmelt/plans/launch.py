@@ -19,7 +19,8 @@ class LaunchRefused(SourceError):
     """The path holds nothing to load, and nothing was written. ``record`` says what was found."""
 
     def __init__(self, record: DiscoveryRecord) -> None:
-        super().__init__(f"no files under {record.source_path}" if record.source_path else "no source path was given")
+        path = record.source_path
+        super().__init__(f"no files to load under {path}" if path else "no source path was given")
         self.record = record
 
 
@@ -33,21 +34,22 @@ class Launch:
 
 def launch(
     spark: SparkSession,
-    source_path: str,
+    source: str | DiscoveryRecord,
     *,
     mart: Mart | None = None,
     started_at: datetime | None = None,
     **parameters: Any,
 ) -> Launch:
-    """Run all three layers if ``source_path`` has files. ``parameters`` are those of ``RunConfig``.
+    """Run all three layers if the source has files. ``parameters`` are those of ``RunConfig``.
 
-    The check keeps a mistyped or emptied path from replacing good tables with empty ones. The
-    discovery record is saved with the run's other audit documents.
+    ``source`` is a path to look at now, or the record of an earlier look. The check keeps a
+    mistyped or emptied path from replacing good tables with empty ones. The discovery record is
+    saved with the run's other audit documents.
     """
-    record = discover(spark, source_path)
-    if not record.files_found:
+    record = source if isinstance(source, DiscoveryRecord) else discover(spark, source)
+    if record.files_found <= 0:
         raise LaunchRefused(record)
-    config = RunConfig(source_path, **parameters)
+    config = RunConfig(record.source_path, **parameters)
     summary = run_layers(spark, config, mart=mart, started_at=started_at)
     audit_trail(spark, tables_of(spark, config)).save(summary.run_id, "discovery", asdict(record))
     return Launch(record, summary)

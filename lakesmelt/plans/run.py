@@ -15,12 +15,14 @@ from lakesmelt.config import RunConfig
 from lakesmelt.functions.columns import LINEAGE, business_columns
 from lakesmelt.operators.gold import Mart, numeric_summary
 from lakesmelt.operators.silver import to_silver
+from lakesmelt.plans.catch_up import catch_up_silver
 from lakesmelt.plans.ingest import engine_for, load_bronze
 from lakesmelt.runs import AuditTrail, Run
+from lakesmelt.session import verbatim_names
 from lakesmelt.sources import Source, open_source
 from lakesmelt.tables.bronze import discovered_schema, read_bronze
 from lakesmelt.tables.names import LayerTables, layer_tables, schema_folder
-from lakesmelt.tables.publish import publish_gold, publish_silver
+from lakesmelt.tables.publish import SilverCounts, publish_gold, publish_silver
 
 ProgressListener = Callable[[str, str], None]
 """Hears the layer and the name of what was just written: a Bronze load, or a whole table.
@@ -39,11 +41,16 @@ class Ingestion:
     source: Source
     tables: LayerTables
     schema: StructType
+    audit: AuditTrail
 
 
 @dataclass(frozen=True)
 class RunSummary:
-    """What a finished run did. ``discovered_columns`` are Bronze's source and lineage columns."""
+    """What a finished run did.
+
+    ``discovered_columns`` are Bronze's source and lineage columns. ``files_left_out`` counts the
+    folder's files that are not of the resolved format. ``flagged_rows`` is ``None`` without keys.
+    """
 
     run_id: str
     source_path: str
@@ -53,6 +60,7 @@ class RunSummary:
     silver_table: str
     gold_table: str
     discovered_columns: list[str]
+    files_left_out: int
     silver_rows: int
     flagged_rows: int | None
 
@@ -83,11 +91,11 @@ def run_layers(
     ingestion = ingest(spark, config, started_at=started_at, on_progress=on_progress)
     tables = ingestion.tables
 
-    counts = publish_silver(silver_rows(read_bronze(spark, tables.bronze), config), tables.silver)
-    on_progress("silver", str(tables.silver))
-
-    publish_gold(spark.table(tables.silver.sql), tables.gold, ingestion.run, mart or generic_mart(config))
-    on_progress("gold", str(tables.gold))
+    with verbatim_names(spark):
+        counts = _update_silver(spark, ingestion, config)
+        on_progress("silver", str(tables.silver))
+        publish_gold(spark.table(tables.silver.sql), tables.gold, ingestion.run, mart or generic_mart(config))
+        on_progress("gold", str(tables.gold))
 
     summary = RunSummary(
         run_id=ingestion.run.id,
@@ -98,10 +106,11 @@ def run_layers(
         silver_table=str(tables.silver),
         gold_table=str(tables.gold),
         discovered_columns=ingestion.schema.names,
+        files_left_out=ingestion.source.files_left_out,
         silver_rows=counts.rows,
         flagged_rows=counts.flagged_rows,
     )
-    audit_trail(spark, tables).save(summary.run_id, "summary", asdict(summary))
+    ingestion.audit.save(summary.run_id, "summary", asdict(summary))
     return summary
 
 
@@ -118,10 +127,11 @@ def ingest(
     tables.create_schemas(spark, config.storage_root)
     audit = audit_trail(spark, tables)
     run = audit.begin(asdict(config), started_at)
-    load_bronze(spark, source, tables.bronze, config, run, partial(on_progress, "bronze"))
+    with verbatim_names(spark):
+        load_bronze(spark, source, tables.bronze, config, run, partial(on_progress, "bronze"))
     schema = discovered_schema(spark, tables.bronze)
     audit.save(run.id, "schema", schema.jsonValue())
-    return Ingestion(run, source, tables, schema)
+    return Ingestion(run, source, tables, schema, audit)
 
 
 def tables_of(spark: SparkSession, config: RunConfig) -> LayerTables:
@@ -148,3 +158,10 @@ def silver_rows(bronze: DataFrame, config: RunConfig) -> DataFrame:
 def generic_mart(config: RunConfig) -> Mart:
     """The generic Gold summary under the run's rules."""
     return partial(numeric_summary, all_numeric_types=config.all_numeric_types)
+
+
+def _update_silver(spark: SparkSession, ingestion: Ingestion, config: RunConfig) -> SilverCounts:
+    tables = ingestion.tables
+    if config.merge_silver and business_columns(ingestion.schema):
+        return catch_up_silver(spark, tables, config.primary_keys, ingestion.audit, ingestion.run)
+    return publish_silver(silver_rows(read_bronze(spark, tables.bronze), config), tables.silver)

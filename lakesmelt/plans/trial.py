@@ -16,7 +16,7 @@ from lakesmelt.operators.silver import distinct_tuples
 from lakesmelt.plans.ingest import read_load
 from lakesmelt.plans.run import generic_mart, silver_rows
 from lakesmelt.runs import Run
-from lakesmelt.session import scratch_folder
+from lakesmelt.session import scratch_folder, verbatim_names
 from lakesmelt.sources import open_source
 
 
@@ -52,10 +52,14 @@ def trial_run(spark: SparkSession, config: RunConfig, expected_columns: Sequence
     """
     scratch = scratch_folder(spark, "trial")
     source = open_source(spark, config.source_path, config.source_format)
-    bronze = _written(read_load(spark, source, config, Run.starting(), BronzeSchema())[0], f"{scratch}/bronze")
-    silver = _written(silver_rows(bronze, config), f"{scratch}/silver")
-    gold = generic_mart(config)(silver)
+    with verbatim_names(spark):
+        bronze = _written(read_load(spark, source, config, Run.starting(), BronzeSchema())[0], f"{scratch}/bronze")
+        silver = _written(silver_rows(bronze, config), f"{scratch}/silver")
+        return _checked(bronze, silver, config, expected_columns)
+
 
+def _checked(bronze: DataFrame, silver: DataFrame, config: RunConfig, expected_columns: Sequence[str]) -> TrialReport:
+    gold = generic_mart(config)(silver)
     expected, found = {name.lower() for name in expected_columns}, {name.lower() for name in bronze.columns}
     strings = business_columns(bronze.schema, StringType)
     watched = [quoted(name) for name in strings if name.lower() in expected or not expected]
@@ -74,13 +78,14 @@ def trial_run(spark: SparkSession, config: RunConfig, expected_columns: Sequence
         f"array({', '.join(f'count({quoted(name)})' for name in counted)}) AS value_counts",
     ).first()
     summary = gold.first()
+    gold_counts = [summary[statistic_column(name, "count")] for name in counted]
     missing = [name for name in expected_columns if name.lower() not in found]
     checks = {
         "expected_columns_discovered": not missing,
         "strings_cleaned": after.unclean == 0,
         "no_duplicates": _has_no_duplicates(silver, keys, config.keep_incomplete_keys),
         "incomplete_keys_flagged": after.misflagged == 0,
-        "gold_counts_match_silver": after.value_counts == [summary[statistic_column(name, "count")] for name in counted],
+        "gold_counts_match_silver": after.value_counts == gold_counts,
     }
     return TrialReport(
         discovered_columns=bronze.columns,

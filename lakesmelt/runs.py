@@ -48,8 +48,15 @@ class AuditTrail:
 
     def save(self, run_id: str, name: str, document: Any) -> None:
         """Keep ``document`` as ``<name>.json`` with the run's other documents."""
-        storage.write_json(self.spark, f"{self.folder}/{run_id}/{name}.json", document)
+        storage.write_json(self.spark, self._path(run_id, name), document)
+
+    def has(self, run_id: str, name: str) -> bool:
+        """Whether a run saved such a document."""
+        return storage.exists(self.spark, self._path(run_id, name))
 
     def load(self, run_id: str, name: str) -> Any:
         """Read back a saved document."""
-        return storage.read_json(self.spark, f"{self.folder}/{run_id}/{name}.json")
+        return storage.read_json(self.spark, self._path(run_id, name))
+
+    def _path(self, run_id: str, name: str) -> str:
+        return f"{self.folder}/{run_id}/{name}.json"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lakesmelt-")
     if not context.getCheckpointDir():
@@ -62,16 +62,29 @@ def materialize(rows: DataFrame) -> Measured:
 
 
 @contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply, for the length of a ``with`` block, those settings that the session has not set itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def requiring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings on which a result depends, for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in unset:
-            spark.conf.set(key, str(settings[key]))
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def preferring(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Like ``requiring``, for tuning: a setting that the session has set itself stays as it is."""
+    return requiring(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
+
+
+def verbatim_names(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from expanding a ``${...}`` in a source's column names to a setting or a secret."""
+    return requiring(spark, {"spark.sql.variable.substitute": False})
 
 
 def forked(spark: SparkSession, settings: Mapping[str, object] | None = None) -> SparkSession:

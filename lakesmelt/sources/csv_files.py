@@ -21,10 +21,12 @@ from lakesmelt.sources.files import (
     FILE_OFFSET_SQL,
     FILE_PATH_SQL,
     FILE_SIZE,
+    FILE_SIZE_SQL,
     Source,
     SourceRows,
     join_file_facts,
     source_fields,
+    spread_oversized_files,
 )
 
 
@@ -66,7 +68,8 @@ def _records_by_position(spark: SparkSession, source: Source, width: int) -> tup
     scan = source.scan(spark, "csv", ", ".join(f"{name} string" for name in positions), header=True, escape='"')
     folder_columns = source_fields(scan.schema[len(positions) :])
     fields = f"array({', '.join(positions[:width])}) AS _fields"
-    return scan.selectExpr(fields, *map(quoted, folder_columns.names), FILE_PATH_SQL, FILE_OFFSET_SQL), folder_columns
+    records = scan.selectExpr(fields, *map(quoted, folder_columns.names), FILE_PATH_SQL, FILE_OFFSET_SQL, FILE_SIZE_SQL)
+    return spread_oversized_files(records, source.sizes), folder_columns
 
 
 def _discover_types(rows: DataFrame, names: list[str], known: StructType) -> list[StructField]:

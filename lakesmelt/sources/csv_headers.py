@@ -32,7 +32,7 @@ _KEYS = "transform(names, name -> lower(name))"
 def file_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Per file with a nonblank line: its header's ``names``, and these in lower case as ``keys``."""
     texts = _text_of(spark, source, wholetext=True)
-    if source.largest_file_bytes > SMALL_FILE_BYTES:
+    if source.sizes.largest > SMALL_FILE_BYTES:
         texts = texts.where(F.col(FILE_SIZE) <= SMALL_FILE_BYTES).union(_first_lines_of_large_files(spark, source))
     headers = texts.withColumn("header", csv_text.header_line(F.col("_text"))).where("header IS NOT NULL")
     named = headers.select(SOURCE_FILE, FILE_SIZE, csv_text.header_names(F.col("header")).alias("names"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmelt.functions.columns import BOOKKEEPING, LINEAGE, SOURCE_FILE
+from lakesmelt.functions.paths import is_unsplittable
 from lakesmelt.session import Measured, preferring
 from lakesmelt.storage import literal_path
 
@@ -20,6 +21,8 @@ MAX_NAMED_FILES = 100_000
 # takes when the facts are joined by a shuffle instead.
 MAX_BROADCAST_BYTES = 256 * 1024**2
 SLICE_BYTES = 128 * 1024**2
+# A compressed file up to this size is read too quickly to be worth sharing out.
+MIN_SPREAD_BYTES = 1024**2
 
 FILE_OFFSET = "_file_offset"
 FILE_SIZE = "_file_size"
@@ -28,6 +31,21 @@ FILE_OFFSET_SQL = f"_metadata.file_block_start AS {FILE_OFFSET}"
 FILE_SIZE_SQL = f"_metadata.file_size AS {FILE_SIZE}"
 
 
+@dataclass(frozen=True)
+class FileSizes:
+    """The bytes of a set of files when they were listed, by which readers choose their strategy."""
+
+    total: int = 0
+    largest: int = 0
+    largest_unsplittable: int = 0
+
+    @classmethod
+    def combined(cls, parts: Iterable[FileSizes]) -> FileSizes:
+        """The sizes of several sets of files taken together."""
+        totals, largest, unsplittable = zip(*map(astuple, (cls(), *parts)), strict=True)
+        return cls(sum(totals), max(largest), max(unsplittable))
+
+
 @dataclass(frozen=True)
 class Source:
     """The files of one folder that a load reads, and their format.
@@ -38,7 +56,8 @@ class Source:
         name_glob: Limits the load to matching file names.
         partitioned: Whether the subfolders are ``column=value`` levels that become columns.
         paths: Limits the load to these files of the folder.
-        largest_file_bytes: The size of the largest file, when the files were listed.
+        sizes: How large the files are.
+        files_left_out: The visible files of other formats, which the load doesn't read.
     """
 
     folder: str
@@ -46,7 +65,8 @@ class Source:
     name_glob: str = "*"
     partitioned: bool = False
     paths: tuple[str, ...] | None = None
-    largest_file_bytes: int = 0
+    sizes: FileSizes = FileSizes()
+    files_left_out: int = 0
 
     def only(self, paths: Iterable[str]) -> Source:
         """The same source, limited to the given files."""
@@ -97,6 +117,20 @@ def source_fields(schema: StructType, *, excluding: Iterable[str] = ()) -> Struc
     return StructType([field for field in schema if field.name.lower() not in taken])
 
 
+def spread_oversized_files(rows: DataFrame, sizes: FileSizes) -> DataFrame:
+    """Share out the rows of compressed files that would keep one task busy long after all others.
+
+    ``rows`` has ``_source_file`` and ``_file_size``. One task still unpacks such a file, but the
+    costlier steps that follow run on all cores. The rows of other files are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    limit = max(MIN_SPREAD_BYTES, 2 * sizes.total // cores)
+    if sizes.largest_unsplittable > limit:
+        oversized = (F.col(FILE_SIZE) > limit) & is_unsplittable(F.col(SOURCE_FILE))
+        rows = rows.where(~oversized).union(rows.where(oversized).repartition(cores))
+    return rows.drop(FILE_SIZE)
+
+
 def join_file_facts(rows: DataFrame, facts: Measured) -> DataFrame:
     """Give each row the facts about its file, and leave out the files that have none.
 

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt import storage
-from lakesmelt.config import AUTO_FORMAT
-from lakesmelt.errors import SourceError
+from lakesmelt.config import AUTO_FORMAT, CHECKPOINT_FOLDER
+from lakesmelt.errors import ConfigError, SourceError
 from lakesmelt.functions import paths
 from lakesmelt.functions.columns import SOURCE_FILE
 from lakesmelt.session import report_frame
-from lakesmelt.sources.files import FILE_SIZE, MAX_NAMED_FILES, Source
+from lakesmelt.sources.files import FILE_SIZE, MAX_NAMED_FILES, FileSizes, Source
 
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DiscoveryRecord:
@@ -29,6 +34,7 @@ class DiscoveryRecord:
         container: Its container, likewise.
         prefix: Its folder within the container, likewise.
         files_found: Its files at any depth, hidden and zero-byte ones too; 0 if it doesn't exist.
+            The streaming engine's own ``_checkpoints`` don't count.
         detected_formats: The distinct extensions of its visible files, lower case and sorted.
             Zero-byte files have a say only if there are no others.
     """
@@ -47,12 +53,23 @@ class DiscoveryRecord:
         container, storage_account, prefix = address.groups() if address else ("", "", "")
         return cls(source_path, storage_account, container, prefix)
 
+    @classmethod
+    def from_document(cls, document: Mapping[str, Any]) -> DiscoveryRecord:
+        """A record that was saved as JSON. Those made from an inventory call their path ``abfss_path``."""
+        path = document.get("source_path", document.get("abfss_path"))
+        if not isinstance(path, str) or not isinstance(document.get("files_found"), int):
+            raise ConfigError("a discovery record needs a source_path or abfss_path, and a number of files_found")
+        formats = tuple(document.get("detected_formats", ()))
+        return replace(cls.without_files(path), files_found=document["files_found"], detected_formats=formats)
+
 
 def discover(spark: SparkSession, source_path: str) -> DiscoveryRecord:
     """Count the files under ``source_path`` and note their extensions."""
     record = DiscoveryRecord.without_files(source_path)
-    exists = source_path and storage.exists(spark, source_path)
-    files_found = storage.count_files(spark, source_path) if exists else 0
+    if not source_path:
+        return record
+    own_state = storage.count_files(spark, f"{source_path.rstrip('/')}/{CHECKPOINT_FOLDER}")
+    files_found = storage.count_files(spark, source_path) - own_state
     if not files_found:
         return record
     files = take_inventory(spark, source_path)
@@ -90,13 +107,17 @@ def open_source(spark: SparkSession, source_path: str, declared_format: str = AU
     detected = None if declared else next((name for name in paths.DETECTABLE_FORMATS if name in kinds), None)
     chosen = [kinds[detected]] if detected else kinds.values()
     layouts = {layout for kind in chosen for layout in (kind.least_layout, kind.greatest_layout)}
+    left_out = sum(kind.files for kind in kinds.values()) - sum(kind.files for kind in chosen)
+    if left_out:
+        _log.warning("%s is read as %s, which leaves out %d other files", folder, detected, left_out)
     return Source(
         folder,
         declared or detected or paths.FALLBACK_FORMAT,
         name_glob=paths.name_glob(detected) if detected else "*",
         partitioned=len(layouts) == 1 and layouts != {""},
         paths=None if kinds else (),
-        largest_file_bytes=max((kind.largest_file_bytes for kind in chosen), default=0),
+        sizes=FileSizes.combined(FileSizes(kind.total, kind.largest, kind.largest_unsplittable) for kind in chosen),
+        files_left_out=left_out,
     )
 
 
@@ -108,11 +129,15 @@ def _extensions(files: DataFrame) -> tuple[str, ...]:
 def _files_by_format(spark: SparkSession, folder: str) -> dict[str | None, Row]:
     """One row of figures per detectable format, and one under ``None`` for all other files."""
     url = F.col("file_url")
-    kinds = take_inventory(spark, folder).withColumn("layout", _layout(url, folder))
+    traits = {"layout": _layout(url, folder), "unsplittable": paths.is_unsplittable(url)}
+    kinds = take_inventory(spark, folder).withColumns(traits)
     figures = kinds.groupBy(paths.content_format(paths.file_name(url)).alias("format")).agg(
         F.expr("min(layout) AS least_layout"),
         F.expr("max(layout) AS greatest_layout"),
-        F.expr("max(size_bytes) AS largest_file_bytes"),
+        F.expr("count(*) AS files"),
+        F.expr("sum(size_bytes) AS total"),
+        F.expr("max(size_bytes) AS largest"),
+        F.expr("max(IF(unsplittable, size_bytes, 0)) AS largest_unsplittable"),
     )
     return {kind.format: kind for kind in figures.collect()}
 

@@ -13,8 +13,18 @@ from lakesmelt.functions.conversions import converted
 from lakesmelt.functions.csv_text import is_blank
 from lakesmelt.functions.json_text import json_objects, with_record
 from lakesmelt.functions.types import common_type, fold_case, map_children, storable
-from lakesmelt.session import preferring
-from lakesmelt.sources.files import FILE_PATH_SQL, Source, SourceRows, source_fields
+from lakesmelt.session import requiring
+from lakesmelt.sources.files import (
+    FILE_PATH_SQL,
+    FILE_SIZE_SQL,
+    Source,
+    SourceRows,
+    source_fields,
+    spread_oversized_files,
+)
+
+# Parsing accepts a key that stands twice, and finds a key only under its exact spelling.
+_AS_RECORDS_ARE_PARSED = {"spark.sql.variant.allowDuplicateKeys": True, "spark.sql.caseSensitive": True}
 
 
 def read_json(spark: SparkSession, source: Source, known: StructType) -> SourceRows:
@@ -25,10 +35,11 @@ def read_json(spark: SparkSession, source: Source, known: StructType) -> SourceR
     """
     scan = source.scan(spark, "text", "_line string")
     folder_columns = source_fields(scan.schema[1:])
-    lines = scan.where(~is_blank(F.col("_line"))).selectExpr("_line", *map(quoted, folder_columns.names), FILE_PATH_SQL)
+    lines = scan.selectExpr("_line", *map(quoted, folder_columns.names), FILE_PATH_SQL, FILE_SIZE_SQL)
+    lines = spread_oversized_files(lines, source.sizes).where(~is_blank(F.col("_line")))
 
     found = source_fields(infer_json_schema(lines, "_line"), excluding=folder_columns.names)
-    # Parsing as the wider type keeps a number's own spelling where its column is text.
+    # Parsing as the wider type keeps 7 and 7.0 apart where their column is text.
     spelled = common_type(found, common_type(fold_case(found), known))[: len(found)]
     schema = fold_case(spelled)
     records = with_record(lines, "_line", storable(spelled), "_record")
@@ -48,8 +59,7 @@ def infer_json_schema(lines: DataFrame, line: str) -> StructType:
     Names compare exactly. Whole numbers are bigint, other numbers double, and fields with values
     of mixed kinds string. A field that is only ever null is ``NullType``.
     """
-    # The later of two equal keys wins when records are parsed, so such lines count here too.
-    with preferring(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": True}):
+    with requiring(lines.sparkSession, _AS_RECORDS_ARE_PARSED):
         described = json_objects(lines, line).agg(F.schema_of_variant_agg("object")).first()[0]
     ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", described)
     schema = _column_type(DataType.fromDDL(ddl))

@@ -36,9 +36,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files at any depth below ``folder``, hidden and zero-byte ones too."""
+    """The number of files at any depth below ``folder``, hidden and zero-byte ones too; 0 if it is missing."""
     file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getFileCount()
+    return file_system.getContentSummary(location).getFileCount() if file_system.exists(location) else 0
 
 
 def count_bytes(spark: SparkSession, folder: str) -> int:

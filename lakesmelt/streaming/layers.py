@@ -16,6 +16,7 @@ from lakesmelt.config import KeyList
 from lakesmelt.functions.columns import ARRIVAL, RUN_ID
 from lakesmelt.operators.bronze import in_discovered_types
 from lakesmelt.operators.gold import Mart, merge_summaries, numeric_summary
+from lakesmelt.operators.silver import narrowed_to
 from lakesmelt.runs import Run
 from lakesmelt.streaming.queries import drain_in_batches, table_stream
 from lakesmelt.tables import TableName
@@ -48,14 +49,27 @@ def maintain_summary(bronze: DataFrame, silver: TableName, gold: TableName, chec
 
 
 def maintain_mart(
-    bronze: DataFrame, keys: KeyList, mart: Mart, silver: TableName, gold: TableName, checkpoint: str, run: Run
+    bronze: DataFrame,
+    silver: TableName,
+    gold: TableName,
+    checkpoint: str,
+    run: Run,
+    *,
+    keys: KeyList,
+    mart: Mart,
+    mart_columns: KeyList = (),
 ) -> None:
     """Keep a keyed Silver table, and any mart over it, current while corrections arrive.
 
     A correction can lower a maximum or move a row to another group, which running totals cannot
     undo. So each batch is merged into Silver, and the mart is computed from the merged table. Both
     steps give the same tables when a batch is repeated.
+
+    If Silver serves only this mart, name the columns that it reads in ``mart_columns``. Columns
+    that cannot affect them are then neither read nor stored.
     """
+    if mart_columns:
+        bronze = narrowed_to(bronze, keys, mart_columns)
 
     def handle(batch: DataFrame, number: int) -> None:
         upsert_silver(batch, silver, keys, start_over=number == 0)

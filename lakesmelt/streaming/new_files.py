@@ -7,16 +7,20 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesmelt.sources.files import Source, listing_in_bulk
+from lakesmelt import storage
+from lakesmelt.functions.paths import is_unsplittable
+from lakesmelt.sources.files import FileSizes, Source, listing_in_bulk
 from lakesmelt.streaming.queries import drain_in_batches, file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def for_each_new_batch(
-    spark: SparkSession, source: Source, checkpoint: str, max_files: int, load: Callable[[Source, int], None]
+    spark: SparkSession, source: Source, checkpoint: str, max_files: int, load: Callable[[Source, str], None]
 ) -> None:
-    """Call ``load`` with each batch of at most ``max_files`` new files, and the batch's number.
+    """Call ``load`` with each batch of at most ``max_files`` new files, and the batch's name.
+
+    A batch that is repeated after a stop has the same name. No other batch has, under any checkpoint.
 
     The stream carries file names only, and leaves the reading to ``load``. A stream of records
     would need their schema before it starts; this way each batch can bring new columns without a
@@ -25,9 +29,11 @@ def for_each_new_batch(
     options = {"recursiveFileLookup": True, "pathGlobFilter": source.name_glob, "maxFilesPerTrigger": max_files}
 
     def handle(batch: DataFrame, number: int) -> None:
-        sizes = dict(batch.coalesce(spark.sparkContext.defaultParallelism).collect())
-        load(replace(source.only(sorted(sizes)), largest_file_bytes=max(sizes.values(), default=0)), number)
+        files = batch.coalesce(spark.sparkContext.defaultParallelism).collect()
+        sizes = FileSizes.combined(FileSizes(size, size, size if whole else 0) for _, size, whole in files)
+        stream_id = storage.read_json(spark, f"{checkpoint}/metadata")["id"].replace("-", "")
+        load(replace(source.only(sorted(file.path for file in files)), sizes=sizes), f"{stream_id}_{number:09d}")
 
     with listing_in_bulk(spark):
-        names = file_stream(spark, source.folder, "binaryFile", _FILE_SCHEMA, **options).select("path", "length")
-        drain_in_batches(names, checkpoint, handle)
+        listing = file_stream(spark, source.folder, "binaryFile", _FILE_SCHEMA, **options)
+        drain_in_batches(listing.select("path", "length", is_unsplittable(listing["path"])), checkpoint, handle)

@@ -6,7 +6,7 @@ Appending never touches earlier rows, and repeating a load replaces exactly its
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from lakesmelt.functions.types import columns_sql, fields_by_name
 from lakesmelt.operators.bronze import BronzeSchema, in_discovered_types
 from lakesmelt.session import unique_name
 from lakesmelt.tables.names import TableName, schema_folder
+from lakesmelt.tables.properties import properties_sql, read_properties, set_properties
 from lakesmelt.tables.replace import promote, recover_table, staging_name
 
 # Table properties: the folder of the table's files, and the columns that outgrew their stored type.
@@ -41,7 +42,7 @@ class BronzeTable:
         """Continue the table ``name``, or begin it if there is none."""
         if not recover_table(spark, name):
             return cls(spark, name, _new_folder(spark, name), None)
-        properties = _properties(spark, name)
+        properties = read_properties(spark, name)
         if _FOLDER_PROPERTY not in properties:
             raise SchemaError(f"{name} exists, but is not a Bronze table that loads can be appended to")
         return cls(spark, name, properties[_FOLDER_PROPERTY], _schema_of(spark.table(name.sql).schema, properties))
@@ -66,6 +67,16 @@ class BronzeTable:
         """Changes whenever the table begins anew, which voids any record of files already read."""
         return self._folder.rpartition("/")[2]
 
+    def load_ids(self) -> list[str]:
+        """The finished loads, according to the catalog."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name.sql}").collect() if self._in_catalog else []
+        return [partition.removeprefix(f"{LOAD_ID}=") for (partition,) in partitions]
+
+    def read(self, load_ids: Collection[str]) -> DataFrame:
+        """The rows of some loads, in their discovered types. The files of other loads aren't even listed."""
+        stored = self.spark.table(self.name.sql)
+        return in_discovered_types(stored.where(stored[LOAD_ID].isin(*load_ids)), self.schema)
+
     def declare(self, schema: BronzeSchema) -> None:
         """Make the catalog show the table with ``schema``. No data file is touched."""
         if not self._in_catalog:
@@ -74,7 +85,7 @@ class BronzeTable:
             # The catalog cannot add a nested field in place.
             self._declare_as(self.name, schema)
         elif schema != self.schema:
-            self.spark.sql(f"ALTER TABLE {self.name.sql} SET {self._properties_sql(schema)}")
+            set_properties(self.spark, self.name, self._properties(schema))
             added = StructType([col for col in schema.table_schema if col.name not in self.schema.table_schema.names])
             if added:
                 self.spark.sql(f"ALTER TABLE {self.name.sql} ADD COLUMNS ({columns_sql(added)})")
@@ -92,8 +103,7 @@ class BronzeTable:
         """Replace ``name`` by a table over the same finished loads."""
         staged = staging_name(name)
         self._create(staged, schema)
-        loads = self.spark.sql(f"SHOW PARTITIONS {self.name.sql}").collect() if self._in_catalog else []
-        partitions = [f"PARTITION ({LOAD_ID} = {literal(load.partition.partition('=')[2])})" for load in loads]
+        partitions = [f"PARTITION ({LOAD_ID} = {literal(load_id)})" for load_id in self.load_ids()]
         if partitions:
             self.spark.sql(f"ALTER TABLE {staged.sql} ADD {' '.join(partitions)}")
         promote(self.spark, staged, name)
@@ -101,17 +111,16 @@ class BronzeTable:
     def _create(self, name: TableName, schema: BronzeSchema) -> None:
         self.spark.sql(
             f"CREATE TABLE {name.sql} ({columns_sql(schema.table_schema)}, {LOAD_ID} string) USING parquet"
-            f" PARTITIONED BY ({LOAD_ID}) LOCATION {literal(self._folder)} {self._properties_sql(schema)}"
+            f" PARTITIONED BY ({LOAD_ID}) LOCATION {literal(self._folder)} {properties_sql(self._properties(schema))}"
         )
 
-    def _properties_sql(self, schema: BronzeSchema) -> str:
-        values = {_FOLDER_PROPERTY: self._folder, _DRIFT_PROPERTY: schema.drifted.json()}
-        return f"TBLPROPERTIES ({', '.join(f'{literal(key)} = {literal(value)}' for key, value in values.items())})"
+    def _properties(self, schema: BronzeSchema) -> dict[str, str]:
+        return {_FOLDER_PROPERTY: self._folder, _DRIFT_PROPERTY: schema.drifted.json()}
 
 
 def bronze_schema(spark: SparkSession, name: TableName) -> BronzeSchema:
     """The stored and the discovered types of a Bronze table, as the catalog has them."""
-    return _schema_of(spark.table(name.sql).schema, _properties(spark, name))
+    return _schema_of(spark.table(name.sql).schema, read_properties(spark, name))
 
 
 def read_bronze(spark: SparkSession, name: TableName) -> DataFrame:
@@ -128,10 +137,6 @@ def _new_folder(spark: SparkSession, name: TableName) -> str:
     return f"{schema_folder(spark, name)}/{name.name.lower()}/{unique_name('generation')}"
 
 
-def _properties(spark: SparkSession, name: TableName) -> dict[str, str]:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name.sql}").collect())
-
-
 def _schema_of(columns: StructType, properties: Mapping[str, str]) -> BronzeSchema:
     own = (*LINEAGE, LOAD_ID, RESCUED)
     stored = StructType([StructField(column.name, column.dataType) for column in columns if column.name not in own])
