@@ -7,12 +7,19 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from lakesmelt.session import report_frame
 
 # DuckDB's names for Spark's types, where they differ by more than case.
 _DUCKDB_TYPES = {"int": "integer", "string": "varchar", "timestamp_ntz": "timestamp", "array<string>": "varchar[]"}
 
 
+def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    """A DataFrame of the given rows."""
+    return report_frame(spark, rows, schema)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of ``data_dir``."""
     connection = duckdb.connect()
@@ -44,7 +51,7 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     actual, wanted = (sorted(map(_plain, side), key=_sort_key) for side in (rows, expected))
     for left, right in zip(actual, wanted, strict=False):
         assert _same(left, right), f"{left} != {right}"
-    assert len(actual) == len(wanted), f"surplus rows: {actual[len(wanted) :][:3]}, missing: {wanted[len(actual) :][:3]}"
+    assert len(actual) == len(wanted), f"surplus: {actual[len(wanted) :][:3]}, missing: {wanted[len(actual) :][:3]}"
 
 
 def _plain(value):

@@ -31,7 +31,10 @@ _FOLDERS = [
     "/rooted",
     "",
 ]
-_NAMES = "f.csv F.CSV g.json g.json.gz h.ndjson.zst i.gz.gz p.parquet t.delta _SUCCESS .x.json _y.parquet end. csv".split()
+_NAMES = [
+    *("f.csv", "F.CSV", "g.json", "g.json.gz", "h.ndjson.zst", "i.gz.gz", "p.parquet", "t.delta"),
+    *("_SUCCESS", ".x.json", "_y.parquet", "end.", "csv"),
+]
 
 
 def write(rows_by_table: Mapping[str, Rows], sample_lake: str, folder: Path) -> str:
@@ -51,7 +54,9 @@ def tables(seed: int = 7) -> dict[str, Rows]:
         "json_lines": _json_lines(random),
         "meter_readings": _readings(random),
         "commit_log": _commits(random),
-        "plant_samples": _draw(random, 60, sample_id=[None, 1, 2], m001=[None, math.nan, 1.5], t01=[None, " "], t02=_TEXTS),
+        "plant_samples": _draw(
+            random, 60, sample_id=[None, 1, 2], m001=[None, math.nan, 1.5], t01=[None, " "], t02=_TEXTS
+        ),
         "bronze_payments": _payments(random),
         "bronze_accounts": _accounts(random),
         "lake_files": _lake_files(random),
@@ -67,7 +72,8 @@ def tables(seed: int = 7) -> dict[str, Rows]:
 def _draw(random: Random, count: int, **choices: Sequence) -> Rows:
     """Random rows, then copies of some: a third of all are copies of one, and some differ in one column."""
     rows = [{name: random.choice(values) for name, values in choices.items()} for _ in range(count)]
-    changed = [{**row, name: random.choice(choices[name])} for row in rows[::2] for name in random.sample([*choices], 1)]
+    names = list(choices)
+    changed = [{**row, name: random.choice(choices[name])} for row in rows[::2] for name in random.sample(names, 1)]
     return rows + changed + [rows[0]] * (3 * count // 4)
 
 
@@ -204,14 +210,18 @@ def _json_lines(random: Random) -> Rows:
 def _lake_files(random: Random) -> Rows:
     urls = {f"{folder}/{name}" for folder in _FOLDERS for name in random.sample(_NAMES, random.choice([1, 2, 4]))}
     urls |= {f"{_HOST}/payments/{name}" for name in _NAMES} | {"no-slash.csv", f"{_HOST}/r/_delta_log"}
-    return [{"file_url": url, "size_bytes": random.choice([0, 9, 2**40]), "modified_at": random.choice(_TIMES)} for url in sorted(urls)]
+    return [
+        {"file_url": url, "size_bytes": random.choice([0, 9, 2**40]), "modified_at": random.choice(_TIMES)}
+        for url in sorted(urls)
+    ]
 
 
 def _requests(random: Random) -> Rows:
+    folders = [path + end for path in _FOLDERS for end in ("", "/", "//")]
     rows = _draw(
         random,
         300,
-        source_path=[None, f" {_HOST}", f"{_HOST}/unknown", *(path + end for path in _FOLDERS for end in ("", "/", "//"))],
+        source_path=[None, f" {_HOST}", f"{_HOST}/unknown", *folders],
         requested_at=_TIMES,
         source_format=[None, None, "", "auto", "AUTO", "orc"],
         catalog_name=[None, "main", ""],

@@ -70,7 +70,15 @@ LOOKUP_JOBS = [
     discovery.request_launch_checks,
     discovery.request_workloads,
 ]
-JSON_KINDS = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", dict: "object", list: "list"}
+JSON_KINDS = {
+    type(None): "null",
+    bool: "boolean",
+    int: "number",
+    float: "number",
+    str: "string",
+    dict: "object",
+    list: "list",
+}
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
