@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"[^"]*+"?'
+# A byte order mark, any blank lines, and then the header.
+_UP_TO_HEADER = r"\A\x{FEFF}?+(?:[ \t]*+(?:[\r\n]|\z))*+([^\r\n]*+)"
+# Only a quote at the start of a field protects commas, so that an inch mark swallows no field.
+_COMMA_AND_FIELD = r',( *+(?:"[^"]*+")*+[^,]*+)'
 
 
 def is_blank(line: Column) -> Column:
@@ -20,22 +23,26 @@ def lines_of(body: Column) -> Column:
 
 def header_line(body: Column) -> Column:
     """The first nonblank line of a file's text, without a byte order mark; null if there is none."""
-    line = F.regexp_extract(body, r"\A\x{FEFF}?+(?:[ \t]*+(?:[\r\n]|\z))*+([^\r\n]*+)", 1)
-    return F.nullif(line, F.lit(""))
+    return F.nullif(F.regexp_extract(body, _UP_TO_HEADER, 1), F.lit(""))
+
+
+def lines_after_header(body: Column) -> Column:
+    """A blank line, then the lines that follow the header. As in Spark's readers, a lone CR ends one too."""
+    return F.split(F.replace(F.regexp_replace(body, _UP_TO_HEADER, ""), F.lit("\r"), F.lit("\n")), "\n")
 
 
 def field_count(line: Column) -> Column:
-    """The number of fields in ``line``, empty ones included."""
-    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED, "")).otherwise(line)
+    """One more than the number of commas outside double quotes."""
+    bare = F.when(line.contains('"'), F.regexp_replace(line, r'"[^"]*+"?', "")).otherwise(line)
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
-def header_names(line: Column) -> Column:
-    """The names in a header line, without enclosing quotes and with their spaces."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf',((?:{_QUOTED}|[^",]++)*+)'))
+def fields_of(line: Column) -> Column:
+    """The fields of a line, however many, without enclosing quotes and with their spaces."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.like('"%"'), inner).otherwise(field)
 
-    return F.transform(fields, unquoted)
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+    return F.when(line.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(line, ","))

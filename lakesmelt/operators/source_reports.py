@@ -64,7 +64,7 @@ def column_history(files: DataFrame) -> DataFrame:
     """
     headers = files.groupBy("delivery", F.lower(csv_text.header_line(F.col("body"))).alias("header")).count()
     # The null name stands for the header as a whole, so that one aggregation also counts the files.
-    names = F.array_append(F.array_distinct(csv_text.header_names(F.col("header"))), F.lit(None).cast("string"))
+    names = F.array_append(F.array_distinct(csv_text.fields_of(F.col("header"))), F.lit(None).cast("string"))
     counts = headers.withColumn("name", F.explode_outer(names)).groupBy("delivery", "name")
     counts = counts.agg(F.expr("sum(IF(header IS NULL, 0, count)) AS files"))
     named = counts.withColumn("is_new", F.col("delivery") == F.min("delivery").over(Window.partitionBy("name")))

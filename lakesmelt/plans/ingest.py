@@ -22,7 +22,7 @@ from lakesmelt.tables import TableName
 from lakesmelt.tables.bronze import BronzeTable
 
 # By default a task takes at most 32 files, and a feed of tiny files would give tiny Bronze files.
-_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": 32 * 1024}
+_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": 16 * 1024}
 
 
 def engine_for(source: Source, config: RunConfig) -> str:

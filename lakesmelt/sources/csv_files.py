@@ -1,85 +1,53 @@
 """CSV files whose headers differ from file to file.
 
 Spark's reader applies one header to a whole folder and binds fields by position, so it silently
-misreads a file with another column order. Here the records are parsed by position and then bound
-by name through their own file's header. Large files stay splittable throughout.
+misreads a file with another column order. Here fields are bound by name, through their own file's
+header. One pass finds all names and types, and a second one reads the records.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from lakesmelt.functions.columns import SOURCE_FILE, literal, quoted, quoted_list
+from lakesmelt.functions.columns import SOURCE_FILE, literal, quoted
+from lakesmelt.functions.csv_text import fields_of, is_blank
 from lakesmelt.functions.text_types import type_evidence, type_from_evidence
-from lakesmelt.session import materialize
-from lakesmelt.sources.csv_headers import file_headers
-from lakesmelt.sources.files import (
-    FILE_OFFSET_SQL,
-    FILE_PATH_SQL,
-    FILE_SIZE,
-    FILE_SIZE_SQL,
-    Source,
-    SourceRows,
-    join_file_facts,
-    source_fields,
-    spread_oversized_files,
-)
+from lakesmelt.functions.types import fold_case
+from lakesmelt.sources.csv_lines import CsvLines
+from lakesmelt.sources.files import Source, SourceRows, source_fields
 
 
-def read_csv(spark: SparkSession, source: Source, known: StructType) -> SourceRows:
+def read_csv(spark: SparkSession, source: Source) -> SourceRows:
     """Read every record as text, and find each column's type from all of its values.
 
     Fields that are empty or that a file lacks are null; surplus fields are ignored.
     """
-    headers = materialize(file_headers(spark, source))
-    columns = _header_columns(headers.rows)
-    if not columns:
+    lines = CsvLines(spark, source)
+    schema = source_fields(_discover_columns(lines), excluding=lines.folder_columns.names)
+    if not schema:
         return SourceRows.empty(spark)
 
-    records, folder_columns = _records_by_position(spark, source, max(column.width for column in columns))
-    as_text = StructType([StructField(column.name, StringType()) for column in columns])
-    names = source_fields(as_text, excluding=folder_columns.names).names
-    places = f"transform(array({', '.join(map(literal, names))}), name -> int(array_position(keys, lower(name))) - 1)"
-    layouts = replace(headers, rows=headers.rows.selectExpr(SOURCE_FILE, FILE_SIZE, f"{places} AS _places"))
-    rows = join_file_facts(records, layouts).selectExpr(
-        *(f"get(_fields, _places[{place}]) AS {quoted(name)}" for place, name in enumerate(names)),
-        *map(quoted, folder_columns.names),
+    place_of_name = "int(array_position(_keys, lower(name))) - 1"
+    places = f"transform(array({', '.join(map(literal, schema.names))}), name -> {place_of_name})"
+    line = F.col("_line")
+    records = lines.with_header(places).where(~is_blank(line)).withColumn("_fields", fields_of(line))
+    rows = records.selectExpr(
+        *(f"nullif(get(_fields, _layout[{place}]), '') AS {quoted(name)}" for place, name in enumerate(schema.names)),
+        *map(quoted, lines.folder_columns.names),
         SOURCE_FILE,
     )
-    return SourceRows(rows, StructType(_discover_types(rows, names, known) + folder_columns.fields))
-
-
-def _header_columns(headers: DataFrame) -> list[Row]:
-    """One row per column of any file, in the order that most files use."""
-    named = headers.selectExpr("posexplode(names) AS (place, name)").groupBy(F.lower("name"))
-    columns = named.agg(F.expr("max(name) AS name"), F.expr("avg(place) AS place"), F.expr("max(place) + 1 AS width"))
-    return sorted(columns.collect(), key=lambda column: (column.place, column.name))
-
-
-def _records_by_position(spark: SparkSession, source: Source, width: int) -> tuple[DataFrame, StructType]:
-    """Each record's first ``width`` fields as the list ``_fields``, and the columns of its folders."""
-    # With one column more than is selected, the parser picks fields by index and pads short
-    # records. Otherwise each record of a narrower file would take its slow error path.
-    positions = [f"_field{place}" for place in range(width + 1)]
-    scan = source.scan(spark, "csv", ", ".join(f"{name} string" for name in positions), header=True, escape='"')
-    folder_columns = source_fields(scan.schema[len(positions) :])
-    fields = f"array({', '.join(positions[:width])}) AS _fields"
-    records = scan.selectExpr(fields, *map(quoted, folder_columns.names), FILE_PATH_SQL, FILE_OFFSET_SQL, FILE_SIZE_SQL)
-    return spread_oversized_files(records, source.sizes), folder_columns
-
-
-def _discover_types(rows: DataFrame, names: list[str], known: StructType) -> list[StructField]:
-    """Test all values in one pass, skipping the columns that are already known to be text."""
-    settled = {field.name.lower() for field in known if isinstance(field.dataType, StringType)}
-    open_names = [name for name in names if name.lower() not in settled]
-    found = dict.fromkeys(open_names, NullType())
-    if open_names:
-        # One row per cell keeps the generated code small, however many columns there are.
-        cells = rows.selectExpr(f"posexplode(array({quoted_list(open_names)})) AS (place, cell)")
-        for place, evidence in cells.groupBy("place").agg(F.expr(type_evidence("cell"))).collect():
-            found[open_names[place]] = type_from_evidence(evidence)
-    return [StructField(name, found.get(name, StringType())) for name in names]
+    return SourceRows(rows, StructType([*schema, *lines.folder_columns]))
+
+
+def _discover_columns(lines: CsvLines) -> StructType:
+    """Every column of any header, with the narrowest type for its values, in the order of most records."""
+    line = F.col("_line")
+    records = lines.with_header("_names").select("_layout", F.when(~is_blank(line), fields_of(line)).alias("fields"))
+    # One row per cell keeps the generated code small, however many columns there are.
+    cells = records.selectExpr("fields", "posexplode_outer(_layout) AS (place, name)")
+    cells = cells.selectExpr("name", "place", "nullif(get(fields, place), '') AS cell")
+    columns = cells.groupBy("name").agg(F.avg("place"), F.expr(type_evidence("cell"))).collect()
+    in_order = sorted((place, name, evidence) for name, place, evidence in columns if name is not None)
+    return fold_case(StructType([StructField(name, type_from_evidence(evidence)) for _, name, evidence in in_order]))

@@ -1,0 +1,100 @@
+"""Pairing every line of a CSV folder with the header of its own file, without shuffling the lines.
+
+A small file is read whole, header and all. A large one has to stay splittable, so its header is
+read first and then joined to its lines.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakesmelt.functions import csv_text
+from lakesmelt.functions.columns import SOURCE_FILE, quoted
+from lakesmelt.functions.paths import is_unsplittable
+from lakesmelt.session import forked, materialize, scratch_folder
+from lakesmelt.sources.files import (
+    FILE_OFFSET_SQL,
+    FILE_PATH_SQL,
+    FILE_SIZE,
+    FILE_SIZE_SQL,
+    Source,
+    join_file_facts,
+    source_fields,
+    spread_oversized_files,
+)
+
+# The most text that is read in one piece, and by how much a compressed file is taken to expand.
+SMALL_FILE_BYTES = 4 * 1024**2
+_EXPANSION = 8
+
+# Spark's CSV reader as a reader of whole lines that skips each file's header. U+FFFF is no character.
+_LINES_AFTER_HEADER = {"header": True, "sep": "\uffff", "quote": ""}
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 2**42,
+    "spark.sql.files.openCostInBytes": 2**42,
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1,
+}
+# Names that are empty, or that repeat an earlier one in the same header, get their position.
+_USABLE_NAMES = """transform(_names, (name, place) -> CASE
+    WHEN name = '' THEN concat('_c', string(place))
+    WHEN array_position(_keys, lower(name)) <= place THEN concat(name, '_', string(place))
+    ELSE name END)"""
+_KEYS = "transform(_names, name -> lower(name))"
+
+
+class CsvLines:
+    """The lines of a source's files, for as many passes as a reader needs."""
+
+    def __init__(self, spark: SparkSession, source: Source) -> None:
+        self._sizes = source.sizes
+        texts = source.scan(spark, "text", "_text string", wholetext=True)
+        self.folder_columns = source_fields(texts.schema[1:])
+        self._small_files = _with_names(texts.selectExpr("*", FILE_PATH_SQL, FILE_SIZE_SQL))
+        self._large_headers = self._large_lines = None
+        if max(self._sizes.largest, self._sizes.largest_unsplittable * _EXPANSION) > SMALL_FILE_BYTES:
+            self._small_files = self._small_files.where(~_is_large())
+            self._large_headers = materialize(_with_names(_first_lines_of_large_files(spark, source)))
+            lines = source.scan(spark, "csv", "_line string", **_LINES_AFTER_HEADER)
+            lines = lines.selectExpr("*", FILE_PATH_SQL, FILE_SIZE_SQL, FILE_OFFSET_SQL)
+            self._large_lines = lines.where(_is_large()).drop(FILE_SIZE)
+
+    def with_header(self, layout: str) -> DataFrame:
+        """Each ``_line`` after a header, blank ones too, with its ``_source_file`` and folder columns.
+
+        ``layout`` is SQL over the header's ``_names`` and, in lower case, its ``_keys``. It is computed
+        once per file, and passed on with each line as ``_layout``.
+        """
+        carried = ["_layout", SOURCE_FILE, FILE_SIZE, *map(quoted, self.folder_columns.names)]
+        small_files = self._small_files.withColumn("_layout", F.expr(layout))
+        lines = small_files.select(F.explode(csv_text.lines_after_header(F.col("_text"))).alias("_line"), *carried)
+        if self._large_headers is not None:
+            layouts = self._large_headers.rows.selectExpr(SOURCE_FILE, FILE_SIZE, f"{layout} AS _layout")
+            large_lines = join_file_facts(self._large_lines, replace(self._large_headers, rows=layouts))
+            lines = lines.union(large_lines.select("_line", *carried))
+        return spread_oversized_files(lines, self._sizes)
+
+
+def _is_large() -> Column:
+    return F.col(FILE_SIZE) * F.when(is_unsplittable(F.col(SOURCE_FILE)), _EXPANSION).otherwise(1) > SMALL_FILE_BYTES
+
+
+def _with_names(texts: DataFrame) -> DataFrame:
+    """Add the ``_names`` and ``_keys`` of each ``_text``'s header; null if it has none."""
+    headers = texts.withColumn("_header", csv_text.header_line(F.col("_text")))
+    as_written = headers.withColumn("_names", csv_text.fields_of(F.col("_header"))).withColumn("_keys", F.expr(_KEYS))
+    return as_written.withColumn("_names", F.expr(_USABLE_NAMES)).withColumn("_keys", F.expr(_KEYS))
+
+
+def _first_lines_of_large_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each large file a task of its own, which stops reading after the first nonblank line."""
+    lines = source.scan(forked(spark, _ONE_TASK_PER_FILE), "text", "_text string")
+    lines = lines.selectExpr(FILE_PATH_SQL, FILE_SIZE_SQL, "_text")
+    lines = lines.where(_is_large() & ~csv_text.is_blank(F.col("_text")))
+    folder = scratch_folder(spark, "headers")
+    lines.mapInArrow(lambda single_lines: islice(single_lines, 1), lines.schema).hint("rebalance").write.parquet(folder)
+    return spark.read.schema(lines.schema).parquet(folder)

@@ -140,8 +140,8 @@ def join_file_facts(rows: DataFrame, facts: Measured) -> DataFrame:
     task.
     """
     if facts.size_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(facts.rows), SOURCE_FILE).drop(FILE_OFFSET, FILE_SIZE)
+        return rows.join(F.broadcast(facts.rows), SOURCE_FILE).drop(FILE_OFFSET)
     sliced_rows = rows.withColumn("_slice", F.expr(f"{FILE_OFFSET} div {SLICE_BYTES}"))
     sliced_facts = facts.rows.withColumn("_slice", F.expr(f"explode(sequence(0L, {FILE_SIZE} div {SLICE_BYTES}))"))
     joined = sliced_rows.join(sliced_facts.hint("shuffle_hash"), [SOURCE_FILE, "_slice"])
-    return joined.drop(FILE_OFFSET, FILE_SIZE, "_slice")
+    return joined.drop(FILE_OFFSET, "_slice")

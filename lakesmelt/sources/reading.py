@@ -21,7 +21,7 @@ def read_source(spark: SparkSession, source: Source, known: StructType | None =
         return SourceRows.empty(spark)
     match source.format.lower():
         case "csv":
-            return read_csv(spark, source, known or StructType())
+            return read_csv(spark, source)
         case "json":
             return read_json(spark, source, known or StructType())
         case "delta":

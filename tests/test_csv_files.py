@@ -10,10 +10,17 @@ import pytest
 import zstandard
 
 from lakesmelt.session import preferring
-from lakesmelt.sources import csv_headers, files
+from lakesmelt.sources import csv_lines, files
 from tests.comparing import assert_rows
 
 
+@pytest.fixture(params=["read whole", "read by line"])
+def any_file_size(request, monkeypatch):
+    """Try a test on the way that small files take, and on that of large ones."""
+    if request.param == "read by line":
+        monkeypatch.setattr(csv_lines, "SMALL_FILE_BYTES", 0)
+
+
 def test_fields_bind_by_the_header_of_their_own_file(dataset):
     dataset.land("a.csv", "id,name\n1,fir\n")
     dataset.land("b.csv", "NAME,height,id\r\noak,2.5,2")
@@ -22,18 +29,23 @@ def test_fields_bind_by_the_header_of_their_own_file(dataset):
     assert_rows(rows, [(1, "fir", None), (2, "oak", 2.5)])
 
 
-def test_short_long_and_blank_lines(dataset):
+def test_short_long_and_blank_lines(dataset, any_file_size):
     dataset.land("a.csv", "\n \na,b\n1\n\n2,x,surplus\n\t\n,\n")
     dataset.land("wider.csv", "a,b,c\n3,y,z\n")
     assert_rows(dataset.load_once(), [(1, None, None), (2, "x", None), (None, None, None), (3, "y", "z")])
 
 
-def test_text_is_kept_as_it_is_less_its_quotes(dataset):
+def test_text_is_kept_as_it_is_less_its_quotes(dataset, any_file_size):
     values = {'"a, b"': "a, b", '"say ""hi"""': 'say "hi"', "  ": "  ", " é\t": " é\t", "c:\\": "c:\\", '""': None}
     dataset.land("a.csv", "text,n\n" + "".join(f"{field},1\n" for field in values) + "#1,1\nnull,1\ntext,n\n")
     assert_rows(dataset.load_once().select("text"), [(text,) for text in (*values.values(), "#1", "null", "text")])
 
 
+def test_a_stray_quote_swallows_no_field(dataset, any_file_size):
+    dataset.land("a.csv", 'a,b\r5" pipe,3" pipe\r"open,x\r')
+    assert_rows(dataset.load_once(), [('5" pipe', '3" pipe'), ('"open', "x")])
+
+
 def test_files_without_records_add_their_columns_but_no_rows(dataset):
     dataset.land("zero.csv", "")
     dataset.land("header.csv", "id,unused\n")
@@ -60,7 +72,7 @@ def test_a_source_cannot_forge_lineage(dataset):
     assert row["_ingest_run_id"] == run.id
 
 
-def test_compressed_files_are_read_like_plain_ones(dataset):
+def test_compressed_files_are_read_like_plain_ones(dataset, any_file_size):
     packers = {"csv.gz": gzip.compress, "csv.bz2": bz2.compress, "csv.zst": zstandard.compress, "csv": bytes}
     for number, (extension, pack) in enumerate(packers.items()):
         dataset.land(f"a.{extension}", pack(f"id,kind\n{number},{extension}\n".encode()))
@@ -86,7 +98,7 @@ def test_no_file_is_lost_to_its_name_or_to_an_uneven_layout(dataset, engine):
 
 @pytest.mark.parametrize("broadcast_bytes", [files.MAX_BROADCAST_BYTES, 0])
 def test_a_large_file_is_split_among_tasks_and_keeps_its_header(spark, dataset, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(csv_headers, "SMALL_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_lines, "SMALL_FILE_BYTES", 1000)
     monkeypatch.setattr(files, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(files, "SLICE_BYTES", 5000)
     dataset.land("large.csv", "\nname,id\n" + "".join(f"n{number},{number}\n" for number in range(3000)))
