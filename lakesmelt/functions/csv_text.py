@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # A byte order mark, any blank lines, and then the header.
 _UP_TO_HEADER = r"\A\x{FEFF}?+(?:[ \t]*+(?:[\r\n]|\z))*+([^\r\n]*+)"
-# Only a quote at the start of a field protects commas, so that an inch mark swallows no field.
-_COMMA_AND_FIELD = r',( *+(?:"[^"]*+")*+[^,]*+)'
+# As in Spark's reader, only a quote at the start of a field protects commas; an inch mark doesn't.
+_COMMA_AND_FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
 
 
 def is_blank(line: Column) -> Column:
@@ -28,7 +28,8 @@ def header_line(body: Column) -> Column:
 
 def lines_after_header(body: Column) -> Column:
     """A blank line, then the lines that follow the header. As in Spark's readers, a lone CR ends one too."""
-    return F.split(F.replace(F.regexp_replace(body, _UP_TO_HEADER, ""), F.lit("\r"), F.lit("\n")), "\n")
+    rest = F.replace(F.regexp_replace(body, _UP_TO_HEADER, ""), F.lit("\r\n"), F.lit("\n"))
+    return F.split(F.replace(rest, F.lit("\r"), F.lit("\n")), "\n")
 
 
 def field_count(line: Column) -> Column:
@@ -41,8 +42,8 @@ def fields_of(line: Column) -> Column:
     """The fields of a line, however many, without enclosing quotes and with their spaces."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
+        inner = F.substring(field, 2, F.length(field) - 1 - field.endswith('"').cast("int"))
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
     return F.when(line.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(line, ","))

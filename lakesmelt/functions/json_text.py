@@ -7,9 +7,11 @@ well-formed only if nothing follows the line's first value.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
@@ -29,9 +31,21 @@ def with_record(lines: DataFrame, line: str, schema: StructType, record: str) ->
 
 def json_objects(lines: DataFrame, line: str) -> DataFrame:
     """The column ``object``: each line as a variant, or null if it isn't one complete object."""
+    return _complete_envelopes(lines, line).select(F.variant_get("parsed", "$.items[0]", "variant").alias("object"))
+
+
+def common_object_type(lines: DataFrame, line: str) -> StructType:
+    """The fields of all lines that are one complete object. Those of mixed kinds have the variant type."""
+    # Describing the envelopes spares copying each object out of its own.
+    (described,) = _complete_envelopes(lines, line).agg(F.schema_of_variant_agg("parsed")).first()
+    envelope = DataType.fromDDL(re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", described))
+    return envelope["items"].dataType.elementType if isinstance(envelope, StructType) else StructType()
+
+
+def _complete_envelopes(lines: DataFrame, line: str) -> DataFrame:
     opens_object = F.ltrim(F.col(line), F.lit(" \t\r\n")).startswith("{")
     enveloped = lines.select(F.when(opens_object, F.try_parse_json(_envelope(line))).alias("parsed"))
     complete = (
         F.try_variant_get("parsed", "$.closed", "boolean") & F.variant_get("parsed", "$.items[1]", "variant").isNull()
     )
-    return enveloped.select(F.when(complete, F.variant_get("parsed", "$.items[0]", "variant")).alias("object"))
+    return enveloped.select(F.when(complete, F.col("parsed")).alias("parsed"))

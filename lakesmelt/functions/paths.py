@@ -56,6 +56,12 @@ def is_hidden(relative_path: Column) -> Column:
     return rooted.contains("/_") | rooted.contains("/.")
 
 
+def last_hidden_segment(path: Column) -> Column:
+    """The number, from 1, of the last segment that starts with ``_`` or a dot; 0 if there is none."""
+    up_to_it = F.regexp_extract(path, r"(?s)\A(?:.*/)?[_.]", 0)
+    return F.when(is_hidden(path), segment_count(up_to_it)).otherwise(0)
+
+
 def extension(name: Column) -> Column:
     """The lower-cased text after the last dot of a file's name; null if there is no such text."""
     return F.when(name.contains(".") & ~name.endswith("."), F.lower(F.substring_index(name, ".", -1)))

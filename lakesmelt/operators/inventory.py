@@ -67,15 +67,14 @@ def extension_totals(inventory: DataFrame) -> DataFrame:
 
 def list_files(inventory: DataFrame, folders: DataFrame) -> DataFrame:
     """Every file under each distinct ``folder``, with its relative path and whether a load skips it."""
-    ancestry = under_each_ancestor(inventory.select("*", directory()))
-    files = lookup_join(ancestry, folders, "folder", "file_url", "semi")
-    relative_path = paths.path_below(F.col("file_url"), F.col("folder"))
-    return files.select(
+    url = F.col("file_url")
+    ancestry = under_each_ancestor(inventory.select("*", directory(), paths.last_hidden_segment(url).alias("hidden")))
+    return lookup_join(ancestry, folders, "folder", "file_url", "semi").select(
         "folder",
-        relative_path.alias("relative_path"),
+        paths.path_below(url, F.col("folder")).alias("relative_path"),
         "size_bytes",
         "modified_at",
-        paths.is_hidden(relative_path).alias("is_hidden"),
+        (F.col("hidden") > F.col("level")).alias("is_hidden"),
     )
 
 

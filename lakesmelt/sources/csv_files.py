@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lakesmelt.functions.columns import SOURCE_FILE, literal, quoted
-from lakesmelt.functions.csv_text import fields_of, is_blank
 from lakesmelt.functions.text_types import type_evidence, type_from_evidence
 from lakesmelt.functions.types import fold_case
-from lakesmelt.sources.csv_lines import CsvLines
+from lakesmelt.sources.csv_records import CsvRecords
 from lakesmelt.sources.files import Source, SourceRows, source_fields
 
 
@@ -24,30 +23,27 @@ def read_csv(spark: SparkSession, source: Source) -> SourceRows:
 
     Fields that are empty or that a file lacks are null; surplus fields are ignored.
     """
-    lines = CsvLines(spark, source)
-    schema = source_fields(_discover_columns(lines), excluding=lines.folder_columns.names)
+    records = CsvRecords(spark, source)
+    schema = source_fields(_discover_columns(records), excluding=records.folder_columns.names)
     if not schema:
         return SourceRows.empty(spark)
 
     place_of_name = "int(array_position(_keys, lower(name))) - 1"
     places = f"transform(array({', '.join(map(literal, schema.names))}), name -> {place_of_name})"
-    line = F.col("_line")
-    records = lines.with_header(places).where(~is_blank(line)).withColumn("_fields", fields_of(line))
-    rows = records.selectExpr(
+    placed = records.with_header(places).where("NOT _blank")
+    rows = placed.selectExpr(
         *(f"nullif(get(_fields, _layout[{place}]), '') AS {quoted(name)}" for place, name in enumerate(schema.names)),
-        *map(quoted, lines.folder_columns.names),
+        *map(quoted, records.folder_columns.names),
         SOURCE_FILE,
     )
-    return SourceRows(rows, StructType([*schema, *lines.folder_columns]))
+    return SourceRows(rows, StructType([*schema, *records.folder_columns]))
 
 
-def _discover_columns(lines: CsvLines) -> StructType:
+def _discover_columns(records: CsvRecords) -> StructType:
     """Every column of any header, with the narrowest type for its values, in the order of most records."""
-    line = F.col("_line")
-    records = lines.with_header("_names").select("_layout", F.when(~is_blank(line), fields_of(line)).alias("fields"))
     # One row per cell keeps the generated code small, however many columns there are.
-    cells = records.selectExpr("fields", "posexplode_outer(_layout) AS (place, name)")
-    cells = cells.selectExpr("name", "place", "nullif(get(fields, place), '') AS cell")
-    columns = cells.groupBy("name").agg(F.avg("place"), F.expr(type_evidence("cell"))).collect()
+    cells = records.with_header("_names").selectExpr("*", "posexplode_outer(_layout) AS (_place, _name)")
+    cells = cells.selectExpr("_name", "_place", "IF(_blank, NULL, nullif(get(_fields, _place), '')) AS cell")
+    columns = cells.groupBy("_name").agg(F.avg("_place"), F.expr(type_evidence("cell"))).collect()
     in_order = sorted((place, name, evidence) for name, place, evidence in columns if name is not None)
     return fold_case(StructType([StructField(name, type_from_evidence(evidence)) for _, name, evidence in in_order]))

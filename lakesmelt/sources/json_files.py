@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, StructField, StructType, VariantType
@@ -11,7 +9,7 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, Str
 from lakesmelt.functions.columns import CORRUPT_RECORD, SOURCE_FILE, quoted
 from lakesmelt.functions.conversions import converted
 from lakesmelt.functions.csv_text import is_blank
-from lakesmelt.functions.json_text import json_objects, with_record
+from lakesmelt.functions.json_text import common_object_type, with_record
 from lakesmelt.functions.types import common_type, fold_case, map_children, storable
 from lakesmelt.session import requiring
 from lakesmelt.sources.files import (
@@ -60,10 +58,7 @@ def infer_json_schema(lines: DataFrame, line: str) -> StructType:
     of mixed kinds string. A field that is only ever null is ``NullType``.
     """
     with requiring(lines.sparkSession, _AS_RECORDS_ARE_PARSED):
-        described = json_objects(lines, line).agg(F.schema_of_variant_agg("object")).first()[0]
-    ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", described)
-    schema = _column_type(DataType.fromDDL(ddl))
-    return schema if isinstance(schema, StructType) else StructType()
+        return _column_type(common_object_type(lines, line))
 
 
 def _column_type(described: DataType) -> DataType:

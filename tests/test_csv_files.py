@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import bz2
+import csv
 import gzip
+import io
 from datetime import date
+from random import Random
 
 import pytest
 import zstandard
 
 from lakesmelt.session import preferring
-from lakesmelt.sources import csv_lines, files
+from lakesmelt.sources import csv_records, files
 from tests.comparing import assert_rows
 
 
@@ -18,7 +21,7 @@ from tests.comparing import assert_rows
 def any_file_size(request, monkeypatch):
     """Try a test on the way that small files take, and on that of large ones."""
     if request.param == "read by line":
-        monkeypatch.setattr(csv_lines, "SMALL_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 0)
 
 
 def test_fields_bind_by_the_header_of_their_own_file(dataset):
@@ -41,9 +44,19 @@ def test_text_is_kept_as_it_is_less_its_quotes(dataset, any_file_size):
     assert_rows(dataset.load_once().select("text"), [(text,) for text in (*values.values(), "#1", "null", "text")])
 
 
-def test_a_stray_quote_swallows_no_field(dataset, any_file_size):
-    dataset.land("a.csv", 'a,b\r5" pipe,3" pipe\r"open,x\r')
-    assert_rows(dataset.load_once(), [('5" pipe', '3" pipe'), ('"open', "x")])
+def test_only_a_leading_quote_protects_commas_and_only_on_its_own_line(dataset, any_file_size):
+    dataset.land("a.csv", 'a,b\r"open,x\r5" pipe,3" pipe\r')
+    assert_rows(dataset.load_once(), [("open,x", None), ('5" pipe', '3" pipe')])
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_whatever_a_csv_writer_writes_comes_back(dataset, any_file_size, quoting):
+    random, text = Random(11), io.StringIO()
+    values = ["".join(random.choices('",, \\é\t#', k=random.randrange(5))) or None for _ in range(900)]
+    records = [(number, *values[3 * number : 3 * number + 3]) for number in range(300)]
+    csv.writer(text, quoting=quoting).writerows([("n", "a", "b", "c"), *records])
+    dataset.land("a.csv", text.getvalue())
+    assert_rows(dataset.load_once(), records)
 
 
 def test_files_without_records_add_their_columns_but_no_rows(dataset):
@@ -98,7 +111,7 @@ def test_no_file_is_lost_to_its_name_or_to_an_uneven_layout(dataset, engine):
 
 @pytest.mark.parametrize("broadcast_bytes", [files.MAX_BROADCAST_BYTES, 0])
 def test_a_large_file_is_split_among_tasks_and_keeps_its_header(spark, dataset, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(csv_lines, "SMALL_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 1000)
     monkeypatch.setattr(files, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(files, "SLICE_BYTES", 5000)
     dataset.land("large.csv", "\nname,id\n" + "".join(f"n{number},{number}\n" for number in range(3000)))

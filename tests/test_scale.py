@@ -18,7 +18,7 @@ from lakesmelt.jobs import discovery
 from lakesmelt.jobs.lake import read_table
 from lakesmelt.operators import skew
 from lakesmelt.session import requiring
-from lakesmelt.sources import csv_lines, files, open_source, read_source
+from lakesmelt.sources import csv_records, files, open_source, read_source
 from lakesmelt.tables import merge
 from tests.comparing import assert_rows, frame
 
@@ -59,7 +59,7 @@ def test_an_upsert_shuffles_the_load_but_not_the_stored_table(spark, dataset, mo
 
 
 def test_csv_records_get_their_headers_without_being_shuffled(spark, dataset, monkeypatch):
-    monkeypatch.setattr(csv_lines, "SMALL_FILE_BYTES", 10)
+    monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 10)
     dataset.land("small.csv", "a,b\n1,2\n")
     dataset.land("large.csv", "b,a\n2,1\n4,3\n")
     assert "Exchange hashpartitioning" not in plan_of(read_source(spark, open_source(spark, dataset.path)).rows)
