@@ -50,6 +50,7 @@ def _configs(spark: SparkSession, data_dir: str, keys: Mapping[str, KeyList]) ->
     return [
         RunConfig(
             table_path(data_dir, name),
+            source_format="parquet",
             table_name=name,
             primary_keys=primary_keys,
             checkpoint_root=f"{schemas['storage_root']}/checkpoints/{name}",

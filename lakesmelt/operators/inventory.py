@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.functions import paths
-from lakesmelt.operators.skew import lookup_join
+from lakesmelt.operators.skew import lookup_join, with_earlier
 
 
 def directory() -> Column:
@@ -69,7 +69,7 @@ def list_files(inventory: DataFrame, folders: DataFrame) -> DataFrame:
     """Every file under each distinct ``folder``, with its relative path and whether a load skips it."""
     url = F.col("file_url")
     ancestry = under_each_ancestor(inventory.select("*", directory(), paths.last_hidden_segment(url).alias("hidden")))
-    return lookup_join(ancestry, folders, "folder", "file_url", "semi").select(
+    return lookup_join(ancestry, folders, ["folder"], "file_url", "semi").select(
         "folder",
         paths.path_below(url, F.col("folder")).alias("relative_path"),
         "size_bytes",
@@ -78,11 +78,22 @@ def list_files(inventory: DataFrame, folders: DataFrame) -> DataFrame:
     )
 
 
-def landings(inventory: DataFrame, folders: DataFrame) -> DataFrame:
-    """The visible ``files`` and ``bytes`` that each ``folder`` gained at each ``time``."""
-    visible = list_files(inventory, folders).where("NOT is_hidden")
-    moments = visible.groupBy("folder", F.col("modified_at").alias("time"))
-    return moments.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+def holdings(inventory: DataFrame, moments: DataFrame) -> DataFrame:
+    """The visible ``files`` and ``bytes`` that were there at each distinct ``folder`` and ``time`` of ``moments``.
+
+    Files and moments go on one timeline per folder, whose running totals answer all moments at once.
+    """
+    visible = list_files(inventory, moments.select("folder").distinct()).where("NOT is_hidden")
+    landings = visible.selectExpr("folder", "modified_at AS time", "size_bytes", "false AS is_asked")
+    events = landings.union(moments.selectExpr("folder", "time", "0", "true"))
+    timeline = events.groupBy("folder", "time").agg(
+        F.expr("count_if(NOT is_asked) AS files"),
+        F.expr("sum(size_bytes) AS bytes"),
+        F.expr("bool_or(is_asked) AS is_asked"),
+    )
+    running = with_earlier(timeline, ["folder"], "time", {"files": "sum", "bytes": "sum"})
+    totals = (f"{unit} + zeroifnull(earlier_{unit}) AS {unit}" for unit in ("files", "bytes"))
+    return running.where("is_asked").selectExpr("folder", "time", *totals)
 
 
 def count_files(inventory: DataFrame) -> DataFrame:

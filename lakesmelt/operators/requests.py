@@ -111,15 +111,20 @@ def workloads(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     read off the folder's running totals, so that requests are never paired with files.
     """
     asked = _with_defaults(requests).withColumnRenamed("requested_at", "time")
-    order = ["time", "request_id"]
-    streaming = with_earlier(asked.where(_is_streaming()), ["folder", "checkpoint_root"], order, {"time": "max"})
-    ends = asked.selectExpr("folder", "time", "request_id", "1 AS sign")
-    starts = streaming.where("earlier_time IS NOT NULL").selectExpr("folder", "earlier_time", "request_id", "-1")
-    # Landings have no request id, and so come before the requests of the same moment.
-    timeline = lake.landings(inventory, requested_folders(requests)).unionByName(ends.union(starts), True)
-    running = with_earlier(timeline, ["folder"], order, {"files": "sum", "bytes": "sum"})
-    totals = (F.expr(f"coalesce(sum(sign * earlier_{unit}), 0) AS {unit}_to_read") for unit in ("files", "bytes"))
-    return running.where("request_id IS NOT NULL").groupBy("request_id").agg(*totals)
+    holdings = lake.holdings(inventory, asked.select("folder", "time").where("folder != ''"))
+    sized = lookup_join(asked, holdings, ["folder", "time"], "request_id", "left").fillna(0, ["files", "bytes"])
+
+    # Of a checkpoint's requests with the same time, the first reads what is new and the others nothing.
+    checkpoint = ["folder", "checkpoint_root"]
+    turns = sized.where(_is_streaming()).groupBy(*checkpoint, "time", "files", "bytes")
+    turns = turns.agg(F.min("request_id").alias("request_id"), F.struct("time", "files", "bytes").alias("held"))
+    firsts = with_earlier(turns, checkpoint, "time", {"held": "max"}).select("request_id", "held", "earlier_held")
+
+    def to_read(unit: str) -> Column:
+        new = F.zeroifnull(F.col("held")[unit]) - F.zeroifnull(F.col("earlier_held")[unit])
+        return F.when(_is_streaming(), new).otherwise(F.col(unit)).alias(f"{unit}_to_read")
+
+    return sized.join(firsts, "request_id", "left").select("request_id", to_read("files"), to_read("bytes"))
 
 
 def _with_defaults(requests: DataFrame) -> DataFrame:
@@ -127,7 +132,7 @@ def _with_defaults(requests: DataFrame) -> DataFrame:
 
 
 def _with_folder_facts(requests: DataFrame, facts: DataFrame) -> DataFrame:
-    return lookup_join(_with_defaults(requests), facts.where("folder != ''"), "folder", "request_id", "left")
+    return lookup_join(_with_defaults(requests), facts.where("folder != ''"), ["folder"], "request_id", "left")
 
 
 def _is_streaming() -> Column:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakesmelt.session import materialize
+from lakesmelt.session import checkpointed, materialize
 
 JoinType = Literal["inner", "left", "semi"]
 
@@ -20,53 +20,54 @@ ROWS_PER_SLICE = 50_000
 _MAX_SLICES = 10_000
 _BUSIEST_KEYS = 1_000
 
-_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
-
-def lookup_join(rows: DataFrame, facts: DataFrame, key: str, slice_by: str, how: JoinType = "inner") -> DataFrame:
-    """Join ``rows`` to ``facts``, which has one row per ``key``, without a task that takes a whole key.
+def lookup_join(rows: DataFrame, facts: DataFrame, keys: list[str], slice_by: str, how: JoinType) -> DataFrame:
+    """Join ``rows`` to ``facts``, which has one row per key, without a task that takes a whole key.
 
     The facts are measured, and broadcast if small. Otherwise each busy key's rows are dealt into
     slices by the hash of ``slice_by``, and its facts are repeated for each slice.
     """
     measured = materialize(facts)
     if measured.size_bytes <= MAX_LOOKUP_BYTES:
-        return rows.join(F.broadcast(measured.rows), key, how)
+        return rows.join(F.broadcast(measured.rows), keys, how)
 
     slices = F.least(F.ceil(F.count("*") / ROWS_PER_SLICE), F.lit(_MAX_SLICES)).alias("_slices")
-    busy = rows.groupBy(key).agg(slices).where("_slices > 1")
-    busiest = materialize(busy.orderBy(F.desc("_slices")).limit(_BUSIEST_KEYS)).rows
+    busy = rows.groupBy(keys).agg(slices).where("_slices > 1")
+    busiest = checkpointed(busy.orderBy(F.desc("_slices")).limit(_BUSIEST_KEYS))
 
     def with_slice(side: DataFrame, slice_sql: str) -> DataFrame:
-        counted = side.join(F.broadcast(busiest), key, "left").fillna(1, ["_slices"])
+        counted = side.join(F.broadcast(busiest), keys, "left").fillna(1, ["_slices"])
         return counted.withColumn("_slice", F.expr(slice_sql)).drop("_slices")
 
     dealt = with_slice(rows, f"pmod(xxhash64({slice_by}), _slices)")
     repeated = with_slice(measured.rows, "explode(sequence(0L, _slices - 1))")
-    return dealt.join(repeated.hint("merge"), [key, "_slice"], how).drop("_slice")
+    return dealt.join(repeated.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
 def with_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Literal["sum", "max"]]
+    moments: DataFrame, keys: list[str], time: str, measures: Mapping[str, Literal["sum", "max"]]
 ) -> DataFrame:
     """Add ``earlier_<column>``: the sum or maximum over the key's earlier rows, null if it has none.
 
-    ``order`` starts with a time; neither that nor a key may be null. A window over the key alone
+    ``moments`` has one row per key and ``time``, none of them null. A window over the key alone
     would put all rows of a busy key into one task. Here one window runs within each hour, and
-    another over the hourly totals.
+    another over the hourly totals, so that the clock bounds both.
     """
-    # Were the hour nullable, the join would filter only one of its sides, and they couldn't share shuffles.
-    hourly = rows.withColumn("_hour", F.expr(f"coalesce(unix_date(date({order[0]})) * 24L + hour({order[0]}), 0)"))
 
-    def before(aggregate: str, partition: Sequence[str], sort: Sequence[str]) -> str:
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"{aggregate} OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(sort)} {frame})"
+    def before(partition: list[str], order: str) -> WindowSpec:
+        return Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
-    within, carried, totals = [], [], []
+    hourly = checkpointed(moments.withColumn("_hour", F.expr(f"unix_date(date({time})) * 24L + hour({time})")))
+    within, carried, earlier = {}, [], []
     for column, function in measures.items():
-        within.append(f"{before(f'{function}({column})', [*keys, '_hour'], order)} AS _within_{column}")
-        carried.append(F.expr(f"{before(f'{function}({function}({column}))', keys, ['_hour'])} AS _carried_{column}"))
-        totals.append(f"{_COMBINE[function].format(f'_carried_{column}', f'_within_{column}')} AS earlier_{column}")
+        aggregate, combine = {"sum": (F.sum, _add), "max": (F.max, F.greatest)}[function]
+        within[f"_within_{column}"] = aggregate(column).over(before([*keys, "_hour"], time))
+        carried.append(aggregate(aggregate(column)).over(before(keys, "_hour")).alias(f"_carried_{column}"))
+        earlier.append(combine(F.col(f"_carried_{column}"), F.col(f"_within_{column}")).alias(f"earlier_{column}"))
     hours = hourly.groupBy(*keys, "_hour").agg(*carried)
-    joined = hourly.selectExpr("*", *within).join(hours.hint("merge"), [*keys, "_hour"])
-    return joined.selectExpr(*rows.columns, *totals)
+    return hourly.withColumns(within).join(hours.hint("merge"), [*keys, "_hour"]).select(*moments.columns, *earlier)
+
+
+def _add(first: Column, second: Column) -> Column:
+    """Like ``sum``, null only if both are."""
+    return F.coalesce(first + second, first, second)

@@ -73,7 +73,8 @@ def column_history(files: DataFrame) -> DataFrame:
         F.expr("map_from_entries(collect_list(struct(name, files)) FILTER (WHERE name IS NOT NULL)) AS having"),
         F.expr("collect_list(name) FILTER (WHERE is_new) AS added"),
     )
-    known = deliveries.withColumn("known", F.flatten(F.collect_list("added").over(Window.orderBy("delivery"))))
+    additions = F.collect_list(F.when(F.size("added") > 0, F.col("added"))).over(Window.orderBy("delivery"))
+    known = deliveries.withColumn("known", F.flatten(additions))
     return known.withColumn("column_name", F.explode("known")).selectExpr(
         "delivery",
         "column_name",

@@ -52,12 +52,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lakesmelt/{unique_name(label)}"
 
 
-def materialize(rows: DataFrame) -> Measured:
+def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> Measured:
+    """Checkpoint ``rows``, and measure them on the way."""
     observation = Observation()
     size = F.expr(f"coalesce(sum(octet_length(to_json(struct({quoted_list(rows.columns)})))), 0) AS size")
-    stored = rows.observe(observation, size).checkpoint()
+    stored = checkpointed(rows.observe(observation, size))
     return Measured(stored, observation.get["size"])
 
 

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt import numeric_summary, to_silver
-from lakesmelt.jobs import discovery
 from lakesmelt.jobs.lake import read_table
-from lakesmelt.operators import skew
+from lakesmelt.operators import requests, skew
 from lakesmelt.session import requiring
 from lakesmelt.sources import csv_records, files, open_source, read_source
 from lakesmelt.tables import merge
@@ -24,10 +23,10 @@ from tests.comparing import assert_rows, frame
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan; the one that was used, if ``rows`` have been collected."""
+    """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return printed.getvalue()
 
 
 def largest_share(rows: DataFrame) -> float:
@@ -83,24 +82,25 @@ def test_a_lookup_too_large_to_broadcast_splits_a_busy_key(spark, monkeypatch, h
     rows = spark.range(6000).selectExpr("id", "CASE WHEN id < 4000 THEN 0 WHEN id < 5900 THEN id % 500 END AS key")
     facts = spark.range(400).selectExpr("id AS key", "-id AS fact")
     with requiring(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        joined = skew.lookup_join(rows, facts, "key", "id", how)
+        joined = skew.lookup_join(rows, facts, ["key"], "id", how)
         assert largest_share(joined) < 0.25
     assert_rows(joined, rows.join(facts, "key", how).collect())
 
 
 def test_running_totals_by_the_hour_equal_those_of_one_pass(spark):
     random, start = Random(5), datetime(1969, 12, 31, 21)
-    times = [start + timedelta(minutes=20 * random.randrange(20)) for _ in range(150)]
-    events = [(random.choice("aab"), time, number, random.choice([None, -3, 8])) for number, time in enumerate(times)]
+    steps = [(key, step) for key in "ab" for step in random.sample(range(90), 40)]
+    moments = [(key, start + timedelta(minutes=20 * step), random.choice([None, -3, 8])) for key, step in steps]
     expected = []
-    for event in events:
-        earlier = [size for *other, size in events if other[0] == event[0] and tuple(other) < event[:3] and size]
-        expected.append((*event, sum(earlier) if earlier else None))
-    rows = frame(spark, "key string, time timestamp_ntz, number int, size int", *events)
-    assert_rows(skew.with_earlier(rows, ["key"], ["time", "number"], {"size": "sum"}), expected)
+    for key, time, size in moments:
+        earlier = [other[2] for other in moments if other[0] == key and other[1] < time and other[2] is not None]
+        expected.append((key, time, size, size, sum(earlier) if earlier else None, max(earlier, default=None)))
+    rows = frame(spark, "key string, time timestamp_ntz, size int", *moments).withColumn("peak", F.col("size"))
+    assert_rows(skew.with_earlier(rows, ["key"], "time", {"size": "sum", "peak": "max"}), expected)
 
 
 def test_sizing_all_requests_reads_the_inventory_once(spark, sample_lake):
-    workloads = discovery.request_workloads(spark, sample_lake)
-    workloads.collect()
-    assert plan_of(workloads).count("FileScan parquet [file_url") == 1
+    inventory, reads = read_table(spark, sample_lake, "lake_files"), spark.sparkContext.accumulator(0)
+    counted = spark.createDataFrame(inventory.rdd.filter(lambda _: reads.add(1) is None), inventory.schema)
+    requests.workloads(read_table(spark, sample_lake, "run_requests"), counted).collect()
+    assert reads.value == inventory.count()
