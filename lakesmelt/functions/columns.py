@@ -49,6 +49,11 @@ def business_columns(schema: StructType, *types: type[DataType]) -> list[str]:
     return [field.name for field in schema if field.name[:1] != "_" and isinstance(field.dataType, wanted)]
 
 
+def has_source_columns(schema: StructType) -> bool:
+    """Whether any column came from the source. None has until the first readable record lands."""
+    return any(name not in (*LINEAGE, *BOOKKEEPING) for name in schema.names)
+
+
 def resolve_keys(schema: StructType, keys: KeyList) -> list[str]:
     """Match a key list to the schema's own spellings, ignoring case and repeats."""
     spellings = {name.lower(): name for name in schema.names}

@@ -15,9 +15,13 @@ def _dataset_figures(table: str, keys: str, flagged: str, rows: str = "") -> str
     """
 
 
+# The added row of nulls gives each column its line even when the table is empty.
 PLANT_SAMPLE_SUMMARY = f"""
 SELECT column_name, {CELL_STATISTICS}
-FROM (SELECT COLUMNS('^(sample_id|m[0-9]+)$')::DOUBLE FROM ({DISTINCT_PLANT_SAMPLES}))
+FROM (
+    SELECT COLUMNS('^(sample_id|m[0-9]+)$')::DOUBLE
+    FROM ({DISTINCT_PLANT_SAMPLES} UNION ALL BY NAME SELECT NULL AS sample_id)
+)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 GROUP BY 1
 """

@@ -21,6 +21,7 @@ from lakesmelt.functions.columns import (
     SOURCE_FILE,
     all_present,
     business_columns,
+    has_source_columns,
     quoted,
     quoted_list,
     resolve_keys,
@@ -71,11 +72,9 @@ def without_null_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 def distinct_tuples(rows: DataFrame) -> DataFrame:
     """One row per distinct tuple of business columns, with the technical columns of its latest copy."""
     columns = business_columns(rows.schema)
-    if columns:
-        return latest_per_key(rows, columns)
-    if not rows.isEmpty():
+    if not columns and has_source_columns(rows.schema) and not rows.isEmpty():
         raise SchemaError(_ALL_TECHNICAL)
-    return rows
+    return latest_per_key(rows, columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +95,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     version = f"struct({quoted_list(ranking)})"
     order = f"struct({', '.join(sortable.get(name, quoted(name)) for name in ranking)})"
     latest = f"max_by({version}, {order})" if sortable else f"max({version})"
-    groups = rows.groupBy(*(F.expr(sortable.get(key, quoted(key))) for key in keys))
+    # Without keys all rows are one group. A constant key keeps an empty table from yielding a row.
+    groups = rows.groupBy([F.expr(sortable.get(key, quoted(key))) for key in keys] or F.lit(True))
     survivors = groups.agg(F.expr(f"{latest} AS _latest"))
     return survivors.selectExpr(*(("_latest." if name in others else "") + quoted(name) for name in rows.columns))
 

@@ -43,13 +43,23 @@ def launch(
     """Run all three layers if the source has files. ``parameters`` are those of ``RunConfig``.
 
     ``source`` is a path to look at now, or the record of an earlier look. The check keeps a
-    mistyped or emptied path from replacing good tables with empty ones. The discovery record is
-    saved with the run's other audit documents.
+    mistyped or emptied path from replacing good tables with empty ones.
     """
     record = source if isinstance(source, DiscoveryRecord) else discover(spark, source)
     if record.files_found <= 0:
         raise LaunchRefused(record)
-    config = RunConfig(record.source_path, **parameters)
+    return run_discovered(spark, record, RunConfig(record.source_path, **parameters), mart=mart, started_at=started_at)
+
+
+def run_discovered(
+    spark: SparkSession,
+    record: DiscoveryRecord,
+    config: RunConfig,
+    *,
+    mart: Mart | None = None,
+    started_at: datetime | None = None,
+) -> Launch:
+    """Run all three layers whatever ``record`` says, and save it with the run's other audit documents."""
     summary = run_layers(spark, config, mart=mart, started_at=started_at)
     audit_trail(spark, tables_of(spark, config)).save(summary.run_id, "discovery", asdict(record))
     return Launch(record, summary)

@@ -9,10 +9,11 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmelt.config import RunConfig
-from lakesmelt.functions.columns import LINEAGE, business_columns
+from lakesmelt.functions.columns import LINEAGE, business_columns, has_source_columns
 from lakesmelt.operators.gold import Mart, numeric_summary
 from lakesmelt.operators.silver import to_silver
 from lakesmelt.plans.catch_up import catch_up_silver
@@ -145,11 +146,13 @@ def audit_trail(spark: SparkSession, tables: LayerTables) -> AuditTrail:
 
 
 def silver_rows(bronze: DataFrame, config: RunConfig) -> DataFrame:
-    """Silver under the run's rules. Until the first record lands, there are no columns to key on."""
-    nothing_landed = not business_columns(bronze.schema) and bronze.isEmpty()
+    """Silver under the run's rules. Until a readable record lands, the key columns count as null."""
+    if not has_source_columns(bronze.schema):
+        absent = [key for key in config.primary_keys if key not in bronze.columns]
+        bronze = bronze.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     return to_silver(
         bronze,
-        () if nothing_landed else config.primary_keys,
+        config.primary_keys,
         keep_incomplete_keys=config.keep_incomplete_keys,
         drop_null_columns=config.drop_null_columns,
     )

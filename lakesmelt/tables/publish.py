@@ -27,6 +27,9 @@ class SilverCounts:
 
 def publish_silver(rows: DataFrame, table: TableName) -> SilverCounts:
     """Replace the Silver table with the result of ``to_silver``, counting rows as they are written."""
+    if not rows.columns:
+        # Dropping null columns can leave none, and Parquet needs one.
+        rows = rows.withColumn("_no_columns", F.lit(True))
     observation = Observation()
     replace_table(rows.observe(observation, *_counters(rows)), table)
     counts = SilverCounts(**observation.get)

@@ -60,6 +60,14 @@ def test_a_schedule_may_start_before_the_first_file_lands(dataset, merge_silver)
     assert dataset.run(primary_keys="lot", merge_silver=merge_silver).silver_rows == 1
 
 
+@pytest.mark.parametrize(("keys", "flagged"), [("lot", 1), ("", None)])
+def test_a_first_delivery_of_only_broken_lines_fails_no_run(dataset, keys, flagged):
+    # Made up for the test: two lines that are no JSON objects.
+    dataset.land("harvest.json", '{"lot": \nupload failed\n')
+    summary = dataset.run(primary_keys=keys)
+    assert (dataset.bronze.count(), summary.silver_rows, summary.flagged_rows) == (2, 1, flagged)
+
+
 def test_a_stopped_run_leaves_no_summary_and_the_next_one_finishes_its_work(spark, dataset):
     dataset.land("harvest.csv", HARVEST)
     with pytest.raises(Stopped):
