@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakesmelt.functions.columns import literal
+
 # A byte order mark, any blank lines, and then the header.
 _UP_TO_HEADER = r"\A\x{FEFF}?+(?:[ \t]*+(?:[\r\n]|\z))*+([^\r\n]*+)"
 # As in Spark's reader, only a quote at the start of a field protects commas; an inch mark doesn't.
@@ -47,3 +51,26 @@ def fields_of(line: Column) -> Column:
 
     as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
     return F.when(line.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(line, ","))
+
+
+def usable_names(header: str) -> str:
+    """SQL for the list ``header``, with its position added to each name that is empty or a repeat."""
+    renamed = f"""transform({header}, (name, place) -> CASE
+        WHEN name = '' THEN concat('_c', string(place))
+        WHEN array_position(folded, lower(name)) <= place THEN concat(name, '_', string(place))
+        ELSE name END)"""
+    return _with_folded(header, renamed)
+
+
+def places_in(header: str, names: Iterable[str]) -> str:
+    """SQL for the position, from 0, of each name in the list ``header``, in any case; -1 if it is absent."""
+    wanted = f"array({', '.join(map(literal, names))})"
+    return _with_folded(header, f"transform({wanted}, name -> int(array_position(folded, lower(name))) - 1)")
+
+
+def _with_folded(header: str, body: str) -> str:
+    """SQL for ``body``, in which ``folded`` stands for ``header`` in lower case.
+
+    It is bound as a lambda's parameter, because Spark would inline a column and compute it anew for each name.
+    """
+    return f"transform(array(transform({header}, name -> lower(name))), folded -> {body})[0]"

@@ -24,6 +24,7 @@ from lakesmelt.sources import Source, open_source
 from lakesmelt.tables.bronze import discovered_schema, read_bronze
 from lakesmelt.tables.names import LayerTables, layer_tables, schema_folder
 from lakesmelt.tables.publish import SilverCounts, publish_gold, publish_silver
+from lakesmelt.tables.replace import require_replaceable
 
 ProgressListener = Callable[[str, str], None]
 """Hears the layer and the name of what was just written: a Bronze load, or a whole table.
@@ -126,6 +127,7 @@ def ingest(
     source = open_source(spark, config.source_path, config.source_format)
     tables = tables_of(spark, config)
     tables.create_schemas(spark, config.storage_root)
+    require_replaceable(spark, tables.silver)
     audit = audit_trail(spark, tables)
     run = audit.begin(asdict(config), started_at)
     with verbatim_names(spark):

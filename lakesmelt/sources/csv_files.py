@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lakesmelt.functions.columns import SOURCE_FILE, literal, quoted
+from lakesmelt.functions.columns import SOURCE_FILE, quoted
+from lakesmelt.functions.csv_text import places_in
 from lakesmelt.functions.text_types import type_evidence, type_from_evidence
 from lakesmelt.functions.types import fold_case
 from lakesmelt.sources.csv_records import CsvRecords
@@ -28,9 +29,7 @@ def read_csv(spark: SparkSession, source: Source) -> SourceRows:
     if not schema:
         return SourceRows.empty(spark)
 
-    place_of_name = "int(array_position(_keys, lower(name))) - 1"
-    places = f"transform(array({', '.join(map(literal, schema.names))}), name -> {place_of_name})"
-    placed = records.with_header(places).where("NOT _blank")
+    placed = records.with_header(places_in("_names", schema.names)).where("NOT _blank")
     rows = placed.selectExpr(
         *(f"nullif(get(_fields, _layout[{place}]), '') AS {quoted(name)}" for place, name in enumerate(schema.names)),
         *map(quoted, records.folder_columns.names),

@@ -31,13 +31,6 @@ from lakesmelt.sources.files import (
 SMALL_FILE_BYTES = 4 * 1024**2
 _EXPANSION = 8
 
-# Names that are empty, or that repeat an earlier one in the same header, get their position.
-_USABLE_NAMES = """transform(_names, (name, place) -> CASE
-    WHEN name = '' THEN concat('_c', string(place))
-    WHEN array_position(_keys, lower(name)) <= place THEN concat(name, '_', string(place))
-    ELSE name END)"""
-_KEYS = "transform(_names, name -> lower(name))"
-
 
 class CsvRecords:
     """The records of a source's files, for as many passes as a reader needs."""
@@ -57,9 +50,9 @@ class CsvRecords:
     def with_header(self, layout: str) -> DataFrame:
         """Each record's list of ``_fields``, with its ``_source_file`` and folder columns.
 
-        ``layout`` is SQL over the header's ``_names`` and, in lower case, its ``_keys``. It is
-        computed once per file, and passed on with each record as ``_layout``. Rows that are marked
-        ``_blank`` are no records; they let a file without any show its header too.
+        ``layout`` is SQL over the header's ``_names``. It is computed once per file, and passed on
+        with each record as ``_layout``. Rows that are marked ``_blank`` are no records; they let a
+        file without any show its header too.
         """
         line = F.col("_line")
         columns = ["_fields", "_blank", "_layout", SOURCE_FILE, FILE_SIZE, *map(quoted, self.folder_columns.names)]
@@ -79,10 +72,10 @@ def _is_large() -> Column:
 
 
 def _with_names(texts: DataFrame) -> DataFrame:
-    """Add the ``_names`` and ``_keys`` of each ``_text``'s header; null if it has none."""
-    headers = texts.withColumn("_header", csv_text.header_line(F.col("_text")))
-    as_written = headers.withColumn("_names", csv_text.fields_of(F.col("_header"))).withColumn("_keys", F.expr(_KEYS))
-    return as_written.withColumn("_names", F.expr(_USABLE_NAMES)).withColumn("_keys", F.expr(_KEYS)).drop("_header")
+    """Add the ``_names`` of each ``_text``'s header; null if it has none."""
+    headers = texts.withColumn("_names", csv_text.header_line(F.col("_text")))
+    as_written = headers.withColumn("_names", csv_text.fields_of(F.col("_names")))
+    return as_written.withColumn("_names", F.expr(csv_text.usable_names("_names")))
 
 
 def _scan_large_files(spark: SparkSession, source: Source, as_format: str, schema: str, **options) -> DataFrame:

@@ -8,8 +8,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesmelt import storage
+from lakesmelt.errors import ConfigError
 from lakesmelt.functions.columns import literal, quoted
-from lakesmelt.tables.names import TableName
+from lakesmelt.tables.names import TableName, schema_folder
 
 _STAGED = "__staged_"
 
@@ -28,6 +30,18 @@ def replace_table(rows: DataFrame, table: TableName, *, buckets: int = 0, bucket
     promote(rows.sparkSession, staged, table)
 
 
+def require_replaceable(spark: SparkSession, table: TableName) -> None:
+    """Refuse to go on if files that the catalog doesn't know lie in the place of ``table``."""
+    if spark.catalog.tableExists(table.sql):
+        return
+    folder = f"{schema_folder(spark, table)}/{table.name.lower()}"
+    if storage.exists(spark, folder):
+        raise ConfigError(
+            f"{folder} exists, but the catalog has no table {table}; to continue a dataset from an earlier session,"
+            " configure a catalog that outlives sessions"
+        )
+
+
 def staging_name(table: TableName) -> TableName:
     """A fresh name for a complete next version of ``table``. Later names sort after earlier ones."""
     return table.with_suffix(f"{_STAGED}{time.time_ns()}")

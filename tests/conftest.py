@@ -17,8 +17,9 @@ _QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSi
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A local session that, like a cluster, tries a failed task again."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
         # The tests run thousands of tiny queries, which gain nothing from large buffers or the optimising JIT.
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)

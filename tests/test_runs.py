@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -102,6 +103,14 @@ def test_an_accepted_launch_saves_its_discovery_record(spark, dataset):
     assert (saved["files_found"], saved["detected_formats"], accepted.summary.silver_rows) == (1, ["csv"], 3)
 
 
+def test_tables_that_the_catalog_has_forgotten_stop_a_run_before_it_loads(spark, dataset):
+    dataset.land("harvest.csv", HARVEST)
+    Path(dataset.target["storage_root"], dataset.tables.silver.schema, "dataset").mkdir(parents=True)
+    with pytest.raises(ConfigError, match="a catalog that outlives sessions"):
+        dataset.run()
+    assert not spark.catalog.tableExists(dataset.tables.bronze.sql)
+
+
 def test_one_failing_dataset_does_not_stop_the_others(spark, dataset):
     dataset.land("harvest.csv", HARVEST)
     broken = dataset.config(source_path=f"{dataset.path}/absent", table_name="broken")

@@ -64,6 +64,13 @@ def test_csv_records_get_their_headers_without_being_shuffled(spark, dataset, mo
     assert "Exchange hashpartitioning" not in plan_of(read_source(spark, open_source(spark, dataset.path)).rows)
 
 
+def test_headers_of_hundreds_of_columns_bind_in_any_order(spark, dataset):
+    for name, numbers in {"up": range(600), "down": range(599, -1, -1)}.items():
+        dataset.land(f"{name}.csv", ",".join(f"c{number}" for number in numbers) + "\n" + ",".join(map(str, numbers)))
+    rows = read_source(spark, open_source(spark, dataset.path)).rows
+    assert_rows(rows.select("c0", "c17", "c599"), [("0", "17", "599")] * 2)
+
+
 @pytest.mark.parametrize(("extension", "header", "record"), [("csv", "n\n", "{}\n"), ("json", "", '{{"n": {}}}\n')])
 def test_one_oversized_gzip_file_is_shared_among_tasks(spark, dataset, monkeypatch, extension, header, record):
     monkeypatch.setattr(files, "MIN_SPREAD_BYTES", 100)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import permutations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from lakesmelt import SchemaError, to_silver
@@ -54,6 +55,17 @@ def test_counts_taken_during_the_write_equal_a_recount(spark, silver, keys, expe
     assert counts == count_silver(spark.table(silver.sql)) == expected
 
 
+def test_tasks_that_die_halfway_neither_write_nor_count_a_row_twice(spark, silver):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = to_silver(spark.range(50_000).selectExpr("id % 30000 AS id"), "id")
+    counts = publish_silver(rows.mapInArrow(dying_once, rows.schema), silver)
+    assert counts == count_silver(spark.table(silver.sql)) == SilverCounts(30_000, 0)
+
+
 @pytest.mark.parametrize("loads", list(permutations(LOADS)))
 def test_upserts_in_any_order_and_repeated_equal_a_rebuild(spark, silver, loads):
     for load in (*loads, loads[0]):
