@@ -8,30 +8,33 @@ well-formed only if nothing follows the line's first value.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# The envelope's key, which no line can know and so replace.
+_ITEMS = f"items_{uuid.uuid4().hex[:12]}"
 
 
 def _envelope(line: str) -> Column:
-    return F.concat(F.lit('{"items":['), F.col(line), F.lit('],"closed":true}'))
+    return F.concat(F.lit(f'{{"{_ITEMS}":['), F.col(line), F.lit('],"closed":true}'))
 
 
 def with_record(lines: DataFrame, line: str, schema: StructType, record: str) -> DataFrame:
     """Add ``record``: the line parsed as ``schema``, or null if it isn't one complete object."""
-    envelope = StructType().add("items", ArrayType(schema)).add("closed", "boolean").add("error", "string")
+    envelope = StructType().add(_ITEMS, ArrayType(schema)).add("closed", "boolean").add("error", "string")
     parsed = F.col(record)
-    complete = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
+    complete = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed[_ITEMS]) == 1)
     enveloped = lines.withColumn(record, F.from_json(_envelope(line), envelope, _STRICT))
-    return enveloped.withColumn(record, F.when(complete, F.get(parsed["items"], 0)))
+    return enveloped.withColumn(record, F.when(complete, F.get(parsed[_ITEMS], 0)))
 
 
 def json_objects(lines: DataFrame, line: str) -> DataFrame:
     """The column ``object``: each line as a variant, or null if it isn't one complete object."""
-    return _complete_envelopes(lines, line).select(F.variant_get("parsed", "$.items[0]", "variant").alias("object"))
+    return _complete_envelopes(lines, line).select(_item(0).alias("object"))
 
 
 def common_object_type(lines: DataFrame, line: str) -> StructType:
@@ -39,13 +42,15 @@ def common_object_type(lines: DataFrame, line: str) -> StructType:
     # Describing the envelopes spares copying each object out of its own.
     (described,) = _complete_envelopes(lines, line).agg(F.schema_of_variant_agg("parsed")).first()
     envelope = DataType.fromDDL(re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", described))
-    return envelope["items"].dataType.elementType if isinstance(envelope, StructType) else StructType()
+    return envelope[_ITEMS].dataType.elementType if isinstance(envelope, StructType) else StructType()
 
 
 def _complete_envelopes(lines: DataFrame, line: str) -> DataFrame:
     opens_object = F.ltrim(F.col(line), F.lit(" \t\r\n")).startswith("{")
     enveloped = lines.select(F.when(opens_object, F.try_parse_json(_envelope(line))).alias("parsed"))
-    complete = (
-        F.try_variant_get("parsed", "$.closed", "boolean") & F.variant_get("parsed", "$.items[1]", "variant").isNull()
-    )
+    complete = F.try_variant_get("parsed", "$.closed", "boolean") & _item(1).isNull()
     return enveloped.select(F.when(complete, F.col("parsed")).alias("parsed"))
+
+
+def _item(place: int) -> Column:
+    return F.variant_get("parsed", f"$.{_ITEMS}[{place}]", "variant")

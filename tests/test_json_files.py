@@ -34,6 +34,12 @@ def test_a_broken_line_gives_one_row_of_nulls_and_keeps_its_text(dataset):
     assert_rows(dataset.bronze.select("id", "_corrupt_record"), [(5, None), *((None, line) for line in BROKEN_LINES)])
 
 
+def test_a_line_that_imitates_the_parsers_envelope_harms_no_other(dataset):
+    # Made up for the test: a line that closes a list it never opened.
+    dataset.land("a.json", '{"id": 5}\n{}],"items":[7\n')
+    assert_rows(dataset.load_once(), [(5,), (None,)])
+
+
 def test_names_that_differ_only_in_case_share_a_column(dataset):
     dataset.land("a.json", '{"id": 1, "at": {"City": "x"}}\n{"ID": 2.5, "at": {"city": "y"}}\n')
     assert_rows(dataset.load_once().select("id", "at.city"), [(1.0, "x"), (2.5, "y")])
