@@ -26,6 +26,11 @@ class Measured:
     size_bytes: int
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on the machine that the session was started on."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -34,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        if not is_single_machine(spark):
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lakesmelt-")
     if not context.getCheckpointDir():

@@ -20,6 +20,7 @@ from lakesmelt.functions.columns import DIGEST, KEY_COMPLETE, quoted, resolve_ke
 from lakesmelt.functions.conversions import select_as
 from lakesmelt.functions.types import common_type
 from lakesmelt.operators.silver import clean_strings, flag_complete_keys, latest_per_key, with_digest
+from lakesmelt.session import is_single_machine
 from lakesmelt.tables.names import TableName
 from lakesmelt.tables.replace import recover_table, replace_table
 
@@ -86,7 +87,9 @@ def _latest_in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> Da
 
 
 def _fewest_buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """One bucket per core. A cluster may still be growing, so there it is at least one per shuffle partition."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _bucket_counts(spark: SparkSession, table: TableName) -> tuple[int, int]:

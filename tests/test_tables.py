@@ -112,5 +112,5 @@ def test_a_growing_table_gets_more_buckets(spark, silver, monkeypatch, merge_loa
     monkeypatch.setattr(merge, "MAX_BUCKET_BYTES", 2000)
     merge_load(spark.range(3000, 5000), silver)
     details = dict(spark.sql(f"DESCRIBE EXTENDED {silver.sql}").select("col_name", "data_type").collect())
-    assert int(details["Num Buckets"]) > 8
+    assert int(details["Num Buckets"]) > spark.sparkContext.defaultParallelism
     assert spark.table(silver.sql).count() == 5000
