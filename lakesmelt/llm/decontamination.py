@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lakesmelt.llm.batches import Words, map_texts, offsets_of, utf8, word_alphabet
-from lakesmelt.llm.expressions import column, let, running
+from lakesmelt.llm.expressions import column, let, running, unpacked
 from lakesmelt.operators.skew import lookup_join
 from lakesmelt.session import checkpointed
 
@@ -81,8 +81,7 @@ def mark_contamination(
     rows = docs.select(F.struct("*").alias("row"), digest, scan(0).alias("found"))
     joined = lookup_join(rows, others, ["digest"], "to_json(row)", "left")
     found = F.when(F.isnull("others"), F.col("found")).otherwise(_merged(F.array_append("others", F.col("found"))))
-    kept = [F.col("row")[name].alias(name) for name in docs.drop(output_col).columns]
-    return joined.select(*kept, found.alias(output_col))
+    return unpacked(joined, output_col, found)
 
 
 def _merged(findings: Column) -> Column:
@@ -108,8 +107,7 @@ def _merged(findings: Column) -> Column:
     def summary(spans: Column) -> Column:
         n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end_word"] - span["first_word"])
         item_ids = F.sort_array(F.array_distinct(F.flatten(findings["item_ids"])))
-        n_words = findings[0]["n_words"]
-        return F.struct(n_words.alias("n_words"), n_hit.alias("n_hit"), item_ids.alias("item_ids"), spans.alias("spans"))
+        return findings[0].withField("n_hit", n_hit).withField("item_ids", item_ids).withField("spans", spans)
 
     return let(let(F.sort_array(F.flatten(findings["spans"])), joined), summary)
 

@@ -1,10 +1,10 @@
-"""Small building blocks for column expressions over arrays."""
+"""Small building blocks for column expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.functions.columns import quoted
@@ -15,6 +15,12 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unpacked(packed: DataFrame, name: str, value: Column) -> DataFrame:
+    """The columns that were packed into the struct ``row``, to keep their names out of the way, and one more."""
+    kept = [F.col("row")[own].alias(own) for own in packed.select("row.*").drop(name).columns]
+    return packed.select("row", value.alias("value")).select(*kept, F.col("value").alias(name))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once. Named inside a lambda, it would be computed for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -173,5 +173,9 @@ def _is_piece(path: Path) -> bool:
         return False
     if block.tag in _PIECE_TAGS or any(outer.tag == "article" for outer in around):
         return True
-    alike = [other for other in around[-1].children if (other.tag, other.style) == (block.tag, block.style)]
+    parent, kind = around[-1], (block.tag, block.style)
+    if (parent.tag, parent.style) == kind and any(sibling.texts for sibling in parent.children):
+        # Paragraphs whose end tags are missing lie each inside the one before.
+        return True
+    alike = [sibling for sibling in parent.children if (sibling.tag, sibling.style) == kind]
     return len(alike) > 1 and (block.tag == "section" or bool(block.style))

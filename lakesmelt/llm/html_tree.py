@@ -88,13 +88,18 @@ def parse(html: str) -> Block:
     builder = _TreeBuilder()
     builder.feed(html)
     page = builder.finish()
+    page_chars = page.count_chars()
     for block in page.walk():
-        # Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it also holds.
-        if block.furniture and (block.holds("main") or block.holds("h1") and 2 * block.count_chars() > page.count_chars()):
-            block.furniture = False
+        block.furniture = block.furniture and not _wraps_article(block, page_chars)
     return page
 
 
+def _wraps_article(block: Block, page_chars: int) -> bool:
+    """Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it also holds."""
+    has_headline_and_prose = block.holds("h1") and block.holds("p")
+    return block.holds("main") or (has_headline_and_prose and 2 * block.count_chars() > page_chars)
+
+
 def pack(page: Block) -> bytes:
     """A tree in compact form, for a shuffle."""
 

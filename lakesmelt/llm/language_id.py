@@ -98,7 +98,7 @@ def train_language_identifier(
 
     Rows without a language or a letter teach nothing, and repeated texts count once. Other columns are ignored.
     """
-    rows = labelled.select(column(language_col).cast("string").alias("lang"), column(text_col).cast("string").alias("text"))
+    rows = labelled.select(column(language_col).cast("string"), column(text_col).cast("string")).toDF("lang", "text")
     rows = rows.where("lang IS NOT NULL AND text <> ''")
     sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text"))).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
@@ -144,7 +144,8 @@ def _count_ngrams(sample: DataFrame, order: int, per_language: int) -> pa.Table:
                 }
                 yield pa.record_batch(columns)
 
-    partial = sample.sortWithinPartitions("lang").mapInArrow(count, "lang string, gram binary, in_all long, in_rest long")
+    by_language = sample.sortWithinPartitions("lang")
+    partial = by_language.mapInArrow(count, "lang string, gram binary, in_all long, in_rest long")
     totals = partial.groupBy("lang", "gram").agg(F.sum("in_all").alias("in_all"), F.sum("in_rest").alias("in_rest"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("in_all"), "gram"))
     return totals.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank").toArrow()
@@ -164,7 +165,8 @@ def _calibrate(unseen: pa.Table, languages: list[str], false_rejection_rate: flo
     predicted, bits, lengths = (unseen[name].to_numpy() for name in ("lang", "bits_per_char", "n_chars"))
     usual = {lang: float(np.median(bits[predicted == lang])) for lang in set(predicted)}
     excess = _excess(bits, np.array([usual[lang] for lang in predicted]), lengths)
-    limit = max(np.quantile(excess, 1 - false_rejection_rate, method="higher"), _MIN_DEVIATIONS * np.median(abs(excess)))
+    quantile = np.quantile(excess, 1 - false_rejection_rate, method="higher")
+    limit = max(quantile, _MIN_DEVIATIONS * np.median(abs(excess)))
     return dict.fromkeys(languages, max(usual.values())) | usual, float(limit)
 
 

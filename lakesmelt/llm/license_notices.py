@@ -37,7 +37,8 @@ _NAMES = {
 
 _GNU_GRANT = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
-    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version."
 )
 _BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "

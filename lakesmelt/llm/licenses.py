@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
-from lakesmelt.llm.expressions import column, let
+from lakesmelt.llm.expressions import column, let, unpacked
 from lakesmelt.llm.license_notices import COMMON_NOTICES, Template
 from lakesmelt.operators.skew import lookup_join
 from lakesmelt.session import report_frame
@@ -104,8 +104,7 @@ def scan_licenses(
     retrieved = F.transform("templates", lambda number: entries[number])
     matches = _verified(retrieved, _words(F.col("row")[text_col].cast("string")), lengths, min_containment)
     found = F.when(F.isnotnull("templates"), _best_per_license(matches, min_containment)).otherwise(F.array())
-    kept = [F.col("row")[name].alias(name) for name in docs.drop(output_col).columns]
-    return joined.select(*kept, found.alias(output_col))
+    return unpacked(joined, output_col, found)
 
 
 def _words(text: Column) -> Column:

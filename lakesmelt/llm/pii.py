@@ -180,7 +180,7 @@ def redact_pii(
 
 
 def _replaced(characters: Column, spans: Column, reach: Column) -> Column:
-    """``reach`` is the furthest end of the spans so far. An array is sliced, since a string is walked from its start."""
+    """``reach`` is the furthest end of the spans so far. An array is sliced, as a string would be walked."""
 
     def between(start: Column, end: Column) -> Column:
         return F.array_join(F.slice(characters, start + 1, end - start), "")
