@@ -7,11 +7,10 @@ agree. The chunks are stitched at such boundaries, and the pieces are then encod
 
 from __future__ import annotations
 
-from array import array
+import struct
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property
-from itertools import accumulate
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +19,15 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from lakesmelt.errors import ConfigError
-from lakesmelt.llm.batches import SLICE_BYTES, bounded_runs, map_texts, offsets_of
+from lakesmelt.llm.batches import SLICE_BYTES, bounded_runs, map_texts, offsets_of, text_slices, utf8
 from lakesmelt.llm.expressions import column
 from lakesmelt.llm.vocabulary import Vocabulary
 
+_OUTPUTS = StructType().add("token_ids", ArrayType(IntegerType())).add("packed_ids", "binary").add("decoded", "binary")
+
 _CACHED_PIECES = 500_000
 # The end of a chunk can cut its last piece short, and change the one before, as in "'l" for "'ll".
 _UNSURE_PIECES = 2
@@ -45,10 +47,14 @@ def encode(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
+    outputs: Sequence[str] = ("token_ids",),
     chunk_chars: int = 32_768,
     overlap_chars: int = 256,
 ) -> DataFrame:
-    """The id and the ``token_ids`` of every whole text, without special tokens.
+    """The id and the tokens of every whole text, without special tokens.
+
+    ``outputs`` chooses among ``token_ids`` (an array), ``packed_ids`` (little-endian unsigned 32-bit integers,
+    as training shards hold them) and ``decoded`` (the bytes that the ids decode to, to check the round trip).
 
     The ids are those of one pass over the text, whatever the chunk size. A text that fits one chunk is encoded
     where it lies; only the chunks of longer ones are shuffled. Null and empty texts get no tokens. Every row
@@ -56,28 +62,46 @@ def encode(
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ConfigError("chunks need at least one character, and can't overlap by less than none")
-    encoder = _Encoder(vocabulary, chunk_chars, overlap_chars)
     text = F.coalesce(column(text_col).cast("string"), F.lit(""))
     rows = docs.select(column(id_col).alias("id"), text.alias("text"))
-    fits = F.length("text") <= chunk_chars + overlap_chars
-    short = rows.where(fits).select("id", map_texts(F.col("text"), encoder.encode_whole, "array<int>"))
+    schema = StructType([rows.schema["id"], *(_OUTPUTS[name] for name in outputs)])
+
+    def cut(texts: list[bytes]) -> pa.Array:
+        size = chunk_chars + overlap_chars
+        chunks = [[own[at : at + size] for at in range(0, len(own), chunk_chars)] for own in _strings(texts)]
+        return pa.array(chunks, pa.list_(pa.string()))
+
+    def piece_lengths(chunks: list[bytes]) -> pa.Array:
+        return pa.array([[*map(len, own)] for own in _pieces(chunks, vocabulary)], pa.list_(pa.int32()))
 
-    cut = F.posexplode(map_texts(F.col("text"), encoder.cut, "array<string>")).alias("number", "text")
-    chunks = rows.where(~fits).withColumn("digest", F.md5("text")).select("id", "digest", cut)
-    distinct = chunks.groupBy("id", "digest", "number", "text").agg(F.count("*").alias("copies"))
-    scanned = distinct.withColumn("lengths", map_texts(F.col("text"), encoder.piece_lengths, "array<int>"))
-    in_order = F.sort_array(F.collect_list(F.struct("number", "text", "lengths"))).alias("chunks")
+    def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _Encoder(vocabulary, outputs)
+        for batch in text_slices(batches):
+            yield encoder.rows(batch["id"], _pieces(utf8(batch["text"]), vocabulary))
 
-    def stitched(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (encoder.encode_chunks(own.values) for texts in arrays for own in texts)
+    def encode_stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, pattern = _Encoder(vocabulary, outputs), regex.compile(vocabulary.pattern)
+        for row in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
+            chunks = [
+                Chunk(own["number"].as_py() * chunk_chars, own["text"].as_py(), own["lengths"].values.to_numpy())
+                for own in row["chunks"][0]
+            ]
+            yield from repeat(encoder.rows(row["id"], [stitch(chunks, pattern)]), row["copies"][0].as_py())
 
+    fits = F.length("text") <= chunk_chars + overlap_chars
+    numbered = F.posexplode(map_texts(F.col("text"), cut, "array<string>")).alias("number", "text")
     long = (
-        scanned.groupBy("id", "digest", "copies")
-        .agg(in_order)
-        .select("id", "copies", F.arrow_udf(stitched, "array<int>")("chunks").alias("token_ids"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        rows.where(~fits)
+        .withColumn("digest", F.md5("text"))
+        .select("id", "digest", numbered)
+        .groupBy("id", "digest", "number", "text")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("lengths", map_texts(F.col("text"), piece_lengths, "array<int>"))
+        .groupBy("id", "digest", "copies")
+        .agg(F.sort_array(F.collect_list(F.struct("number", "text", "lengths"))).alias("chunks"))
     )
-    return short.union(long.select("id", "token_ids")).toDF(id_col, "token_ids")
+    encoded = rows.where(fits).mapInArrow(encode_whole, schema).union(long.mapInArrow(encode_stitched, schema))
+    return encoded.withColumnRenamed("id", id_col)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -85,19 +109,14 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
     Null for a null array, and for one that holds a null or an id that the vocabulary lacks.
     """
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    by_id = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
-    def concatenated(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decoded(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = _tokens_by_id(vocabulary)
         for lists in arrays:
-            counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for run in bounded_runs(counts, SLICE_BYTES):
-                ids = lists[run].flatten().fill_null(-1).to_numpy()
-                own = by_id.take(pa.array(ids, mask=(ids < 0) | (ids >= len(by_id))))
-                offsets = offsets_of(counts[run]).astype(np.int32)
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets, own, mask=lists[run].is_null()), b"")
+            for run in bounded_runs(pc.list_value_length(lists).fill_null(0).to_numpy(), SLICE_BYTES):
+                yield _concatenated(lists[run], tokens)
 
-    return F.arrow_udf(concatenated, "binary")(token_ids)
+    return F.arrow_udf(decoded, "binary")(token_ids)
 
 
 def stitch(chunks: Sequence[Chunk], pattern: regex.Pattern) -> list[str]:
@@ -110,7 +129,7 @@ def stitch(chunks: Sequence[Chunk], pattern: regex.Pattern) -> list[str]:
     text = "".join(chunk.text[: end - chunk.start] for chunk, end in zip(chunks, ends, strict=True))
     boundaries = [0]
     for chunk in chunks:
-        own = list(accumulate(chunk.lengths, initial=chunk.start))
+        own = (chunk.start + offsets_of(chunk.lengths)).tolist()
         if own[-1] < len(text):
             del own[-_UNSURE_PIECES:]
         while own and boundaries[-1] < own[-1]:
@@ -131,52 +150,46 @@ class _PieceCache(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _CACHED_PIECES:
             self.clear()
-        ids = self[piece] = array("i", self._encode_piece(piece.encode())).tobytes()
-        return ids
+        ids = self._encode_piece(piece.encode())
+        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
 
 class _Encoder:
-    """The steps that run inside tasks."""
+    """Encodes pieces for the length of one task."""
 
-    def __init__(self, vocabulary: Vocabulary, chunk_chars: int, overlap_chars: int) -> None:
-        self._vocabulary = vocabulary
-        self._step = chunk_chars
-        self._overlap = overlap_chars
+    def __init__(self, vocabulary: Vocabulary, outputs: Sequence[str]) -> None:
+        self._cache = _PieceCache(vocabulary)
+        self._tokens = _tokens_by_id(vocabulary)
+        self._outputs = outputs
 
-    @cached_property
-    def _pattern(self) -> regex.Pattern:
-        return regex.compile(self._vocabulary.pattern)
-
-    @cached_property
-    def _cache(self) -> _PieceCache:
-        return _PieceCache(self._vocabulary)
+    def rows(self, ids: pa.Array, texts: Iterable[list[str]]) -> pa.RecordBatch:
+        """The rows of texts that are given as their pieces."""
+        packed = [b"".join(map(self._cache.__getitem__, pieces)) for pieces in texts]
+        flat = np.frombuffer(b"".join(packed), "<i4")
+        token_ids = pa.ListArray.from_arrays((offsets_of([*map(len, packed)]) // flat.itemsize).astype(np.int32), flat)
+        columns = {"id": ids, "token_ids": token_ids, "packed_ids": pa.array(packed, pa.binary())}
+        if "decoded" in self._outputs:
+            columns["decoded"] = _concatenated(token_ids, self._tokens)
+        return pa.record_batch(columns).select(["id", *self._outputs])
 
-    def cut(self, texts: list[bytes]) -> pa.Array:
-        size = self._step + self._overlap
-        chunks = [[text[at : at + size] for at in range(0, len(text), self._step)] for text in _decoded(texts)]
-        return pa.array(chunks, pa.list_(pa.string()))
 
-    def piece_lengths(self, chunks: list[bytes]) -> pa.Array:
-        return pa.array([[*map(len, self._pieces(chunk))] for chunk in _decoded(chunks)], pa.list_(pa.int32()))
+def _strings(texts: list[bytes]) -> Iterator[str]:
+    return (text.decode(errors="replace") for text in texts)
 
-    def encode_whole(self, texts: list[bytes]) -> pa.Array:
-        return self._token_ids(map(self._pieces, _decoded(texts)))
 
-    def encode_chunks(self, chunks: pa.StructArray) -> pa.Array:
-        own = [
-            Chunk(row["number"].as_py() * self._step, row["text"].as_py(), row["lengths"].values.to_numpy().tolist())
-            for row in chunks
-        ]
-        return self._token_ids([stitch(own, self._pattern)])
+def _pieces(texts: list[bytes], vocabulary: Vocabulary) -> Iterator[list[str]]:
+    pattern = regex.compile(vocabulary.pattern)
+    return (pattern.findall(text, concurrent=False) for text in _strings(texts))
 
-    def _pieces(self, text: str) -> list[str]:
-        return self._pattern.findall(text, concurrent=False)
 
-    def _token_ids(self, texts: Iterable[list[str]]) -> pa.Array:
-        packed = [b"".join(map(self._cache.__getitem__, pieces)) for pieces in texts]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays((offsets_of([*map(len, packed)]) // ids.itemsize).astype(np.int32), ids)
+def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
+    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
-def _decoded(texts: list[bytes]) -> Iterator[str]:
-    return (text.decode(errors="replace") for text in texts)
+def _concatenated(token_ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    flat = token_ids.flatten().fill_null(-1).to_numpy()
+    own = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
+    offsets = offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy()).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, own, mask=token_ids.is_null()), b"")

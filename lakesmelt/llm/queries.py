@@ -5,14 +5,9 @@ Every query takes a session and the folder that holds the corpus as ``<table>.pa
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +15,6 @@ from lakesmelt import storage
 from lakesmelt.errors import ConfigError
 from lakesmelt.jobs.lake import read_table, table_path
 from lakesmelt.llm import bpe
-from lakesmelt.llm.batches import offsets_of
 from lakesmelt.llm.chat import rotate_perspectives
 from lakesmelt.llm.decontamination import mark_contamination
 from lakesmelt.llm.html_extraction import extract_main_text
@@ -138,20 +132,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, the digest of its token ids, and of the bytes that they decode to."""
-    vocabulary = default_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_for_all_cores(spark, data_dir, "documents"), vocabulary)
-    return with_token_digests(encoded, vocabulary).drop("token_ids")
-
-
-def with_token_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the number of ``token_ids``, their SHA-256 as little-endian 32-bit integers, and that of their bytes."""
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": _ids_digest(F.col("token_ids")),
-            "decoded_sha256": F.sha2(bpe.decode(F.col("token_ids"), vocabulary), 256),
-        }
-    )
+    docs = read_for_all_cores(spark, data_dir, "documents")
+    return with_token_digests(bpe.encode(docs, default_vocabulary(tokenizer_dir), outputs=["packed_ids", "decoded"]))
+
+
+def with_token_digests(encoded: DataFrame) -> DataFrame:
+    """Put the number of tokens, and the SHA-256 of ``packed_ids`` and of ``decoded``, in the place of those two."""
+    digests = {
+        "n_tokens": F.expr("length(packed_ids) div 4"),
+        "ids_sha256": F.sha2("packed_ids", 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return encoded.withColumns(digests).drop("packed_ids", "decoded")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,13 +155,3 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def _listed(structs: Column, *fields: str) -> Column:
     """The fields of each struct joined by colons, and the structs by commas."""
     return F.array_join(F.transform(structs, lambda own: F.concat_ws(":", *(own[name] for name in fields))), ",")
-
-
-def _ids_digest(token_ids: Column) -> Column:
-    def digests(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in arrays:
-            ids, offsets = lists.flatten().to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
-            own = [hashlib.sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in pairwise(offsets)]
-            yield pa.array(own, pa.string())
-
-    return F.arrow_udf(digests, "string")(token_ids)
