@@ -50,8 +50,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, with their digest and that of the bytes they decode to."""
-    vocabulary = default_vocabulary()
-    return with_token_digests(bpe.encode(docs, vocabulary), vocabulary)
+    return with_token_digests(bpe.encode(docs, default_vocabulary(), outputs=["token_ids", "packed_ids", "decoded"]))
 
 
 STAGES = [
