@@ -4,7 +4,7 @@ from lakesmelt.config import RunConfig
 from lakesmelt.errors import ConfigError, LakesmeltError, SchemaError, SourceError
 from lakesmelt.operators.gold import numeric_summary
 from lakesmelt.operators.silver import to_silver
-from lakesmelt.plans.launch import Launch, LaunchRefused, launch
+from lakesmelt.plans.launch import Launch, LaunchRefused, launch, launch_from_record
 from lakesmelt.plans.many import run_many
 from lakesmelt.plans.run import RunSummary, ingest, run_layers, tables_of
 from lakesmelt.plans.trial import TrialReport, trial_run
@@ -25,6 +25,7 @@ __all__ = [
     "discover",
     "ingest",
     "launch",
+    "launch_from_record",
     "numeric_summary",
     "read_bronze",
     "run_layers",

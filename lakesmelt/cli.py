@@ -12,12 +12,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from lakesmelt import config, storage
-from lakesmelt.errors import ConfigError, LakesmeltError
+from lakesmelt import config
+from lakesmelt.errors import LakesmeltError
 from lakesmelt.jobs.listing import all_jobs, purpose
-from lakesmelt.plans.launch import launch
+from lakesmelt.plans.launch import launch, launch_from_record
 from lakesmelt.plans.trial import trial_run
-from lakesmelt.sources.folder import DiscoveryRecord, discover
+from lakesmelt.sources.folder import discover
 
 # Exit statuses. An unexpected error gives Python's own status 1, with a traceback.
 SUCCEEDED = 0
@@ -57,14 +57,8 @@ def _try(expect: str = "", **parameters: Any) -> _Outcome:
 
 
 def _run(source_path: str = "", discovery_json: str = "", **parameters: Any) -> _Outcome:
-    source = _saved_record(discovery_json) if discovery_json else source_path
-    return asdict(launch(_session(), source, **parameters)), SUCCEEDED
-
-
-def _saved_record(path: str) -> DiscoveryRecord:
-    if not storage.exists(_session(), path):
-        raise ConfigError(f"there is no discovery record at {path}")
-    return DiscoveryRecord.from_document(storage.read_json(_session(), path))
+    start = launch_from_record if discovery_json else launch
+    return asdict(start(_session(), discovery_json or source_path, **parameters)), SUCCEEDED
 
 
 def _list_jobs() -> _Outcome:

@@ -17,13 +17,17 @@ KEY_COMPLETE = "_dq_pk_complete"
 RUN_ID = "_run_id"
 LINEAGE = (INGEST_TS, INGEST_RUN_ID, SOURCE_FILE)
 
-# Bronze's bookkeeping: its partition, values unfit for their column, and unreadable lines.
+# Bronze's bookkeeping: its partition, values unfit for their column, the source's spelling of values that
+# print another way, and unreadable lines.
 LOAD_ID = "_load_id"
 RESCUED = "_rescued"
+SPELLED = "_spelled"
 CORRUPT_RECORD = "_corrupt_record"
-BOOKKEEPING = (LOAD_ID, RESCUED, CORRUPT_RECORD)
+BOOKKEEPING = (LOAD_ID, RESCUED, SPELLED, CORRUPT_RECORD)
 
-# A Silver table that is fed bit by bit: each tuple's fingerprint, and the batch that brought it.
+# A table that is fed bit by bit: its partitions, each tuple's fingerprint, and the merge that brought it.
+MERGE = "_merge"
+SLICE = "_slice"
 DIGEST = "_digest"
 ARRIVAL = "_arrival"
 

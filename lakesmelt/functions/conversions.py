@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DecimalType,
     DoubleType,
     FloatType,
+    LongType,
     MapType,
     NullType,
     StringType,
@@ -19,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from lakesmelt.functions.columns import literal, quoted
-from lakesmelt.functions.text_types import text_as
+from lakesmelt.functions.text_types import is_long_whole, text_as
 from lakesmelt.functions.types import common_type, contains, fields_by_name, is_nested, type_sql
 
 # JSON that keeps microseconds, and that doesn't depend on the session's settings.
@@ -92,6 +95,23 @@ def canonical(value: str, data_type: DataType) -> str:
     return f"IF({value} = 0, abs({value}), {value})"
 
 
+def common_schema(parts: Sequence[tuple[DataFrame | None, StructType]]) -> StructType:
+    """The columns of all parts, each in a type for all its values. A part is some rows, if any, and their types.
+
+    Whole numbers and fractions together are doubles, unless that could make one of two whole numbers; then
+    they are text. Only where the two meet are rows read, and only for those columns.
+    """
+    schema = reduce(common_type, (types for _, types in parts))
+    doubles = {name for name, field in fields_by_name(schema).items() if field.dataType == DoubleType()}
+    rounded = set()
+    for rows, types in parts:
+        exact = [own.name.lower() for own in types if isinstance(own.dataType, LongType | DecimalType)]
+        if rows is not None and (at_risk := sorted(doubles.intersection(exact) - rounded)):
+            found = rows.selectExpr(*(f"bool_or({is_long_whole(f'string({quoted(name)})')})" for name in at_risk))
+            rounded |= {name for name, has_long in zip(at_risk, found.first(), strict=True) if has_long}
+    return StructType([StructField(own.name, StringType()) if own.name.lower() in rounded else own for own in schema])
+
+
 def select_as(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """View ``rows`` under a fixed schema, whatever was discovered: absent or unfit values are null."""
     wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema

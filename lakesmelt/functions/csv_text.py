@@ -11,8 +11,9 @@ from lakesmelt.functions.columns import literal
 
 # A byte order mark, any blank lines, and then the header.
 _UP_TO_HEADER = r"\A\x{FEFF}?+(?:[ \t]*+(?:[\r\n]|\z))*+([^\r\n]*+)"
-# As in Spark's reader, only a quote at the start of a field protects commas; an inch mark doesn't.
-_COMMA_AND_FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
+
+DIALECT = {"escape": '"'}
+"""The options of Spark's CSV parser: a quote inside quotes is doubled."""
 
 
 def is_blank(line: Column) -> Column:
@@ -30,27 +31,36 @@ def header_line(body: Column) -> Column:
     return F.nullif(F.regexp_extract(body, _UP_TO_HEADER, 1), F.lit(""))
 
 
-def lines_after_header(body: Column) -> Column:
-    """A blank line, then the lines that follow the header. As in Spark's readers, a lone CR ends one too."""
-    rest = F.replace(F.regexp_replace(body, _UP_TO_HEADER, ""), F.lit("\r\n"), F.lit("\n"))
-    return F.split(F.replace(rest, F.lit("\r"), F.lit("\n")), "\n")
-
-
 def field_count(line: Column) -> Column:
     """One more than the number of commas outside double quotes."""
     bare = F.when(line.contains('"'), F.regexp_replace(line, r'"[^"]*+"?', "")).otherwise(line)
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
-def fields_of(line: Column) -> Column:
-    """The fields of a line, however many, without enclosing quotes and with their spaces."""
+def most_fields(line: Column) -> Column:
+    """An aggregate: a number of fields that no line exceeds."""
+    return F.coalesce(F.max(F.regexp_count(line, F.lit(","))), F.lit(0)) + 1
+
+
+def positions(width: int) -> str:
+    """A schema that takes so many fields as text."""
+    return ", ".join(f"_field{place} string" for place in range(width))
+
+
+def header_fields(line: Column, width: int) -> Column:
+    """The fields of a line that has at most ``width``, as Spark's parser reads them. An empty one is ``''``."""
+
+    def all_fields(record: Column) -> Column:
+        return F.array(*(record[f"_field{place}"] for place in range(width)))
 
-    def unquoted(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 1 - field.endswith('"').cast("int"))
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    def written_fields(fields: Column) -> Column:
+        # The parser gives null for empty fields and for absent ones. The commas at the end tell them apart.
+        last_named = F.array_max(F.transform(fields, lambda name, place: F.when(name.isNotNull(), place).otherwise(0)))
+        unnamed = F.regexp_count(F.regexp_extract(F.reverse(line), r'\A(?:(?:"")?,)*+', 0), F.lit(","))
+        return F.transform(F.slice(fields, 1, last_named + 1 + unnamed), lambda name: F.coalesce(name, F.lit("")))
 
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
-    return F.when(line.contains('"'), F.transform(as_written, unquoted)).otherwise(F.split(line, ","))
+    parsed = F.array(F.from_csv(line, positions(width), DIALECT))
+    return F.transform(F.transform(parsed, all_fields), written_fields)[0]
 
 
 def usable_names(header: str) -> str:

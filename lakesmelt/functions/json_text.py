@@ -7,6 +7,7 @@ well-formed only if nothing follows the line's first value.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -14,9 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from lakesmelt.functions.text_types import LONG_WHOLE_DIGITS
+
+AS_RECORDS_ARE_PARSED = {"spark.sql.variant.allowDuplicateKeys": True, "spark.sql.caseSensitive": True}
+"""Settings under which variants, like records, accept a key that stands twice, and tell keys apart by case."""
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 # The envelope's key, which no line can know and so replace.
 _ITEMS = f"items_{uuid.uuid4().hex[:12]}"
+# Matches every string, and captures those that are the key of a long whole number, or of a list with one.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_KEY_OF_LONG_WHOLE = rf'({_STRING})\s*:[^"{{}}]*?(?<![\d.])\d{{{LONG_WHOLE_DIGITS},}}+(?![.eE])|{_STRING}'
 
 
 def _envelope(line: str) -> Column:
@@ -37,19 +46,26 @@ def json_objects(lines: DataFrame, line: str) -> DataFrame:
     return _complete_envelopes(lines, line).select(_item(0).alias("object"))
 
 
-def common_object_type(lines: DataFrame, line: str) -> StructType:
-    """The fields of all lines that are one complete object. Those of mixed kinds have the variant type."""
+def describe_objects(lines: DataFrame, line: str) -> tuple[StructType, frozenset[str]]:
+    """The fields of all lines that are one complete object, and which keys have a long whole number.
+
+    Fields of mixed kinds have the variant type. The keys are those of any depth, in lower case.
+    """
+    has_long_whole = F.col("parsed").isNotNull() & F.col(line).rlike(rf"\d{{{LONG_WHOLE_DIGITS}}}")
+    keys = F.when(has_long_whole, F.array_distinct(F.regexp_extract_all(line, F.lit(_KEY_OF_LONG_WHOLE))))
     # Describing the envelopes spares copying each object out of its own.
-    (described,) = _complete_envelopes(lines, line).agg(F.schema_of_variant_agg("parsed")).first()
+    summary = _complete_envelopes(lines, line).agg(F.schema_of_variant_agg("parsed"), F.flatten(F.collect_set(keys)))
+    described, long_keys = summary.first()
     envelope = DataType.fromDDL(re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", described))
-    return envelope[_ITEMS].dataType.elementType if isinstance(envelope, StructType) else StructType()
+    fields = envelope[_ITEMS].dataType.elementType if isinstance(envelope, StructType) else StructType()
+    return fields, frozenset(json.loads(key, strict=False).lower() for key in long_keys if key)
 
 
 def _complete_envelopes(lines: DataFrame, line: str) -> DataFrame:
     opens_object = F.ltrim(F.col(line), F.lit(" \t\r\n")).startswith("{")
-    enveloped = lines.select(F.when(opens_object, F.try_parse_json(_envelope(line))).alias("parsed"))
+    enveloped = lines.select(line, F.when(opens_object, F.try_parse_json(_envelope(line))).alias("parsed"))
     complete = F.try_variant_get("parsed", "$.closed", "boolean") & _item(1).isNull()
-    return enveloped.select(F.when(complete, F.col("parsed")).alias("parsed"))
+    return enveloped.withColumn("parsed", F.when(complete, F.col("parsed")))
 
 
 def _item(place: int) -> Column:

@@ -6,6 +6,8 @@ a date and ``y`` for true.
 
 from __future__ import annotations
 
+import json
+import re
 from functools import reduce
 
 from pyspark.sql.types import (
@@ -25,7 +27,7 @@ from pyspark.sql.types import (
 )
 
 from lakesmelt.functions.columns import literal
-from lakesmelt.functions.types import common_type, is_nested, type_sql
+from lakesmelt.functions.types import common_type, field_names, is_nested, type_sql
 
 _WHOLE = r"[+-]?\d+"
 _PLAIN_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
@@ -39,12 +41,22 @@ _BOOLEAN = r"(?i:true|false)"
 # The types that discovery tells apart, narrowest first. Evidence has one bit for each.
 _CANDIDATES = (IntegerType(), LongType(), DoubleType(), DateType(), TimestampType(), BooleanType(), StringType())
 _BIT = {candidate.simpleString(): 1 << place for place, candidate in enumerate(_CANDIDATES)}
+# Two more bits are for whole numbers that a double may round, and for those of them beyond 64 bits.
+_LONG_WHOLE, _WIDE_WHOLE = 1 << len(_CANDIDATES), 2 << len(_CANDIDATES)
+
+LONG_WHOLE_DIGITS = 16
+"""From this many digits on, two whole numbers can be the same double."""
 
 
 def _matches(text: str, pattern: str) -> str:
     return f"{text} RLIKE " + literal(rf"\A *(?:{pattern}) *\z")
 
 
+def is_long_whole(text: str) -> str:
+    """SQL that is true where ``text`` is a whole number with so many digits that a double may round it."""
+    return _matches(text, rf"[+-]?0*+\d{{{LONG_WHOLE_DIGITS},}}")
+
+
 def type_evidence(text: str) -> str:
     """SQL aggregate that notes the narrowest type of every value; see ``type_from_evidence``.
 
@@ -62,9 +74,11 @@ def type_evidence(text: str) -> str:
         WHEN contains({text}, '-') AND {_matches(text, _DATE)}
             THEN IF(try_cast({text} AS date) IS NULL, {_BIT["string"]}, {_BIT["date"]})
         WHEN NOT contains({text}, '.') AND {_matches(text, _WHOLE)} THEN CASE
-            WHEN try_cast({text} AS bigint) IS NULL THEN {_BIT["double"]}
             WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_BIT["int"]}
-            ELSE {_BIT["bigint"]} END
+            WHEN octet_length({text}) < {LONG_WHOLE_DIGITS} OR NOT {is_long_whole(text)} THEN {_BIT["bigint"]}
+            WHEN try_cast({text} AS bigint) IS NOT NULL THEN {_BIT["bigint"] | _LONG_WHOLE}
+            WHEN try_cast({text} AS decimal(38, 0)) IS NOT NULL THEN {_WIDE_WHOLE | _LONG_WHOLE}
+            ELSE {_BIT["double"] | _LONG_WHOLE} END
         WHEN {_matches(text, _NUMBER)} THEN {_BIT["double"]}
         WHEN {_matches(text, _TIMESTAMP)} AND try_cast({text} AS timestamp) IS NOT NULL THEN {_BIT["timestamp"]}
         WHEN {_matches(text, _BOOLEAN)} THEN {_BIT["boolean"]}
@@ -74,7 +88,18 @@ def type_evidence(text: str) -> str:
 def type_from_evidence(evidence: int) -> DataType:
     """The narrowest type that fits all values seen; ``NullType`` if there were none."""
     seen = [candidate for candidate in _CANDIDATES if evidence & _BIT[candidate.simpleString()]]
-    return reduce(common_type, seen, NullType())
+    return reduce(common_type, seen, DoubleType() if evidence & _WIDE_WHOLE else NullType())
+
+
+def lossless_type(evidence: int) -> DataType:
+    """Like ``type_from_evidence``, but never a double that could make one of two whole numbers.
+
+    In its place comes a decimal if all values are whole, and else text.
+    """
+    narrowest = type_from_evidence(evidence)
+    if narrowest != DoubleType() or not evidence & _LONG_WHOLE:
+        return narrowest
+    return StringType() if evidence & _BIT["double"] else DecimalType(38, 0)
 
 
 def text_as(text: str, target: DataType) -> str:
@@ -82,14 +107,15 @@ def text_as(text: str, target: DataType) -> str:
     name = type_sql(target)
     cast = f"try_cast({text} AS {name})"
     if is_nested(target):
-        return f"from_json({text}, {literal(name)})"
+        return f"from_json({_with_keys_of(text, target)}, {literal(name)})"
     match target:
         case IntegralType():
             return _whole_number(text, name)
         case DecimalType():
             fits = f"{_matches(text, _NUMBER)} AND {cast} = try_cast({text} AS double)"
         case FloatType() | DoubleType():
-            fits = _matches(text, _NUMBER)
+            unrounded = f"try_cast({cast} AS decimal(38, 0)) = try_cast({text} AS decimal(38, 0))"
+            fits = f"{_matches(text, _NUMBER)} AND (NOT {is_long_whole(text)} OR {unrounded})"
         case DateType():
             fits = _matches(text, _DATE)
         case TimestampType() | TimestampNTZType():
@@ -101,6 +127,15 @@ def text_as(text: str, target: DataType) -> str:
     return f"CASE WHEN {fits} THEN {cast} END"
 
 
+def _with_keys_of(json_text: str, target: DataType) -> str:
+    """Spell the keys of compact JSON as ``target`` does. A table ignores their case, but the parser does not."""
+    for name in sorted(field_names(target)):
+        key = json.dumps(name, ensure_ascii=False) + ":"
+        replacement = re.sub(r"[\\$]", r"\\\g<0>", key)
+        json_text = f"regexp_replace({json_text}, {literal('(?iu)' + re.escape(key))}, {literal(replacement)})"
+    return json_text
+
+
 def _whole_number(text: str, name: str) -> str:
     """Accept any spelling of a whole value: ``417``, ``417.0`` or ``4.17e2``."""
     expanded = f"try_cast(try_cast({text} AS decimal(38, 0)) AS {name})"

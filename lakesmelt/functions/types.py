@@ -107,6 +107,12 @@ def contains(data_type: DataType, *kinds: type[DataType]) -> bool:
     return isinstance(data_type, kinds) or any(contains(child, *kinds) for child in _children(data_type))
 
 
+def field_names(data_type: DataType) -> set[str]:
+    """The names of the struct fields at any depth."""
+    own = data_type.names if isinstance(data_type, StructType) else ()
+    return set(own).union(*map(field_names, _children(data_type)))
+
+
 def is_nested(data_type: DataType) -> bool:
     """Whether values of this type have parts."""
     return isinstance(data_type, StructType | ArrayType | MapType)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesmelt.jobs.lake import read_table
+from lakesmelt.jobs.lake import read_table, report_folder
 from lakesmelt.operators import inventory, requests
-from lakesmelt.session import scratch_folder
+from lakesmelt.runs import Run
+from lakesmelt.session import unique_name
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +32,14 @@ def requested_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.list_files(_files(spark, data_dir), _requested_folders(spark, data_dir))
 
 
-def discovery_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account, container, prefix, file count and extensions of each requested source, saved as JSON."""
+def discovery_records(spark: SparkSession, data_dir: str, destination: str = "") -> DataFrame:
+    """Account, container, prefix, file count and extensions of each requested source.
+
+    The records are saved as JSON lines in ``destination``, by default the report ``discovery_records``, in
+    a subfolder whose name starts with the time of the run.
+    """
     records = inventory.discovery_records(_files(spark, data_dir), _requested_folders(spark, data_dir))
-    folder = scratch_folder(spark, "discovery_records")
+    folder = f"{destination or report_folder(spark, 'discovery_records')}/{unique_name(Run.starting().id)}"
     records.write.json(folder)
     return spark.read.json(folder, records.schema)
 

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from lakesmelt import storage
 from lakesmelt.functions.types import storable
-from lakesmelt.jobs.lake import output_layers, read_table
+from lakesmelt.jobs.lake import output_layers, read_table, report_folder
 from lakesmelt.operators import source_reports
-from lakesmelt.session import report_frame, scratch_folder
+from lakesmelt.session import report_frame
 from lakesmelt.sources.json_files import infer_json_schema
 from lakesmelt.tables.replace import replace_table
 
 
-def shipment_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of the shipment feed, nested ones too, with its type. The schema is saved as JSON."""
+def shipment_schema(spark: SparkSession, data_dir: str, destination: str = "") -> DataFrame:
+    """Every field of the shipment feed, nested ones too, with its type.
+
+    The schema is saved as the next numbered JSON file in ``destination``, by default the report ``shipment_schema``.
+    """
     schema = infer_json_schema(read_table(spark, data_dir, "json_lines"), "line_text")
-    storage.write_json(spark, f"{scratch_folder(spark, 'shipments')}/schema.json", storable(schema).jsonValue())
+    storage.Versions(spark, destination or report_folder(spark, "shipment_schema")).add(storable(schema).jsonValue())
     return report_frame(spark, list(source_reports.field_paths(schema)), "field_path string, data_type string")
 
 

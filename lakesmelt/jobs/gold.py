@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.functions.columns import RUN_ID
-from lakesmelt.jobs.lake import QUARTER_CLOSE, output_layers, read_table
+from lakesmelt.jobs.lake import output_layers, read_table
 from lakesmelt.jobs.silver import build_silver, latest_accounts
 from lakesmelt.operators import marts
 from lakesmelt.operators.gold import Mart, numeric_summary, quantile_summary, summary_columns, summary_history
@@ -18,7 +18,7 @@ from lakesmelt.runs import Run
 from lakesmelt.tables.publish import publish_gold, publish_silver
 
 
-def readings_summary(spark: SparkSession, data_dir: str, started_at: datetime = QUARTER_CLOSE) -> DataFrame:
+def readings_summary(spark: SparkSession, data_dir: str, started_at: datetime | None = None) -> DataFrame:
     """Count, average, minimum and maximum of the readings' int, bigint, float and double columns."""
     readings = read_table(spark, data_dir, "meter_readings")
     return publish_gold(readings, output_layers(spark, "readings").gold, Run.starting(started_at))
@@ -31,7 +31,7 @@ def readings_summary_of_small_and_decimal_columns(spark: SparkSession, data_dir:
     return gold.drop(*numeric_summary(readings).columns, RUN_ID)
 
 
-def accounts_row_count(spark: SparkSession, data_dir: str, started_at: datetime = QUARTER_CLOSE) -> DataFrame:
+def accounts_row_count(spark: SparkSession, data_dir: str, started_at: datetime | None = None) -> DataFrame:
     """Gold of the accounts, which have no numeric business column: the number of Silver rows."""
     tables = output_layers(spark, "accounts")
     silver = build_silver(read_table(spark, data_dir, "bronze_accounts"), tables, "account_code")

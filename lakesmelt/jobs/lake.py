@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesmelt.config import DEFAULT_CATALOG
-from lakesmelt.session import scratch_folder, unique_name
+from lakesmelt.session import scratch_folder, shared_folder, unique_name
 from lakesmelt.tables import LayerTables, layer_tables
 
-QUARTER_CLOSE = datetime(2025, 4, 1, 6, 0, tzinfo=UTC)
-"""The start with which jobs stamp their tables unless given another: the close of the lake's quarter."""
-
 SCHEMA_PREFIX_SETTING = "spark.lakesmelt.schemaPrefix"
 """The session setting that names the schemas in which jobs publish. Unset, each job gets new ones."""
 
+REPORT_FOLDER_SETTING = "spark.lakesmelt.reportFolder"
+"""The session setting that names where jobs save JSON; by default ``lakesmelt/reports`` in the shared folder."""
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The file or folder of one of the lake's tables."""
@@ -27,6 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def report_folder(spark: SparkSession, report: str) -> str:
+    """The folder in which the versions of a report are kept, unless a job is given another."""
+    return f"{spark.conf.get(REPORT_FOLDER_SETTING, None) or f'{shared_folder(spark)}/lakesmelt/reports'}/{report}"
+
+
 def scratch_schemas(spark: SparkSession, label: str) -> dict[str, str]:
     """The ``schema_prefix`` and ``storage_root`` of schemas that nothing else uses, in the shared folder."""
     return {"schema_prefix": unique_name("job"), "storage_root": scratch_folder(spark, label)}

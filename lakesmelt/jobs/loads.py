@@ -22,10 +22,10 @@ def plant_sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_by_column(spark.table(run_layers(spark, config).gold_table))
 
 
-def sales_datasets(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def sales_datasets(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Run the job for the four sales datasets side by side, and return the sizes of their tables.
 
-    Every run after the first finds no new file, and so shows that a repeated schedule adds nothing.
+    Each of several ``runs`` takes only the files that have landed since the one before.
     """
     configs = _configs(spark, data_dir, SALES_KEYS)
     for _ in range(runs):

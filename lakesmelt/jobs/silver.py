@@ -53,7 +53,7 @@ def payments_keeping_missing_ids(spark: SparkSession, data_dir: str) -> DataFram
 def payments_under_changing_keys(
     spark: SparkSession,
     data_dir: str,
-    key_lists: Sequence[KeyList] = ("id", "account_code,booked_at", "no_such_column", ""),
+    key_lists: Sequence[KeyList] = ("id", "account_code,booked_at", ""),
 ) -> DataFrame:
     """Rebuild one Silver table under each key list in turn, and describe it after each build.
 

@@ -2,8 +2,9 @@
 
 Columns and nested fields are added as they appear, but a stored type never changes, as that would
 mean rewriting all history. A value that doesn't fit its column goes to the ``_rescued`` map as
-text, and the schema notes the type that would fit. ``in_discovered_types`` puts the two back
-together, so that Silver gets every value in the type that fits all loads.
+text, and the schema notes the type that would fit. A value that fits but prints another way, as
+``007`` does, leaves its text in the ``_spelled`` map. ``in_discovered_types`` puts these back together,
+so that Silver gets the same values however the files were divided into loads.
 """
 
 from __future__ import annotations
@@ -12,20 +13,29 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, TimestampType
-
-from lakesmelt.functions.columns import INGEST_RUN_ID, INGEST_TS, LOAD_ID, RESCUED, SOURCE_FILE, literal, quoted
-from lakesmelt.functions.conversions import as_text, converted, is_respelled, is_unfit, with_replaced
-from lakesmelt.functions.types import common_type, fields_by_name, holds, storable, type_sql, with_new_fields
+from pyspark.sql.types import DataType, DoubleType, MapType, StringType, StructField, StructType, TimestampType
+
+from lakesmelt.functions.columns import (
+    INGEST_RUN_ID,
+    INGEST_TS,
+    LOAD_ID,
+    RESCUED,
+    SOURCE_FILE,
+    SPELLED,
+    literal,
+    quoted,
+)
+from lakesmelt.functions.conversions import as_text, common_schema, converted, is_unfit, with_replaced
+from lakesmelt.functions.types import fields_by_name, fold_case, holds, is_nested, storable, type_sql, with_new_fields
 from lakesmelt.runs import Run
-from lakesmelt.sources import SourceRows
+from lakesmelt.sources.files import SourceRows, spelling_of
 
 _LINEAGE_FIELDS = (
     StructField(INGEST_TS, TimestampType()),
     StructField(INGEST_RUN_ID, StringType()),
     StructField(SOURCE_FILE, StringType()),
 )
-_RESCUED_FIELD = StructField(RESCUED, MapType(StringType(), StringType()))
+_TEXT_BY_COLUMN = MapType(StringType(), StringType())
 
 
 @dataclass(frozen=True)
@@ -35,37 +45,51 @@ class BronzeSchema:
     Attributes:
         stored: Their types in the table, fixed when each was first seen.
         discovered: The narrowest types that fit all of their values so far.
-        rescues: Whether the table has the ``_rescued`` column.
+        text_columns: Which of ``_rescued`` and ``_spelled`` the table has.
     """
 
     stored: StructType = field(default_factory=StructType)
     discovered: StructType = field(default_factory=StructType)
-    rescues: bool = False
+    text_columns: tuple[str, ...] = ()
 
     @property
     def table_schema(self) -> StructType:
         """The table's columns, apart from its partition."""
-        return StructType([*self.stored, *_LINEAGE_FIELDS, *([_RESCUED_FIELD] if self.rescues else [])])
+        texts = (StructField(name, _TEXT_BY_COLUMN) for name in self.text_columns)
+        return StructType([*self.stored, *_LINEAGE_FIELDS, *texts])
 
     @property
     def drifted(self) -> StructType:
         """The discovered columns whose type is not the stored one."""
         return StructType([found for found, kept in zip(self.discovered, self.stored, strict=True) if found != kept])
 
-    def after(self, load: StructType, pinned: Mapping[str, DataType]) -> BronzeSchema:
-        """The schema once a load is added. Columns in ``pinned`` get that type whatever they hold."""
+    def after(self, load: SourceRows, pinned: Mapping[str, DataType], earlier: DataFrame | None) -> BronzeSchema:
+        """The schema once a load joins the ``earlier`` rows. Columns in ``pinned`` get that type whatever they hold."""
 
-        def with_pins(schema: StructType) -> StructType:
-            return StructType([StructField(col.name, pinned.get(col.name.lower(), col.dataType)) for col in schema])
+        def retyped(schema: StructType, types: Mapping[str, DataType]) -> StructType:
+            return StructType([StructField(col.name, types.get(col.name.lower(), col.dataType)) for col in schema])
 
-        stored = with_new_fields(self.stored, storable(with_pins(load)))
-        grown = BronzeSchema(stored, with_pins(common_type(self.discovered, load)))
-        return replace(grown, rescues=self.rescues or bool(grown.misfits(load)))
+        first_types = retyped(load.schema, {**dict.fromkeys(load.beyond_double, DoubleType()), **pinned})
+        discovered = common_schema([(earlier, self.discovered), (load.rows, load.schema)])
+        grown = BronzeSchema(with_new_fields(self.stored, storable(first_types)), retyped(discovered, pinned))
+        needed = {RESCUED: grown.misfits(load), SPELLED: grown.respelled(load)}
+        return replace(grown, text_columns=tuple(name for name in needed if needed[name] or name in self.text_columns))
 
-    def misfits(self, load: StructType) -> set[str]:
+    def misfits(self, load: SourceRows) -> set[str]:
         """The lower-case names of the load's columns in which some value may not fit."""
-        stored = fields_by_name(self.stored)
-        return {name for name, col in fields_by_name(load).items() if not holds(stored[name].dataType, col.dataType)}
+        stored, own = fields_by_name(self.stored), fields_by_name(load.schema)
+        rounded = {name for name in load.beyond_double & own.keys() if stored[name].dataType == DoubleType()}
+        return rounded | {name for name in own if not holds(stored[name].dataType, own[name].dataType)}
+
+    def respelled(self, load: SourceRows) -> set[str]:
+        """The lower-case names of the load's columns in which a stored value may print unlike its source."""
+        stored, as_read = fields_by_name(self.stored), fields_by_name(load.rows.schema)
+        return {
+            name
+            for name in fields_by_name(load.schema)
+            if stored[name].dataType != StringType()
+            and (spelling_of(name) in as_read or fold_case(as_read[name].dataType) != stored[name].dataType)
+        }
 
 
 def pinned_types(column_types: Mapping[str, str]) -> dict[str, DataType]:
@@ -74,34 +98,46 @@ def pinned_types(column_types: Mapping[str, str]) -> dict[str, DataType]:
 
 
 def to_bronze(load: SourceRows, schema: BronzeSchema, run: Run) -> DataFrame:
-    """The load's columns in their stored types, with lineage and any rescued values."""
-    stored, misfits = fields_by_name(schema.stored), schema.misfits(load.schema)
-    as_read, discovered = fields_by_name(load.rows.schema), fields_by_name(schema.discovered)
-    columns, rescued = [], []
+    """The load's columns in their stored types, with lineage, any rescued values and any other spellings."""
+    stored, as_read = fields_by_name(schema.stored), fields_by_name(load.rows.schema)
+    misfits, respelled = schema.misfits(load), schema.respelled(load)
+    columns, rescued, spelled = [], {}, {}
     for name, found in fields_by_name(load.schema).items():
-        value, source, target = quoted(found.name), as_read[name].dataType, stored[name]
-        if name in misfits:
-            # Once a column has turned to text, 007 and 7 are different values.
-            is_lost = is_respelled if discovered[name].dataType == StringType() else is_unfit
-            unfit = is_lost(value, source, target.dataType)
-            rescued.append(f"IF({unfit}, struct({literal(target.name)}, {as_text(value, source)}), NULL)")
-        # Discovery has already tested every value of a text column, so a plain cast will do.
-        tested = name not in misfits and source != storable(StructType([found]))[0].dataType
-        cast = f"CAST({value} AS {type_sql(target.dataType)})" if tested else converted(value, source, target.dataType)
+        value, source, target, text = quoted(found.name), as_read[name].dataType, stored[name], load.text_of(name)
+        if target.dataType == StringType():
+            cast = text
+        elif source == StringType() and name not in misfits and not is_nested(target.dataType):
+            # Discovery has already tested every value of a text column, so a plain cast will do.
+            cast = f"CAST({value} AS {type_sql(target.dataType)})"
+        else:
+            cast = converted(value, source, target.dataType)
         columns.append(f"{cast} AS {quoted(target.name)}")
-    if rescued:
-        entries = f"array_compact(array({', '.join(rescued)}))"
-        columns.append(f"IF(size({entries}) > 0, map_from_entries({entries}), NULL) AS {RESCUED}")
+        if name in misfits:
+            rescued[target.name] = is_unfit(value, source, target.dataType), text
+        if name in respelled:
+            spelled[target.name] = f"{as_text(cast, target.dataType)} != {text}", text
+    kept_texts = [f"{_map_of(texts)} AS {name}" for name, texts in ((RESCUED, rescued), (SPELLED, spelled)) if texts]
     lineage = [f"TIMESTAMP '{run.started_at.isoformat()}' AS {INGEST_TS}", f"{literal(run.id)} AS {INGEST_RUN_ID}"]
-    return load.rows.selectExpr(*columns, *lineage, SOURCE_FILE)
+    return load.rows.selectExpr(*columns, *kept_texts, *lineage, SOURCE_FILE)
 
 
 def in_discovered_types(stored: DataFrame, schema: BronzeSchema) -> DataFrame:
-    """Stored rows, or a stream of them, with rescued values back in their columns."""
+    """Stored rows, or a stream of them, with each drifted column read anew from the text of its values."""
     restored = {}
     for kept, found in zip(schema.stored, storable(schema.discovered), strict=True):
         if kept.dataType != found.dataType:
-            rescued = converted(f"{RESCUED}[{literal(kept.name)}]", StringType(), found.dataType)
+            texts = ", ".join([*(f"{column}[{literal(kept.name)}]" for column in schema.text_columns), "string(NULL)"])
+            from_text = converted(f"coalesce({texts})", StringType(), found.dataType)
             in_place = converted(quoted(kept.name), kept.dataType, found.dataType)
-            restored[kept.name] = f"coalesce({rescued}, {in_place})" if schema.rescues else in_place
-    return with_replaced(stored.drop(LOAD_ID), restored)
+            restored[kept.name] = f"coalesce({from_text}, {in_place})"
+    return with_replaced(stored, restored).drop(LOAD_ID, SPELLED)
+
+
+def _map_of(texts: Mapping[str, tuple[str, str]]) -> str:
+    """SQL for a map with each name's text where its condition holds, which is null rather than empty."""
+    entries = ", ".join(
+        f"IF({condition}, named_struct('key', {literal(name)}, 'value', {text}), NULL)"
+        for name, (condition, text) in texts.items()
+    )
+    any_holds = " OR ".join(condition for condition, _ in texts.values())
+    return f"IF({any_holds}, map_from_entries(array_compact(array({entries}))), NULL)"

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructType
 
 from lakesmelt.functions import csv_text
-from lakesmelt.functions.json_text import json_objects, with_record
+from lakesmelt.functions.json_text import AS_RECORDS_ARE_PARSED, json_objects, with_record
+from lakesmelt.session import checkpointed, requiring
 
 # The kind of JSON value that each of Spark's variant types stands for. All others are numbers.
 _VALUE_KINDS = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "OBJECT": "object", "ARRAY": "list"}
@@ -37,14 +38,16 @@ def malformed_json_lines(lines: DataFrame) -> DataFrame:
 def preview_json_fields(lines: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """From a sample of ``line_text``: each top-level field's kinds of value, and about how often.
 
-    Lines are sampled before they are parsed, which is where the time goes.
+    Lines are sampled before they are parsed, which is where the time goes. Of a key that stands twice in an
+    object the last value counts, as in a load.
     """
-    objects = json_objects(lines.sample(fraction=fraction, seed=seed), "line_text")
-    fields = objects.selectExpr("explode(CAST(object AS map<string, variant>)) AS (field_name, value)")
     variant_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
     kind = F.coalesce(*(F.when(variant_type == name, kind) for name, kind in _VALUE_KINDS.items()), F.lit("number"))
-    estimate = F.round(F.count("*") / fraction).cast("bigint")
-    return fields.groupBy("field_name", kind.alias("value_kind")).agg(estimate.alias("estimated_lines"))
+    estimate = F.round(F.count("*") / fraction).cast("bigint").alias("estimated_lines")
+    with requiring(lines.sparkSession, AS_RECORDS_ARE_PARSED):
+        objects = json_objects(lines.sample(fraction=fraction, seed=seed), "line_text")
+        fields = objects.selectExpr("explode(CAST(object AS map<string, variant>)) AS (field_name, value)")
+        return checkpointed(fields.groupBy("field_name", kind.alias("value_kind")).agg(estimate))
 
 
 def field_paths(schema: StructType, parent: str = "") -> Iterator[tuple[str, str]]:
@@ -63,8 +66,10 @@ def column_history(files: DataFrame) -> DataFrame:
     before the known columns are carried forward.
     """
     headers = files.groupBy("delivery", F.lower(csv_text.header_line(F.col("body"))).alias("header")).count()
+    headers = checkpointed(headers.observe(widest := Observation(), csv_text.most_fields(F.col("header"))))
+    fields = csv_text.header_fields(F.col("header"), *widest.get.values())
     # The null name stands for the header as a whole, so that one aggregation also counts the files.
-    names = F.array_append(F.array_distinct(csv_text.fields_of(F.col("header"))), F.lit(None).cast("string"))
+    names = F.array_append(F.array_distinct(fields), F.lit(None).cast("string"))
     counts = headers.withColumn("name", F.explode_outer(names)).groupBy("delivery", "name")
     counts = counts.agg(F.expr("sum(IF(header IS NULL, 0, count)) AS files"))
     named = counts.withColumn("is_new", F.col("delivery") == F.min("delivery").over(Window.partitionBy("name")))

@@ -1,8 +1,8 @@
 """Bringing Silver up to date from only those Bronze loads that it doesn't cover yet.
 
-Each merge records the covered loads in the audit trail, and then names its run in a property of
-the Silver table. A merge is safe to repeat, and a table without the property is built anew, so a
-run may stop anywhere in between.
+Each merge records the covered loads in the audit trail, and then names its run in the folder of the
+Silver table. A merge is safe to repeat, and a table without that note is built anew, so a run may stop
+anywhere in between.
 """
 
 from __future__ import annotations
@@ -11,15 +11,15 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from lakesmelt import storage
 from lakesmelt.config import KeyList, parse_keys
 from lakesmelt.runs import AuditTrail, Run
 from lakesmelt.tables import LayerTables, TableName
 from lakesmelt.tables.bronze import BronzeTable
 from lakesmelt.tables.merge import append_new_tuples, upsert_silver
-from lakesmelt.tables.properties import read_properties, set_properties
 from lakesmelt.tables.publish import SilverCounts, count_silver
+from lakesmelt.tables.sliced import SlicedTable
 
-_MERGED_BY = "lakesmelt.merged_by"
 _DOCUMENT = "merge"
 
 
@@ -37,16 +37,21 @@ def catch_up_silver(
     pending = set(loads) - covered
     if pending or not covered:
         if basis["keys"]:
-            upsert_silver(bronze.read(pending), tables.silver, keys, start_over=not covered)
+            silver = upsert_silver(bronze.read(pending), tables.silver, keys, start_over=not covered)
         else:
-            append_new_tuples(bronze.read(pending), tables.silver, start_over=not covered)
+            silver = append_new_tuples(bronze.read(pending), tables.silver, start_over=not covered)
         audit.save(run.id, _DOCUMENT, {"basis": basis, "covered": loads, "read": sorted(pending)})
-        set_properties(spark, tables.silver, {_MERGED_BY: run.id})
+        _merging_runs(silver).add(run.id)
     return count_silver(spark.table(tables.silver.sql))
 
 
-def _covered_loads(spark: SparkSession, silver: TableName, audit: AuditTrail, basis: dict[str, Any]) -> set[str]:
-    run_id = spark.catalog.tableExists(silver.sql) and read_properties(spark, silver).get(_MERGED_BY)
+def _merging_runs(silver: SlicedTable) -> storage.Versions:
+    return storage.Versions(silver.spark, f"{silver.folder}/_runs")
+
+
+def _covered_loads(spark: SparkSession, name: TableName, audit: AuditTrail, basis: dict[str, Any]) -> set[str]:
+    silver = SlicedTable.open(spark, name)
+    run_id = silver and _merging_runs(silver).latest()
     if not run_id or not audit.has(run_id, _DOCUMENT):
         return set()
     last_merge = audit.load(run_id, _DOCUMENT)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import nullcontext
+from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -17,12 +19,26 @@ from lakesmelt.operators.bronze import BronzeSchema, pinned_types, to_bronze
 from lakesmelt.runs import Run
 from lakesmelt.session import preferring, unique_name
 from lakesmelt.sources import Source, read_source
+from lakesmelt.sources.folder import Detection
 from lakesmelt.streaming.new_files import for_each_new_batch
 from lakesmelt.tables import TableName
 from lakesmelt.tables.bronze import BronzeTable
 
-# By default a task takes at most 32 files, and a feed of tiny files would give tiny Bronze files.
-_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": 16 * 1024}
+# By default a task takes at most 32 files, and a feed of tiny files would give tiny Bronze files. With more,
+# finding their headers needs room for more groups, or Spark would sort all their lines.
+_FOR_SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": 16 * 1024,
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 10_000,
+}
+_FORMAT_FILE = "format.json"
+
+
+class Load(NamedTuple):
+    """Bronze rows that are ready to be written."""
+
+    rows: DataFrame
+    schema: BronzeSchema
+    files_missing: int
 
 
 def engine_for(source: Source, config: RunConfig) -> str:
@@ -30,66 +46,86 @@ def engine_for(source: Source, config: RunConfig) -> str:
     return BATCH_ENGINE if source.format == "delta" else config.discovery_engine
 
 
+def earlier_detection(spark: SparkSession, table: TableName, config: RunConfig) -> Detection | None:
+    """The format that the stream which this run continues was started with. A stray file cannot change it."""
+    if config.discovery_engine == BATCH_ENGINE or config.write_mode == FULL_REFRESH:
+        return None
+    if not storage.exists(spark, f"{config.state_root}/{PROGRESS_FOLDER}"):
+        return None
+    saved = f"{_checkpoint(BronzeTable.open(spark, table), config)}/{_FORMAT_FILE}"
+    return Detection(**storage.read_json(spark, saved)) if storage.exists(spark, saved) else None
+
+
 def load_bronze(
     spark: SparkSession, source: Source, table: TableName, config: RunConfig, run: Run, on_load: Callable[[str], None]
-) -> None:
-    """Bring ``table`` up to date with ``source``. ``on_load`` hears of each load once it is written.
+) -> int:
+    """Bring ``table`` up to date with ``source``, and return how many of its files were not there to be read.
 
-    A full refresh fills a new table, with a new record of files read, and takes the old one's place
-    only when it is complete.
+    ``on_load`` hears of each load once it is written. A full refresh fills a new table, with a new record
+    of files read, and takes the old one's place only when it is complete.
     """
     engine = _load_all_files if engine_for(source, config) == BATCH_ENGINE else _load_new_files
     refreshing = config.write_mode == FULL_REFRESH
     target = BronzeTable.replacing(spark, table) if refreshing else nullcontext(BronzeTable.open(spark, table))
-    with target as bronze, preferring(spark, _PACK_SMALL_FILES):
-        engine(bronze, source, config, run, on_load)
+    with target as bronze, preferring(spark, _FOR_SMALL_FILES):
+        files_missing = engine(bronze, source, config, run, on_load)
         # Even a source without files gets its table.
         bronze.declare(bronze.schema)
+    return files_missing
 
 
-def read_load(
-    spark: SparkSession, files: Source, config: RunConfig, run: Run, before: BronzeSchema
-) -> tuple[DataFrame, BronzeSchema]:
-    """The Bronze rows of ``files``, and the schema that a table with ``before`` needs to take them."""
+def read_load(spark: SparkSession, files: Source, config: RunConfig, run: Run, bronze: BronzeTable | None) -> Load:
+    """The Bronze rows of ``files``, and the schema that ``bronze``, or else a new table, needs to take them."""
+    before, earlier = (bronze.schema, bronze.read_all()) if bronze else (BronzeSchema(), None)
     pinned = pinned_types(config.column_types)
     known = common_type(before.discovered, StructType([StructField(*pin) for pin in pinned.items()]))
-    load = read_source(spark, files, known)
-    after = before.after(load.schema, pinned)
-    rows = to_bronze(load, after, run)
+    read = read_source(spark, files, known)
+    after = before.after(read, pinned, earlier)
+    rows = to_bronze(read, after, run)
     if config.fail_on_unfit_values and RESCUED in rows.columns:
         unfit = rows.select(SOURCE_FILE, RESCUED).dropna().first()
         if unfit:
             raise SchemaError(f"{unfit[SOURCE_FILE]} has values that don't fit the type of {', '.join(unfit[RESCUED])}")
-    return rows, after
+    return Load(rows, after, read.files_missing)
 
 
 def _load_all_files(
     bronze: BronzeTable, source: Source, config: RunConfig, run: Run, on_load: Callable[[str], None]
-) -> None:
-    rows, schema = read_load(bronze.spark, source, config, run, bronze.schema)
-    if business_columns(schema.stored):
+) -> int:
+    load = read_load(bronze.spark, source, config, run, bronze)
+    if business_columns(load.schema.stored):
         # A mistyped key would only fail Silver, and the corrected run would append everything again.
-        resolve_keys(schema.table_schema, config.primary_keys)
+        resolve_keys(load.schema.table_schema, config.primary_keys)
     load_id = unique_name(f"batch_{run.id}")
-    bronze.declare(schema)
-    bronze.write(rows, load_id)
+    bronze.declare(load.schema)
+    bronze.write(load.rows, load_id)
     on_load(load_id)
+    return load.files_missing
 
 
 def _load_new_files(
     bronze: BronzeTable, source: Source, config: RunConfig, run: Run, on_load: Callable[[str], None]
-) -> None:
+) -> int:
+    spark, checkpoint = bronze.spark, _checkpoint(bronze, config)
+
     def load_batch(files: Source, batch_name: str) -> None:
-        load_id = f"stream_{batch_name}"
-        rows, schema = read_load(bronze.spark, files, config, run, bronze.schema)
-        if schema.discovered != bronze.schema.discovered:
+        load_id, load = f"stream_{batch_name}", read_load(spark, files, config, run, bronze)
+        if not storage.exists(spark, f"{checkpoint}/{_FORMAT_FILE}"):
+            storage.write_json(spark, f"{checkpoint}/{_FORMAT_FILE}", asdict(Detection.of(source)))
+        if load.schema.discovered != bronze.schema.discovered:
             version = f"{config.state_root}/{SCHEMA_FOLDER}/{bronze.generation}/{unique_name(run.id)}.json"
-            storage.write_json(bronze.spark, version, schema.discovered.jsonValue())
-        bronze.declare(schema)
-        bronze.write(rows, load_id)
+            storage.write_json(spark, version, load.schema.discovered.jsonValue())
+        bronze.declare(load.schema)
+        bronze.write(load.rows, load_id)
         on_load(load_id)
 
-    # Progress is kept per generation of the table. Datasets that share a root therefore never skip
-    # each other's files, and a table that was dropped or refreshed starts from the first file again.
-    checkpoint = f"{config.state_root}/{PROGRESS_FOLDER}/{bronze.generation}"
-    for_each_new_batch(bronze.spark, source, checkpoint, config.max_files_per_batch, load_batch)
+    return for_each_new_batch(spark, source, checkpoint, config.max_files_per_batch, load_batch)
+
+
+def _checkpoint(bronze: BronzeTable, config: RunConfig) -> str:
+    """Progress is kept per generation of the table.
+
+    Datasets that share a root therefore never skip each other's files, and a table that was refreshed
+    starts from the first file again.
+    """
+    return f"{config.state_root}/{PROGRESS_FOLDER}/{bronze.generation}"

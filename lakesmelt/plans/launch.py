@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+from lakesmelt import storage
 from lakesmelt.config import RunConfig
 from lakesmelt.errors import SourceError
+from lakesmelt.functions.paths import DELTA_LOG, LAKE_SCHEME
 from lakesmelt.operators.gold import Mart
 from lakesmelt.plans.run import RunSummary, audit_trail, run_layers, tables_of
-from lakesmelt.sources.folder import DiscoveryRecord, discover
+from lakesmelt.sources.folder import DiscoveryRecord, discover, list_folder
 
 
 class LaunchRefused(SourceError):
-    """The path holds nothing to load, and nothing was written. ``record`` says what was found."""
+    """The launch was not started, and nothing was written. ``record`` says what was found, if that is known."""
 
-    def __init__(self, record: DiscoveryRecord) -> None:
-        path = record.source_path
-        super().__init__(f"no files to load under {path}" if path else "no source path was given")
+    def __init__(self, reason: str, record: DiscoveryRecord | None = None) -> None:
+        super().__init__(reason)
         self.record = record
 
 
@@ -43,23 +45,49 @@ def launch(
     """Run all three layers if the source has files. ``parameters`` are those of ``RunConfig``.
 
     ``source`` is a path to look at now, or the record of an earlier look. The check keeps a
-    mistyped or emptied path from replacing good tables with empty ones.
+    mistyped or emptied path from replacing good tables with empty ones. A folder that has only hidden
+    files left, such as ``_SUCCESS``, counts as emptied.
     """
-    record = source if isinstance(source, DiscoveryRecord) else discover(spark, source)
-    if record.files_found <= 0:
-        raise LaunchRefused(record)
-    return run_discovered(spark, record, RunConfig(record.source_path, **parameters), mart=mart, started_at=started_at)
+    listing = None
+    if isinstance(source, DiscoveryRecord):
+        record = source
+    else:
+        listing = list_folder(spark, source) if source and storage.exists(spark, source) else None
+        record = discover(spark, source, listing)
+    if not record.source_path:
+        raise LaunchRefused("no source path was given", record)
+    if record.files_found <= 0 or _is_emptied(spark, record.source_path):
+        raise LaunchRefused(f"no files to load under {record.source_path}", record)
+    config = RunConfig(record.source_path, **parameters)
+    return run_discovered(spark, record, config, mart=mart, started_at=started_at, listing=listing)
 
 
-def run_discovered(
-    spark: SparkSession,
-    record: DiscoveryRecord,
-    config: RunConfig,
-    *,
-    mart: Mart | None = None,
-    started_at: datetime | None = None,
-) -> Launch:
-    """Run all three layers whatever ``record`` says, and save it with the run's other audit documents."""
-    summary = run_layers(spark, config, mart=mart, started_at=started_at)
-    audit_trail(spark, tables_of(spark, config)).save(summary.run_id, "discovery", asdict(record))
+def launch_from_record(spark: SparkSession, record_path: str, **options: Any) -> Launch:
+    """``launch`` for the folder that a saved discovery record names. All other parameters are ``options``.
+
+    A record that is missing, unreadable or incomplete is refused. So is one whose folder is neither a lake
+    address nor on the same kind of file system as the record itself.
+    """
+    if not storage.exists(spark, record_path):
+        raise LaunchRefused(f"there is no discovery record at {record_path}")
+    try:
+        record = DiscoveryRecord.from_document(storage.read_json(spark, record_path))
+    except ValueError as fault:
+        raise LaunchRefused(f"{record_path} is not valid: {fault}") from fault
+    own_scheme = urlsplit(storage.qualified(spark, record_path)).scheme
+    if not record.source_path.startswith(LAKE_SCHEME) and urlsplit(record.source_path).scheme not in ("", own_scheme):
+        raise LaunchRefused(f"{record.source_path} is neither an {LAKE_SCHEME} nor a {own_scheme}: path", record)
+    return launch(spark, record, **options)
+
+
+def run_discovered(spark: SparkSession, record: DiscoveryRecord, config: RunConfig, **options: Any) -> Launch:
+    """``run_layers`` whatever ``record`` says, and save it with the run's other audit documents."""
+    summary = run_layers(spark, config, **options)
+    audit_trail(spark, tables_of(spark, config)).save(summary.run_id, "discovery", record.to_document())
     return Launch(record, summary)
+
+
+def _is_emptied(spark: SparkSession, folder: str) -> bool:
+    if not storage.exists(spark, folder):
+        return False
+    return not storage.has_visible_file(spark, folder) and not storage.exists(spark, f"{folder}/{DELTA_LOG}")

@@ -17,14 +17,14 @@ from lakesmelt.functions.columns import LINEAGE, business_columns, has_source_co
 from lakesmelt.operators.gold import Mart, numeric_summary
 from lakesmelt.operators.silver import to_silver
 from lakesmelt.plans.catch_up import catch_up_silver
-from lakesmelt.plans.ingest import engine_for, load_bronze
+from lakesmelt.plans.ingest import earlier_detection, engine_for, load_bronze
 from lakesmelt.runs import AuditTrail, Run
 from lakesmelt.session import verbatim_names
 from lakesmelt.sources import Source, open_source
+from lakesmelt.sources.folder import list_folder
 from lakesmelt.tables.bronze import discovered_schema, read_bronze
 from lakesmelt.tables.names import LayerTables, layer_tables, schema_folder
 from lakesmelt.tables.publish import SilverCounts, publish_gold, publish_silver
-from lakesmelt.tables.replace import require_replaceable
 
 ProgressListener = Callable[[str, str], None]
 """Hears the layer and the name of what was just written: a Bronze load, or a whole table.
@@ -44,6 +44,7 @@ class Ingestion:
     tables: LayerTables
     schema: StructType
     audit: AuditTrail
+    files_missing: int
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,8 @@ class RunSummary:
     """What a finished run did.
 
     ``discovered_columns`` are Bronze's source and lineage columns. ``files_left_out`` counts the
-    folder's files that are not of the resolved format. ``flagged_rows`` is ``None`` without keys.
+    folder's files that are not of the resolved format, and ``files_missing`` those that a Delta log or a
+    stopped run had listed, but that were gone. ``flagged_rows`` is ``None`` without keys.
     """
 
     run_id: str
@@ -63,6 +65,7 @@ class RunSummary:
     gold_table: str
     discovered_columns: list[str]
     files_left_out: int
+    files_missing: int
     silver_rows: int
     flagged_rows: int | None
 
@@ -84,13 +87,14 @@ def run_layers(
     mart: Mart | None = None,
     started_at: datetime | None = None,
     on_progress: ProgressListener = log_progress,
+    listing: DataFrame | None = None,
 ) -> RunSummary:
     """Load the source into Bronze, rebuild Silver from all of Bronze, and Gold from that Silver.
 
     ``mart`` takes the place of the generic Gold summary. The parameters and the summary are saved
     as JSON in the dataset's audit trail; a run that fails raises, and leaves no summary.
     """
-    ingestion = ingest(spark, config, started_at=started_at, on_progress=on_progress)
+    ingestion = ingest(spark, config, started_at=started_at, on_progress=on_progress, listing=listing)
     tables = ingestion.tables
 
     with verbatim_names(spark):
@@ -109,6 +113,7 @@ def run_layers(
         gold_table=str(tables.gold),
         discovered_columns=ingestion.schema.names,
         files_left_out=ingestion.source.files_left_out,
+        files_missing=ingestion.files_missing,
         silver_rows=counts.rows,
         flagged_rows=counts.flagged_rows,
     )
@@ -122,19 +127,24 @@ def ingest(
     *,
     started_at: datetime | None = None,
     on_progress: ProgressListener = log_progress,
+    listing: DataFrame | None = None,
 ) -> Ingestion:
-    """The first step of a run on its own: resolve the format, create the schemas and load Bronze."""
-    source = open_source(spark, config.source_path, config.source_format)
+    """The first step of a run on its own: resolve the format, create the schemas and load Bronze.
+
+    ``listing`` is the source's ``list_folder``, if the caller has just taken it.
+    """
+    listing = listing or list_folder(spark, config.source_path)
     tables = tables_of(spark, config)
     tables.create_schemas(spark, config.storage_root)
-    require_replaceable(spark, tables.silver)
+    detected = earlier_detection(spark, tables.bronze, config)
+    source = open_source(spark, config.source_path, config.source_format, detected_earlier=detected, listing=listing)
     audit = audit_trail(spark, tables)
     run = audit.begin(asdict(config), started_at)
     with verbatim_names(spark):
-        load_bronze(spark, source, tables.bronze, config, run, partial(on_progress, "bronze"))
+        files_missing = load_bronze(spark, source, tables.bronze, config, run, partial(on_progress, "bronze"))
     schema = discovered_schema(spark, tables.bronze)
     audit.save(run.id, "schema", schema.jsonValue())
-    return Ingestion(run, source, tables, schema, audit)
+    return Ingestion(run, source, tables, schema, audit, files_missing)
 
 
 def tables_of(spark: SparkSession, config: RunConfig) -> LayerTables:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from lakesmelt.config import RunConfig
 from lakesmelt.functions.columns import KEY_COMPLETE, all_present, business_columns, quoted, resolve_keys
-from lakesmelt.operators.bronze import BronzeSchema
+from lakesmelt.operators.bronze import in_discovered_types
 from lakesmelt.operators.gold import statistic_column, summarised_columns
 from lakesmelt.operators.silver import distinct_tuples
 from lakesmelt.plans.ingest import read_load
@@ -53,7 +53,8 @@ def trial_run(spark: SparkSession, config: RunConfig, expected_columns: Sequence
     scratch = scratch_folder(spark, "trial")
     source = open_source(spark, config.source_path, config.source_format)
     with verbatim_names(spark):
-        bronze = _written(read_load(spark, source, config, Run.starting(), BronzeSchema())[0], f"{scratch}/bronze")
+        load = read_load(spark, source, config, Run.starting(), None)
+        bronze = in_discovered_types(_written(load.rows, f"{scratch}/bronze"), load.schema)
         silver = _written(silver_rows(bronze, config), f"{scratch}/silver")
         return _checked(bronze, silver, config, expected_columns)
 

@@ -13,8 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lakesmelt.functions.columns import SOURCE_FILE, quoted
 from lakesmelt.functions.csv_text import places_in
-from lakesmelt.functions.text_types import type_evidence, type_from_evidence
-from lakesmelt.functions.types import fold_case
+from lakesmelt.functions.text_types import lossless_type, type_evidence, type_from_evidence
 from lakesmelt.sources.csv_records import CsvRecords
 from lakesmelt.sources.files import Source, SourceRows, source_fields
 
@@ -25,24 +24,30 @@ def read_csv(spark: SparkSession, source: Source) -> SourceRows:
     Fields that are empty or that a file lacks are null; surplus fields are ignored.
     """
     records = CsvRecords(spark, source)
-    schema = source_fields(_discover_columns(records), excluding=records.folder_columns.names)
+    evidence = _evidence_by_column(records)
+    schema = source_fields(StructType([StructField(name, lossless_type(seen)) for name, seen in evidence.items()]))
     if not schema:
         return SourceRows.empty(spark)
 
-    placed = records.with_header(places_in("_names", schema.names)).where("NOT _blank")
-    rows = placed.selectExpr(
+    rows = records.with_header(places_in("_names", schema.names)).selectExpr(
         *(f"nullif(get(_fields, _layout[{place}]), '') AS {quoted(name)}" for place, name in enumerate(schema.names)),
-        *map(quoted, records.folder_columns.names),
         SOURCE_FILE,
     )
-    return SourceRows(rows, StructType([*schema, *records.folder_columns]))
+    beyond_double = {name.lower() for name, seen in evidence.items() if lossless_type(seen) != type_from_evidence(seen)}
+    return SourceRows(rows, schema, beyond_double=frozenset(beyond_double))
 
 
-def _discover_columns(records: CsvRecords) -> StructType:
-    """Every column of any header, with the narrowest type for its values, in the order of most records."""
+def _evidence_by_column(records: CsvRecords) -> dict[str, int]:
+    """Every column of any header, in the order of most records, with the evidence for its type."""
+    named = records.with_header("_names").selectExpr("_layout AS _names", "_fields")
     # One row per cell keeps the generated code small, however many columns there are.
-    cells = records.with_header("_names").selectExpr("*", "posexplode_outer(_layout) AS (_place, _name)")
-    cells = cells.selectExpr("_name", "_place", "IF(_blank, NULL, nullif(get(_fields, _place), '')) AS cell")
+    cells = named.unionByName(records.headers(), allowMissingColumns=True)
+    cells = cells.selectExpr("_fields", "posexplode(_names) AS (_place, _name)")
+    cells = cells.selectExpr("_name", "_place", "nullif(get(_fields, _place), '') AS cell")
     columns = cells.groupBy("_name").agg(F.avg("_place"), F.expr(type_evidence("cell"))).collect()
-    in_order = sorted((place, name, evidence) for name, place, evidence in columns if name is not None)
-    return fold_case(StructType([StructField(name, type_from_evidence(evidence)) for _, name, evidence in in_order]))
+
+    spellings, evidence = {}, {}
+    for _, name, seen in sorted((place, name, seen) for name, place, seen in columns):
+        spelling = spellings.setdefault(name.lower(), name)
+        evidence[spelling] = evidence.get(spelling, 0) | seen
+    return evidence

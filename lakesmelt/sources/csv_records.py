@@ -1,19 +1,18 @@
 """Pairing every record of a CSV folder with the header of its own file, without shuffling the records.
 
-A small file is read whole, header and all, because opening it is most of its cost. A large one has
-to stay splittable, so its header is found first and then joined to its records.
+Spark's parser reads all records by position, so files of any size stay splittable and give the same
+values. Their headers are found first, and then joined to the records.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.functions import csv_text
-from lakesmelt.functions.columns import SOURCE_FILE, quoted
-from lakesmelt.functions.paths import is_unsplittable
+from lakesmelt.functions.columns import SOURCE_FILE
 from lakesmelt.session import materialize
 from lakesmelt.sources.files import (
     FILE_OFFSET,
@@ -23,80 +22,50 @@ from lakesmelt.sources.files import (
     FILE_SIZE_SQL,
     Source,
     join_file_facts,
-    source_fields,
     spread_oversized_files,
 )
 
-# The most text that is read in one piece, and by how much a compressed file is taken to expand.
-SMALL_FILE_BYTES = 4 * 1024**2
-_EXPANSION = 8
+# Spark's reader passes over the lines that have none of these characters.
+_PRINTABLE = r"[^\x00-\x20]"
 
 
 class CsvRecords:
     """The records of a source's files, for as many passes as a reader needs."""
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
-        self._sizes = source.sizes
-        texts = source.scan(spark, "text", "_text string", wholetext=True)
-        self.folder_columns = source_fields(texts.schema[1:])
-        self._small_files = _with_names(texts.selectExpr("*", FILE_PATH_SQL, FILE_SIZE_SQL))
-        self._large_headers = self._large_records = None
-        if max(self._sizes.largest, self._sizes.largest_unsplittable * _EXPANSION) > SMALL_FILE_BYTES:
-            self._small_files = self._small_files.where(~_is_large())
-            self._large_headers = materialize(_with_names(_first_lines_of_large_files(spark, source)))
-            (width,) = self._large_headers.rows.selectExpr("coalesce(max(size(_names)), 1)").first()
-            self._large_records = _records_of_large_files(spark, source, width)
+        self._sizes, widest = source.sizes, Observation()
+        lines = materialize(_first_lines(spark, source).observe(widest, csv_text.most_fields(F.col("_line"))))
+        (width,) = widest.get.values()
+        as_written = lines.rows.withColumn("_names", csv_text.header_fields(F.col("_line"), width))
+        self._headers = replace(lines, rows=as_written.withColumn("_names", F.expr(csv_text.usable_names("_names"))))
+        self._records = _fields_by_position(spark, source, width)
 
     def with_header(self, layout: str) -> DataFrame:
-        """Each record's list of ``_fields``, with its ``_source_file`` and folder columns.
+        """Each record's list of ``_fields``, with its ``_source_file``.
 
         ``layout`` is SQL over the header's ``_names``. It is computed once per file, and passed on
-        with each record as ``_layout``. Rows that are marked ``_blank`` are no records; they let a
-        file without any show its header too.
+        with each record as ``_layout``.
         """
-        line = F.col("_line")
-        columns = ["_fields", "_blank", "_layout", SOURCE_FILE, FILE_SIZE, *map(quoted, self.folder_columns.names)]
-        files = self._small_files.withColumn("_layout", F.expr(layout))
-        lines = files.withColumn("_line", F.explode(csv_text.lines_after_header(F.col("_text"))))
-        parsed = {"_blank": csv_text.is_blank(line), "_fields": csv_text.fields_of(line)}
-        records = lines.withColumns(parsed).select(columns)
-        if self._large_headers is not None:
-            layouts = self._large_headers.rows.selectExpr(SOURCE_FILE, FILE_SIZE, f"{layout} AS _layout")
-            large = join_file_facts(self._large_records, replace(self._large_headers, rows=layouts))
-            records = records.union(large.withColumn("_blank", F.lit(False)).select(columns))
-        return spread_oversized_files(records, self._sizes)
+        layouts = self._headers.rows.selectExpr(SOURCE_FILE, FILE_SIZE, f"{layout} AS _layout")
+        return spread_oversized_files(join_file_facts(self._records, replace(self._headers, rows=layouts)), self._sizes)
 
+    def headers(self) -> DataFrame:
+        """The ``_names`` of each file that has a header, with or without records."""
+        return self._headers.rows.select("_names")
 
-def _is_large() -> Column:
-    return F.col(FILE_SIZE) * F.when(is_unsplittable(F.col(SOURCE_FILE)), _EXPANSION).otherwise(1) > SMALL_FILE_BYTES
 
-
-def _with_names(texts: DataFrame) -> DataFrame:
-    """Add the ``_names`` of each ``_text``'s header; null if it has none."""
-    headers = texts.withColumn("_names", csv_text.header_line(F.col("_text")))
-    as_written = headers.withColumn("_names", csv_text.fields_of(F.col("_names")))
-    return as_written.withColumn("_names", F.expr(csv_text.usable_names("_names")))
-
-
-def _scan_large_files(spark: SparkSession, source: Source, as_format: str, schema: str, **options) -> DataFrame:
-    scan = source.scan(spark, as_format, schema, **options)
-    return scan.selectExpr("*", FILE_PATH_SQL, FILE_SIZE_SQL, FILE_OFFSET_SQL).where(_is_large())
-
-
-def _first_lines_of_large_files(spark: SparkSession, source: Source) -> DataFrame:
+def _first_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Scan the files in parallel without parsing them, and keep the first nonblank line of each."""
-    lines = _scan_large_files(spark, source, "text", "_text string")
-    leading = lines.where((F.col(FILE_OFFSET) == 0) & ~csv_text.is_blank(F.col("_text")))
+    lines = source.scan(spark, "text", "_line string").selectExpr("*", FILE_PATH_SQL, FILE_SIZE_SQL, FILE_OFFSET_SQL)
+    leading = lines.where((F.col(FILE_OFFSET) == 0) & F.col("_line").rlike(_PRINTABLE))
     files = leading.withColumn("_place", F.monotonically_increasing_id()).groupBy(SOURCE_FILE)
     # Collecting the one size makes Spark aggregate by hash. For min_by alone it would sort the lines.
-    return files.agg(F.min_by("_text", "_place").alias("_text"), F.collect_set(FILE_SIZE)[0].alias(FILE_SIZE))
+    return files.agg(F.min_by("_line", "_place").alias("_line"), F.collect_set(FILE_SIZE)[0].alias(FILE_SIZE))
 
 
-def _records_of_large_files(spark: SparkSession, source: Source, width: int) -> DataFrame:
-    """The first ``width`` fields of each record, by position."""
+def _fields_by_position(spark: SparkSession, source: Source, width: int) -> DataFrame:
+    """The first ``width`` fields of each record."""
     # With one column more than is selected, the parser picks fields by index and pads short
     # records. Otherwise each record of a narrower file would take its slow error path.
-    positions = [f"_field{place}" for place in range(width + 1)]
-    schema = ", ".join(f"{name} string" for name in positions)
-    records = _scan_large_files(spark, source, "csv", schema, header=True, escape='"')
-    return records.withColumn("_fields", F.expr(f"array({', '.join(positions[:width])})")).drop(FILE_SIZE)
+    records = source.scan(spark, "csv", csv_text.positions(width + 1), header=True, **csv_text.DIALECT)
+    return records.selectExpr(f"array({', '.join(records.columns[:width])}) AS _fields", FILE_PATH_SQL, FILE_OFFSET_SQL)

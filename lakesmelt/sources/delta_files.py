@@ -8,6 +8,7 @@ the session has the Delta connector, which is then used instead.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from lakesmelt.sources.files import (
     FILE_OFFSET_SQL,
     FILE_PATH_SQL,
     FILE_SIZE,
-    MAX_NAMED_FILES,
     Source,
     SourceRows,
     join_file_facts,
@@ -42,9 +42,11 @@ _VERSION_DIGITS = 20
 # Reader features that need nothing, or nothing as long as the table doesn't put them to use.
 _TOLERATED_FEATURES = {"timestampNtz", "vacuumProtocolCheck", "columnMapping", "deletionVectors"}
 
+_log = logging.getLogger(__name__)
+
 
 def read_delta(spark: SparkSession, source: Source) -> SourceRows:
-    """Read the files that the latest version holds. Log entries for absent files are ignored."""
+    """Read the files that the latest version holds, and open no other. Absent ones are counted."""
     if "DeltaSparkSessionExtension" in (spark.conf.get("spark.sql.extensions", None) or ""):
         return typed_rows(spark.read.format("delta").load(source.folder))
 
@@ -54,16 +56,17 @@ def read_delta(spark: SparkSession, source: Source) -> SourceRows:
     added = state.where("add IS NOT NULL").select(
         F.concat(F.lit(source.folder + "/"), "file").alias("_path"), F.col("add.partitionValues").alias("_partition")
     )
-    live = materialize(source.listing(spark).selectExpr("path AS _path", SOURCE_FILE, FILE_SIZE).join(added, "_path"))
-
-    # Naming the live files spares reading the removed ones. With too many to name, the whole
-    # folder is scanned and the join leaves the removed ones out.
-    named = [path for (path,) in live.rows.select("_path").take(MAX_NAMED_FILES + 1)]
-    all_named = 0 < len(named) <= MAX_NAMED_FILES
+    listed = source.listing(spark).selectExpr("path AS _path", SOURCE_FILE, FILE_SIZE)
+    live = materialize(added.join(listed, "_path", "left"))
+
+    # Spark's file index holds the name of every file that is scanned, so naming the live ones costs no more.
+    files = live.rows.select("_path", F.isnotnull(SOURCE_FILE)).collect()
+    present = [path for path, is_there in files if is_there]
+    if missing := len(files) - len(present):
+        _log.warning("%d files that the log of %s lists are not in its folder", missing, source.folder)
     in_files = source_fields(schema, excluding=metadata.partitionColumns or ())
-    scan = (source.only(named) if all_named else source).scan(spark, "parquet", in_files)
-    rows = scan.selectExpr("*", FILE_PATH_SQL, FILE_OFFSET_SQL)
-    if metadata.partitionColumns or not all_named:
+    rows = source.only(present).scan(spark, "parquet", in_files).selectExpr("*", FILE_PATH_SQL, FILE_OFFSET_SQL)
+    if metadata.partitionColumns:
         rows = join_file_facts(rows, live)
     columns = [
         quoted(field.name)
@@ -71,7 +74,7 @@ def read_delta(spark: SparkSession, source: Source) -> SourceRows:
         else f"CAST(nullif(_partition[{literal(field.name)}], '') AS {type_sql(field.dataType)}) {quoted(field.name)}"
         for field in schema
     ]
-    return SourceRows(rows.selectExpr(*columns, SOURCE_FILE), schema)
+    return SourceRows(rows.selectExpr(*columns, SOURCE_FILE), schema, files_missing=missing)
 
 
 def _log_actions(spark: SparkSession, folder: str) -> DataFrame:

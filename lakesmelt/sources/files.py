@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
-from dataclasses import astuple, dataclass, replace
+from dataclasses import astuple, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from lakesmelt.functions.columns import BOOKKEEPING, LINEAGE, SOURCE_FILE
+from lakesmelt.functions.columns import BOOKKEEPING, LINEAGE, SOURCE_FILE, SPELLED, quoted
+from lakesmelt.functions.conversions import as_text
 from lakesmelt.functions.paths import is_unsplittable
+from lakesmelt.functions.types import fields_by_name
 from lakesmelt.session import Measured, preferring
 from lakesmelt.storage import literal_path
 
-# The most files that a reader names one by one instead of naming their folder.
-MAX_NAMED_FILES = 100_000
 # The largest table of per-file facts that is broadcast, and the share of a file that one task
 # takes when the facts are joined by a shuffle instead.
-MAX_BROADCAST_BYTES = 256 * 1024**2
+MAX_BROADCAST_BYTES = 64 * 1024**2
 SLICE_BYTES = 128 * 1024**2
 # A compressed file up to this size is read too quickly to be worth sharing out.
 MIN_SPREAD_BYTES = 1024**2
@@ -33,17 +34,16 @@ FILE_SIZE_SQL = f"_metadata.file_size AS {FILE_SIZE}"
 
 @dataclass(frozen=True)
 class FileSizes:
-    """The bytes of a set of files when they were listed, by which readers choose their strategy."""
+    """The bytes of a set of files when they were listed, by which readers share out the work."""
 
     total: int = 0
-    largest: int = 0
     largest_unsplittable: int = 0
 
     @classmethod
     def combined(cls, parts: Iterable[FileSizes]) -> FileSizes:
         """The sizes of several sets of files taken together."""
-        totals, largest, unsplittable = zip(*map(astuple, (cls(), *parts)), strict=True)
-        return cls(sum(totals), max(largest), max(unsplittable))
+        totals, unsplittable = zip(*map(astuple, (cls(), *parts)), strict=True)
+        return cls(sum(totals), max(unsplittable))
 
 
 @dataclass(frozen=True)
@@ -54,10 +54,11 @@ class Source:
         folder: The folder's full URL.
         format: The Spark format in which the files are read.
         name_glob: Limits the load to matching file names.
-        partitioned: Whether the subfolders are ``column=value`` levels that become columns.
+        partitioned: Whether some subfolders are ``column=value`` levels, which become columns.
         paths: Limits the load to these files of the folder.
         sizes: How large the files are.
         files_left_out: The visible files of other formats, which the load doesn't read.
+        inventory: The ``listing`` of the files from when the source was opened.
     """
 
     folder: str
@@ -67,21 +68,22 @@ class Source:
     paths: tuple[str, ...] | None = None
     sizes: FileSizes = FileSizes()
     files_left_out: int = 0
+    inventory: DataFrame | None = field(default=None, compare=False, repr=False)
 
     def only(self, paths: Iterable[str]) -> Source:
         """The same source, limited to the given files."""
         return replace(self, paths=tuple(paths))
 
     def scan(self, spark: SparkSession, as_format: str, schema: StructType | str | None = None, **options) -> DataFrame:
-        """Scan the files with one of Spark's readers. Folder columns follow the files' own."""
-        layout = {"basePath": self.folder} if self.partitioned else {"recursiveFileLookup": True}
+        """Scan the files with one of Spark's readers."""
+        options |= {"pathGlobFilter": self.name_glob, "recursiveFileLookup": True}
         roots = [literal_path(path) for path in ((self.folder,) if self.paths is None else self.paths)]
         with listing_in_bulk(spark):
-            return spark.read.load(roots, as_format, schema, pathGlobFilter=self.name_glob, **layout, **options)
+            return spark.read.load(roots, as_format, schema, **options)
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """``path``, lineage URL, size and ``modified_at`` of the nonempty files. No content is read."""
-        files = replace(self, partitioned=False).scan(spark, "binaryFile")
+        files = self.scan(spark, "binaryFile")
         columns = "path", FILE_PATH_SQL, FILE_SIZE_SQL, "modificationTime AS modified_at"
         return files.selectExpr(*columns).coalesce(spark.sparkContext.defaultParallelism)
 
@@ -91,19 +93,38 @@ class SourceRows:
     """The records of a set of files.
 
     Attributes:
-        rows: The columns of ``schema`` and ``_source_file``. A column may still be text, so that
-            it can be stored unchanged in a table that already keeps it as text.
+        rows: The columns of ``schema`` and ``_source_file``. A column may still be text, or have its
+            text beside it under ``spelling_of`` its name, so that no spelling is lost.
         schema: The narrowest type that fits each column; ``NullType`` where no value was seen.
+        beyond_double: The lower-case names of the columns of numbers that are not doubles in ``schema``
+            only because a double would round some whole ones.
+        files_missing: The files that belong to the source, but were not there.
     """
 
     rows: DataFrame
     schema: StructType
+    beyond_double: frozenset[str] = frozenset()
+    files_missing: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession) -> SourceRows:
         """The result of reading no files."""
         return cls(spark.sql(f"SELECT '' AS {SOURCE_FILE} LIMIT 0"), StructType())
 
+    def text_of(self, name: str) -> str:
+        """SQL for the text that the values of a column have in the source."""
+        own = self._as_read.get(spelling_of(name)) or self._as_read[name.lower()]
+        return as_text(quoted(own.name), own.dataType)
+
+    @cached_property
+    def _as_read(self) -> dict[str, StructField]:
+        return fields_by_name(self.rows.schema)
+
+
+def spelling_of(name: str) -> str:
+    """The name of the column in which a reader passes on the text of the column ``name``."""
+    return f"{SPELLED} {name.lower()}"
+
 
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """List with one task per core. Left alone, Spark spends a task on each file that is named."""
@@ -114,7 +135,7 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
 def source_fields(schema: StructType, *, excluding: Iterable[str] = ()) -> StructType:
     """The fields that a source may bring. Bronze's own columns replace any of the same name."""
     taken = {name.lower() for name in (*LINEAGE, *BOOKKEEPING, *excluding)}
-    return StructType([field for field in schema if field.name.lower() not in taken])
+    return StructType([column for column in schema if column.name.lower() not in taken])
 
 
 def spread_oversized_files(rows: DataFrame, sizes: FileSizes) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Container, Mapping
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt import storage
@@ -17,13 +17,28 @@ from lakesmelt.errors import ConfigError, SourceError
 from lakesmelt.functions import paths
 from lakesmelt.functions.columns import SOURCE_FILE
 from lakesmelt.session import report_frame
-from lakesmelt.sources.files import FILE_SIZE, MAX_NAMED_FILES, FileSizes, Source
+from lakesmelt.sources.files import FILE_SIZE, FileSizes, Source
+from lakesmelt.sources.folder_columns import subfolders
 
-_SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
+# The kind of a file whose name tells no format.
+_UNTOLD = ""
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Detection:
+    """The format in which a folder is read, and whether only files that are named after it count."""
+
+    format: str
+    by_name: bool
+
+    @classmethod
+    def of(cls, source: Source) -> Detection:
+        """What was decided for an open source."""
+        return cls(source.format, source.name_glob != "*")
+
+
 @dataclass(frozen=True)
 class DiscoveryRecord:
     """What a path held when it was looked at.
@@ -55,16 +70,21 @@ class DiscoveryRecord:
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> DiscoveryRecord:
-        """A record that was saved as JSON. Those made from an inventory call their path ``abfss_path``."""
-        path = document.get("source_path", document.get("abfss_path"))
+        """A record that was saved as JSON, with its path as ``abfss_path`` or ``source_path``."""
+        path = document.get("source_path", document.get("abfss_path")) if isinstance(document, Mapping) else None
         if not isinstance(path, str) or not isinstance(document.get("files_found"), int):
             raise ConfigError("a discovery record needs a source_path or abfss_path, and a number of files_found")
         formats = tuple(document.get("detected_formats", ()))
         return replace(cls.without_files(path), files_found=document["files_found"], detected_formats=formats)
 
+    def to_document(self) -> dict[str, Any]:
+        """The record as it is saved, with the fields of those that are made from an inventory."""
+        fields = asdict(self)
+        return {"abfss_path": fields.pop("source_path"), **fields}
+
 
-def discover(spark: SparkSession, source_path: str) -> DiscoveryRecord:
-    """Count the files under ``source_path`` and note their extensions."""
+def discover(spark: SparkSession, source_path: str, listing: DataFrame | None = None) -> DiscoveryRecord:
+    """Count the files under ``source_path`` and note their extensions. A ``list_folder`` that is at hand is used."""
     record = DiscoveryRecord.without_files(source_path)
     if not source_path:
         return record
@@ -72,78 +92,85 @@ def discover(spark: SparkSession, source_path: str) -> DiscoveryRecord:
     files_found = storage.count_files(spark, source_path) - own_state
     if not files_found:
         return record
-    files = take_inventory(spark, source_path)
+    files = listing or list_folder(spark, source_path)
     extensions = _extensions(files)
-    if not extensions and files_found <= MAX_NAMED_FILES:
+    if not extensions:
         # A scan passes over zero-byte files, but still knows their names.
-        extensions = _extensions(report_frame(spark, [(url,) for url in files.inputFiles()], "file_url string"))
+        extensions = _extensions(report_frame(spark, [(url,) for url in files.inputFiles()], f"{SOURCE_FILE} string"))
     return replace(record, files_found=files_found, detected_formats=extensions)
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """List the visible, nonempty files under ``folder`` once, for any number of questions about them."""
+    if not storage.exists(spark, folder):
+        raise SourceError(f"the source folder {folder} does not exist")
+    return Source(folder, "binaryFile").listing(spark)
+
+
 def take_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """``file_url``, ``size_bytes`` and ``modified_at`` of each visible, nonempty file under ``folder``.
 
     This is the input of the inventory operators. URLs are spelled as in Bronze's ``_source_file``.
     """
-    files = Source(folder, "binaryFile").listing(spark)
+    files = list_folder(spark, folder)
     return files.selectExpr(f"{SOURCE_FILE} AS file_url", f"{FILE_SIZE} AS size_bytes", "modified_at")
 
 
-def open_source(spark: SparkSession, source_path: str, declared_format: str = AUTO_FORMAT) -> Source:
-    """Decide how to read a folder.
+def open_source(
+    spark: SparkSession,
+    source_path: str,
+    declared_format: str = AUTO_FORMAT,
+    *,
+    detected_earlier: Detection | None = None,
+    listing: DataFrame | None = None,
+) -> Source:
+    """Decide how to read a folder. A ``list_folder`` that is at hand is used.
 
-    A declared format is taken as given and applies to every visible file. Otherwise the format of
-    highest precedence among the file names wins, at any depth and through compression suffixes,
-    and files of other formats are left out. With no telling name, all files are read as CSV.
+    A declared format is taken as given and applies to every visible file. Otherwise an earlier detection
+    holds. Without one, the format of highest precedence among the file names wins, at any depth and through
+    compression suffixes, and files of other formats are left out. With no telling name, files are read as CSV.
     """
-    if not storage.exists(spark, source_path):
-        raise SourceError(f"the source folder {source_path} does not exist")
-    folder = storage.qualified(spark, source_path)
+    files, folder = listing or list_folder(spark, source_path), storage.qualified(spark, source_path)
     declared = None if declared_format == AUTO_FORMAT else declared_format
     if declared == "delta" or (not declared and storage.exists(spark, f"{folder}/{paths.DELTA_LOG}")):
         return Source(folder, "delta")
 
-    kinds = _files_by_format(spark, folder)
-    detected = None if declared else next((name for name in paths.DETECTABLE_FORMATS if name in kinds), None)
-    chosen = [kinds[detected]] if detected else kinds.values()
-    layouts = {layout for kind in chosen for layout in (kind.least_layout, kind.greatest_layout)}
+    files = files.withColumn("kind", F.coalesce(paths.content_format(paths.file_name(F.col("path"))), F.lit(_UNTOLD)))
+    kinds = _figures_by_kind(files, folder)
+    detection = Detection(declared, by_name=False) if declared else detected_earlier or _detect(kinds)
+    wanted = list(kinds) if declared else [detection.format, *([] if detection.by_name else [_UNTOLD])]
+    chosen = [kinds[kind] for kind in wanted if kind in kinds]
     left_out = sum(kind.files for kind in kinds.values()) - sum(kind.files for kind in chosen)
     if left_out:
-        _log.warning("%s is read as %s, which leaves out %d other files", folder, detected, left_out)
+        _log.warning("%s is read as %s, which leaves out %d other files", folder, detection.format, left_out)
     return Source(
         folder,
-        declared or detected or paths.FALLBACK_FORMAT,
-        name_glob=paths.name_glob(detected) if detected else "*",
-        partitioned=len(layouts) == 1 and layouts != {""},
-        paths=None if kinds else (),
-        sizes=FileSizes.combined(FileSizes(kind.total, kind.largest, kind.largest_unsplittable) for kind in chosen),
+        detection.format,
+        name_glob=paths.name_glob(detection.format) if detection.by_name else "*",
+        partitioned=any(kind.partitioned for kind in chosen),
+        paths=None if chosen else (),
+        sizes=FileSizes.combined(FileSizes(kind.total, kind.largest_unsplittable) for kind in chosen),
         files_left_out=left_out,
+        inventory=files.where(F.col("kind").isin(wanted)),
     )
 
 
+def _detect(kinds: Container[str]) -> Detection:
+    told = next((name for name in paths.DETECTABLE_FORMATS if name in kinds), None)
+    return Detection(told or paths.FALLBACK_FORMAT, by_name=told is not None)
+
+
 def _extensions(files: DataFrame) -> tuple[str, ...]:
-    extension = paths.extension(paths.file_name(paths.decoded(F.col("file_url"))))
+    extension = paths.extension(paths.file_name(paths.decoded(F.col(SOURCE_FILE))))
     return tuple(files.agg(F.sort_array(F.collect_set(extension))).first()[0])
 
 
-def _files_by_format(spark: SparkSession, folder: str) -> dict[str | None, Row]:
-    """One row of figures per detectable format, and one under ``None`` for all other files."""
-    url = F.col("file_url")
-    traits = {"layout": _layout(url, folder), "unsplittable": paths.is_unsplittable(url)}
-    kinds = take_inventory(spark, folder).withColumns(traits)
-    figures = kinds.groupBy(paths.content_format(paths.file_name(url)).alias("format")).agg(
-        F.expr("min(layout) AS least_layout"),
-        F.expr("max(layout) AS greatest_layout"),
+def _figures_by_kind(files: DataFrame, folder: str) -> dict[str, Row]:
+    url = F.col(SOURCE_FILE)
+    figures = files.groupBy("kind").agg(
+        F.bool_or(subfolders(url, folder).contains("=")).alias("partitioned"),
         F.expr("count(*) AS files"),
-        F.expr("sum(size_bytes) AS total"),
-        F.expr("max(size_bytes) AS largest"),
-        F.expr("max(IF(unsplittable, size_bytes, 0)) AS largest_unsplittable"),
+        F.expr(f"sum({FILE_SIZE}) AS total"),
+        F.max(F.when(paths.is_unsplittable(url), F.col(FILE_SIZE)).otherwise(0)).alias("largest_unsplittable"),
     )
-    return {kind.format: kind for kind in figures.collect()}
-
-
-def _layout(url: Column, folder: str) -> Column:
-    """The ``column=`` levels between ``folder`` and a file; empty if there are others or none."""
-    depth = re.sub(_SCHEME_AND_HOST, "", folder).rstrip("/").count("/")
-    levels = F.regexp_extract(url, rf"{_SCHEME_AND_HOST}+(?:/[^/]+){{{depth}}}((?:/[^/=]+=[^/]+)+)/[^/]*\z", 1)
-    return F.regexp_replace(levels, "=[^/]*", "=")
+    return {row.kind: row for row in figures.collect()}

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Set
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, StringType, StructField, StructType, VariantType
 
-from lakesmelt.functions.columns import CORRUPT_RECORD, SOURCE_FILE, quoted
+from lakesmelt.functions.columns import CORRUPT_RECORD, SOURCE_FILE, literal, quoted
 from lakesmelt.functions.conversions import converted
 from lakesmelt.functions.csv_text import is_blank
-from lakesmelt.functions.json_text import common_object_type, with_record
-from lakesmelt.functions.types import common_type, fold_case, map_children, storable
+from lakesmelt.functions.json_text import AS_RECORDS_ARE_PARSED, describe_objects, with_record
+from lakesmelt.functions.types import common_type, fold_case, is_nested, map_children, storable, type_sql
 from lakesmelt.session import requiring
 from lakesmelt.sources.files import (
     FILE_PATH_SQL,
@@ -18,37 +20,38 @@ from lakesmelt.sources.files import (
     Source,
     SourceRows,
     source_fields,
+    spelling_of,
     spread_oversized_files,
 )
 
-# Parsing accepts a key that stands twice, and finds a key only under its exact spelling.
-_AS_RECORDS_ARE_PARSED = {"spark.sql.variant.allowDuplicateKeys": True, "spark.sql.caseSensitive": True}
-
 
 def read_json(spark: SparkSession, source: Source, known: StructType) -> SourceRows:
     """Read every line under a schema found from all lines.
 
-    A line that isn't one complete object gives a record of nulls, with its text in
-    ``_corrupt_record``.
+    Plain values come as text, and nested ones with their text. A line that isn't one complete object
+    gives a record of nulls, with its text in ``_corrupt_record``.
     """
-    scan = source.scan(spark, "text", "_line string")
-    folder_columns = source_fields(scan.schema[1:])
-    lines = scan.selectExpr("_line", *map(quoted, folder_columns.names), FILE_PATH_SQL, FILE_SIZE_SQL)
+    lines = source.scan(spark, "text", "_line string").selectExpr("_line", FILE_PATH_SQL, FILE_SIZE_SQL)
     lines = spread_oversized_files(lines, source.sizes).where(~is_blank(F.col("_line")))
 
-    found = source_fields(infer_json_schema(lines, "_line"), excluding=folder_columns.names)
-    # Parsing as the wider type keeps 7 and 7.0 apart where their column is text.
+    rounding, long_wholes = _describe(lines, "_line")
+    found = source_fields(_lossless(rounding, long_wholes))
+    # Parsing as the wider type keeps a nested 7 and 7.0 apart where their field is text.
     spelled = common_type(found, common_type(fold_case(found), known))[: len(found)]
     schema = fold_case(spelled)
-    records = with_record(lines, "_line", storable(spelled), "_record")
-    records = records.withColumn("_record", F.expr(converted("_record", storable(spelled), storable(schema))))
+
+    as_texts = StructType([StructField(name, StringType()) for name in spelled.names])
+    # Spark cannot pick between names that differ only in case, so the fields are numbered.
+    numbered = StructType([StructField(f"f{place}", StringType()) for place in range(len(spelled))])
+    records = with_record(lines, "_line", as_texts, "_record").withColumn("_record", F.col("_record").cast(numbered))
     rows = records.selectExpr(
-        *(f"_record.{quoted(name)}" for name in schema.names),
-        *map(quoted, folder_columns.names),
+        *(column for field in storable(schema) for column in _columns_of(field, storable(spelled))),
         f"IF(_record IS NULL, _line, NULL) AS {CORRUPT_RECORD}",
         SOURCE_FILE,
     )
-    return SourceRows(rows, StructType([*schema, *folder_columns, StructField(CORRUPT_RECORD, StringType())]))
+    doubles = {field.name.lower() for field in fold_case(rounding) if field.dataType == DoubleType()}
+    with_corrupt = StructType([*schema, StructField(CORRUPT_RECORD, StringType())])
+    return SourceRows(rows, with_corrupt, beyond_double=frozenset(doubles & long_wholes))
 
 
 def infer_json_schema(lines: DataFrame, line: str) -> StructType:
@@ -57,8 +60,13 @@ def infer_json_schema(lines: DataFrame, line: str) -> StructType:
     Names compare exactly. Whole numbers are bigint, other numbers double, and fields with values
     of mixed kinds string. A field that is only ever null is ``NullType``.
     """
-    with requiring(lines.sparkSession, _AS_RECORDS_ARE_PARSED):
-        return _column_type(common_object_type(lines, line))
+    return _describe(lines, line)[0]
+
+
+def _describe(lines: DataFrame, line: str) -> tuple[StructType, Set[str]]:
+    with requiring(lines.sparkSession, AS_RECORDS_ARE_PARSED):
+        described, long_wholes = describe_objects(lines, line)
+    return _column_type(described), long_wholes
 
 
 def _column_type(described: DataType) -> DataType:
@@ -68,3 +76,25 @@ def _column_type(described: DataType) -> DataType:
         case VariantType():
             return StringType()
     return map_children(described, _column_type)
+
+
+def _lossless(data_type: DataType, long_wholes: Set[str], name: str = "") -> DataType:
+    """``data_type`` with text in place of each double, at any depth, that would have to round a whole number."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(own.name, _lossless(own.dataType, long_wholes, own.name)) for own in data_type])
+    if data_type == DoubleType() and name.lower() in long_wholes:
+        return StringType()
+    return map_children(data_type, lambda child: _lossless(child, long_wholes, name))
+
+
+def _columns_of(field: StructField, spelled: StructType) -> list[str]:
+    """SQL for ``field``, from whichever of its spellings a record has."""
+    texts = {f"_record.f{at}": own.dataType for at, own in enumerate(spelled) if own.name.lower() == field.name.lower()}
+    text = f"coalesce({', '.join(texts)})"
+    if not is_nested(field.dataType):
+        return [f"{text} AS {quoted(field.name)}"]
+    values = [
+        converted(f"from_json({own}, {literal(type_sql(own_type))})", own_type, field.dataType)
+        for own, own_type in texts.items()
+    ]
+    return [f"coalesce({', '.join(values)}) AS {quoted(field.name)}", f"{text} AS {quoted(spelling_of(field.name))}"]

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from lakesmelt.sources.csv_files import read_csv
 from lakesmelt.sources.delta_files import read_delta
 from lakesmelt.sources.files import Source, SourceRows
+from lakesmelt.sources.folder_columns import with_folder_columns
 from lakesmelt.sources.json_files import read_json
 from lakesmelt.sources.typed_files import read_typed
 
@@ -19,11 +20,16 @@ def read_source(spark: SparkSession, source: Source, known: StructType | None =
     """
     if source.paths == ():
         return SourceRows.empty(spark)
+    load = _read_files(spark, source, known or StructType())
+    return with_folder_columns(spark, source, load) if source.partitioned else load
+
+
+def _read_files(spark: SparkSession, source: Source, known: StructType) -> SourceRows:
     match source.format.lower():
         case "csv":
             return read_csv(spark, source)
         case "json":
-            return read_json(spark, source, known or StructType())
+            return read_json(spark, source, known)
         case "delta":
             return read_delta(spark, source)
     return read_typed(spark, source)

@@ -7,27 +7,28 @@ from functools import reduce
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NullType, StringType, StructField, StructType
 
 from lakesmelt.errors import SourceError
 from lakesmelt.functions.columns import SOURCE_FILE, quoted
-from lakesmelt.functions.conversions import select_as
-from lakesmelt.functions.types import common_type, fold_case, storable
-from lakesmelt.sources.files import FILE_PATH_SQL, MAX_NAMED_FILES, Source, SourceRows, source_fields
+from lakesmelt.functions.conversions import common_schema, converted
+from lakesmelt.functions.types import fields_by_name, fold_case, storable
+from lakesmelt.sources.files import FILE_PATH_SQL, Source, SourceRows, source_fields, spelling_of
+from lakesmelt.sources.footers import files_by_schema
 
-# Spark's error conditions for files that disagree on a type, and for a file without a footer.
-_SCHEMA_CLASH = "CANNOT_MERGE"
-_NO_FOOTER = "CANNOT_READ_FILE_FOOTER"
+# Spark's error conditions for files that disagree on a type, and for a file without a footer, such as an empty one.
+_SORTABLE_FAILURES = ("CANNOT_MERGE", "CANNOT_READ_FILE_FOOTER")
 
 
 def read_typed(spark: SparkSession, source: Source) -> SourceRows:
-    """Read the columns of all files together. Where files disagree on a type, the wider one is used."""
-    parts = _agreeing_parts(spark, source)
-    if len(parts) == 1:
-        return parts[0]
-    schema = reduce(common_type, (part.schema for part in parts))
-    common = StructType([*storable(schema), StructField(SOURCE_FILE, StringType())])
-    return SourceRows(reduce(DataFrame.union, (select_as(part.rows, common) for part in parts)), schema)
+    """Read the columns of all files together. Where files disagree on a type, one that holds all values is used.
+
+    That takes one scan, or one for each distinct schema if Spark cannot merge them.
+    """
+    try:
+        return _read_together(spark, source)
+    except (Py4JJavaError, PySparkException) as error:
+        raise SourceError(f"cannot read {source.folder} as {source.format!r}") from error
 
 
 def typed_rows(scan: DataFrame) -> SourceRows:
@@ -36,33 +37,32 @@ def typed_rows(scan: DataFrame) -> SourceRows:
     return SourceRows(scan.selectExpr(*map(quoted, schema.names), FILE_PATH_SQL), schema)
 
 
-def _agreeing_parts(spark: SparkSession, source: Source) -> list[SourceRows]:
-    """One scan if Spark can merge all schemas; else halve the files until it can.
-
-    Only footers are read for this. A type usually changes once, between older and newer names,
-    so that few halvings are needed.
-    """
-    if source.paths == ():
-        return [SourceRows.empty(spark)]
+def _read_together(spark: SparkSession, source: Source) -> SourceRows:
     try:
-        return [typed_rows(source.scan(spark, source.format, mergeSchema=True))]
+        return typed_rows(source.scan(spark, source.format, mergeSchema=True))
     except (Py4JJavaError, PySparkException) as error:
-        clash, no_footer = (condition in str(error) for condition in (_SCHEMA_CLASH, _NO_FOOTER))
-        if source.paths is None and (clash or no_footer):
-            groups = [_nonempty_files(spark, source)]
-        elif clash and len(source.paths) > 1:
-            middle = len(source.paths) // 2
-            groups = [source.paths[:middle], source.paths[middle:]]
-        else:
-            raise SourceError(f"cannot read {source.folder} as {source.format!r}") from error
-    return [part for group in groups for part in _agreeing_parts(spark, source.only(group))]
+        if not any(condition in str(error) for condition in _SORTABLE_FAILURES):
+            raise
+    parts = [typed_rows(source.only(paths).scan(spark, source.format)) for paths in files_by_schema(spark, source)]
+    if not parts:
+        return SourceRows.empty(spark)
+    schema = common_schema([(part.rows, part.schema) for part in parts])
+    wanted = fields_by_name(schema)
+    widened = {
+        name
+        for part in parts
+        for name, field in fields_by_name(part.schema).items()
+        if wanted[name].dataType not in (field.dataType, StringType())
+    }
+    return SourceRows(reduce(DataFrame.union, (_conformed(part, storable(schema), widened) for part in parts)), schema)
 
 
-def _nonempty_files(spark: SparkSession, source: Source) -> list[str]:
-    files = source.listing(spark).select("path").take(MAX_NAMED_FILES + 1)
-    if len(files) > MAX_NAMED_FILES:
-        raise SourceError(
-            f"the files of {source.folder} have no common schema and are too many to sort out in one load;"
-            " the streaming engine takes them in batches"
-        )
-    return sorted(file.path for file in files)
+def _conformed(part: SourceRows, schema: StructType, widened: set[str]) -> DataFrame:
+    """The part's rows under ``schema``. Widened columns also keep the text of each value in its own file's type."""
+    present, columns = fields_by_name(part.rows.schema), []
+    for name, field in fields_by_name(schema).items():
+        own = present.get(name, StructField(name, NullType()))
+        columns.append(f"{converted(quoted(own.name), own.dataType, field.dataType)} AS {quoted(field.name)}")
+        if name in widened:
+            columns.append(f"{converted(quoted(own.name), own.dataType, StringType())} AS {quoted(spelling_of(name))}")
+    return part.rows.selectExpr(*columns, SOURCE_FILE)

@@ -7,6 +7,11 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -47,6 +52,38 @@ def count_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names of the files and folders directly in ``folder`` that start with ``prefix``."""
+    file_system, pattern = _locate(spark, f"{literal_path(folder)}/{literal_path(prefix)}*")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
+
+
+def has_visible_file(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` has, at any depth, a file that a load would not skip by name. Stops at the first."""
+    file_system, location = _locate(spark, folder)
+    pending = [location]
+    while pending:
+        children = file_system.listStatusIterator(pending.pop())
+        while children.hasNext():
+            child = children.next()
+            if not child.getPath().getName().startswith(("_", ".")):
+                if child.isFile():
+                    return True
+                pending.append(child.getPath())
+    return False
+
+
+@contextmanager
+def kept_if(spark: SparkSession, folder: str, is_worth_keeping: Callable[[], bool]) -> Iterator[str]:
+    """Let a ``with`` block make the new ``folder``, and take it back afterwards unless it is worth keeping."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        raise FileExistsError(folder)
+    yield folder
+    if not is_worth_keeping():
+        file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small JSON document to a new file. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
@@ -65,3 +102,38 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+@dataclass(frozen=True)
+class Versions:
+    """A folder with the numbered versions of one JSON document. A version is there whole or not at all."""
+
+    spark: SparkSession
+    folder: str
+
+    def latest(self) -> Any:
+        """The last version that was added, or ``None``."""
+        count = self._count()
+        return read_json(self.spark, self._path(count)) if count else None
+
+    def add(self, document: Any) -> str:
+        """Save the next version, and return its path."""
+        draft, path = f"{self.folder}/.{uuid.uuid4().hex}", self._path(self._count() + 1)
+        write_json(self.spark, draft, document)
+        file_system, location = _locate(self.spark, draft)
+        if not file_system.rename(location, _locate(self.spark, path)[1]):
+            raise OSError(f"cannot write {path}")
+        return path
+
+    def _count(self) -> int:
+        """Found by bisection, so that a long history is never listed."""
+        limit = 1
+        while exists(self.spark, self._path(limit)):
+            limit *= 2
+        first_missing = bisect_left(
+            range(limit), True, lo=limit // 2 + 1, key=lambda number: not exists(self.spark, self._path(number))
+        )
+        return first_missing - 1
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:09d}.json"

@@ -13,27 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.config import KeyList
-from lakesmelt.functions.columns import ARRIVAL, RUN_ID
+from lakesmelt.functions.columns import ARRIVAL, MERGE, RUN_ID, quoted, resolve_keys
 from lakesmelt.operators.bronze import in_discovered_types
 from lakesmelt.operators.gold import Mart, merge_summaries, numeric_summary
-from lakesmelt.operators.silver import narrowed_to
+from lakesmelt.operators.silver import clean_strings, narrowed_to
 from lakesmelt.runs import Run
 from lakesmelt.streaming.queries import drain_in_batches, table_stream
 from lakesmelt.tables import TableName
-from lakesmelt.tables.bronze import bronze_schema
-from lakesmelt.tables.merge import append_new_tuples, upsert_silver
+from lakesmelt.tables.bronze import bronze_schema, restore_bronze
+from lakesmelt.tables.merge import append_new_tuples, distinct_keys, having_keys, upsert_silver
+from lakesmelt.tables.properties import read_properties, set_properties
 from lakesmelt.tables.publish import publish_gold
 from lakesmelt.tables.replace import forget_cached_files, recover_table
+from lakesmelt.tables.sliced import SlicedTable
+
+# Properties of a Gold table: the Silver table that it was computed from, and the last merge that it covers.
+_SILVER_ORIGIN = "lakesmelt.silver"
+_SILVER_MERGE = "lakesmelt.merge"
 
 
 def stream_bronze(spark: SparkSession, table: TableName) -> DataFrame:
     """The rows of a Bronze table as they are loaded, in the types discovered when the stream starts."""
+    restore_bronze(spark, table)
     return in_discovered_types(table_stream(spark, table), bronze_schema(spark, table))
 
 
 def feed_silver(bronze: DataFrame, silver: TableName, checkpoint: str) -> None:
     """Append each cleaned business tuple to a keyless Silver table the first time it is seen."""
-    drain_in_batches(bronze, checkpoint, lambda batch, number: _append(batch, number, silver))
+    drain_in_batches(bronze, checkpoint, lambda batch, number: append_new_tuples(batch, silver, start_over=number == 0))
     forget_cached_files(bronze.sparkSession, silver)
 
 
@@ -41,8 +48,15 @@ def maintain_summary(bronze: DataFrame, silver: TableName, gold: TableName, chec
     """Feed a keyless Silver table, and add only each batch's new tuples to the generic Gold row."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        _append(batch, number, silver)
-        publish_gold(batch.sparkSession.table(silver.sql), gold, run, lambda rows: _caught_up(rows, gold, number))
+        table = append_new_tuples(batch, silver, start_over=number == 0)
+        covered = _covered_merge(gold, table)
+
+        def caught_up(rows: DataFrame) -> DataFrame:
+            # The partition column spares opening older files; compaction can move older rows past it.
+            newer = rows.where((F.col(MERGE) > covered) & (F.col(ARRIVAL) > covered))
+            return merge_summaries(table.spark.table(gold.sql).drop(RUN_ID).union(numeric_summary(newer)))
+
+        _publish(table, gold, run, numeric_summary if covered is None else caught_up)
 
     drain_in_batches(bronze, checkpoint, handle)
     forget_cached_files(bronze.sparkSession, silver, gold)
@@ -57,6 +71,7 @@ def maintain_mart(
     *,
     keys: KeyList,
     mart: Mart,
+    mart_groups: KeyList = (),
     mart_columns: KeyList = (),
 ) -> None:
     """Keep a keyed Silver table, and any mart over it, current while corrections arrive.
@@ -65,38 +80,46 @@ def maintain_mart(
     undo. So each batch is merged into Silver, and the mart is computed from the merged table. Both
     steps give the same tables when a batch is repeated.
 
+    If the mart groups by some of Silver's columns and keeps their names, list them in ``mart_groups``.
+    Only the groups that a batch adds a row to, or takes one from, are then computed again.
+
     If Silver serves only this mart, name the columns that it reads in ``mart_columns``. Columns
     that cannot affect them are then neither read nor stored.
     """
     if mart_columns:
         bronze = narrowed_to(bronze, keys, mart_columns)
+    key_columns, groups = resolve_keys(bronze.schema, keys), resolve_keys(bronze.schema, mart_groups)
 
     def handle(batch: DataFrame, number: int) -> None:
-        upsert_silver(batch, silver, keys, start_over=number == 0)
-        publish_gold(batch.sparkSession.table(silver.sql), gold, run, mart)
+        spark, affected = batch.sparkSession, None
+        before = SlicedTable.open(spark, silver) if groups and number else None
+        is_current = before and _covered_merge(gold, before) == before.last_merge
+        if is_current and set(batch.dtypes) <= set(before.read().dtypes):
+            affected = _affected_groups(before.read(), clean_strings(batch), key_columns, groups)
+        table = upsert_silver(batch, silver, key_columns, start_over=number == 0)
+
+        def amended(rows: DataFrame) -> DataFrame:
+            unchanged = having_keys(spark.table(gold.sql).drop(RUN_ID), groups, affected, "anti")
+            return unchanged.union(mart(having_keys(rows, groups, affected)))
+
+        _publish(table, gold, run, mart if affected is None else amended)
 
     drain_in_batches(bronze, checkpoint, handle)
     forget_cached_files(bronze.sparkSession, silver, gold)
 
 
-def _append(batch: DataFrame, number: int, silver: TableName) -> None:
-    append_new_tuples(_stamped(batch, number), silver, start_over=number == 0)
+def _affected_groups(stored: DataFrame, batch: DataFrame, keys: list[str], groups: list[str]) -> DataFrame:
+    """The groups of the batch's rows, and of the stored rows that they may replace."""
+    rivals = having_keys(stored, keys, distinct_keys(batch, keys))
+    return distinct_keys(rivals.select(*map(quoted, groups)).union(batch.select(*map(quoted, groups))), groups)
 
 
-def _stamped(rows: DataFrame, number: int) -> DataFrame:
-    return rows.withColumn(ARRIVAL, F.lit(number).cast("bigint"))
+def _covered_merge(gold: TableName, silver: SlicedTable) -> int | None:
+    """The last merge of ``silver`` that ``gold`` covers; ``None`` if it is not known to stem from this table."""
+    properties = read_properties(silver.spark, gold) if recover_table(silver.spark, gold) else {}
+    return int(properties[_SILVER_MERGE]) if properties.get(_SILVER_ORIGIN) == silver.origin else None
 
 
-def _caught_up(silver: DataFrame, gold: TableName, number: int) -> DataFrame:
-    """The summary of ``silver`` after batch ``number``, built on the stored one where that is possible.
-
-    The stored row names the last batch that it covers, so a repeated batch is not counted again.
-    """
-    spark, whole = silver.sparkSession, _stamped(numeric_summary(silver), number)
-    if number == 0 or not recover_table(spark, gold):
-        return whole
-    stored = spark.table(gold.sql).drop(RUN_ID)
-    if stored.dtypes != whole.dtypes:
-        return whole
-    newer = silver.where(F.col(ARRIVAL) > stored.first()[ARRIVAL])
-    return _stamped(merge_summaries(stored.drop(ARRIVAL).union(numeric_summary(newer))), number)
+def _publish(silver: SlicedTable, gold: TableName, run: Run, mart: Mart) -> None:
+    publish_gold(silver.read(), gold, run, mart)
+    set_properties(silver.spark, gold, {_SILVER_ORIGIN: silver.origin, _SILVER_MERGE: str(silver.last_merge)})

@@ -1,39 +1,73 @@
-"""Finding the files of a source that no earlier run has read."""
+"""Finding the files of a source that no earlier run has read.
+
+The checkpoint has a table of all files met so far. What a listing has beyond it is added, as one Parquet
+file of names for each batch, and a stream over that table hands the batches out. So the source is not
+listed again, and the stream remembers one entry for each batch, not for each file.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lakesmelt import storage
 from lakesmelt.functions.paths import is_unsplittable
-from lakesmelt.sources.files import FileSizes, Source, listing_in_bulk
+from lakesmelt.session import unique_name
+from lakesmelt.sources.files import FILE_SIZE, FileSizes, Source, listing_in_bulk
 from lakesmelt.streaming.queries import drain_in_batches, file_stream
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_KNOWN_FILES = f"path string, {FILE_SIZE} bigint, listing string"
+
+_log = logging.getLogger(__name__)
 
 
 def for_each_new_batch(
     spark: SparkSession, source: Source, checkpoint: str, max_files: int, load: Callable[[Source, str], None]
-) -> None:
+) -> int:
     """Call ``load`` with each batch of at most ``max_files`` new files, and the batch's name.
 
     A batch that is repeated after a stop has the same name. No other batch has, under any checkpoint.
+    Returns the number of files that were listed before a stop, and are gone by now.
 
     The stream carries file names only, and leaves the reading to ``load``. A stream of records
     would need their schema before it starts; this way each batch can bring new columns without a
     restart, and only new files are ever opened.
     """
-    options = {"recursiveFileLookup": True, "pathGlobFilter": source.name_glob, "maxFilesPerTrigger": max_files}
+    known_files, listing, missing = f"{checkpoint}/files", unique_name("listing"), 0
 
     def handle(batch: DataFrame, number: int) -> None:
-        files = batch.coalesce(spark.sparkContext.defaultParallelism).collect()
-        sizes = FileSizes.combined(FileSizes(size, size, size if whole else 0) for _, size, whole in files)
+        nonlocal missing
+        listed = files = batch.withColumn("whole", is_unsplittable(F.col("path"))).collect()
+        if not listed:
+            return
+        if listed[0].listing != listing:
+            present = {file.path for file in source.inventory.join(batch, "path", "semi").collect()}
+            files = [file for file in listed if file.path in present]
+            missing += len(listed) - len(files)
+        sizes = FileSizes.combined(FileSizes(size, size if whole else 0) for _, size, _, whole in files)
         stream_id = storage.read_json(spark, f"{checkpoint}/metadata")["id"].replace("-", "")
         load(replace(source.only(sorted(file.path for file in files)), sizes=sizes), f"{stream_id}_{number:09d}")
 
     with listing_in_bulk(spark):
-        listing = file_stream(spark, source.folder, "binaryFile", _FILE_SCHEMA, **options)
-        drain_in_batches(listing.select("path", "length", is_unsplittable(listing["path"])), checkpoint, handle)
+        _add_new_files(source.inventory, known_files, listing, max_files)
+        if storage.exists(spark, known_files):
+            one_by_one = {"recursiveFileLookup": True, "maxFilesPerTrigger": 1}
+            drain_in_batches(file_stream(spark, known_files, "parquet", _KNOWN_FILES, **one_by_one), checkpoint, handle)
+    if missing:
+        _log.warning("%d files left %s between being listed and being loaded", missing, source.folder)
+    return missing
+
+
+def _add_new_files(inventory: DataFrame, known_files: str, listing: str, max_files: int) -> None:
+    spark, added = inventory.sparkSession, Observation()
+    new = inventory.select("path", FILE_SIZE, F.lit(listing).alias("listing"))
+    if storage.exists(spark, known_files):
+        known = spark.read.load(storage.literal_path(known_files), "parquet", _KNOWN_FILES, recursiveFileLookup=True)
+        new = new.join(known, "path", "anti")
+    with storage.kept_if(spark, f"{known_files}/{listing}", lambda: added.get["files"] > 0) as folder:
+        counted = new.hint("rebalance").observe(added, F.count("*").alias("files"))
+        counted.write.option("maxRecordsPerFile", max_files).parquet(folder)

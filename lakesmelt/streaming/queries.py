@@ -24,8 +24,8 @@ def file_stream(spark: SparkSession, folder: str, as_format: str, schema: Struct
 
 
 def table_stream(spark: SparkSession, table: TableName) -> DataFrame:
-    """Stream the files of a table. One that a repeated load has replaced meanwhile is passed over."""
-    return spark.readStream.options(maxFileAge=_ANY_AGE, ignoreMissingFiles=True).table(table.sql)
+    """Stream the files of a table. One that vanishes while its batch is read fails that batch."""
+    return spark.readStream.options(maxFileAge=_ANY_AGE).table(table.sql)
 
 
 def drain_in_batches(

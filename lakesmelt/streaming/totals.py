@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lakesmelt.operators.inventory import extension_totals
-from lakesmelt.session import preferring
+from lakesmelt.session import checkpointed, preferring
 from lakesmelt.streaming.queries import drain_in_batches
 from lakesmelt.tables import TableName
-from lakesmelt.tables.replace import forget_cached_files, replace_table
+from lakesmelt.tables.merge import upsert
+from lakesmelt.tables.replace import forget_cached_files
 
 # The totals never expire, so they are kept on disk and only their changes are checkpointed.
 _STATE_SETTINGS = {
@@ -22,9 +23,14 @@ _STATE_SETTINGS = {
 def maintain_folder_totals(arrivals: DataFrame, table: TableName, checkpoint: str) -> None:
     """Keep files and bytes per folder and extension current from a stream of inventory rows.
 
-    The state and the table have one row per folder and extension, however many files arrive.
+    The state and the table have one row per folder and extension, however many files arrive. Each batch
+    passes on only the totals that it changed, and they replace the stored ones, which count fewer files.
     """
     spark, totals = arrivals.sparkSession, extension_totals(arrivals)
+
+    def store(changed: DataFrame, number: int) -> None:
+        upsert(checkpointed(changed), table, ["folder", "extension"], start_over=number == 0)
+
     with preferring(spark, _STATE_SETTINGS):
-        drain_in_batches(totals, checkpoint, lambda result, _number: replace_table(result, table), "complete")
+        drain_in_batches(totals, checkpoint, store, "update")
     forget_cached_files(spark, table)

@@ -1,6 +1,8 @@
 """The Bronze table: one partition per load, under a schema that grows with the source's.
 
-Appending never touches earlier rows, and repeating a load replaces exactly its own.
+Appending never touches earlier rows, and repeating a load replaces exactly its own. Every schema and
+every finished load is also noted beside the data, so that a catalog that lacks the table, as that of a
+new process may, can be told of it again.
 """
 
 from __future__ import annotations
@@ -12,35 +14,43 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from lakesmelt import storage
 from lakesmelt.errors import SchemaError
-from lakesmelt.functions.columns import BOOKKEEPING, LINEAGE, LOAD_ID, RESCUED, literal
+from lakesmelt.functions.columns import BOOKKEEPING, LINEAGE, LOAD_ID, RESCUED, SPELLED, literal
 from lakesmelt.functions.conversions import select_as
 from lakesmelt.functions.types import columns_sql, fields_by_name
 from lakesmelt.operators.bronze import BronzeSchema, in_discovered_types
 from lakesmelt.session import unique_name
 from lakesmelt.tables.names import TableName, schema_folder
+from lakesmelt.tables.partitions import add_partitions, list_partitions
 from lakesmelt.tables.properties import properties_sql, read_properties, set_properties
-from lakesmelt.tables.replace import promote, recover_table, staging_name
+from lakesmelt.tables.replace import promote, recover_table, rename_table, staging_name
 
 # Table properties: the folder of the table's files, and the columns that outgrew their stored type.
 _FOLDER_PROPERTY = "lakesmelt.folder"
 _DRIFT_PROPERTY = "lakesmelt.drifted"
+# Beside the data: the versions of the schema, and in each generation a file for each finished load.
+_SCHEMAS_FOLDER = "_schemas"
+_LOADS_FOLDER = "_loads"
 
 
 class BronzeTable:
     """Appends loads to a Bronze table and evolves its schema."""
 
-    def __init__(self, spark: SparkSession, name: TableName, folder: str, schema: BronzeSchema | None) -> None:
+    def __init__(
+        self, spark: SparkSession, name: TableName, folder: str, schema: BronzeSchema | None, is_draft: bool = False
+    ) -> None:
         self.spark = spark
         self.name = name
         self.schema = schema or BronzeSchema()
         self._folder = folder
         self._in_catalog = schema is not None
+        self._is_draft = is_draft
 
     @classmethod
     def open(cls, spark: SparkSession, name: TableName) -> BronzeTable:
         """Continue the table ``name``, or begin it if there is none."""
-        if not recover_table(spark, name):
+        if not restore_bronze(spark, name):
             return cls(spark, name, _new_folder(spark, name), None)
         properties = read_properties(spark, name)
         if _FOLDER_PROPERTY not in properties:
@@ -55,10 +65,11 @@ class BronzeTable:
         The files of the table that it replaces stay in storage, so that a mistaken refresh can be
         undone; deleting them is left to the storage's retention rules.
         """
-        draft = cls(spark, name.with_suffix(unique_name("__refresh")), _new_folder(spark, name), None)
+        draft = cls(spark, name.with_suffix(unique_name("__refresh")), _new_folder(spark, name), None, is_draft=True)
         try:
             yield draft
-            draft._declare_as(name, draft.schema)
+            _save_schema(spark, draft._folder, draft.schema)
+            _declare(spark, name, draft._folder, draft.schema, draft.load_ids())
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {draft.name.sql}")
 
@@ -69,8 +80,11 @@ class BronzeTable:
 
     def load_ids(self) -> list[str]:
         """The finished loads, according to the catalog."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name.sql}").collect() if self._in_catalog else []
-        return [partition.removeprefix(f"{LOAD_ID}=") for (partition,) in partitions]
+        return [load_id for (load_id,) in list_partitions(self.spark, self.name)] if self._in_catalog else []
+
+    def read_all(self) -> DataFrame | None:
+        """All rows in their discovered types, if the table exists yet."""
+        return in_discovered_types(self.spark.table(self.name.sql), self.schema) if self._in_catalog else None
 
     def read(self, load_ids: Collection[str]) -> DataFrame:
         """The rows of some loads, in their discovered types. The files of other loads aren't even listed."""
@@ -79,13 +93,15 @@ class BronzeTable:
 
     def declare(self, schema: BronzeSchema) -> None:
         """Make the catalog show the table with ``schema``. No data file is touched."""
+        if not self._is_draft and (schema != self.schema or not self._in_catalog):
+            _save_schema(self.spark, self._folder, schema)
         if not self._in_catalog:
-            self._create(self.name, schema)
+            _create(self.spark, self.name, self._folder, schema)
         elif schema.stored[: len(self.schema.stored)] != self.schema.stored:
             # The catalog cannot add a nested field in place.
-            self._declare_as(self.name, schema)
+            _declare(self.spark, self.name, self._folder, schema, self.load_ids())
         elif schema != self.schema:
-            set_properties(self.spark, self.name, self._properties(schema))
+            set_properties(self.spark, self.name, _properties(self._folder, schema))
             added = StructType([col for col in schema.table_schema if col.name not in self.schema.table_schema.names])
             if added:
                 self.spark.sql(f"ALTER TABLE {self.name.sql} ADD COLUMNS ({columns_sql(added)})")
@@ -98,24 +114,23 @@ class BronzeTable:
             f"INSERT OVERWRITE {self.name.sql} PARTITION ({LOAD_ID} = {literal(load_id)}) SELECT * FROM {{rows}}",
             rows=select_as(rows, columns),
         )
+        finished = f"{self._folder}/{_LOADS_FOLDER}/{load_id}"
+        if not storage.exists(self.spark, finished):
+            storage.write_json(self.spark, finished, {})
 
-    def _declare_as(self, name: TableName, schema: BronzeSchema) -> None:
-        """Replace ``name`` by a table over the same finished loads."""
-        staged = staging_name(name)
-        self._create(staged, schema)
-        partitions = [f"PARTITION ({LOAD_ID} = {literal(load_id)})" for load_id in self.load_ids()]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {staged.sql} ADD {' '.join(partitions)}")
-        promote(self.spark, staged, name)
-
-    def _create(self, name: TableName, schema: BronzeSchema) -> None:
-        self.spark.sql(
-            f"CREATE TABLE {name.sql} ({columns_sql(schema.table_schema)}, {LOAD_ID} string) USING parquet"
-            f" PARTITIONED BY ({LOAD_ID}) LOCATION {literal(self._folder)} {properties_sql(self._properties(schema))}"
-        )
 
-    def _properties(self, schema: BronzeSchema) -> dict[str, str]:
-        return {_FOLDER_PROPERTY: self._folder, _DRIFT_PROPERTY: schema.drifted.json()}
+def restore_bronze(spark: SparkSession, name: TableName) -> bool:
+    """Tell whether the Bronze table exists, after registering it again if only its storage knows it."""
+    if recover_table(spark, name):
+        return True
+    root = _root(spark, name)
+    saved = storage.Versions(spark, f"{root}/{_SCHEMAS_FOLDER}").latest()
+    if saved is not None:
+        folder = f"{root}/{saved['generation']}"
+        types = (StructType.fromJson(saved[kind]) for kind in ("stored", "discovered"))
+        load_ids = storage.names_in(spark, f"{folder}/{_LOADS_FOLDER}")
+        _declare(spark, name, folder, BronzeSchema(*types, tuple(saved["text_columns"])), load_ids)
+    return saved is not None
 
 
 def bronze_schema(spark: SparkSession, name: TableName) -> BronzeSchema:
@@ -125,6 +140,7 @@ def bronze_schema(spark: SparkSession, name: TableName) -> BronzeSchema:
 
 def read_bronze(spark: SparkSession, name: TableName) -> DataFrame:
     """All of Bronze in its discovered types, with rescued values back in their columns."""
+    restore_bronze(spark, name)
     return in_discovered_types(spark.table(name.sql), bronze_schema(spark, name))
 
 
@@ -133,13 +149,44 @@ def discovered_schema(spark: SparkSession, name: TableName) -> StructType:
     return StructType([column for column in spark.table(name.sql).schema if column.name not in BOOKKEEPING])
 
 
+def _root(spark: SparkSession, name: TableName) -> str:
+    return f"{schema_folder(spark, name)}/{name.name.lower()}"
+
+
 def _new_folder(spark: SparkSession, name: TableName) -> str:
-    return f"{schema_folder(spark, name)}/{name.name.lower()}/{unique_name('generation')}"
+    return f"{_root(spark, name)}/{unique_name('generation')}"
+
+
+def _save_schema(spark: SparkSession, folder: str, schema: BronzeSchema) -> None:
+    root, _, generation = folder.rpartition("/")
+    types = {"stored": schema.stored.jsonValue(), "discovered": schema.discovered.jsonValue()}
+    versions = storage.Versions(spark, f"{root}/{_SCHEMAS_FOLDER}")
+    versions.add({"generation": generation, **types, "text_columns": schema.text_columns})
+
+
+def _declare(spark: SparkSession, name: TableName, folder: str, schema: BronzeSchema, load_ids: list[str]) -> None:
+    """Let a table over these loads take the place of ``name``."""
+    building, staged = name.with_suffix(unique_name("__building")), staging_name(name)
+    _create(spark, building, folder, schema)
+    add_partitions(spark, building, [LOAD_ID], [(load_id,) for load_id in load_ids])
+    rename_table(spark, building, staged)
+    promote(spark, staged, name)
+
+
+def _create(spark: SparkSession, name: TableName, folder: str, schema: BronzeSchema) -> None:
+    spark.sql(
+        f"CREATE TABLE {name.sql} ({columns_sql(schema.table_schema)}, {LOAD_ID} string) USING parquet"
+        f" PARTITIONED BY ({LOAD_ID}) LOCATION {literal(folder)} {properties_sql(_properties(folder, schema))}"
+    )
+
+
+def _properties(folder: str, schema: BronzeSchema) -> dict[str, str]:
+    return {_FOLDER_PROPERTY: folder, _DRIFT_PROPERTY: schema.drifted.json()}
 
 
 def _schema_of(columns: StructType, properties: Mapping[str, str]) -> BronzeSchema:
-    own = (*LINEAGE, LOAD_ID, RESCUED)
+    own = (*LINEAGE, LOAD_ID, RESCUED, SPELLED)
     stored = StructType([StructField(column.name, column.dataType) for column in columns if column.name not in own])
     drifted = fields_by_name(StructType.fromJson(json.loads(properties.get(_DRIFT_PROPERTY, StructType().json()))))
     discovered = StructType([drifted.get(column.name.lower(), column) for column in stored])
-    return BronzeSchema(stored, discovered, RESCUED in columns.names)
+    return BronzeSchema(stored, discovered, tuple(sorted({RESCUED, SPELLED}.intersection(columns.names))))

@@ -1,104 +1,128 @@
 """Merging new Bronze loads into a Silver table, instead of rebuilding it from all history.
 
 Either merge gives the rows of a rebuild from all loads, in whatever order and however often these
-arrive. The table is bucketed by what identifies a row, so that only the load is shuffled: each
-task matches one stored bucket with its share of the load. The load is reduced first, so that a row
-with very many copies or versions cannot swamp its bucket.
+arrive. Of the stored rows, only the columns that identify them are read, and streamed past those of the
+load. New rows become new partitions, and a stored partition is rewritten only if it may lose a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakesmelt import storage
 from lakesmelt.config import KeyList
 from lakesmelt.errors import SchemaError
-from lakesmelt.functions.columns import DIGEST, KEY_COMPLETE, quoted, resolve_keys
-from lakesmelt.functions.conversions import select_as
-from lakesmelt.functions.types import common_type
+from lakesmelt.functions.columns import (
+    ARRIVAL,
+    DIGEST,
+    INGEST_TS,
+    KEY_COMPLETE,
+    MERGE,
+    SLICE,
+    SOURCE_FILE,
+    quoted,
+    resolve_keys,
+)
+from lakesmelt.functions.conversions import canonical, common_schema, select_as
+from lakesmelt.functions.types import fold_case
+from lakesmelt.operators import skew
 from lakesmelt.operators.silver import clean_strings, flag_complete_keys, latest_per_key, with_digest
-from lakesmelt.session import is_single_machine
+from lakesmelt.session import checkpointed, materialize
 from lakesmelt.tables.names import TableName
-from lakesmelt.tables.replace import recover_table, replace_table
+from lakesmelt.tables.sliced import SlicedTable
 
-# A table is split into twice as many buckets whenever they have grown beyond this size.
-MAX_BUCKET_BYTES = 512 * 1024**2
+_KEY = "_merge_key"
 
 
-def upsert_silver(load: DataFrame, silver: TableName, keys: KeyList, *, start_over: bool = False) -> None:
+def upsert_silver(load: DataFrame, silver: TableName, keys: KeyList, *, start_over: bool = False) -> SlicedTable:
     """Insert the load's new keys into a keyed Silver table, and replace stored rows by greater versions.
 
-    ``start_over`` makes this load the first, whatever the table holds. Parquet files cannot be
-    changed in place, so the merged table replaces the stored one as a whole.
+    ``start_over`` makes this load the first, whatever the table holds.
     """
-    spark = load.sparkSession
     key_columns = resolve_keys(load.schema, keys)
     if not key_columns:
         raise SchemaError("an upsert needs key columns; without keys, use append_new_tuples")
-    merging = not start_over and recover_table(spark, silver)
-    buckets = _bucket_counts(spark, silver)[1] if merging else _fewest_buckets(spark)
+    return upsert(flag_complete_keys(clean_strings(load), key_columns), silver, key_columns, start_over=start_over)
 
-    rows = _latest_in_buckets(clean_strings(load), key_columns, buckets)
-    if merging:
-        stored = spark.table(silver.sql).drop(KEY_COMPLETE)
-        schema = common_type(stored.schema, rows.schema)
-        key_columns = resolve_keys(schema, key_columns)
-        rows = latest_per_key(select_as(stored, schema).union(select_as(rows, schema)), key_columns)
-    replace_table(flag_complete_keys(rows, key_columns), silver, buckets=buckets, bucket_by=key_columns)
 
+def upsert(rows: DataFrame, name: TableName, keys: Sequence[str], *, start_over: bool = False) -> SlicedTable:
+    """Keep for each key the greatest of its stored row and its ``rows``, as ``latest_per_key`` ranks them."""
+    table, rows = _prepared(rows, name, start_over)
+    keys = resolve_keys(rows.schema, keys)
+    if table is None:
+        return SlicedTable.create(latest_per_key(rows, keys), name, keys)
 
-def append_new_tuples(load: DataFrame, silver: TableName, *, start_over: bool = False) -> None:
+    key = _key_of(rows, keys)
+    age = F.struct(*([column for column in (INGEST_TS, SOURCE_FILE) if column in rows.columns] or [F.lit(0)]))
+    newest = _hashed(rows.groupBy(key).agg(F.max(age).alias("_newest")))
+    stored = table.read().select(key, age.alias("_age"), MERGE, SLICE)
+    met = checkpointed(stored.join(newest, _KEY).selectExpr(_KEY, MERGE, SLICE, "_age <= _newest AS contested"))
+    partitions = met.groupBy(MERGE, SLICE).agg(F.bool_or("contested")).collect()
+    contested = [(str(merge), str(own)) for merge, own, may_lose in partitions if may_lose]
+
+    merged = latest_per_key(table.read(contested).drop(MERGE, SLICE).union(rows), keys)
+    if len(contested) < len(partitions):
+        merged = having_keys(merged, keys, met.where(~table.holds(contested)), "anti")
+    table.merge(merged, keys, contested)
+    return table
+
+
+def append_new_tuples(load: DataFrame, silver: TableName, *, start_over: bool = False) -> SlicedTable:
     """Append those cleaned business tuples of the load that a keyless Silver table doesn't have yet.
 
-    ``start_over`` makes this load the first, whatever the table holds. Of the stored rows only
-    ``_digest`` is read. They are rewritten only when the table outgrows its columns or its buckets.
+    ``start_over`` makes this load the first, whatever the table holds. Tuples are compared by their
+    ``_digest``, and ``_arrival`` is the number of the merge that brought each.
+    """
+    table, rows = _prepared(clean_strings(load), silver, start_over, DIGEST, ARRIVAL)
+    tuples = latest_per_key(with_digest(rows), [DIGEST])
+    if table is None:
+        return SlicedTable.create(tuples.withColumn(ARRIVAL, F.lit(0).cast("bigint")), silver, ())
+
+    tuples = checkpointed(tuples)
+    known = table.read().select(DIGEST).join(_hashed(tuples.select(DIGEST)), DIGEST, "semi")
+    new = tuples.join(known.hint("shuffle_hash"), DIGEST, "anti")
+    table.merge(new.withColumn(ARRIVAL, F.lit(table.next_merge()).cast("bigint")), ())
+    return table
+
+
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values that ``rows`` have in ``keys``, computed now, for ``having_keys``."""
+    return _hashed(rows.select(_key_of(rows, keys)).distinct())
+
+
+def having_keys(rows: DataFrame, keys: Sequence[str], values: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows that have one of the ``distinct_keys`` in ``values``, nulls being equal; with ``anti``, the others."""
+    return rows.select("*", _key_of(rows, keys)).join(values, _KEY, how).drop(_KEY)
+
+
+def _key_of(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """All of ``keys`` as one value, which a join finds equal also where they are null."""
+    fields = (f"{canonical(quoted(key), rows.schema[key].dataType)} AS k{place}" for place, key in enumerate(keys))
+    return F.expr(f"struct({', '.join(fields)})").alias(_KEY)
+
+
+def _hashed(keys: DataFrame) -> DataFrame:
+    """Distinct ``keys``, as the side of a join that the other is streamed past. They are broadcast if they are few."""
+    measured = materialize(keys)
+    return measured.rows.hint("broadcast" if measured.size_bytes <= skew.MAX_LOOKUP_BYTES else "shuffle_hash")
+
+
+def _prepared(rows: DataFrame, name: TableName, start_over: bool, *added: str) -> tuple[SlicedTable | None, DataFrame]:
+    """The table, and ``rows`` in its columns less those that a merge has ``added``.
+
+    If there is no table to build on, because it was not written by merges or has outgrown its columns,
+    the result is ``None`` and all rows of both.
     """
-    spark, cleaned = load.sparkSession, clean_strings(load)
-    if start_over or not recover_table(spark, silver):
-        _replace_tuples(cleaned, silver, _fewest_buckets(spark))
-        return
-    schema, buckets = _make_room(spark, silver, cleaned.schema)
-    stored = spark.table(silver.sql)
-    tuples = _latest_in_buckets(with_digest(select_as(cleaned, schema)), [DIGEST], buckets)
-    new = tuples.join(stored.select(DIGEST).hint("merge"), DIGEST, "anti")
-    new.select(*map(quoted, stored.columns)).write.insertInto(silver.sql)
-
-
-def _make_room(spark: SparkSession, silver: TableName, incoming: StructType) -> tuple[StructType, int]:
-    """Give a keyless table the columns and buckets that it needs now, and return both."""
-    stored = spark.table(silver.sql)
-    schema = common_type(stored.drop(DIGEST).schema, incoming)
-    present, needed = _bucket_counts(spark, silver)
-    if DIGEST not in stored.columns or schema != stored.drop(DIGEST).schema or present != needed:
-        _replace_tuples(select_as(stored, schema), silver, needed)
-    return schema, needed
-
-
-def _replace_tuples(rows: DataFrame, silver: TableName, buckets: int) -> None:
-    tuples = _latest_in_buckets(with_digest(rows), [DIGEST], buckets)
-    replace_table(tuples, silver, buckets=buckets, bucket_by=[DIGEST])
-
-
-def _latest_in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return latest_per_key(rows, keys).repartition(buckets, *map(quoted, keys))
-
-
-def _fewest_buckets(spark: SparkSession) -> int:
-    """One bucket per core. A cluster may still be growing, so there it is at least one per shuffle partition."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _bucket_counts(spark: SparkSession, table: TableName) -> tuple[int, int]:
-    """The buckets that the table has, and those that its size calls for, as far as Spark allows."""
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table.sql}").collect()}
-    present = int(details.get("Num Buckets", 0))
-    size = storage.count_bytes(spark, details["Location"])
-    limit = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    needed = present or _fewest_buckets(spark)
-    while size > needed * MAX_BUCKET_BYTES and 2 * needed <= limit:
-        needed *= 2
-    return present, needed
+    spark = rows.sparkSession
+    table = None if start_over else SlicedTable.open(spark, name)
+    if table is None and (start_over or not spark.catalog.tableExists(name.sql)):
+        return None, rows
+    stored = spark.table(name.sql).drop(MERGE, SLICE, *added)
+    fields = common_schema([(side, fold_case(side.schema)) for side in (stored, rows)])
+    schema = StructType(sorted(fields, key=lambda field: field.name == KEY_COMPLETE))
+    if table is None or schema != fold_case(stored.schema):
+        return None, select_as(stored, schema).union(select_as(rows, schema))
+    return table, select_as(rows, schema)

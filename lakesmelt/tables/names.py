@@ -71,3 +71,9 @@ def layer_tables(spark: SparkSession, catalog: str, schema_prefix: str, table_na
 def schema_folder(spark: SparkSession, table: TableName) -> str:
     """The folder of the schema that ``table`` belongs to."""
     return spark.catalog.getDatabase(table.schema_sql).locationUri.rstrip("/")
+
+
+def table_folder(spark: SparkSession, table: TableName) -> str:
+    """The folder of a table that the catalog has."""
+    details = spark.sql(f"DESCRIBE EXTENDED {table.sql}").collect()
+    return {row.col_name: row.data_type for row in details}["Location"]

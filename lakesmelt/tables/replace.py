@@ -9,37 +9,41 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesmelt import storage
-from lakesmelt.errors import ConfigError
 from lakesmelt.functions.columns import literal, quoted
 from lakesmelt.tables.names import TableName, schema_folder
 
 _STAGED = "__staged_"
+_VERSION = "__version_"
 
 
-def replace_table(rows: DataFrame, table: TableName, *, buckets: int = 0, bucket_by: Sequence[str] = ()) -> None:
+def replace_table(rows: DataFrame, table: TableName) -> None:
     """Replace the rows and the schema of ``table``, which ``rows`` may itself read.
 
     The new version is written in full under another name first. Readers keep the old version
     meanwhile, and a failed write leaves it in place.
+
+    The catalog removes the old version if it manages it. Files that it doesn't own, such as those of an
+    earlier process, are never touched: from then on each version gets a folder of its own beside them.
     """
-    staged = staging_name(table)
-    writer = rows.write.format("parquet")
-    if bucket_by:
-        writer = writer.bucketBy(buckets, *bucket_by)
+    promote(rows.sparkSession, stage_table(rows, table), table)
+
+
+def stage_table(rows: DataFrame, table: TableName, partition_by: Sequence[str] = ()) -> TableName:
+    """Write the next version of ``table``, and return the name under which it waits to be promoted."""
+    spark, staged = rows.sparkSession, staging_name(table)
+    writer = rows.write.format("parquet").partitionBy(list(partition_by))
+    managed = spark.catalog.tableExists(table.sql) and spark.catalog.getTable(table.sql).tableType == "MANAGED"
+    if not managed and storage.exists(spark, stored_folder(spark, table)):
+        writer = writer.option("path", f"{schema_folder(spark, table)}/{table.name.lower()}{_VERSION}{time.time_ns()}")
     writer.saveAsTable(staged.sql)
-    promote(rows.sparkSession, staged, table)
+    return staged
 
 
-def require_replaceable(spark: SparkSession, table: TableName) -> None:
-    """Refuse to go on if files that the catalog doesn't know lie in the place of ``table``."""
-    if spark.catalog.tableExists(table.sql):
-        return
-    folder = f"{schema_folder(spark, table)}/{table.name.lower()}"
-    if storage.exists(spark, folder):
-        raise ConfigError(
-            f"{folder} exists, but the catalog has no table {table}; to continue a dataset from an earlier session,"
-            " configure a catalog that outlives sessions"
-        )
+def stored_folder(spark: SparkSession, table: TableName) -> str:
+    """Where the last complete version of ``table`` lies, if it has one, whatever the catalog knows."""
+    parent, name = schema_folder(spark, table), table.name.lower()
+    versions = (f"{parent}/{version}" for version in reversed(storage.names_in(spark, parent, name + _VERSION)))
+    return next((folder for folder in versions if storage.exists(spark, f"{folder}/_SUCCESS")), f"{parent}/{name}")
 
 
 def staging_name(table: TableName) -> TableName:
@@ -50,7 +54,12 @@ def staging_name(table: TableName) -> TableName:
 def promote(spark: SparkSession, staged: TableName, table: TableName) -> None:
     """Let the finished table ``staged`` take the place of ``table``."""
     spark.sql(f"DROP TABLE IF EXISTS {table.sql}")
-    spark.sql(f"ALTER TABLE {staged.sql} RENAME TO {quoted(table.schema)}.{quoted(table.name)}")
+    rename_table(spark, staged, table)
+
+
+def rename_table(spark: SparkSession, table: TableName, new_name: TableName) -> None:
+    """Give a table another name in the same schema."""
+    spark.sql(f"ALTER TABLE {table.sql} RENAME TO {quoted(new_name.schema)}.{quoted(new_name.name)}")
 
 
 def recover_table(spark: SparkSession, table: TableName) -> bool:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakesmelt.session import report_frame
+from lakesmelt.session import report_frame, unique_name
 
 # DuckDB's names for Spark's types, where they differ by more than case.
 _DUCKDB_TYPES = {"int": "integer", "string": "varchar", "timestamp_ntz": "timestamp", "array<string>": "varchar[]"}
@@ -20,6 +23,31 @@ def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
     return report_frame(spark, rows, schema)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task of their last stage holds."""
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def count_jobs[T](spark: SparkSession, action: Callable[[], T]) -> tuple[int, T]:
+    """The number of Spark jobs that ``action`` starts, and its result."""
+    context, group = spark.sparkContext, unique_name("counted")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group)), result
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of ``data_dir``."""
     connection = duckdb.connect()

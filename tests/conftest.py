@@ -41,7 +41,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_lake() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{folder}/sf0.001"
 
 
 @pytest.fixture(scope="session")

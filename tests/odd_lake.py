@@ -66,6 +66,7 @@ def tables(seed: int = 7) -> dict[str, Rows]:
         "lineitem": _draw(random, 30, l_orderkey=keys, l_linenumber=[None, 1, 2], l_returnflag=_TEXTS),
         "events": _draw(random, 10, event_id=keys, props=_TEXTS),
         "customer": [{"c_custkey": key, "c_name": " a "} for key in keys],
+        "stock_scans": _scans(random),
     }
 
 
@@ -77,6 +78,23 @@ def _draw(random: Random, count: int, **choices: Sequence) -> Rows:
     return rows + changed + [rows[0]] * (3 * count // 4)
 
 
+def _scans(random: Random) -> Rows:
+    rows = _draw(
+        random,
+        60,
+        scan_id=[None, 1, 2],
+        depot=_TEXTS,
+        item_int=[None, 7, -(2**31)],
+        item_bigint=[None, 7, 2**53, 2**53 + 1, -(2**63)],
+        item_string=[*_TEXTS, "007", "7.0", "7E2", "+7", "9" * 20],
+        _item_type=["int", "bigint", "string", "INT"],
+        _file_id=[1, 2],
+    )
+    # Each delivery brings one type more than the one before.
+    first_delivery = {"int": 1, "bigint": 2}
+    return [{**row, "_delivery": random.randint(first_delivery.get(row["_item_type"], 3), 3)} for row in rows]
+
+
 def _lineage() -> dict[str, Sequence]:
     files = [f"{_HOST}/payments/{name}" for name in ("f.csv", "F.CSV", "g.json", "gone.csv", "_SUCCESS")]
     return {"_ingest_ts": _TIMES, "_ingest_run_id": ["20250101T000000Z", " padded", "Z", "a"], "_source_file": files}

@@ -81,12 +81,35 @@ def test_a_new_checkpoint_never_overwrites_earlier_loads(dataset):
     assert ids(dataset) == [1, 2]
 
 
-def test_a_dropped_table_is_loaded_again_from_the_first_file(spark, dataset):
-    dataset.land("a.csv", "id\n1\n")
+def test_a_table_that_the_catalog_has_lost_is_continued_from_storage(spark, dataset):
+    dataset.land("a.csv", "id\n0\n")
     dataset.ingest()
+    archived = dataset.land("a.csv", "id\n01\n")
+    dataset.ingest(write_mode="full_refresh")
+    archived.unlink()
     spark.sql(f"DROP TABLE {dataset.tables.bronze.sql}")
+    dataset.land("b.csv", "id\nx\n")
     dataset.ingest()
-    assert ids(dataset) == [1]
+    assert_rows(dataset.values(), [("01",), ("x",)])
+
+
+@pytest.mark.parametrize("extension", ["csv", "txt"])
+def test_a_stray_file_of_another_format_does_not_stop_a_stream(dataset, extension):
+    dataset.land(f"a.{extension}", "id\n1\n")
+    dataset.ingest()
+    dataset.land("deep/manifest.json", '{"files": 2}')
+    dataset.land(f"b.{extension}", "id\n2\n")
+    source = dataset.ingest().source
+    assert (source.format, source.files_left_out) == ("csv", 1)
+    assert_rows(dataset.values(), [(1,), (2,)])
+
+
+def test_an_idle_run_adds_nothing_to_the_checkpoint(dataset):
+    dataset.land("a.csv", "id\n1\n")
+    dataset.ingest()
+    state = set(dataset.folder.rglob("*"))
+    dataset.ingest()
+    assert set(dataset.folder.rglob("*")) == state
 
 
 def test_new_columns_and_nested_fields_leave_earlier_files_untouched(dataset):
@@ -106,9 +129,10 @@ def test_unfit_values_are_rescued_and_come_back_in_a_type_that_fits_all(dataset)
     dataset.land("b.csv", "id,terminal\n2,T-417\n3,417.5\n4,007\n5,\n")
     run = dataset.ingest().run
     stored = dataset.bronze.selectExpr("id", "terminal", "_rescued.terminal")
-    assert_rows(stored, [(1, 417, None), (2, None, "T-417"), (3, None, "417.5"), (4, 7, "007"), (5, None, None)])
+    assert_rows(stored, [(1, 417, None), (2, None, "T-417"), (3, None, "417.5"), (4, 7, None), (5, None, None)])
+    assert_rows(dataset.bronze.select("id", "_spelled.terminal").dropna(), [(4, "007")])
     assert_rows(dataset.values(), [(1, "417"), (2, "T-417"), (3, "417.5"), (4, "007"), (5, None)])
-    assert_rows(rescue_report(dataset.bronze), [(run.id, "terminal", 3, 1, "007")])
+    assert_rows(rescue_report(dataset.bronze), [(run.id, "terminal", 2, 1, "417.5")])
 
 
 def test_under_a_declared_type_any_spelling_of_a_fitting_value_is_stored(dataset):
@@ -158,7 +182,7 @@ def test_a_file_that_vanishes_before_its_batch_is_repeated_does_not_block_the_st
         ingest(spark, dataset.config(), on_progress=stop_after("bronze"))
     withdrawn.unlink()
     dataset.land("b.csv", "id\n2\n")
-    dataset.ingest()
+    assert dataset.ingest().files_missing == 1
     assert ids(dataset) == [2]
 
 

@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lakesmelt import cli
@@ -44,6 +49,30 @@ def test_run_starts_from_the_record_that_discover_printed(call, dataset, target)
     assert dataset.silver.count() == 1
 
 
+def test_separate_processes_load_each_file_once_without_a_metastore(dataset, target):
+    settings = "--master local[2] --conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=2"
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(cli.__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": f"{settings} --driver-java-options -XX:TieredStopAtLevel=1 pyspark-shell",
+    }
+    command = [sys.executable, "-m", "lakesmelt", "run", dataset.path, "--primary-keys=id", "--merge-silver", *target]
+
+    def run() -> dict:
+        done = subprocess.run(command, cwd=dataset.root, env=environment, capture_output=True, timeout=600, check=True)
+        return json.loads(done.stdout)["summary"]
+
+    archived = dataset.land("a.json", '{"id": 1}\n{"id": 2}\n')
+    dataset.land("b.json", '{"id": 3}\n')
+    assert run()["silver_rows"] == 3
+    archived.unlink()
+    dataset.land("c.json", '{"id": 3}\n{"id": 4}\n')
+    summary = run()
+    assert summary["silver_rows"] == 4
+    bronze = Path(dataset.target["storage_root"], dataset.tables.bronze.schema)
+    assert sum(pq.read_metadata(file).num_rows for file in bronze.glob("dataset/*/*/*.parquet")) == 5
+    assert len(json.loads((bronze / f"_runs/dataset/{summary['run_id']}/merge.json").read_text())["read"]) == 1
+
+
 def test_an_empty_folder_is_a_refusal(call, dataset, target):
     assert call("discover", dataset.path)[0] == cli.REFUSED
     assert call("run", dataset.path, *target) == (cli.REFUSED, f"lakesmelt: no files to load under {dataset.path}\n")

@@ -13,17 +13,10 @@ import pytest
 import zstandard
 
 from lakesmelt.session import preferring
-from lakesmelt.sources import csv_records, files
+from lakesmelt.sources import files
 from tests.comparing import assert_rows
 
 
-@pytest.fixture(params=["read whole", "read by line"])
-def any_file_size(request, monkeypatch):
-    """Try a test on the way that small files take, and on that of large ones."""
-    if request.param == "read by line":
-        monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 0)
-
-
 def test_fields_bind_by_the_header_of_their_own_file(dataset):
     dataset.land("a.csv", "id,name\n1,fir\n")
     dataset.land("b.csv", "NAME,height,id\r\noak,2.5,2")
@@ -32,25 +25,25 @@ def test_fields_bind_by_the_header_of_their_own_file(dataset):
     assert_rows(rows, [(1, "fir", None), (2, "oak", 2.5)])
 
 
-def test_short_long_and_blank_lines(dataset, any_file_size):
+def test_short_long_and_blank_lines(dataset):
     dataset.land("a.csv", "\n \na,b\n1\n\n2,x,surplus\n\t\n,\n")
     dataset.land("wider.csv", "a,b,c\n3,y,z\n")
     assert_rows(dataset.load_once(), [(1, None, None), (2, "x", None), (None, None, None), (3, "y", "z")])
 
 
-def test_text_is_kept_as_it_is_less_its_quotes(dataset, any_file_size):
+def test_text_is_kept_as_it_is_less_its_quotes(dataset):
     values = {'"a, b"': "a, b", '"say ""hi"""': 'say "hi"', "  ": "  ", " é\t": " é\t", "c:\\": "c:\\", '""': None}
     dataset.land("a.csv", "text,n\n" + "".join(f"{field},1\n" for field in values) + "#1,1\nnull,1\ntext,n\n")
     assert_rows(dataset.load_once().select("text"), [(text,) for text in (*values.values(), "#1", "null", "text")])
 
 
-def test_only_a_leading_quote_protects_commas_and_only_on_its_own_line(dataset, any_file_size):
+def test_only_a_leading_quote_protects_commas_and_only_on_its_own_line(dataset):
     dataset.land("a.csv", 'a,b\r"open,x\r5" pipe,3" pipe\r')
     assert_rows(dataset.load_once(), [("open,x", None), ('5" pipe', '3" pipe')])
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_whatever_a_csv_writer_writes_comes_back(dataset, any_file_size, quoting):
+def test_whatever_a_csv_writer_writes_comes_back(dataset, quoting):
     random, text = Random(11), io.StringIO()
     values = ["".join(random.choices('",, \\é\t#', k=random.randrange(5))) or None for _ in range(900)]
     records = [(number, *values[3 * number : 3 * number + 3]) for number in range(300)]
@@ -77,6 +70,13 @@ def test_awkward_header_names_all_become_columns(dataset):
     assert dataset.gold.first()["back`tick__max"] == 7
 
 
+def test_unnamed_columns_at_the_end_of_a_header_keep_their_values(dataset):
+    dataset.land("a.csv", 'id,,""\n1,2,3\n')
+    dataset.land("b.csv", '"x,y,z,w",id\n4,5,surplus\n')
+    rows = dataset.load_once().select("id", "_c1", "_c2", "`x,y,z,w`")
+    assert_rows(rows, [(1, 2, 3, None), (5, None, None, 4)])
+
+
 def test_a_source_cannot_forge_lineage(dataset):
     dataset.land("a.csv", "id,_source_file,_INGEST_RUN_ID\n1,forged,forged\n")
     run = dataset.ingest().run
@@ -85,7 +85,7 @@ def test_a_source_cannot_forge_lineage(dataset):
     assert row["_ingest_run_id"] == run.id
 
 
-def test_compressed_files_are_read_like_plain_ones(dataset, any_file_size):
+def test_compressed_files_are_read_like_plain_ones(dataset):
     packers = {"csv.gz": gzip.compress, "csv.bz2": bz2.compress, "csv.zst": zstandard.compress, "csv": bytes}
     for number, (extension, pack) in enumerate(packers.items()):
         dataset.land(f"a.{extension}", pack(f"id,kind\n{number},{extension}\n".encode()))
@@ -106,12 +106,31 @@ def test_no_file_is_lost_to_its_name_or_to_an_uneven_layout(dataset, engine):
     for number, name in enumerate(names):
         dataset.land(name, f"id\n{number}\n")
     dataset.ingest(discovery_engine=engine)
-    assert_rows(dataset.values(), [(number,) for number in range(len(names))])
+    assert_rows(dataset.values(), [(0, None), (1, 1), (2, None), (3, None)])
+
+
+@pytest.mark.parametrize("engine", ["auto_loader", "plain_read"])
+def test_a_stray_file_does_not_merge_the_rows_of_different_folders(dataset, engine):
+    for name in ("day=2025-01-30/a.csv", "DAY=2025-01-31/note=a%3Ab é+/a.csv", "day=__HIVE_DEFAULT_PARTITION__/a.csv"):
+        dataset.land(name, "id\n1\n")
+    dataset.land("stray.csv", "id,day\n1,2024-12-24\n")
+    dataset.run(discovery_engine=engine)
+    days = [(date(2025, 1, 30), None), (date(2025, 1, 31), "a:b é+"), (None, None), (date(2024, 12, 24), None)]
+    assert_rows(dataset.silver.select("day", "note"), days)
+
+
+def test_the_size_of_a_file_decides_no_value(dataset):
+    # Made up for the test: quoting that no writer should produce, and a line of only a form feed.
+    lines = 'id,text\n1,"Big" Joe\n2,"a, b" \n\f\n'
+    padding = f"0,{'x' * 1000}\n" * 5000
+    dataset.land("tiny.csv", lines)
+    dataset.land("large.csv", lines + padding)
+    dataset.land("packed.csv.gz", gzip.compress((lines + padding).encode()))
+    assert_rows(dataset.load_once().where("id > 0"), [(1, '"Big" Joe'), (2, "a, b")] * 3)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [files.MAX_BROADCAST_BYTES, 0])
 def test_a_large_file_is_split_among_tasks_and_keeps_its_header(spark, dataset, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 1000)
     monkeypatch.setattr(files, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(files, "SLICE_BYTES", 5000)
     dataset.land("large.csv", "\nname,id\n" + "".join(f"n{number},{number}\n" for number in range(3000)))

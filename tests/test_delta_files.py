@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql.types import StructType
 
 from lakesmelt import SourceError
-from lakesmelt.sources import delta_files
 from tests.comparing import assert_rows
 from tests.dataset import Dataset
 
@@ -42,13 +41,14 @@ def table(dataset: Dataset) -> Dataset:
     return dataset
 
 
-@pytest.mark.parametrize("named_files", [100, 1])
-def test_only_files_whose_last_entry_adds_them_are_read(table, monkeypatch, named_files):
-    monkeypatch.setattr(delta_files, "MAX_NAMED_FILES", named_files)
+def test_only_files_whose_last_entry_adds_them_are_opened_and_absent_ones_are_counted(table):
+    # Made up for the test: a removed file that was damaged afterwards.
+    table.land("2.parquet", b"these bytes have no footer")
     commit(table, 0, metadata(), add("1.parquet"), add("2.parquet"), add("3.parquet"), add("purged.parquet"))
     commit(table, 9, remove("2.parquet"), remove("3.parquet"))
     commit(table, 10, add("3.parquet"))
-    assert_rows(table.load_once(), [(1,), (3,)])
+    assert table.run().files_missing == 1
+    assert_rows(table.values(), [(1,), (3,)])
 
 
 def test_a_table_without_live_files_has_columns_but_no_rows(table):

@@ -20,13 +20,16 @@ from lakesmelt.jobs import (
     gold_sql,
     loads,
     loads_sql,
+    rehearsals,
     silver,
     silver_sql,
 )
-from lakesmelt.jobs.lake import SCHEMA_PREFIX_SETTING
+from lakesmelt.jobs.lake import REPORT_FOLDER_SETTING, SCHEMA_PREFIX_SETTING
 from lakesmelt.operators import skew
+from lakesmelt.operators.source_reports import preview_json_fields
+from lakesmelt.runs import Run
 from lakesmelt.session import preferring, unique_name
-from tests.comparing import assert_matches_sql, assert_rows, fetch
+from tests.comparing import assert_matches_sql, assert_rows, fetch, frame
 
 EXACT_JOBS = {
     audits.payments_with_incomplete_keys: audits_sql.PAYMENTS_WITH_INCOMPLETE_KEYS,
@@ -45,20 +48,20 @@ EXACT_JOBS = {
     discovery.request_workloads: discovery_sql.REQUEST_WORKLOADS,
     feeds.invoice_column_history: feeds_sql.INVOICE_COLUMN_HISTORY,
     feeds.malformed_lines: feeds_sql.MALFORMED_LINES,
-    gold.readings_summary: gold_sql.READINGS_SUMMARY,
     gold.readings_summary_of_small_and_decimal_columns: gold_sql.READINGS_SUMMARY_OF_SMALL_AND_DECIMAL_COLUMNS,
-    gold.accounts_row_count: gold_sql.ACCOUNTS_ROW_COUNT,
     gold.latest_payments_summary: gold_sql.LATEST_PAYMENTS_SUMMARY,
     gold.payments_by_region_and_day: gold_sql.PAYMENTS_BY_REGION_AND_DAY,
     gold.payments_by_account_tier: gold_sql.PAYMENTS_BY_ACCOUNT_TIER,
     gold.payment_summary_history: gold_sql.PAYMENT_SUMMARY_HISTORY,
     loads.plant_sample_summary: loads_sql.PLANT_SAMPLE_SUMMARY,
-    loads.sales_datasets: loads_sql.SALES_DATASETS,
+    rehearsals.restated_readings_summary: gold_sql.READINGS_SUMMARY,
+    rehearsals.restated_accounts_row_count: gold_sql.ACCOUNTS_ROW_COUNT,
+    rehearsals.mistyped_key_among_rebuilds: silver_sql.PAYMENTS_UNDER_CHANGING_KEYS,
+    rehearsals.schedule_that_fires_twice: loads_sql.SALES_DATASETS,
     silver.latest_payments: silver_sql.LATEST_PAYMENTS,
     silver.distinct_payments: silver_sql.DISTINCT_PAYMENTS,
     silver.payments_per_account_and_time: silver_sql.PAYMENTS_PER_ACCOUNT_AND_TIME,
     silver.payments_keeping_missing_ids: silver_sql.PAYMENTS_KEEPING_MISSING_IDS,
-    silver.payments_under_changing_keys: silver_sql.PAYMENTS_UNDER_CHANGING_KEYS,
     silver.cleaned_accounts: silver_sql.CLEANED_ACCOUNTS,
     silver.latest_accounts: silver_sql.LATEST_ACCOUNTS,
     silver.distinct_readings: silver_sql.DISTINCT_READINGS,
@@ -101,6 +104,25 @@ def test_jobs_publish_under_the_configured_schema_prefix(spark, sample_lake):
     assert spark.table(f"{prefix}_gold.accounts_summary").columns == ["row_count", "_run_id"]
 
 
+def test_gold_jobs_stamp_their_own_start(spark, sample_lake):
+    before = Run.starting().id
+    assert gold.readings_summary(spark, sample_lake).first()["_run_id"] >= before
+
+
+def test_reports_are_saved_where_the_caller_says(spark, sample_lake, tmp_path):
+    with preferring(spark, {REPORT_FOLDER_SETTING: tmp_path}):
+        feeds.shipment_schema(spark, sample_lake)
+        records = discovery.discovery_records(spark, sample_lake, destination=str(tmp_path / "audit")).count()
+    (schema,) = tmp_path.glob("shipment_schema/*.json")
+    assert "carrier" in [field["name"] for field in json.loads(schema.read_text())["fields"]]
+    assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("audit/*/*.json")) == records
+
+
+def test_field_preview_counts_an_object_whose_key_stands_twice(spark):
+    lines = frame(spark, "line_text string", *[('{"a":1,"b":2,"b":"x"}',)] * 5)
+    assert_rows(preview_json_fields(lines, 1.0), [("a", "number", 5), ("b", "string", 5)])
+
+
 def test_key_candidates_are_estimated_closely(spark, lake):
     candidates = audits.payment_key_candidates(spark, lake).collect()
     expected = [*silver_sql.PAYMENT_COLUMNS.split(", "), "id,booked_at", "account_code,booked_at"]

@@ -8,7 +8,16 @@ from pathlib import Path
 
 import pytest
 
-from lakesmelt import ConfigError, LaunchRefused, SourceError, launch, run_layers, run_many, trial_run
+from lakesmelt import (
+    ConfigError,
+    LaunchRefused,
+    SourceError,
+    launch,
+    launch_from_record,
+    run_layers,
+    run_many,
+    trial_run,
+)
 from lakesmelt.plans import trial
 from lakesmelt.plans.run import audit_trail
 from tests.comparing import assert_rows
@@ -87,10 +96,13 @@ def test_a_launch_without_files_is_refused_before_anything_is_written(spark, dat
     assert not spark.catalog.databaseExists(dataset.tables.bronze.schema)
 
 
-def test_a_folder_that_has_only_its_checkpoints_left_cannot_refresh_the_tables_to_nothing(spark, dataset):
+@pytest.mark.parametrize("hidden", [[], ["_SUCCESS", "day=1/.a.csv.crc"]])
+def test_a_folder_that_has_only_hidden_files_left_cannot_refresh_the_tables_to_nothing(spark, dataset, hidden):
     archived = dataset.land("harvest.csv", HARVEST)
     launch(spark, dataset.path, **dataset.target)
     archived.unlink()
+    for name in hidden:
+        dataset.land(name, "x")
     with pytest.raises(LaunchRefused):
         launch(spark, dataset.path, write_mode="full_refresh", **dataset.target)
     assert dataset.bronze.count() == 5
@@ -103,12 +115,26 @@ def test_an_accepted_launch_saves_its_discovery_record(spark, dataset):
     assert (saved["files_found"], saved["detected_formats"], accepted.summary.silver_rows) == (1, ["csv"], 3)
 
 
-def test_tables_that_the_catalog_has_forgotten_stop_a_run_before_it_loads(spark, dataset):
+@pytest.mark.parametrize(
+    "content",
+    ['{"files_found": 1}', '{"abfss_path": "https://files.example/a", "files_found": 1}', "[]", "cut off {", None],
+)
+def test_an_invalid_record_is_refused_before_anything_is_written(spark, dataset, content):
+    if content:
+        (dataset.root / "record.json").write_text(content)
+    with pytest.raises(LaunchRefused):
+        launch_from_record(spark, str(dataset.root / "record.json"), **dataset.target)
+    assert not spark.catalog.databaseExists(dataset.tables.bronze.schema)
+
+
+def test_files_that_lie_in_the_place_of_a_table_are_left_alone(dataset):
     dataset.land("harvest.csv", HARVEST)
-    Path(dataset.target["storage_root"], dataset.tables.silver.schema, "dataset").mkdir(parents=True)
-    with pytest.raises(ConfigError, match="a catalog that outlives sessions"):
-        dataset.run()
-    assert not spark.catalog.tableExists(dataset.tables.bronze.sql)
+    foreign = Path(dataset.target["storage_root"], dataset.tables.silver.schema, "dataset", "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("not ours")
+    dataset.run()
+    dataset.run()
+    assert (dataset.silver.count(), foreign.read_text()) == (4, "not ours")
 
 
 def test_one_failing_dataset_does_not_stop_the_others(spark, dataset):

@@ -3,36 +3,19 @@
 from __future__ import annotations
 
 import gzip
-import io
 import re
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from random import Random
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt import numeric_summary, to_silver
+from lakesmelt import launch, numeric_summary, to_silver
 from lakesmelt.jobs.lake import read_table
 from lakesmelt.operators import requests, skew
 from lakesmelt.session import requiring
-from lakesmelt.sources import csv_records, files, open_source, read_source
-from lakesmelt.tables import merge
-from tests.comparing import assert_rows, frame
-
-
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
-
-
-def largest_share(rows: DataFrame) -> float:
-    """The share of ``rows`` that the busiest task of their last stage holds."""
-    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
-    return max(sizes) / sum(sizes)
+from lakesmelt.sources import files, open_source, read_source
+from tests.comparing import assert_rows, frame, largest_share, plan_of
 
 
 @pytest.mark.parametrize("keys", ["id", ""])
@@ -47,19 +30,21 @@ def test_gold_reads_only_the_columns_that_it_summarises(spark, sample_lake):
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<id:bigint,amount:double,quantity:int>"]
 
 
-def test_an_upsert_shuffles_the_load_but_not_the_stored_table(spark, dataset, monkeypatch):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    silver, load, written = dataset.empty_layers().silver, spark.range(99).selectExpr("id % 50 AS key", "id"), []
-    merge.upsert_silver(load, silver, "key")
-    monkeypatch.setattr(merge, "replace_table", lambda rows, *_, **__: written.append(rows))
-    merge.upsert_silver(load, silver, "key")
-    stored_side, load_side = plan_of(written[0]).split("Exchange")
-    assert "Bucketed: true" in stored_side
-    assert "FileScan" not in load_side
+def test_a_launch_lists_its_source_once_and_then_names_only_new_files(spark, dataset, monkeypatch):
+    dataset.land("a.csv", "id\n1\n")
+    launch(spark, dataset.path, **dataset.target)
+    new, scanned, scan = dataset.land("b.csv", "id\n2\n"), [], files.Source.scan
+
+    def watched(source: files.Source, *arguments, **options):
+        scanned.append(source.paths)
+        return scan(source, *arguments, **options)
+
+    monkeypatch.setattr(files.Source, "scan", watched)
+    launch(spark, dataset.path, **dataset.target)
+    assert (scanned[0], set(scanned[1:])) == (None, {(f"file:{new}",)})
 
 
-def test_csv_records_get_their_headers_without_being_shuffled(spark, dataset, monkeypatch):
-    monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 10)
+def test_csv_records_get_their_headers_without_being_shuffled(spark, dataset):
     dataset.land("small.csv", "a,b\n1,2\n")
     dataset.land("large.csv", "b,a\n2,1\n4,3\n")
     assert "Exchange hashpartitioning" not in plan_of(read_source(spark, open_source(spark, dataset.path)).rows)

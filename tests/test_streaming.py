@@ -54,23 +54,39 @@ def test_the_summary_counts_no_tuple_twice_when_a_batch_is_repeated(spark, datas
         assert catch_up() == expected
 
 
-def test_a_correction_moves_a_row_to_another_group_and_leaves_no_trace(spark, dataset, checkpoint):
+@pytest.mark.parametrize("groups", ["account", ""])
+def test_a_correction_moves_a_row_to_another_group_and_leaves_no_trace(spark, dataset, checkpoint, groups):
     def largest(silver):
         return silver.groupBy("account").max("amount")
 
     deliveries = {
-        "1,a,90,long text\n2,a,5,\n3,c,1,\n": [("a", 90), ("c", 1)],
-        "1,b,7,\n3,b,2,\n": [("a", 5), ("b", 7)],
+        "1,a,90,long text\n2,a,5,\n3,,1,\n4,d,4,\n": [("a", 90), (None, 1), ("d", 4)],
+        "1,b,7,\n3,b,2,\n": [("a", 5), ("b", 7), ("d", 4)],
     }
     for number, (records, expected) in enumerate(deliveries.items()):
         dataset.land(f"{number}.csv", f"id,account,amount,memo\n{records}")
         bronze, silver, gold = dataset.ingest().tables
-        rules = {"keys": "id", "mart": largest, "mart_columns": "account,amount"}
+        rules = {"keys": "id", "mart": largest, "mart_groups": groups, "mart_columns": "account,amount"}
         maintain_mart(stream_bronze(spark, bronze), silver, gold, checkpoint, Run.starting(), **rules)
         assert_rows(dataset.gold.drop("_run_id"), expected)
+    forget_last_batch(checkpoint)
+    maintain_mart(stream_bronze(spark, bronze), silver, gold, checkpoint, Run.starting(), **rules)
+    assert_rows(dataset.gold.drop("_run_id"), expected)
     assert "memo" not in dataset.silver.columns
 
 
+def test_only_the_groups_that_a_batch_touches_are_computed_again(spark, dataset, checkpoint):
+    def stamped(number: int):
+        return lambda silver: silver.select("account").distinct().selectExpr("account", f"{number} AS computed_in")
+
+    for number, records in enumerate(["1,a\n2,b\n3,c\n4,a\n", "1,b\n"]):
+        dataset.land(f"{number}.csv", f"id,account\n{records}")
+        bronze, silver, gold = dataset.ingest().tables
+        rules = {"keys": "id", "mart": stamped(number), "mart_groups": "account"}
+        maintain_mart(stream_bronze(spark, bronze), silver, gold, checkpoint, Run.starting(), **rules)
+    assert_rows(dataset.gold.drop("_run_id"), [("a", 1), ("b", 1), ("c", 0)])
+
+
 def test_folder_totals_resume_from_their_checkpoint(spark, dataset, checkpoint):
     columns = "file_url string, size_bytes bigint, modified_at timestamp_ntz"
     early, late = datetime(2001, 1, 1), datetime(2025, 1, 1)
@@ -80,4 +96,4 @@ def test_folder_totals_resume_from_their_checkpoint(spark, dataset, checkpoint):
         maintain_folder_totals(arrivals, table, checkpoint)
     forget_last_batch(checkpoint)
     maintain_folder_totals(arrivals, table, checkpoint)
-    assert_rows(dataset.gold, [("/a", "csv", 2, 11, early, late), ("", "", 1, 0, late, late)])
+    assert_rows(dataset.gold.drop("_merge", "_slice"), [("/a", "csv", 2, 11, early, late), ("", "", 1, 0, late, late)])

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import permutations
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
 from lakesmelt import SchemaError, to_silver
-from lakesmelt.tables import TableName, layer_tables, merge
-from lakesmelt.tables.merge import append_new_tuples, upsert_silver
+from lakesmelt.operators import skew
+from lakesmelt.tables import TableName, layer_tables, sliced
+from lakesmelt.tables.merge import append_new_tuples, upsert, upsert_silver
 from lakesmelt.tables.publish import SilverCounts, count_silver, publish_silver
 from lakesmelt.tables.replace import replace_table, staging_name
 from tests.comparing import assert_rows, frame
+from tests.dataset import Stopped
 
 VERSIONS = "`the.id` int, name string, _ingest_ts int"
 LOADS = ([(1, "old", 1), (None, "x", 1), (2, " same", 1)], [(1, None, 2), (None, "y", 0), (2, "same", 2), (3, "", 2)])
+MERGES = [append_new_tuples, lambda load, table: upsert(load, table, ["id"])]
+
+
+def stored(spark: SparkSession, table: TableName) -> DataFrame:
+    """A merged table without the columns that merging adds."""
+    return spark.table(table.sql).drop("_merge", "_slice", "_digest", "_arrival")
 
 
 @pytest.fixture
@@ -70,13 +80,13 @@ def test_tasks_that_die_halfway_neither_write_nor_count_a_row_twice(spark, silve
 def test_upserts_in_any_order_and_repeated_equal_a_rebuild(spark, silver, loads):
     for load in (*loads, loads[0]):
         upsert_silver(frame(spark, VERSIONS, *load), silver, "the.id")
-    assert_rows(spark.table(silver.sql), to_silver(frame(spark, VERSIONS, *LOADS[0], *LOADS[1]), "the.id").collect())
+    assert_rows(stored(spark, silver), to_silver(frame(spark, VERSIONS, *LOADS[0], *LOADS[1]), "the.id").collect())
 
 
 def test_an_upsert_takes_new_columns_and_wider_types(spark, silver):
     upsert_silver(frame(spark, "id int, n int", (1, 1), (2, 2)), silver, "id")
     upsert_silver(frame(spark, "note string, ID bigint, n double", ("x", 2, 2.5)), silver, "id")
-    assert_rows(spark.table(silver.sql), [(1, 1.0, None, True), (2, 2.5, "x", True)])
+    assert_rows(stored(spark, silver), [(1, 1.0, None, True), (2, 2.5, "x", True)])
 
 
 def test_an_upsert_finishes_a_replacement_that_was_cut_off(spark, silver):
@@ -92,25 +102,63 @@ def test_an_upsert_needs_keys(spark, silver):
 
 def test_new_tuples_are_appended_without_rewriting_stored_ones(spark, silver):
     append_new_tuples(frame(spark, VERSIONS, *LOADS[0]), silver)
-    stored = set(spark.table(silver.sql).inputFiles())
+    earlier = set(spark.table(silver.sql).inputFiles())
     for load in (LOADS[1], LOADS[1]):
         append_new_tuples(frame(spark, VERSIONS, *load), silver)
     rebuilt = to_silver(frame(spark, VERSIONS, *LOADS[0], *LOADS[1])).drop("_ingest_ts")
-    assert_rows(spark.table(silver.sql).drop("_ingest_ts", "_digest"), rebuilt.collect())
-    assert stored < set(spark.table(silver.sql).inputFiles())
+    assert_rows(stored(spark, silver).drop("_ingest_ts"), rebuilt.collect())
+    assert earlier < set(spark.table(silver.sql).inputFiles())
 
 
 def test_a_tuple_is_recognised_after_its_columns_have_grown(spark, silver):
     append_new_tuples(frame(spark, "n int", (1,)), silver)
     append_new_tuples(frame(spark, "note string, n double", (" ", 1.0), ("x", 1.0)), silver)
-    assert_rows(spark.table(silver.sql).drop("_digest"), [(1.0, None), (1.0, "x")])
+    assert_rows(stored(spark, silver), [(1.0, None), (1.0, "x")])
+
 
+def test_a_small_load_leaves_the_files_of_other_keys_untouched(spark, silver):
+    def load(keys: range, time: int):
+        return frame(spark, VERSIONS, *((key, f"at {time}", time) for key in keys))
 
-@pytest.mark.parametrize("merge_load", [append_new_tuples, lambda load, table: upsert_silver(load, table, "id")])
-def test_a_growing_table_gets_more_buckets(spark, silver, monkeypatch, merge_load):
+    history = [load(range(start, start + 100), 5) for start in (0, 100, 200)]
+    files = [set(upsert_silver(rows, silver, "the.id").read().inputFiles()) for rows in history]
+    # A late row for the first load, a correction of the second, and a new key.
+    small = load(range(7, 8), 1).union(load(range(150, 400, 200), 9))
+    after = set(upsert_silver(small, silver, "the.id").read().inputFiles())
+    assert files[2] - after == files[1] - files[0]
+    assert_rows(stored(spark, silver), to_silver(reduce(DataFrame.union, [*history, small]), "the.id").collect())
+
+
+@pytest.mark.parametrize("merge_load", MERGES)
+def test_a_load_with_too_many_keys_to_broadcast_merges_alike(spark, silver, monkeypatch, merge_load):
+    monkeypatch.setattr(skew, "MAX_LOOKUP_BYTES", 0)
     merge_load(spark.range(4000), silver)
-    monkeypatch.setattr(merge, "MAX_BUCKET_BYTES", 2000)
     merge_load(spark.range(3000, 5000), silver)
-    details = dict(spark.sql(f"DESCRIBE EXTENDED {silver.sql}").select("col_name", "data_type").collect())
-    assert int(details["Num Buckets"]) > spark.sparkContext.defaultParallelism
-    assert spark.table(silver.sql).count() == 5000
+    assert_rows(stored(spark, silver), spark.range(5000).collect())
+
+
+@pytest.mark.parametrize("merge_load", MERGES)
+def test_small_partitions_are_compacted(spark, silver, monkeypatch, merge_load):
+    monkeypatch.setattr(sliced, "COMPACTION_FAN_IN", 2)
+    tables = [merge_load(spark.range(number, number + 1), silver) for number in range(5)]
+    assert [len(table.partitions) for table in tables] == [1, 2, 2, 3, 2]
+    assert_rows(stored(spark, silver), spark.range(5).collect())
+
+
+@pytest.mark.parametrize(("owner", "step"), [(sliced.SlicedTable, "_save"), (sliced, "drop_partitions")])
+def test_a_merge_that_was_cut_off_leaves_no_key_twice(spark, silver, monkeypatch, owner, step):
+    def stop(*_arguments):
+        raise Stopped(step)
+
+    table = upsert_silver(frame(spark, VERSIONS, *LOADS[0]), silver, "the.id")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, step, stop)
+        table.merge(table.read(), ["the.id"], table.partitions)
+    upsert_silver(frame(spark, VERSIONS, (9, "new", 1)), silver, "the.id")
+    assert_rows(stored(spark, silver).select("`the.id`"), [(None,), (1,), (2,), (9,)])
+
+
+def test_a_fraction_among_long_keys_merges_none_of_them(spark, silver):
+    upsert_silver(frame(spark, "id bigint", (2**53,), (2**53 + 1,)), silver, "id")
+    upsert_silver(frame(spark, "id double", (1.5,)), silver, "id")
+    assert_rows(stored(spark, silver).select("id"), [("9007199254740992",), ("9007199254740993",), ("1.5",)])

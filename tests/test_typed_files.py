@@ -8,7 +8,9 @@ import pyarrow as pa
 import pytest
 
 from lakesmelt import SourceError
-from tests.comparing import assert_rows
+from lakesmelt.session import requiring
+from lakesmelt.sources import open_source, read_source
+from tests.comparing import assert_rows, count_jobs, plan_of
 
 
 def test_the_columns_of_all_files_are_taken_together_in_their_own_types(dataset):
@@ -28,6 +30,34 @@ def test_files_that_disagree_on_a_type_are_read_in_the_wider_one(dataset, engine
     assert_rows(dataset.values(), [(1, "7"), (2**40, "8"), (3, "x")])
 
 
+def test_work_grows_with_the_distinct_schemas_and_not_with_the_files(spark, dataset):
+    def work_for(n_files: int) -> tuple[int, int]:
+        for number in range(n_files):
+            dataset.land(f"{number} é%.parquet", pa.table({"n": pa.array([number], ["int32", "int64"][number % 2])}))
+        source = open_source(spark, dataset.path)
+        jobs, load = count_jobs(spark, lambda: read_source(spark, source))
+        assert_rows(load.rows.select("n"), [(number,) for number in range(n_files)])
+        return jobs, plan_of(load.rows).count("FileScan")
+
+    few = work_for(4)
+    assert work_for(30) == few
+    assert few[1] == 2
+
+
+def test_a_clash_is_sorted_out_on_a_store_that_only_spark_can_open(spark, dataset):
+    dataset.land("a.parquet", pa.table({"code": [7]}))
+    dataset.land("b.parquet", pa.table({"code": ["007"]}))
+    with requiring(spark, {"fs.viewfs.mounttable.store.link./in": dataset.root.as_uri()}):
+        load = read_source(spark, open_source(spark, "viewfs://store/in/source"))
+        assert_rows(load.rows.select("code"), [("7",), ("007",)])
+
+
+def test_orc_files_may_disagree_too(spark, dataset):
+    for value in ("7", "'007'"):
+        spark.sql(f"SELECT {value} AS code").write.orc(dataset.path, mode="append")
+    assert_rows(dataset.load_once(source_format="orc"), [("7",), ("007",)])
+
+
 def test_a_zero_byte_file_is_passed_over(dataset):
     dataset.land("a.parquet", pa.table({"n": [1]}))
     dataset.land("b.parquet", b"")
