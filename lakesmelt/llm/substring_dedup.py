@@ -41,7 +41,7 @@ _ALPHABET = word_alphabet(WHITE_SPACE, lower_case=False)
 # The text within which equal hashes are settled before the shuffle.
 _SLICE_BYTES = 4 * 1024**2
 
-_OCCURRENCE = "doc long, position int, shared_nearby boolean, earlier_nearby boolean"
+_OCCURRENCE = "doc long, positions array<int>, shared_nearby boolean, earlier_nearby boolean"
 _RESULT = "doc long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text string"
 
 
@@ -89,7 +89,7 @@ def _peers(*hashes: str) -> WindowSpec:
 
 
 def _positions(occurrences: DataFrame) -> DataFrame:
-    chosen = occurrences.where("chosen").select("doc", "position")
+    chosen = occurrences.where("chosen").select("doc", F.explode_outer("positions").alias("position"))
     return chosen.repartition("doc").groupBy("doc").agg(F.collect_list("position").alias("positions"))
 
 
@@ -147,21 +147,21 @@ class _Cover:
 
 
 def _occurrences(batch: pa.RecordBatch, words: Words, starts: np.ndarray, digests: Iterator[bytes]) -> pa.RecordBatch:
-    """A row for each hashed phrase, which tells if this batch has it in another document, and in an earlier one."""
+    """A row for each hash and document, which tells if the batch has it in another document, and in an earlier one."""
     hashes = np.frombuffer(b"".join(digests), np.int64).reshape(len(starts), -1)
-    order = np.argsort(hashes[:, 0])
-    opens_group = np.concatenate([[True], np.diff(hashes[order], axis=0).any(axis=1)])
-    group = np.empty(len(order), np.intp)
-    group[order] = np.cumsum(opens_group) - 1
-
-    owners = words.owners(starts)
-    docs = batch["doc"].to_numpy()[owners]
-    first, last = (pick.reduceat(docs[order], np.flatnonzero(opens_group))[group] for pick in (np.minimum, np.maximum))
+    order = np.argsort(hashes[:, 0], kind="stable")
+    hashes, owners = hashes[order], words.owners(starts)[order]
+    positions = (starts[order] - words.firsts[owners]).astype(np.int32)
+    new_hash = np.concatenate([[True], np.diff(hashes, axis=0).any(axis=1)])
+    rows = np.flatnonzero(new_hash | (np.diff(owners, prepend=-1) != 0))
+
+    docs, opens = batch["doc"].to_numpy()[owners[rows]], new_hash[rows]
+    first, last = (own.reduceat(docs, np.flatnonzero(opens))[np.cumsum(opens) - 1] for own in (np.minimum, np.maximum))
     return pa.record_batch(
         {
-            **{f"hash_{number}": half for number, half in enumerate(hashes.T)},
+            **{f"hash_{number}": half for number, half in enumerate(hashes[rows].T)},
             "doc": docs,
-            "position": (starts - words.firsts[owners]).astype(np.int32),
+            "positions": pa.ListArray.from_arrays(np.append(rows, len(positions)).astype(np.int32), positions),
             "shared_nearby": first < last,
             "earlier_nearby": first < docs,
         }
