@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
@@ -25,6 +25,7 @@ from lakesmelt.session import checkpointed
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
+_MAX_DRAW = 2**63 - 1
 
 # One in so many training texts is set aside to calibrate rejection, which takes between so many of them.
 _CALIBRATION_FOLDS = 5
@@ -99,14 +100,14 @@ def train_language_identifier(
     Rows without a language or a letter teach nothing, and repeated texts count once. Other columns are ignored.
     """
     rows = labelled.select(column(language_col).cast("string"), column(text_col).cast("string")).toDF("lang", "text")
-    rows = rows.where("lang IS NOT NULL AND text <> ''")
-    sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text"))).take(MAX_LANGUAGES + 1)
+    rows = rows.where("lang IS NOT NULL AND text <> ''").withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text")), F.min("draw")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ConfigError(f"{language_col} has more than {MAX_LANGUAGES} values, and can't be a column of languages")
     if not sizes:
         return LanguageIdentifier(order, {})
 
-    sample = _sample(rows, {lang: sample_bytes_per_language / size for lang, size in sizes})
+    sample = _sample(rows, sizes, sample_bytes_per_language)
     counts = _count_ngrams(sample, order, max(max_ngrams // len(sizes), 1))
     models = _models(counts, "in_all", order)
     trial = LanguageIdentifier(order, _models(counts, "in_rest", order))
@@ -117,10 +118,11 @@ def train_language_identifier(
     return LanguageIdentifier(order, models, *_calibrate(unseen, list(models), false_rejection_rate))
 
 
-def _sample(rows: DataFrame, shares: Mapping[str, float]) -> DataFrame:
-    share = F.create_map(*(F.lit(part) for pair in shares.items() for part in pair))[F.col("lang")]
-    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    chosen = drawn.where(F.col("draw") / 2.0**63 < share).distinct()
+def _sample(rows: DataFrame, sizes: list[Row], wanted_bytes: int) -> DataFrame:
+    """The distinct texts with the lowest draws of each language: about so many bytes, and at least one text."""
+    limits = {lang: max(lowest, _MAX_DRAW * min(wanted_bytes, size) // size) for lang, size, lowest in sizes}
+    limit = F.create_map(*(F.lit(part) for pair in limits.items() for part in pair))[F.col("lang")]
+    chosen = rows.where(F.col("draw") <= limit).distinct()
     return checkpointed(chosen.withColumn("set_aside", F.col("draw") % _CALIBRATION_FOLDS == 0))
 
 
