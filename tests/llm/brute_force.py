@@ -79,10 +79,11 @@ def nearest(vectors: dict[int, list[float] | None], query_ids: list[int], k: int
     return rows
 
 
-def containment(template: str, text: str | None) -> float:
-    own, words = (re.findall(r"[^\W_]+", side.lower()) for side in (template, text or ""))
-    shingles = set(runs_of(own, 5))
-    return len(shingles & set(runs_of(words, min(len(own), 5)))) / len(shingles)
+def containments(templates: list[str], text: str | None) -> list[float]:
+    """The share of each template's five-word shingles that the text has."""
+    words, *wordings = (re.findall(r"[^\W_]+", side.lower()) for side in (text or "", *templates))
+    present = {run for length in {min(len(own), 5) for own in wordings} for run in runs_of(words, length)}
+    return [len(set(runs_of(own, 5)) & present) / len(set(runs_of(own, 5))) for own in wordings]
 
 
 def luhn(digits: str) -> bool:
