@@ -36,7 +36,8 @@ def link_near_codes(codes: DataFrame, distance: int) -> DataFrame:
                     yield pa.record_batch({"key": keys, "is_probe": np.full(len(own), is_probe), "code": own})
 
     rows = codes.mapInArrow(keyed, "key long, is_probe boolean, code long")
-    cells = _in_cells(rows).repartition(*_CELL).sortWithinPartitions(*_CELL, "is_probe")
+    # The order is total, so that a task that is run again builds the same forest.
+    cells = _in_cells(rows).repartition(*_CELL).sortWithinPartitions(*_CELL, "is_probe", "code")
     return cells.mapInArrow(lambda batches: spanning_stars(_matches(batches, distance)), LINKS)
 
 
