@@ -39,7 +39,7 @@ def lookup_join(rows: DataFrame, facts: DataFrame, keys: list[str], slice_by: st
         counted = side.join(F.broadcast(busiest), keys, "left").fillna(1, ["_slices"])
         return counted.withColumn("_slice", F.expr(slice_sql)).drop("_slices")
 
-    dealt = with_slice(rows, f"pmod(xxhash64({slice_by}), _slices)")
+    dealt = with_slice(rows, f"IF(_slices = 1, 0, pmod(xxhash64({slice_by}), _slices))")
     repeated = with_slice(measured.rows, "explode(sequence(0L, _slices - 1))")
     return dealt.join(repeated.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
