@@ -58,7 +58,7 @@ def rotate_perspectives(
     )
     speakers = messages.select("conversation", F.col("speaker").alias("perspective"))
     participants = speakers.where(~F.col("perspective").isin(*narrators)).distinct()
-    views = _parts(messages.distinct(), turns_per_part).join(participants, "conversation")
+    views = _parts(messages, turns_per_part).join(participants, "conversation")
 
     rendered = F.transform("messages", lambda message: _render(message, F.col("perspective"), narrators))
     return views.withColumn("rendered", rendered).select(
@@ -73,10 +73,10 @@ def rotate_perspectives(
 
 
 def _parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Gather the messages into ordered lists of bounded length."""
+    """Gather the distinct messages into ordered lists of bounded length."""
     block = F.struct("conversation", (F.col("turn") - F.pmod("turn", F.lit(turns_per_part))).alias("start"))
     placed = messages.withColumns({"block": block, "tie": F.crc32(F.concat("speaker", "text"))})
-    slices = F.ceil(F.count("*") / turns_per_part).alias("slices")
+    slices = F.ceil(F.count_distinct(F.xxhash64("turn", "speaker", "text")) / turns_per_part).alias("slices")
     overfull = placed.groupBy("block").agg(slices).where("slices > 1")
     message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "tie", "speaker", "text")
     return (
@@ -87,7 +87,7 @@ def _parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
             F.when(F.isnotnull("slices"), F.col("turn")).alias("own_turn"),
             F.coalesce(F.shiftright(F.col("tie") * F.col("slices"), 32), F.lit(0)).alias("tie_slice"),
         )
-        .agg(F.min("turn").alias("first_turn"), F.sort_array(F.collect_list(message)).alias("messages"))
+        .agg(F.min("turn").alias("first_turn"), F.sort_array(F.collect_set(message)).alias("messages"))
     )
 
 
