@@ -61,15 +61,15 @@ def drop_near_duplicates(
     If several rows of a group have that id, or none has an id, a hash of their content chooses among them.
     """
     grouped = _grouped(docs, id_col, text_col, shingle_words, max_distance)
-    verdicts = checkpointed(
+    exceptions = checkpointed(
         grouped.groupBy("identity", "stays").agg(F.count("*").alias("n")).where("NOT stays OR n > 1").drop("n")
     )
     rows = docs.select(F.struct("*").alias("row"), _identity(id_col, text_col))
-    judged = lookup_join(rows, verdicts, ["identity"], "to_json(row)", "left")
-    kept = judged.where("stays IS NULL").select("row")
-    if not verdicts.where("stays").isEmpty():
+    marked = lookup_join(rows, exceptions, ["identity"], "to_json(row)", "left")
+    kept = marked.where("stays IS NULL").select("row")
+    if not exceptions.where("stays").isEmpty():
         one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-        kept = kept.union(judged.where("stays").groupBy("identity").agg(one).select("row"))
+        kept = kept.union(marked.where("stays").groupBy("identity").agg(one).select("row"))
     return kept.select("row.*")
 
 
