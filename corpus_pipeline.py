@@ -3,9 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus. All
 but the last return the columns that they were given.
 
-Odd input has a defined outcome. Null and empty texts go in the first stage; given to a later one, they are
-copies of each other, uncontaminated, left as they are, and without tokens. Repeated rows leave one in the
-second stage. Extra columns pass through whatever their names, and an empty table stays empty.
+Extra columns pass through whatever their names, texts of any length are taken whole, and an empty table
+stays empty.
 """
 
 from __future__ import annotations
@@ -24,7 +23,10 @@ from lakesmelt.session import scratch_folder, unique_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, drop the documents that fit none of them, and fill in missing labels."""
+    """Learn the labelled languages, drop the documents that fit none of them, and fill in missing labels.
+
+    Null texts and texts without a letter go. Repeated rows stay or go together.
+    """
     found = unique_name("language")
     identified = train_language_identifier(docs).identify(docs, output_col=found)
     lang = F.coalesce("lang", F.nullif(F.col(found)["lang"], F.lit(UNDETERMINED)))
@@ -32,24 +34,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHash fingerprints are linked within four bits, keep the one with the smallest id."""
+    """Of documents whose SimHash fingerprints are linked within four bits, keep the one with the smallest id.
+
+    Null and empty texts are copies of each other. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with an item of the benchmark."""
+    """Drop the documents that share ten words in a row with an item of the benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     found = unique_name("contamination")
     marked = mark_contamination(docs, read_table(spark, sf_dir, "benchmark"), window=10, output_col=found)
     return marked.where(F.col(found)["n_hit"] == 0).drop(found)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring the texts' lengths up to date."""
+    """Replace personal data by placeholders, and bring the texts' lengths up to date.
+
+    Every row stays. A null text remains null, and has a null length.
+    """
     return redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, with their digest and that of the bytes they decode to."""
+    """The token ids of each document, with their digest and that of the bytes they decode to.
+
+    Every row gives one. Null and empty texts have no tokens.
+    """
     return with_token_digests(bpe.encode(docs, default_vocabulary(), outputs=["token_ids", "packed_ids", "decoded"]))
 
 
