@@ -53,7 +53,7 @@ def upsert(rows: DataFrame, name: TableName, keys: Sequence[str], *, start_over:
     table, rows = _prepared(rows, name, start_over)
     keys = resolve_keys(rows.schema, keys)
     if table is None:
-        return SlicedTable.create(latest_per_key(rows, keys), name, keys)
+        return SlicedTable.create(_in_key_ranges(latest_per_key(rows, keys), keys), name)
 
     key = _key_of(rows, keys)
     age = F.struct(*([column for column in (INGEST_TS, SOURCE_FILE) if column in rows.columns] or [F.lit(0)]))
@@ -63,10 +63,12 @@ def upsert(rows: DataFrame, name: TableName, keys: Sequence[str], *, start_over:
     partitions = met.groupBy(MERGE, SLICE).agg(F.bool_or("contested")).collect()
     contested = [(str(merge), str(own)) for merge, own, may_lose in partitions if may_lose]
 
-    merged = latest_per_key(table.read(contested).drop(MERGE, SLICE).union(rows), keys)
+    rewritten = table.read(contested).drop(MERGE, SLICE)
+    winners = latest_per_key(having_keys(rewritten, keys, newest).union(rows), keys)
     if len(contested) < len(partitions):
-        merged = having_keys(merged, keys, met.where(~table.holds(contested)), "anti")
-    table.merge(merged, keys, contested)
+        winners = having_keys(winners, keys, met.where(~table.holds(contested)), "anti")
+    # The other rows of a rewritten partition are copied as they lie, without a shuffle.
+    table.merge(_in_key_ranges(winners, keys).union(having_keys(rewritten, keys, newest, "anti")), contested)
     return table
 
 
@@ -79,12 +81,12 @@ def append_new_tuples(load: DataFrame, silver: TableName, *, start_over: bool =
     table, rows = _prepared(clean_strings(load), silver, start_over, DIGEST, ARRIVAL)
     tuples = latest_per_key(with_digest(rows), [DIGEST])
     if table is None:
-        return SlicedTable.create(tuples.withColumn(ARRIVAL, F.lit(0).cast("bigint")), silver, ())
+        return SlicedTable.create(tuples.withColumn(ARRIVAL, F.lit(0).cast("bigint")), silver)
 
     tuples = checkpointed(tuples)
     known = table.read().select(DIGEST).join(_hashed(tuples.select(DIGEST)), DIGEST, "semi")
     new = tuples.join(known.hint("shuffle_hash"), DIGEST, "anti")
-    table.merge(new.withColumn(ARRIVAL, F.lit(table.next_merge()).cast("bigint")), ())
+    table.merge(new.withColumn(ARRIVAL, F.lit(table.next_merge()).cast("bigint")))
     return table
 
 
@@ -104,6 +106,11 @@ def _key_of(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(fields)})").alias(_KEY)
 
 
+def _in_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One range of keys for each task and so for each partition, so that corrections of nearby keys touch few."""
+    return rows.repartitionByRange(*(F.expr(canonical(quoted(key), rows.schema[key].dataType)) for key in keys))
+
+
 def _hashed(keys: DataFrame) -> DataFrame:
     """Distinct ``keys``, as the side of a join that the other is streamed past. They are broadcast if they are few."""
     measured = materialize(keys)

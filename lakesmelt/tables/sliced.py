@@ -1,6 +1,6 @@
 """A table that changes a few partitions at a time.
 
-Each merge writes its rows as new partitions, sliced by key range, and drops those that they supersede.
+Each merge writes its rows as new partitions, one for each task, and drops those that they supersede.
 The list of current partitions is saved in the table's folder between the two steps. A merge that was cut
 off is thereby undone or finished, and a catalog that has lost the table can be told of it again.
 """
@@ -8,7 +8,7 @@ off is thereby undone or finished, and a catalog that has lost the table can be
 from __future__ import annotations
 
 import itertools
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from lakesmelt import storage
 from lakesmelt.functions.columns import MERGE, SLICE, literal, quoted
-from lakesmelt.functions.conversions import canonical
 from lakesmelt.functions.types import columns_sql
 from lakesmelt.session import unique_name
 from lakesmelt.tables.names import TableName, table_folder
@@ -47,9 +46,9 @@ class SlicedTable:
     partitions: set[Partition]
 
     @classmethod
-    def create(cls, rows: DataFrame, name: TableName, keys: Sequence[str]) -> SlicedTable:
+    def create(cls, rows: DataFrame, name: TableName) -> SlicedTable:
         """Let ``rows``, which may be read from ``name``, replace whatever it holds."""
-        spark, staged = rows.sparkSession, stage_table(_in_slices(rows, 0, keys), name, _PARTITION_COLUMNS)
+        spark, staged = rows.sparkSession, stage_table(_in_slices(rows, 0), name, _PARTITION_COLUMNS)
         partitions = set(list_partitions(spark, staged))
         cls(spark, staged, table_folder(spark, staged), unique_name("table"), 0, partitions)._save()
         promote(spark, staged, name)
@@ -63,15 +62,14 @@ class SlicedTable:
         saved = storage.Versions(spark, f"{folder}/{_MERGES_FOLDER}").latest()
         if saved is None:
             return None
-        current = set(map(tuple, saved["partitions"]))
-        if in_catalog:
-            drop_partitions(spark, name, _PARTITION_COLUMNS, set(list_partitions(spark, name)) - current)
-        else:
+        if not in_catalog:
             spark.sql(
                 f"CREATE TABLE {name.sql} ({columns_sql(StructType.fromJson(saved['schema']))}) USING parquet"
                 f" PARTITIONED BY ({MERGE}, {SLICE}) LOCATION {literal(folder)}"
             )
-            add_partitions(spark, name, _PARTITION_COLUMNS, current)
+        current, listed = set(map(tuple, saved["partitions"])), set(list_partitions(spark, name))
+        add_partitions(spark, name, _PARTITION_COLUMNS, current - listed)
+        drop_partitions(spark, name, _PARTITION_COLUMNS, listed - current)
         table = cls(spark, name, folder, saved["origin"], saved["merge"], current)
         if in_catalog and saved["folder"] != folder:
             table._follow_folder()
@@ -93,13 +91,13 @@ class SlicedTable:
         numbers = itertools.count(self.last_merge + 1)
         return next(number for number in numbers if not storage.exists(self.spark, f"{self.folder}/{MERGE}={number}"))
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], superseded: Collection[Partition] = ()) -> None:
+    def merge(self, rows: DataFrame, superseded: Collection[Partition] = ()) -> None:
         """Add ``rows``, which have the table's columns, in place of the ``superseded`` partitions."""
         number, kept = self.next_merge(), self.partitions - set(superseded)
         rows = rows.select(*map(quoted, self.read().drop(*_PARTITION_COLUMNS).columns))
         if small := self._due_for_compaction(kept, number):
             rows = rows.union(self.read(small).drop(*_PARTITION_COLUMNS)).hint("rebalance")
-        _in_slices(rows, number, keys).write.insertInto(self.name.sql)
+        _in_slices(rows, number).write.insertInto(self.name.sql)
 
         listed = set(list_partitions(self.spark, self.name))
         self.last_merge, self.partitions = number, (kept - small) | (listed - self.partitions)
@@ -128,8 +126,5 @@ class SlicedTable:
         versions.add({"folder": self.folder, "origin": self.origin, "merge": self.last_merge, **content})
 
 
-def _in_slices(rows: DataFrame, merge: int, keys: Sequence[str]) -> DataFrame:
-    """Add the partition columns. With ``keys``, each slice is a range of them, so that nearby keys share few slices."""
-    if keys:
-        rows = rows.repartitionByRange(*(F.expr(canonical(quoted(key), rows.schema[key].dataType)) for key in keys))
+def _in_slices(rows: DataFrame, merge: int) -> DataFrame:
     return rows.withColumns({MERGE: F.lit(merge).cast("bigint"), SLICE: F.spark_partition_id()})

@@ -153,7 +153,7 @@ def test_a_merge_that_was_cut_off_leaves_no_key_twice(spark, silver, monkeypatch
     table = upsert_silver(frame(spark, VERSIONS, *LOADS[0]), silver, "the.id")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(owner, step, stop)
-        table.merge(table.read(), ["the.id"], table.partitions)
+        table.merge(table.read(), table.partitions)
     upsert_silver(frame(spark, VERSIONS, (9, "new", 1)), silver, "the.id")
     assert_rows(stored(spark, silver).select("`the.id`"), [(None,), (1,), (2,), (9,)])
 
