@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -14,36 +14,43 @@ from lakesmelt.functions.conversions import common_schema
 from lakesmelt.functions.paths import decoded, parent_folder
 from lakesmelt.functions.text_types import lossless_type, type_evidence
 from lakesmelt.functions.types import fields_by_name
+from lakesmelt.operators.skew import lookup_join
+from lakesmelt.session import checkpointed
 from lakesmelt.sources.files import Source, SourceRows, source_fields, spelling_of
 
 _SCHEME_AND_HOST = r"^[^:/]+:(?://[^/]*)?"
 # The folder value that Spark and Hive write for null.
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER, _VALUES = "_file_folder", "_folder_values"
 
 
 def subfolders(url: Column, folder: str) -> Column:
     """The part of a file's URL between ``folder`` and the file's own name; each level starts with a slash."""
     depth = re.sub(_SCHEME_AND_HOST, "", folder).rstrip("/").count("/")
-    return F.regexp_extract(parent_folder(url), rf"{_SCHEME_AND_HOST}+(?:/[^/]++){{{depth}}}(.*)", 1)
+    return F.regexp_extract(parent_folder(url), rf"{_SCHEME_AND_HOST}+(?:/[^/]++){{{depth}}}(.*)", 1).alias("levels")
 
 
 def with_folder_columns(spark: SparkSession, source: Source, load: SourceRows) -> SourceRows:
     """Add each folder column as text. A file outside such a folder has null, or its own column of that name."""
-    spellings, types = _discover(spark, source)
+    own_folder = parent_folder(F.col(SOURCE_FILE)).alias(_FOLDER)
+    files = source.inventory if source.paths is None else source.listing(spark)
+    folders = checkpointed(files.select(own_folder, subfolders(F.col(SOURCE_FILE), source.folder)).distinct())
+    spellings, types = _discover(folders)
     schema = common_schema([(load.rows, load.schema), (None, types)])
-    rows, levels = load.rows, subfolders(F.col(SOURCE_FILE), source.folder)
-    for name in fields_by_name(types):
-        pattern = f".*/(?:{'|'.join(map(re.escape, spellings[name]))})=([^/]+)"
-        own = F.expr(load.text_of(name)) if name in fields_by_name(load.schema) else F.lit(None)
-        value = F.coalesce(_value(F.regexp_extract(levels, pattern, 1)), own)
+
+    patterns = [f".*/(?:{'|'.join(map(re.escape, spellings[name]))})=([^/]+)" for name in fields_by_name(types)]
+    values = F.array(*(_value(F.regexp_extract("levels", pattern, 1)) for pattern in patterns)).alias(_VALUES)
+    rows = load.rows.select("*", own_folder)
+    rows = lookup_join(rows, folders.select(_FOLDER, values), [_FOLDER], SOURCE_FILE, "left")
+    for place, name in enumerate(fields_by_name(types)):
+        in_file = F.expr(load.text_of(name)) if name in fields_by_name(load.schema) else F.lit(None)
         others = [quoted(other) for other in rows.columns if other.lower() not in (name, spelling_of(name))]
-        rows = rows.select(*others, value.alias(fields_by_name(schema)[name].name))
-    return replace(load, rows=rows, schema=schema)
+        rows = rows.select(*others, F.coalesce(F.col(_VALUES)[place], in_file).alias(fields_by_name(schema)[name].name))
+    return replace(load, rows=rows.drop(_FOLDER, _VALUES), schema=schema)
 
 
-def _discover(spark: SparkSession, source: Source) -> tuple[dict[str, list[str]], StructType]:
+def _discover(folders: DataFrame) -> tuple[dict[str, list[str]], StructType]:
     """How URLs spell each folder column, and the columns' types, outermost first."""
-    folders = source.listing(spark).select(subfolders(F.col(SOURCE_FILE), source.folder).alias("levels"))
     levels = folders.select(F.posexplode(F.split("levels", "/")).alias("depth", "level"))
     named, parts = levels.where("level RLIKE '^[^=]+=.'"), F.split("level", "=", 2)
     cells = named.select("depth", parts[0].alias("spelling"), _value(parts[1]).alias("cell"))
