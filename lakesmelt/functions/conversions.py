@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,10 @@ from pyspark.sql.types import (
 
 from lakesmelt.functions.columns import literal, quoted
 from lakesmelt.functions.text_types import is_long_whole, text_as
-from lakesmelt.functions.types import common_type, contains, fields_by_name, is_nested, type_sql
+from lakesmelt.functions.types import common_type, contains, fields_by_name, is_nested, map_children, type_sql
+
+# The names of the fields that lead to a value.
+_Path = tuple[str, ...]
 
 # JSON that keeps microseconds, and that doesn't depend on the session's settings.
 _EXACT_JSON = (
@@ -101,15 +104,36 @@ def common_schema(parts: Sequence[tuple[DataFrame | None, StructType]]) -> Struc
     Whole numbers and fractions together are doubles, unless that could make one of two whole numbers; then
     they are text. Only where the two meet are rows read, and only for those columns.
     """
-    schema = reduce(common_type, (types for _, types in parts))
-    doubles = {name for name, field in fields_by_name(schema).items() if field.dataType == DoubleType()}
-    rounded = set()
+    schema, rounded = reduce(common_type, (types for _, types in parts)), set()
     for rows, types in parts:
-        exact = [own.name.lower() for own in types if isinstance(own.dataType, LongType | DecimalType)]
-        if rows is not None and (at_risk := sorted(doubles.intersection(exact) - rounded)):
-            found = rows.selectExpr(*(f"bool_or({is_long_whole(f'string({quoted(name)})')})" for name in at_risk))
-            rounded |= {name for name, has_long in zip(at_risk, found.first(), strict=True) if has_long}
-    return StructType([StructField(own.name, StringType()) if own.name.lower() in rounded else own for own in schema])
+        if rows is not None and (tests := dict(_rounding_tests("", types, schema, ()))):
+            found = rows.selectExpr(*(f"bool_or({test})" for test in tests.values())).first()
+            rounded |= {path for path, has_long_whole in zip(tests, found, strict=True) if has_long_whole}
+    return _with_text_at(schema, rounded, ()) if rounded else schema
+
+
+def _rounding_tests(value: str, own: DataType, common: DataType, path: _Path) -> Iterator[tuple[_Path, str]]:
+    """For each exact number in ``value`` that would become a double: its path, and SQL for whether it is long."""
+    match own, common:
+        case LongType() | DecimalType(), DoubleType():
+            yield path, is_long_whole(f"string({value})")
+        case StructType(), StructType():
+            wanted = fields_by_name(common)
+            for name, field in fields_by_name(own).items():
+                part = f"{value}.{quoted(field.name)}" if path else quoted(field.name)
+                yield from _rounding_tests(part, field.dataType, wanted[name].dataType, (*path, name))
+        case ArrayType(), ArrayType():
+            for inner, test in _rounding_tests("item", own.elementType, common.elementType, path):
+                yield inner, f"exists({value}, item -> {test})"
+
+
+def _with_text_at(data_type: DataType, paths: set[_Path], path: _Path) -> DataType:
+    if isinstance(data_type, StructType):
+        types = {field.name: _with_text_at(field.dataType, paths, (*path, field.name.lower())) for field in data_type}
+        return StructType([StructField(*field) for field in types.items()])
+    if path in paths and data_type == DoubleType():
+        return StringType()
+    return map_children(data_type, lambda child: _with_text_at(child, paths, path))
 
 
 def select_as(rows: DataFrame, schema: StructType | str) -> DataFrame:

@@ -70,8 +70,8 @@ class BronzeSchema:
             return StructType([StructField(col.name, types.get(col.name.lower(), col.dataType)) for col in schema])
 
         first_types = retyped(load.schema, {**dict.fromkeys(load.beyond_double, DoubleType()), **pinned})
-        discovered = common_schema([(earlier, self.discovered), (load.rows, load.schema)])
-        grown = BronzeSchema(with_new_fields(self.stored, storable(first_types)), retyped(discovered, pinned))
+        parts = [(earlier, retyped(self.discovered, pinned)), (load.rows, retyped(load.schema, pinned))]
+        grown = BronzeSchema(with_new_fields(self.stored, storable(first_types)), common_schema(parts))
         needed = {RESCUED: grown.misfits(load), SPELLED: grown.respelled(load)}
         return replace(grown, text_columns=tuple(name for name in needed if needed[name] or name in self.text_columns))
 

@@ -72,6 +72,10 @@ def test_a_value_keeps_its_spelling_when_its_column_turns_to_text(dataset, files
             {"a.parquet": pa.table({"id": [2**53, 2**53 + 1]}), "b.parquet": pa.table({"id": [1.5]})},
             [str(2**53), str(2**53 + 1), "1.5"],
         ),
+        (
+            {"a.json": f'{{"id":[{{"n":{2**53}}}]}}\n{{"id":[{{"n":{2**53 + 1}}}]}}', "b.json": '{"id":[{"n":1.5}]}'},
+            [[(str(2**53),)], [(str(2**53 + 1),)], [("1.5",)]],
+        ),
     ],
 )
 def test_keys_that_a_double_cannot_tell_apart_stay_apart(dataset, files, expected):
