@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 from lakesmelt import storage
 from lakesmelt.config import RunConfig
 from lakesmelt.errors import SourceError
-from lakesmelt.functions.paths import DELTA_LOG, LAKE_SCHEME
+from lakesmelt.functions.paths import DELTA_LOG
 from lakesmelt.operators.gold import Mart
 from lakesmelt.plans.run import RunSummary, audit_trail, run_layers, tables_of
 from lakesmelt.sources.folder import DiscoveryRecord, discover, list_folder
 
+_STORE_SCHEMES = ("abfs", "abfss", "file", "gs", "hdfs", "s3", "s3a", "viewfs", "wasb", "wasbs")
+
 
 class LaunchRefused(SourceError):
     """The launch was not started, and nothing was written. ``record`` says what was found, if that is known."""
@@ -65,8 +67,8 @@ def launch(
 def launch_from_record(spark: SparkSession, record_path: str, **options: Any) -> Launch:
     """``launch`` for the folder that a saved discovery record names. All other parameters are ``options``.
 
-    A record that is missing, unreadable or incomplete is refused. So is one whose folder is neither a lake
-    address nor on the same kind of file system as the record itself.
+    A record that is missing, unreadable or incomplete is refused. So is one whose path is not in a file
+    store, such as a web address.
     """
     if not storage.exists(spark, record_path):
         raise LaunchRefused(f"there is no discovery record at {record_path}")
@@ -75,8 +77,8 @@ def launch_from_record(spark: SparkSession, record_path: str, **options: Any) ->
     except ValueError as fault:
         raise LaunchRefused(f"{record_path} is not valid: {fault}") from fault
     own_scheme = urlsplit(storage.qualified(spark, record_path)).scheme
-    if not record.source_path.startswith(LAKE_SCHEME) and urlsplit(record.source_path).scheme not in ("", own_scheme):
-        raise LaunchRefused(f"{record.source_path} is neither an {LAKE_SCHEME} nor a {own_scheme}: path", record)
+    if urlsplit(record.source_path).scheme not in ("", own_scheme, *_STORE_SCHEMES):
+        raise LaunchRefused(f"{record.source_path} is not a path in a file store", record)
     return launch(spark, record, **options)
 
 

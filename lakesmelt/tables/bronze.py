@@ -120,17 +120,25 @@ class BronzeTable:
 
 
 def restore_bronze(spark: SparkSession, name: TableName) -> bool:
-    """Tell whether the Bronze table exists, after registering it again if only its storage knows it."""
-    if recover_table(spark, name):
-        return True
-    root = _root(spark, name)
+    """Tell whether the Bronze table exists, after registering it anew if its storage knows more than the catalog."""
+    in_catalog, root = recover_table(spark, name), _root(spark, name)
     saved = storage.Versions(spark, f"{root}/{_SCHEMAS_FOLDER}").latest()
-    if saved is not None:
-        folder = f"{root}/{saved['generation']}"
+    if saved is None:
+        return in_catalog
+    folder = f"{root}/{saved['generation']}"
+    if not in_catalog or _is_behind(spark, name, folder):
         types = (StructType.fromJson(saved[kind]) for kind in ("stored", "discovered"))
         load_ids = storage.names_in(spark, f"{folder}/{_LOADS_FOLDER}")
         _declare(spark, name, folder, BronzeSchema(*types, tuple(saved["text_columns"])), load_ids)
-    return saved is not None
+    return True
+
+
+def _is_behind(spark: SparkSession, name: TableName, folder: str) -> bool:
+    """Whether a process with another catalog has refreshed the table, or added loads to it."""
+    known_folder = read_properties(spark, name).get(_FOLDER_PROPERTY)
+    if known_folder != folder:
+        return known_folder is not None
+    return storage.count_files(spark, f"{folder}/{_LOADS_FOLDER}") > len(list_partitions(spark, name))
 
 
 def bronze_schema(spark: SparkSession, name: TableName) -> BronzeSchema:
@@ -140,7 +148,8 @@ def bronze_schema(spark: SparkSession, name: TableName) -> BronzeSchema:
 
 def read_bronze(spark: SparkSession, name: TableName) -> DataFrame:
     """All of Bronze in its discovered types, with rescued values back in their columns."""
-    restore_bronze(spark, name)
+    if not spark.catalog.tableExists(name.sql):
+        restore_bronze(spark, name)
     return in_discovered_types(spark.table(name.sql), bronze_schema(spark, name))
 
 

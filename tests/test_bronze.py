@@ -93,6 +93,15 @@ def test_a_table_that_the_catalog_has_lost_is_continued_from_storage(spark, data
     assert_rows(dataset.values(), [("01",), ("x",)])
 
 
+def test_a_load_that_only_another_catalog_has_heard_of_is_taken_up(spark, dataset):
+    dataset.land("a.csv", "id\n1\n")
+    dataset.ingest()
+    (load_id,) = dataset.bronze.select("_load_id").first()
+    spark.sql(f"ALTER TABLE {dataset.tables.bronze.sql} DROP PARTITION (_load_id = '{load_id}')")
+    dataset.ingest()
+    assert ids(dataset) == [1]
+
+
 @pytest.mark.parametrize("extension", ["csv", "txt"])
 def test_a_stray_file_of_another_format_does_not_stop_a_stream(dataset, extension):
     dataset.land(f"a.{extension}", "id\n1\n")
