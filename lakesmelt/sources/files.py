@@ -78,7 +78,7 @@ class Source:
         """Scan the files with one of Spark's readers."""
         options |= {"pathGlobFilter": self.name_glob, "recursiveFileLookup": True}
         roots = [literal_path(path) for path in ((self.folder,) if self.paths is None else self.paths)]
-        with listing_in_bulk(spark):
+        with listing_in_bulk(spark, self.folder):
             return spark.read.load(roots, as_format, schema, **options)
 
     def listing(self, spark: SparkSession) -> DataFrame:
@@ -126,10 +126,15 @@ def spelling_of(name: str) -> str:
     return f"{SPELLED} {name.lower()}"
 
 
-def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
-    """List with one task per core. Left alone, Spark spends a task on each file that is named."""
-    tasks = spark.sparkContext.defaultParallelism
-    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+def listing_in_bulk(spark: SparkSession, folder: str) -> AbstractContextManager[None]:
+    """List with one task per core. Left alone, Spark spends a task on each file that is named.
+
+    A mounted disk answers so quickly that some hundred files are not worth a job at all.
+    """
+    settings = {"parallelism": spark.sparkContext.defaultParallelism}
+    if folder.startswith("file:"):
+        settings["threshold"] = 1_000
+    return preferring(spark, {f"spark.sql.sources.parallelPartitionDiscovery.{key}": settings[key] for key in settings})
 
 
 def source_fields(schema: StructType, *, excluding: Iterable[str] = ()) -> StructType:

@@ -104,7 +104,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List the visible, nonempty files under ``folder`` once, for any number of questions about them."""
     if not storage.exists(spark, folder):
         raise SourceError(f"the source folder {folder} does not exist")
-    return Source(folder, "binaryFile").listing(spark)
+    return Source(storage.qualified(spark, folder), "binaryFile").listing(spark)
 
 
 def take_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,7 +52,7 @@ def for_each_new_batch(
         stream_id = storage.read_json(spark, f"{checkpoint}/metadata")["id"].replace("-", "")
         load(replace(source.only(sorted(file.path for file in files)), sizes=sizes), f"{stream_id}_{number:09d}")
 
-    with listing_in_bulk(spark):
+    with listing_in_bulk(spark, source.folder):
         _add_new_files(source.inventory, known_files, listing, max_files)
         if storage.exists(spark, known_files):
             one_by_one = {"recursiveFileLookup": True, "maxFilesPerTrigger": 1}
