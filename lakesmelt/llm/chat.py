@@ -58,37 +58,37 @@ def rotate_perspectives(
     )
     speakers = messages.select("conversation", F.col("speaker").alias("perspective"))
     participants = speakers.where(~F.col("perspective").isin(*narrators)).distinct()
-    views = _parts(messages, turns_per_part).join(participants, "conversation")
+    placed = _with_part(messages, turns_per_part)
+    message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "tie", "speaker", "text")
+    in_order = F.sort_array(F.collect_set(message)).alias("messages")
+    parts = placed.groupBy("part").agg(F.min("turn").alias("first_turn"), in_order)
+    # Only the names of parts meet by conversation. Their texts are shuffled once, and stay apart.
+    views = parts.join(placed.select("conversation", "part").distinct().join(participants, "conversation"), "part")
 
     rendered = F.transform("messages", lambda message: _render(message, F.col("perspective"), narrators))
     return views.withColumn("rendered", rendered).select(
         F.col("conversation.id").alias(conversation_col),
         "perspective",
         "first_turn",
-        "tie_slice",
+        "part.tie_slice",
         F.size("rendered").alias("n_turns"),
         F.array_join(F.col("rendered.text"), "").alias("text"),
         _loss_spans(F.col("rendered")).alias("loss_spans"),
     )
 
 
-def _parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Gather the distinct messages into ordered lists of bounded length."""
+def _with_part(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add the ``part`` of its conversation that each message is in, and ``tie``, which orders those of one turn."""
     block = F.struct("conversation", (F.col("turn") - F.pmod("turn", F.lit(turns_per_part))).alias("start"))
     placed = messages.withColumns({"block": block, "tie": F.crc32(F.concat("speaker", "text"))})
     slices = F.ceil(F.count_distinct(F.xxhash64("turn", "speaker", "text")) / turns_per_part).alias("slices")
     overfull = placed.groupBy("block").agg(slices).where("slices > 1")
-    message = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "tie", "speaker", "text")
-    return (
-        lookup_join(placed, overfull, ["block"], "tie", "left")
-        .groupBy(
-            "conversation",
-            "block",
-            F.when(F.isnotnull("slices"), F.col("turn")).alias("own_turn"),
-            F.coalesce(F.shiftright(F.col("tie") * F.col("slices"), 32), F.lit(0)).alias("tie_slice"),
-        )
-        .agg(F.min("turn").alias("first_turn"), F.sort_array(F.collect_set(message)).alias("messages"))
+    part = F.struct(
+        "block",
+        F.when(F.isnotnull("slices"), F.col("turn")).alias("turn"),
+        F.coalesce(F.shiftright(F.col("tie") * F.col("slices"), 32), F.lit(0)).alias("tie_slice"),
     )
+    return lookup_join(placed, overfull, ["block"], "tie", "left").withColumn("part", part)
 
 
 def _render(message: Column, perspective: Column, narrators: Sequence[str]) -> Column:
