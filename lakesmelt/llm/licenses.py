@@ -13,6 +13,7 @@ import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ from lakesmelt.errors import ConfigError
 from lakesmelt.llm.expressions import column, let, unpacked
 from lakesmelt.llm.license_notices import COMMON_NOTICES, Template
 from lakesmelt.operators.skew import lookup_join
-from lakesmelt.session import report_frame
+from lakesmelt.session import checkpointed, report_frame
 
 MAX_INDEX_ROWS = 4_000_000
-"""The most band keys of templates that are broadcast: those of about 200,000 words."""
+"""About the most band keys of templates that are broadcast at a time: those of some 200,000 words."""
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,7 @@ def scan_licenses(
     shingles that occur anywhere in the text; a template shorter than ``shingle_words`` is one shingle.
     Each match is found with at least the probability of ``banding``. Related licences share most of their
     wording, so a match gives way to a better one that accounts for its shingles; equally good ones both stay.
+    Templates with more than ``MAX_INDEX_ROWS`` band keys are retrieved in several scans, with the same result.
 
     Null and empty texts get an empty array, and templates without words match nothing. Every row of
     ``docs`` stays, repeated ones too, with its columns; one named ``output_col`` is replaced.
@@ -84,18 +86,17 @@ def scan_licenses(
     catalogue = report_frame(docs.sparkSession, numbered, "owner long, text string")
     catalogue = catalogue.select("owner", _words(F.col("text")).alias("words"))
     wordings = [words for _, words in sorted(catalogue.collect())]
-    if sum(math.ceil(len(words) / banding.piece) for words in wordings) * banding.bands > MAX_INDEX_ROWS:
-        raise ConfigError("the templates are too long to broadcast at once; scan for some of them at a time")
     lengths = sorted({min(len(words), shingle_words) for words in wordings if words}) or [shingle_words]
 
     pieces = _shingle_runs(catalogue, lengths, banding.piece, banding.piece)
     pieces = pieces.where(F.col("length") == F.least("n_words", F.lit(shingle_words)))
     index = _band_keys(pieces, banding.piece, banding).toDF("template", "key").distinct()
+    most_keys = sum(math.ceil(len(words) / banding.piece) for words in wordings) * banding.bands
 
     text = F.coalesce(column(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.xxhash64(text).alias("owner"), _words(text).alias("words"))
     windows = _band_keys(_shingle_runs(texts, lengths, banding.window, banding.stride), banding.window, banding)
-    collisions = windows.join(F.broadcast(index), "key").select("owner", "template").distinct()
+    collisions = _collisions(windows, index, math.ceil(most_keys / MAX_INDEX_ROWS))
     candidates = collisions.groupBy("owner").agg(F.collect_list("template").alias("templates"))
 
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("owner"))
@@ -107,6 +108,19 @@ def scan_licenses(
     return unpacked(joined, output_col, found)
 
 
+def _collisions(windows: DataFrame, index: DataFrame, shares: int) -> DataFrame:
+    """Each ``owner`` and ``template`` with a band key in common. One share of the index is broadcast at a time."""
+
+    def colliding(keys: DataFrame) -> DataFrame:
+        return windows.join(F.broadcast(keys), "key").select("owner", "template").distinct()
+
+    if shares <= 1:
+        return colliding(index)
+    share = F.pmod(F.xxhash64("template", "key"), F.lit(shares))
+    scans = [checkpointed(colliding(index.where(share == own))) for own in range(shares)]
+    return reduce(DataFrame.union, scans).distinct()
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 

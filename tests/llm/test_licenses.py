@@ -7,7 +7,6 @@ from random import Random
 
 import pytest
 
-from lakesmelt import ConfigError
 from lakesmelt.llm import licenses
 from lakesmelt.llm.license_notices import COMMON_NOTICES, Template
 from lakesmelt.llm.licenses import Banding, scan_licenses
@@ -30,7 +29,9 @@ def test_every_notice_is_told_from_its_relatives_wherever_it_stands(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(scanned))
 
 
-def test_edited_copies_match_just_where_their_exact_containment_is_enough(spark):
+@pytest.mark.parametrize("max_index_rows", [licenses.MAX_INDEX_ROWS, 4_000])
+def test_edited_copies_match_just_where_their_exact_containment_is_enough(spark, monkeypatch, max_index_rows):
+    monkeypatch.setattr(licenses, "MAX_INDEX_ROWS", max_index_rows)
     random = Random(6)
     templates = [*(Template(f"own-{n}", prose(random, 20 + 15 * n)) for n in range(8)), Template("wordless", "--")]
     texts = [None, ""]
@@ -50,7 +51,5 @@ def test_edited_copies_match_just_where_their_exact_containment_is_enough(spark)
     assert_rows(scanned.select("doc_id", "licenses"), [*enumerate(expected)] * 2)
 
 
-def test_templates_beyond_the_broadcast_bound_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(licenses, "MAX_INDEX_ROWS", 100)
-    with pytest.raises(ConfigError, match="too long to broadcast"):
-        scan_licenses(documents(spark, "text"))
+def test_without_templates_no_text_has_a_licence(spark):
+    assert_rows(scan_licenses(documents(spark, "All rights reserved.", None), []).select("licenses"), [([],), ([],)])
