@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,13 @@ from lakesmelt.llm.batches import offsets_of
 from lakesmelt.llm.expressions import column
 
 _MATCHES = pa.schema(dict.fromkeys(["query_id", "candidate_id", "score"], pa.int64()))
+_LONG = np.iinfo(np.int64)
 
 
 def quantized(vector: Column, scale: int) -> Column:
     """A dense vector as a sparse one: a ``term`` (its position) and ``weight`` for each non-zero floor(scale * x).
 
-    Null if the vector is null, or holds a null, NaN or infinite component.
+    Null if the vector is null, or holds a null, NaN or infinite component. A weight beyond 64 bits is clipped.
     """
     entries = F.transform(
         vector, lambda x, at: F.struct(at.cast("long").alias("term"), F.floor(x.cast("double") * scale).alias("weight"))
@@ -49,8 +51,9 @@ def top_k(
     """The ``k`` candidates with the highest inner product for each query, or all if there are fewer.
 
     Both sides have a whole-number id and a sparse vector: an array of whole-number ``term`` and ``weight``,
-    as ``quantized`` makes it. Returns ``query_id``, ``rank`` (from 1), ``candidate_id`` and ``score``, computed
-    in 64 bits. Ties go to the smaller id. A task holds about ``block_rows`` rows of each side.
+    as ``quantized`` makes it. Returns ``query_id``, ``rank`` (from 1), ``candidate_id`` and ``score``, which
+    is exact, and clipped if it is beyond 64 bits. Ties go to the smaller id. A task holds about ``block_rows`` rows
+    of each side.
 
     Rows with a null id or vector take no part, nor do entries with a null. An empty vector scores 0, like
     one without a common term. Of rows that share an id, the greatest vector counts. Other columns are ignored.
@@ -77,6 +80,14 @@ def top_k(
     return winners.select("query_id", rank.alias("rank"), "candidate_id", "score").where(F.col("rank") <= k)
 
 
+class _Postings(NamedTuple):
+    """The rows of a shard that have one term, their weights, and the sum of these without their signs."""
+
+    rows: np.ndarray
+    weights: np.ndarray
+    mass: float
+
+
 def _winners(block: pa.Table, shard: pa.Table, k: int, exclude_self: bool) -> Iterator[np.ndarray]:
     """For each query, three rows: its id, and the ids and scores of its best candidates in a shard sorted by id."""
     if not block.num_rows or not shard.num_rows:
@@ -84,16 +95,22 @@ def _winners(block: pa.Table, shard: pa.Table, k: int, exclude_self: bool) -> It
     ids, postings = shard["id"].to_numpy(), _postings(shard)
     counts, terms, weights = _entries(block)
     for query_id, (start, end) in zip(block["id"].to_pylist(), pairwise(offsets_of(counts)), strict=True):
-        scores = np.zeros(len(ids), np.int64)
-        for term, weight in zip(terms[start:end].tolist(), weights[start:end].tolist(), strict=True):
-            if term in postings:
-                rows, row_weights = postings[term]
-                np.add.at(scores, rows, weight * row_weights)
+        entries = zip(terms[start:end].tolist(), weights[start:end].tolist(), strict=True)
+        scores = _accumulated([(weight, postings[term]) for term, weight in entries if term in postings], len(ids))
         best = _highest(scores, k + 1)
         best = (best[ids[best] != query_id] if exclude_self else best)[:k]
         yield np.stack([np.full(len(best), query_id), ids[best], scores[best]])
 
 
+def _accumulated(weighted: list[tuple[int, _Postings]], n_rows: int) -> np.ndarray:
+    """Each row's score. Where a sum might wrap around in 64 bits, it is taken in Python's unbounded integers."""
+    fits = sum(abs(weight) * own.mass for weight, own in weighted) < _LONG.max / 2
+    scores = np.zeros(n_rows, np.int64 if fits else object)
+    for weight, own in weighted:
+        np.add.at(scores, own.rows, weight * own.weights.astype(scores.dtype, copy=False))
+    return scores if fits else scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+
+
 def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number of entries of each row, and the terms and weights of all rows end to end."""
     entries = pc.list_flatten(rows["vector"])
@@ -101,14 +118,15 @@ def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pc.list_value_length(rows["vector"]).to_numpy(), terms, weights
 
 
-def _postings(shard: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each term, the rows that have it and their weights."""
+def _postings(shard: pa.Table) -> dict[int, _Postings]:
+    """The shard, inverted."""
     counts, terms, weights = _entries(shard)
     order = np.argsort(terms, kind="stable")
     rows, weights = np.repeat(np.arange(len(counts)), counts)[order], weights[order]
     distinct, lengths = np.unique_counts(terms[order])
-    lists = zip(distinct.tolist(), pairwise(offsets_of(lengths)), strict=True)
-    return {term: (rows[start:end], weights[start:end]) for term, (start, end) in lists}
+    lists = zip(distinct.tolist(), starmap(slice, pairwise(offsets_of(lengths))), strict=True)
+    sizes = abs(weights.astype(float))
+    return {term: _Postings(rows[own], weights[own], float(sizes[own].sum())) for term, own in lists}
 
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:

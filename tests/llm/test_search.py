@@ -29,3 +29,10 @@ def test_sparse_rows_without_a_common_term_score_zero_and_nulls_take_no_part(spa
     candidates = [(1, [(2**60, 3)]), (2, [(2**60, -1)]), (3, [(5, 9)]), (4, []), (5, None), (None, [])]
     found = top_k(queries, frame(spark, SPARSE, *candidates), 9, exclude_self=False)
     assert_rows(found, [(1, 1, 1, 6), (1, 2, 3, 0), (1, 3, 4, 0), (1, 4, 2, -2)])
+
+
+def test_scores_beyond_64_bits_are_clipped_and_never_wrap_around(spark):
+    big = 2**40
+    candidates = [(1, [(0, big)]), (2, [(0, -big)]), (3, [(0, big + 1), (1, -big)]), (4, [(1, 2)])]
+    found = top_k(frame(spark, SPARSE, (0, [(0, big), (1, big)])), frame(spark, SPARSE, *candidates), 4)
+    assert_rows(found, [(0, 1, 1, 2**63 - 1), (0, 2, 4, 2 * big), (0, 3, 3, big), (0, 4, 2, -(2**63))])
