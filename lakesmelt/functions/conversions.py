@@ -23,7 +23,15 @@ from pyspark.sql.types import (
 
 from lakesmelt.functions.columns import literal, quoted
 from lakesmelt.functions.text_types import is_long_whole, text_as
-from lakesmelt.functions.types import common_type, contains, fields_by_name, is_nested, map_children, type_sql
+from lakesmelt.functions.types import (
+    common_type,
+    contains,
+    fields_by_name,
+    in_name_order,
+    is_nested,
+    map_children,
+    type_sql,
+)
 
 # The names of the fields that lead to a value.
 _Path = tuple[str, ...]
@@ -81,18 +89,23 @@ def as_text(value: str, source: DataType) -> str:
     return f"to_json({value}, {_EXACT_JSON})" if is_nested(source) else f"CAST({value} AS string)"
 
 
-def canonical(value: str, data_type: DataType) -> str:
-    """SQL for a form of ``value`` that can be sorted, and that has one spelling per distinct value."""
-    if not contains(data_type, FloatType, DoubleType, MapType, VariantType):
+def canonical(value: str, data_type: DataType, by_name: bool = False) -> str:
+    """SQL for a form of ``value`` that can be sorted, and that has one spelling per distinct value.
+
+    With ``by_name``, structs sort by their fields in the order of their names.
+    """
+    reordered = by_name and not in_name_order(data_type)
+    if not reordered and not contains(data_type, FloatType, DoubleType, MapType, VariantType):
         return value
     match data_type:
         case StructType():
-            return _struct(value, {f.name: canonical(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type})
+            own = sorted(data_type, key=lambda field: field.name.lower()) if by_name else data_type
+            return _struct(value, {f.name: canonical(f"{value}.{quoted(f.name)}", f.dataType, by_name) for f in own})
         case ArrayType():
-            return f"transform({value}, item -> {canonical('item', data_type.elementType)})"
+            return f"transform({value}, item -> {canonical('item', data_type.elementType, by_name)})"
         case MapType():
             entry = StructType([StructField("key", data_type.keyType), StructField("value", data_type.valueType)])
-            return f"sort_array({canonical(f'map_entries({value})', ArrayType(entry))})"
+            return f"sort_array({canonical(f'map_entries({value})', ArrayType(entry), by_name)})"
         case VariantType():
             return f"to_json({value})"
     return f"IF({value} = 0, abs({value}), {value})"

@@ -113,6 +113,12 @@ def field_names(data_type: DataType) -> set[str]:
     return set(own).union(*map(field_names, _children(data_type)))
 
 
+def in_name_order(data_type: DataType) -> bool:
+    """Whether the fields of every struct, at any depth, stand in the order of their names."""
+    own = data_type.names if isinstance(data_type, StructType) else []
+    return own == sorted(own, key=str.lower) and all(map(in_name_order, _children(data_type)))
+
+
 def is_nested(data_type: DataType) -> bool:
     """Whether values of this type have parts."""
     return isinstance(data_type, StructType | ArrayType | MapType)

@@ -27,27 +27,33 @@ from lakesmelt.functions.columns import (
     resolve_keys,
 )
 from lakesmelt.functions.conversions import as_text, canonical, with_replaced
-from lakesmelt.functions.types import contains
+from lakesmelt.functions.types import contains, in_name_order
 
 _ALL_TECHNICAL = "all columns are technical, so every row would be a duplicate; declare keys"
 
 
 def to_silver(
-    bronze: DataFrame, keys: KeyList = (), *, keep_incomplete_keys: bool = False, drop_null_columns: bool = False
+    bronze: DataFrame,
+    keys: KeyList = (),
+    *,
+    keep_incomplete_keys: bool = False,
+    drop_null_columns: bool = False,
+    rank_by_name: bool = False,
 ) -> DataFrame:
     """Clean, then keep one row per key; without keys, one per tuple of business columns.
 
     Null equals null, so all rows without a key collapse into one, unless ``keep_incomplete_keys``
     keeps each of them. With keys, ``_dq_pk_complete`` tells whether a row has all of them.
+    ``latest_per_key`` chooses each key's row, and explains ``rank_by_name``.
     """
     key_columns = resolve_keys(bronze.schema, keys)
     cleaned = clean_strings(without_null_columns(bronze, keep=key_columns) if drop_null_columns else bronze)
     if not key_columns:
         return distinct_tuples(cleaned)
     if not keep_incomplete_keys:
-        return flag_complete_keys(latest_per_key(cleaned, key_columns), key_columns)
+        return flag_complete_keys(latest_per_key(cleaned, key_columns, rank_by_name), key_columns)
     complete = F.expr(all_present(key_columns))
-    rows = latest_per_key(cleaned.where(complete), key_columns).union(cleaned.where(~complete))
+    rows = latest_per_key(cleaned.where(complete), key_columns, rank_by_name).union(cleaned.where(~complete))
     return flag_complete_keys(rows, key_columns)
 
 
@@ -77,18 +83,24 @@ def distinct_tuples(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, columns)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], rank_by_name: bool = False) -> DataFrame:
     """Keep, whole, each key's greatest row by ``_ingest_ts``, ``_source_file``, then the other columns.
 
     Nulls sort lowest and NaN highest. The choice depends on values alone, so that retried tasks
     and repeated builds agree.
+
+    The other columns count in table order. Discovered columns stand in the order in which they were met,
+    so ``rank_by_name`` goes by their names, and those of nested fields, instead; technical columns come last.
     """
     sortable = {
-        field.name: canonical(quoted(field.name), field.dataType)
+        field.name: canonical(quoted(field.name), field.dataType, rank_by_name)
         for field in rows.schema
-        if contains(field.dataType, MapType, VariantType)
+        if contains(field.dataType, MapType, VariantType) or (rank_by_name and not in_name_order(field.dataType))
     }
     others = [name for name in rows.columns if name not in keys or name in sortable]
+    if rank_by_name:
+        business = set(business_columns(rows.schema))
+        others.sort(key=lambda name: (name not in business, name.lower()))
     ranking = list(dict.fromkeys(name for name in (INGEST_TS, SOURCE_FILE, *others) if name in others))
     if not ranking:
         return rows.distinct()

@@ -37,7 +37,7 @@ def catch_up_silver(
     pending = set(loads) - covered
     if pending or not covered:
         if basis["keys"]:
-            silver = upsert_silver(bronze.read(pending), tables.silver, keys, start_over=not covered)
+            silver = upsert_silver(bronze.read(pending), tables.silver, keys, start_over=not covered, rank_by_name=True)
         else:
             silver = append_new_tuples(bronze.read(pending), tables.silver, start_over=not covered)
         audit.save(run.id, _DOCUMENT, {"basis": basis, "covered": loads, "read": sorted(pending)})

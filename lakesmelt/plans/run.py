@@ -167,6 +167,7 @@ def silver_rows(bronze: DataFrame, config: RunConfig) -> DataFrame:
         config.primary_keys,
         keep_incomplete_keys=config.keep_incomplete_keys,
         drop_null_columns=config.drop_null_columns,
+        rank_by_name=True,
     )
 
 

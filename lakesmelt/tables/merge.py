@@ -37,23 +37,29 @@ from lakesmelt.tables.sliced import SlicedTable
 _KEY = "_merge_key"
 
 
-def upsert_silver(load: DataFrame, silver: TableName, keys: KeyList, *, start_over: bool = False) -> SlicedTable:
+def upsert_silver(
+    load: DataFrame, silver: TableName, keys: KeyList, *, start_over: bool = False, rank_by_name: bool = False
+) -> SlicedTable:
     """Insert the load's new keys into a keyed Silver table, and replace stored rows by greater versions.
 
-    ``start_over`` makes this load the first, whatever the table holds.
+    ``start_over`` makes this load the first, whatever the table holds. ``rank_by_name`` is that of
+    ``latest_per_key``, and has to be the same for all loads of a table.
     """
     key_columns = resolve_keys(load.schema, keys)
     if not key_columns:
         raise SchemaError("an upsert needs key columns; without keys, use append_new_tuples")
-    return upsert(flag_complete_keys(clean_strings(load), key_columns), silver, key_columns, start_over=start_over)
+    rows = flag_complete_keys(clean_strings(load), key_columns)
+    return upsert(rows, silver, key_columns, start_over=start_over, rank_by_name=rank_by_name)
 
 
-def upsert(rows: DataFrame, name: TableName, keys: Sequence[str], *, start_over: bool = False) -> SlicedTable:
+def upsert(
+    rows: DataFrame, name: TableName, keys: Sequence[str], *, start_over: bool = False, rank_by_name: bool = False
+) -> SlicedTable:
     """Keep for each key the greatest of its stored row and its ``rows``, as ``latest_per_key`` ranks them."""
     table, rows = _prepared(rows, name, start_over)
     keys = resolve_keys(rows.schema, keys)
     if table is None:
-        return SlicedTable.create(_in_key_ranges(latest_per_key(rows, keys), keys), name)
+        return SlicedTable.create(_in_key_ranges(latest_per_key(rows, keys, rank_by_name), keys), name)
 
     key = _key_of(rows, keys)
     age = F.struct(*([column for column in (INGEST_TS, SOURCE_FILE) if column in rows.columns] or [F.lit(0)]))
@@ -64,7 +70,7 @@ def upsert(rows: DataFrame, name: TableName, keys: Sequence[str], *, start_over:
     contested = [(str(merge), str(own)) for merge, own, may_lose in partitions if may_lose]
 
     rewritten = table.read(contested).drop(MERGE, SLICE)
-    winners = latest_per_key(having_keys(rewritten, keys, newest).union(rows), keys)
+    winners = latest_per_key(having_keys(rewritten, keys, newest).union(rows), keys, rank_by_name)
     if len(contested) < len(partitions):
         winners = having_keys(winners, keys, met.where(~table.holds(contested)), "anti")
     # The other rows of a rewritten partition are copied as they lie, without a shuffle.

@@ -90,6 +90,24 @@ def test_numbers_beyond_64_bits_are_reported_as_double_and_rescued_whole(spark,
     assert trial_run(spark, dataset.config(primary_keys="id")).silver_rows == 2
 
 
+@pytest.mark.parametrize(
+    "route",
+    [
+        {"discovery_engine": "plain_read"},
+        {"max_files_per_batch": 1},
+        {"max_files_per_batch": 1, "merge_silver": True},
+    ],
+)
+def test_the_same_version_of_a_key_survives_in_whatever_order_columns_were_met(dataset, route):
+    dataset.land("a.json", '{"id":0,"b":0,"to":{"y":0}}')
+    if "max_files_per_batch" in route:
+        dataset.run(primary_keys="id", **route)
+    versions = [{"id": 1, "a": a, "b": -a} for a in (1, 2)] + [{"id": 2, "to": {"x": x, "y": -x}} for x in (1, 2)]
+    dataset.land("b.json", "\n".join(map(json.dumps, versions)))
+    dataset.run(primary_keys="id", **route)
+    assert_rows(dataset.silver.select("id", "a", "to.x"), [(0, None, None), (1, 2, None), (2, None, 2)])
+
+
 def _csv(records: list[tuple[str, ...]]) -> str:
     return "".join(",".join(fields) + "\n" for fields in [[f"c{n}" for n in range(len(records[0]))], *records])
 
