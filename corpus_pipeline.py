@@ -9,10 +9,16 @@ stays empty.
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakesmelt.jobs.lake import read_table
+from lakesmelt import storage
+from lakesmelt.jobs.lake import read_table, table_path
 from lakesmelt.llm import bpe
 from lakesmelt.llm.decontamination import mark_contamination
 from lakesmelt.llm.language_id import UNDETERMINED, train_language_identifier
@@ -76,12 +82,53 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. What a stage keeps is written to the shared folder for the next."""
-    docs, folder = read_for_all_cores(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    *preparing, (_, last) = STAGES
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, and return the tokens. See ``stage_results`` for ``work_dir``."""
+    *_, tokens = stage_results(spark, sf_dir, work_dir).values()
+    return tokens
+
+
+def stage_results(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> dict[str, DataFrame]:
+    """What each stage gives, by its name. All but the last are written as Parquet, and read again for the next.
+
+    They go below ``work_dir``, by default a new folder in the shared one. A run with the ``work_dir`` of an earlier
+    one takes up the stages that it finished, unless the corpus has another path or its tables another size by now.
+    Each attempt at a stage writes a folder of its own, so nothing is overwritten and nothing half-written is read.
+    """
+    docs, folder = read_for_all_cores(spark, sf_dir, "documents"), work_dir or scratch_folder(spark, "corpus")
+    tables = [storage.qualified(spark, table_path(sf_dir, table)) for table in ("documents", "benchmark")]
+    source, results = {table: storage.count_bytes(spark, table) for table in tables}, {}
+    *preparing, (last_name, last) = STAGES
     for name, stage in preparing:
-        kept = stage(spark, docs, sf_dir)
-        kept.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
-    return last(spark, docs, sf_dir)
+        finished = storage.Versions(spark, f"{folder}/{name}/_finished")
+        attempt = finished.latest()
+        if not attempt or attempt["source"] != source:
+            kept, output = stage(spark, docs, sf_dir), f"{name}/{unique_name('attempt')}"
+            kept.write.parquet(f"{folder}/{output}")
+            attempt = {"source": source, "output": output, "schema": kept.schema.jsonValue()}
+            finished.add(attempt)
+        source, reader = attempt["output"], spark.read.schema(StructType.fromJson(attempt["schema"]))
+        docs = results[name] = reader.parquet(storage.literal_path(f"{folder}/{source}"))
+    return results | {last_name: last(spark, docs, sf_dir)}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training tokens, and print as JSON how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens, as Parquet")
+    parser.add_argument("--work-dir", help="a shared folder for what the stages keep; name it again to resume")
+    options = parser.parse_args(arguments)
+
+    spark = SparkSession.builder.getOrCreate()
+    if storage.exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    *prepared, (last_name, tokens) = stage_results(spark, options.corpus, options.work_dir).items()
+    tokens.write.parquet(options.output)
+    written = spark.read.parquet(storage.literal_path(options.output))
+    tables = [("documents", read_table(spark, options.corpus, "documents")), *prepared, (last_name, written)]
+    print(json.dumps({name: rows.count() for name, rows in tables}, indent=2))
+
+
+if __name__ == "__main__":
+    main()
