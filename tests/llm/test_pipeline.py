@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 import corpus_pipeline
 from lakesmelt.jobs.lake import read_table
 from tests import odd_lake
+from tests.dataset import Stopped
 from tests.llm import brute_force
 from tests.llm.odd_corpus import prose, with_clashing_columns
 
@@ -39,3 +41,32 @@ def test_a_stage_takes_odd_and_repeated_rows_and_keeps_extra_columns(spark, awkw
 
 def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages_unless_the_corpus_is_another(
+    spark, awkward_corpus, empty_corpus, tmp_path, monkeypatch, capsys
+):
+    calls, work_dir = [], str(tmp_path / "work[1]")
+
+    def stage(name, condition):
+        def keep(_spark, docs, _folder):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                raise Stopped(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    stages = [stage("first", "doc_id < 0"), stage("second", "doc_id > -10"), stage("last", "true")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, awkward_corpus, work_dir)
+
+    arguments = [awkward_corpus, str(tmp_path / "tokens"), "--work-dir", work_dir]
+    corpus_pipeline.main(arguments)
+    n_documents = read_table(spark, awkward_corpus, "documents").count()
+    assert json.loads(capsys.readouterr().out) == {"documents": n_documents, "first": 7, "second": 3, "last": 3}
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    assert calls == ["first", "second", "second", "last"]
+    assert corpus_pipeline.run(spark, empty_corpus, work_dir).collect() == []
