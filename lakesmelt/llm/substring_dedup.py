@@ -38,7 +38,7 @@ DIFFERENCE_COVERS = {
 }
 
 _ALPHABET = word_alphabet(WHITE_SPACE, lower_case=False)
-# The text within which equal hashes are settled before the shuffle.
+# The text whose hashes a task sorts at a time, to settle equal ones before the shuffle.
 _SLICE_BYTES = 4 * 1024**2
 
 _OCCURRENCE = "doc long, positions array<int>, shared_nearby boolean, earlier_nearby boolean"
@@ -103,24 +103,27 @@ class _Cover:
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hash the anchor at each cover position. It is so short that a window holds one at each offset below v."""
         length = self.window - self.period + 1
-        on_cover = np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period])
+        on_cover, nearby = np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period]), _Nearby()
         for batch in text_slices(batches, _SLICE_BYTES):
             words = Words.of(utf8(batch["text"]), _ALPHABET)
             counts = np.where(words.counts >= self.window, words.counts - length + 1, 0)
             positions = ranges(np.zeros_like(counts), counts)
             starts = ranges(words.firsts[:-1], counts)[on_cover[positions % self.period]]
             if len(starts):
-                yield _occurrences(batch, words, starts, map(xxh3_64_digest, words.phrases(starts, starts + length)))
+                digests = map(xxh3_64_digest, words.phrases(starts, starts + length))
+                yield _occurrences(batch, words, starts, digests, nearby)
 
     def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hash each window that holds one of the anchors at ``positions``."""
+        nearby = _Nearby()
         for batch in text_slices(batches, _SLICE_BYTES):
             words = Words.of(utf8(batch["text"]), _ALPHABET)
             owners, anchors = _listed_words(batch, words)
             leftmost = np.maximum(anchors - self.period + 1, words.firsts[owners])
             rightmost = np.minimum(anchors, words.firsts[owners + 1] - self.window)
             starts = np.flatnonzero(_covered(leftmost, rightmost + 1, words))
-            yield _occurrences(batch, words, starts, map(xxh3_128_digest, words.phrases(starts, starts + self.window)))
+            digests = map(xxh3_128_digest, words.phrases(starts, starts + self.window))
+            yield _occurrences(batch, words, starts, digests, nearby)
 
     def remove(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Take out the windows at ``positions``, and all windows of later copies."""
@@ -146,8 +149,30 @@ class _Cover:
             )
 
 
-def _occurrences(batch: pa.RecordBatch, words: Words, starts: np.ndarray, digests: Iterator[bytes]) -> pa.RecordBatch:
-    """A row for each hash and document, which tells if the batch has it in another document, and in an earlier one."""
+class _Nearby:
+    """What one task knows of the documents that have a hash.
+
+    A hash that several documents share is remembered for as long as each slice of text has it again. So the memory
+    is that of one slice, and yet a common passage leaves the task unsettled once, not once for each slice.
+    """
+
+    def __init__(self) -> None:
+        self._hashes, self._firsts = np.empty((0, 1), np.int64), np.empty(0, np.int64)
+
+    def id_range(self, hashes: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """A slice's smallest and greatest id for each of its sorted ``hashes``, widened by the slices before it."""
+        if len(self._hashes):
+            at = np.searchsorted(self._hashes[:, 0], hashes[:, 0]).clip(max=len(self._hashes) - 1)
+            before = np.where((self._hashes[at] == hashes).all(axis=1), self._firsts[at], firsts)
+            firsts, lasts = np.minimum(firsts, before), np.maximum(lasts, before)
+        self._hashes, self._firsts = hashes[firsts < lasts], firsts[firsts < lasts]
+        return np.stack([firsts, lasts])
+
+
+def _occurrences(
+    batch: pa.RecordBatch, words: Words, starts: np.ndarray, digests: Iterator[bytes], nearby: _Nearby
+) -> pa.RecordBatch:
+    """A row for each hash and document, which tells if the task met it in another document, and in an earlier one."""
     hashes = np.frombuffer(b"".join(digests), np.int64).reshape(len(starts), -1)
     order = np.argsort(hashes[:, 0], kind="stable")
     hashes, owners = hashes[order], words.owners(starts)[order]
@@ -156,7 +181,8 @@ def _occurrences(batch: pa.RecordBatch, words: Words, starts: np.ndarray, digest
     rows = np.flatnonzero(new_hash | (np.diff(owners, prepend=-1) != 0))
 
     docs, opens = batch["doc"].to_numpy()[owners[rows]], new_hash[rows]
-    first, last = (own.reduceat(docs, np.flatnonzero(opens))[np.cumsum(opens) - 1] for own in (np.minimum, np.maximum))
+    in_slice = (own.reduceat(docs, np.flatnonzero(opens)) for own in (np.minimum, np.maximum))
+    first, last = nearby.id_range(hashes[new_hash], *in_slice)[:, np.cumsum(opens) - 1]
     return pa.record_batch(
         {
             **{f"hash_{number}": half for number, half in enumerate(hashes[rows].T)},

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from lakesmelt.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
+from lakesmelt.llm.substring_dedup import DIFFERENCE_COVERS, _Cover, remove_repeated_passages
 from lakesmelt.session import requiring
 from tests.comparing import assert_rows, frame
 from tests.llm import brute_force
@@ -31,15 +32,23 @@ def test_a_passage_of_just_one_window_is_found_at_every_pair_of_offsets(spark):
         assert_rows(removed, [(2 * pair + 1, [(pair % 31, pair % 31 + 50)]) for pair in range(1, 31 * 31)])
 
 
-@pytest.mark.parametrize("window", [1, 5, 11])
-def test_texts_full_of_overlapping_repeats_agree_with_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "rows_per_batch"), [(1, 1000), (5, 1000), (11, 1000), (5, 2), (11, 3)])
+def test_texts_full_of_overlapping_repeats_agree_with_brute_force(spark, window, rows_per_batch):
     random = Random(window)
     texts = [" ".join(random.choices(["a", "a", "é"], k=random.randrange(60))) for _ in range(80)]
-    with requiring(spark, MANY_TASKS):
+    with requiring(spark, {**MANY_TASKS, "spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
         trimmed = remove_repeated_passages(documents(spark, *texts, *texts[:9]), window=window).drop("removed")
         assert_rows(trimmed, brute_force.without_repeats(dict(enumerate(texts + texts[:9])), window))
 
 
+def test_a_task_passes_on_a_common_passage_unsettled_only_for_the_earliest_documents_it_meets():
+    passage, ids = prose(Random(2), 50), [[5, 6], [7], [8, 9], [2], [3, 4]]
+    batches = (pa.record_batch({"doc": own, "text": [passage] * len(own)}) for own in ids)
+    anchors = pa.Table.from_batches(_Cover(50, 31).anchors(batches)).to_pylist()
+    assert all(row["shared_nearby"] for row in anchors)
+    assert {row["doc"] for row in anchors if not row["earlier_nearby"]} == {5, 2}
+
+
 def test_rows_with_a_repeated_or_null_id(spark):
     rows = [(1, "a b"), (1, "a b"), (1, None), (2, "x a b"), (None, "a b y z"), (None, "y z"), (3, "y z")]
     trimmed = remove_repeated_passages(with_clashing_columns(frame(spark, "doc_id long, text string", *rows)), window=2)
