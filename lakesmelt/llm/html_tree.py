@@ -47,6 +47,11 @@ _STATE_PREFIXES = ("has-", "is-", "no-", "with-", "tag-", "category-")
 _ARTICLE_HEADER = re.compile(r"(article|entry|post|story)\W*_*header")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A comment or tag that the parser finds no end for, as in a page that was cut off.
+_UNFINISHED_MARKUP = re.compile(r"<!--(?:-?>|.*?--!>|.*)|<[A-Za-z/!?][^>]*>?", re.DOTALL)
+# Python refuses numbers of thousands of digits. Eight of them tell the character, or that there is none.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # Blocks that are nested deeper give their text to the block at this depth, as in browsers.
 _MAX_DEPTH = 100
 
@@ -84,9 +89,9 @@ class Block:
 
 
 def parse(html: str) -> Block:
-    """The blocks of a page. Missing end tags are implied, and stray ones are ignored."""
+    """The blocks of a page. Missing end tags are implied; stray ones and unfinished markup are ignored."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     page = builder.finish()
     page_chars = page.count_chars()
     for block in page.walk():
@@ -139,12 +144,22 @@ class _TreeBuilder(HTMLParser):
         self._link_chars = 0
 
     def finish(self) -> Block:
+        while not self.cdata_elem and (unfinished := _UNFINISHED_MARKUP.match(self.rawdata)):
+            rest, self.rawdata = self.rawdata[unfinished.end() :], ""
+            self.feed(rest)
         self.close()
         while len(self._stack) > 1:
             self._pop()
         self._end_run()
         return self._stack[0].block
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """The parser raises on a ``<![`` that it doesn't know. Browsers take it for a comment."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         inner = self._stack[-1]
         if not inner.unread:

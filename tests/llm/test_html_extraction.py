@@ -72,12 +72,27 @@ def test_copies_of_an_article_are_not_taken_for_template():
         ("<form><h1>T</h1><p>The whole page is a form.</form>", "T\nThe whole page is a form."),
         ("<nav>menu</nav><footer>ours</footer>", ""),
         pytest.param("<div>x" * 3000, "\n".join("x" * 3000), id="deeply nested"),
+        ("<p>a<![unknown]>b</p><![ c", "ab"),
+        ('<p>cut off <a href="https://a.exa', "cut off"),
+        ('<p>a <i title="x>b</i><p>c < d <', "a b\nc < d <"),
+        ("<p>a<!-->b<!-- never > closed", "ab"),
+        pytest.param(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER} A", id="overlong references"),
+        pytest.param("<p>a" + "<a " * 50_000, "a", id="many unfinished tags"),
     ],
 )
 def test_a_page_on_its_own(html, text):
     assert extracted(html) == [text]
 
 
+def test_any_soup_of_markup_gives_trimmed_lines():
+    random = Random(3)
+    tags = "p div article h1 li ul td nav b br svg script".split()
+    parts = [*(f"<{end}{tag}>" for tag in tags for end in ("", "/")), *'<![ <!-- --> ]> <? <! </ <a &# "'.split()]
+    for _ in range(500):
+        pages = ["".join(random.choices([*parts, *"<>&= x\0"], k=random.randrange(25))) for _ in range(3)]
+        assert all(line and line == line.strip() for text in extracted(*pages) for line in text.splitlines())
+
+
 def test_very_long_pages_lose_no_block():
     random = Random(9)
     blocks = [[(random.choice(["p", "h2", "pre"]), prose(random, 3)) for _ in range(4000)] for _ in range(2)]
