@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -9,7 +10,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1024**2
@@ -63,6 +65,21 @@ def map_texts(text: Column, compute: Callable[[list[bytes]], pa.Array], result_t
     return F.arrow_udf(over_texts, result_type).asNondeterministic()(text.cast("string"))
 
 
+def kept_by_workers[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object of this library. Each Python worker keeps it, and all that it caches, from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(value)))
+
+
+@dataclass(frozen=True)
+class _WithCode:
+    """Unpickles as the object inside. A plain broadcast would name its class, which executors may not have."""
+
+    pickled: bytes
+
+    def __reduce__(self) -> tuple[Callable[[bytes], object], tuple[bytes]]:
+        return pickle.loads, (self.pickled,)
+
+
 def word_alphabet(separators: bytes, lower_case: bool) -> bytes:
     """A table for ``bytes.translate`` that turns separators into spaces, after lower-casing A-Z if asked to."""
     identity = bytes(range(256))

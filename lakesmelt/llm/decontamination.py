@@ -8,12 +8,9 @@ positions in its original text.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property, reduce
-from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lakesmelt.llm.batches import Words, map_texts, offsets_of, utf8, word_alphabet
+from lakesmelt.errors import ConfigError
+from lakesmelt.llm.automaton import Automaton
+from lakesmelt.llm.batches import Words, kept_by_workers, map_texts, offsets_of, ranges, utf8, word_alphabet
 from lakesmelt.llm.expressions import column, let, running, unpacked
 from lakesmelt.operators.skew import lookup_join
 from lakesmelt.session import checkpointed
@@ -43,7 +42,7 @@ def mark_contamination(
     item_id_col: str = "item_id",
     item_cols: Sequence[str] = ("text",),
     window: int = 10,
-    automaton_bytes: int = 2 * 1024**2,
+    automaton_bytes: int = 8 * 1024**2,
     output_col: str = "contamination",
 ) -> DataFrame:
     """Add a struct that tells which passages of each text come from the benchmark.
@@ -53,12 +52,14 @@ def mark_contamination(
     ``n_hit`` (words inside an occurrence of a window), ``item_ids`` (as sorted strings) and ``spans``:
     each run of hit words, in words and in code points of the original text, ends exclusive.
 
-    One automaton takes about ``automaton_bytes`` of benchmark text, and some 150 times as much memory in
-    each task. A larger benchmark is divided, with one scan for each share and the same result.
+    One automaton takes about ``automaton_bytes`` of benchmark text, and some 40 times as much memory in each
+    Python worker. A larger benchmark is divided, with one scan for each share and the same result.
 
     Null and empty texts have no words. An item without an id marks words but is not listed; repeated
     items count once. Every row of ``docs`` stays, with its columns; one named ``output_col`` is replaced.
     """
+    if window < 1 or automaton_bytes < 1:
+        raise ConfigError("a window needs at least one word, and an automaton at least one byte")
     texts = F.explode(F.array(*(column(name).cast("string") for name in item_cols)))
     items = benchmark.select(column(item_id_col).cast("string").alias("id"), texts.alias("text")).where("text <> ''")
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "id", "text")))).first()[0]
@@ -66,8 +67,9 @@ def mark_contamination(
 
     def scan(share: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shares)) == share).distinct().toArrow()
-        scanner = _Scanner(own["id"].to_pylist(), utf8(own["text"]), window)
-        return map_texts(column(text_col), scanner.scan, from_arrow_type(_FINDINGS).simpleString())
+        scanner = kept_by_workers(docs.sparkSession, _Scanner(own["id"].to_pylist(), utf8(own["text"]), window))
+        findings_type = from_arrow_type(_FINDINGS).simpleString()
+        return map_texts(column(text_col), lambda texts: scanner.value.scan(texts), findings_type)
 
     if shares == 1:
         return docs.withColumn(output_col, scan(0))
@@ -113,7 +115,7 @@ def _merged(findings: Column) -> Column:
 
 
 class _Scanner:
-    """Travels to the tasks as plain items, and builds its automaton there."""
+    """Travels to the Python workers as plain items, and builds its automaton once in each."""
 
     def __init__(self, item_ids: list[str | None], item_texts: list[bytes], window: int) -> None:
         self._item_ids = item_ids
@@ -121,53 +123,56 @@ class _Scanner:
         self._window = window
 
     @cached_property
-    def _items(self) -> Words:
-        return Words.of(self._item_texts, _ALPHABET)
-
-    @cached_property
-    def _vocabulary(self) -> pa.Array:
-        return self._items.to_arrow().unique()
-
-    def _symbols(self, words: Words) -> tuple[int, ...]:
-        """Each word's place in the vocabulary. All words that no item has share one more symbol."""
-        places = pc.index_in(words.to_arrow(), self._vocabulary).fill_null(len(self._vocabulary))
-        return tuple(places.to_numpy().tolist())
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Maps each window to its number of words and the items that have it."""
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        symbols = self._symbols(self._items)
-        for item_id, (first, end) in zip(self._item_ids, pairwise(self._items.firsts.tolist()), strict=True):
-            length = min(self._window, end - first)
-            for start in range(first, end - length + 1) if length else ():
-                pattern = symbols[start : start + length]
-                if pattern not in automaton:
-                    automaton.add_word(pattern, (length, set()))
-                automaton.get(pattern)[1].add(item_id)
-        automaton.make_automaton()
-        return automaton
+    def _windows(self) -> _Windows:
+        return _Windows(Words.of(self._item_texts, _ALPHABET), self._window)
 
     def scan(self, texts: list[bytes]) -> pa.Array:
         """The findings for each text."""
         words = Words.of(texts, _ALPHABET)
+        matches = self._windows.ending_at(words)
         findings = [{"n_words": n, "n_hit": 0, "item_ids": [], "spans": []} for n in words.counts.tolist()]
-        firsts, owner = words.firsts.tolist(), 0
-        hit, items = np.zeros(firsts[-1], bool), defaultdict(set)
-        for last, (length, item_ids) in self._automaton.iter(self._symbols(words)) if len(self._automaton) else ():
-            while last >= firsts[owner + 1]:
-                owner += 1
-            # The texts are scanned end to end, so a match can start in the text before.
-            if last - length + 1 >= firsts[owner]:
-                hit[last - length + 1 : last + 1] = True
-                items[owner] |= item_ids
-        for owner, item_ids in items.items():
-            own = slice(firsts[owner], firsts[owner + 1])
-            spans = _spans(texts[owner], words, own, hit[own])
-            findings[owner].update(n_hit=int(hit[own].sum()), item_ids=sorted(item_ids - {None}), spans=spans)
+        for owner in np.unique(words.owners(np.flatnonzero(matches))).tolist():
+            own = slice(*words.firsts[owner : owner + 2])
+            hit = self._windows.covered(matches[own])
+            item_ids = {self._item_ids[item] for item in self._windows.items(matches[own]).tolist()} - {None}
+            spans = _spans(texts[owner], words, own, hit)
+            findings[owner].update(n_hit=int(hit.sum()), item_ids=sorted(item_ids), spans=spans)
         return pa.array(findings, _FINDINGS)
 
 
+class _Windows:
+    """The automaton of all windows of some items, and the items that have each window."""
+
+    def __init__(self, items: Words, window: int) -> None:
+        self._vocabulary = items.to_arrow().unique()
+        lengths = np.minimum(items.counts, window)
+        counts = np.where(lengths > 0, items.counts - lengths + 1, 0)
+        starts, n_symbols = ranges(items.firsts[:-1], counts), len(self._vocabulary) + 1
+        self._automaton = Automaton(self._symbols(items), starts, np.repeat(lengths, counts), n_symbols)
+        order = np.argsort(self._automaton.finals)
+        self._finals, self._owners = self._automaton.finals[order], items.owners(starts)[order]
+
+    def ending_at(self, words: Words) -> np.ndarray:
+        """The match at each word: the state of the longest window that ends there within its text, or 0."""
+        return self._automaton.scan(self._symbols(words), words.firsts)
+
+    def covered(self, matches: np.ndarray) -> np.ndarray:
+        """For each word of a text, whether it lies inside one of the text's matches."""
+        places = np.arange(len(matches))
+        starts = places + 1 - self._automaton.lengths(matches)
+        return np.minimum.accumulate(starts[::-1])[::-1] <= places
+
+    def items(self, matches: np.ndarray) -> np.ndarray:
+        """The numbers of the items that have one of the matched windows, or a shorter one at its end."""
+        finals = self._automaton.with_suffixes(matches)
+        firsts, ends = (np.searchsorted(self._finals, finals, side) for side in ("left", "right"))
+        return np.unique(self._owners[ranges(firsts, ends - firsts)])
+
+    def _symbols(self, words: Words) -> np.ndarray:
+        """Each word's place in the vocabulary. All words that no item has share one more symbol."""
+        return pc.index_in(words.to_arrow(), self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
+
+
 def _spans(text: bytes, words: Words, own: slice, hit: np.ndarray) -> list[tuple[int, ...]]:
     """The runs of ``hit`` among the ``own`` words of ``text``, with their code points."""
     firsts, ends = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2).T

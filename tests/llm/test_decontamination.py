@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from lakesmelt import ConfigError
 from lakesmelt.llm.decontamination import mark_contamination
 from tests.comparing import assert_rows, frame, plan_of
 from tests.llm import brute_force
@@ -38,3 +39,8 @@ def test_one_automaton_and_several_agree_with_brute_force(spark, automaton_bytes
     for row in rows:
         assert [(span.start, span.end) for span in row.spans] == [(2 * a, 2 * b - 1) for a, b, *_ in row.spans]
         assert all(left.end_word < right.first_word for left, right in zip(row.spans, row.spans[1:], strict=False))
+
+
+def test_a_window_without_words_is_refused(spark):
+    with pytest.raises(ConfigError, match="at least one word"):
+        mark_contamination(documents(spark, "a"), frame(spark, "item_id long, text string", (1, "a")), window=0)

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -43,6 +47,17 @@ def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
 
 
+def test_executors_need_not_have_the_library(awkward_corpus, tmp_path):
+    library = str(Path(corpus_pipeline.__file__).parent)
+    script = f"import sys; sys.path.append({library!r}); import corpus_pipeline; corpus_pipeline.main()"
+    settings = "--master local[2] --conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=2"
+    submit = f"{settings} --driver-java-options -XX:TieredStopAtLevel=1 pyspark-shell"
+    environment = os.environ | {"PYTHONPATH": "", "PYSPARK_SUBMIT_ARGS": submit}
+    command = [sys.executable, "-c", script, awkward_corpus, str(tmp_path / "tokens")]
+    kept = json.loads(subprocess.check_output(command, cwd=tmp_path, env=environment, timeout=600))
+    assert kept["documents"] > kept["bpe_encoding"] > 0
+
+
 def test_a_stopped_run_resumes_after_its_finished_stages_unless_the_corpus_is_another(
     spark, awkward_corpus, empty_corpus, tmp_path, monkeypatch, capsys
 ):
