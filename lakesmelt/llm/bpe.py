@@ -145,12 +145,12 @@ class _PieceCache(dict):
     """The ids of the pieces that a task has met, as packed 32-bit integers."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._encode_piece = vocabulary.encode_piece
+        self._encode_piece = vocabulary.piece_encoder()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _CACHED_PIECES:
             self.clear()
-        ids = self._encode_piece(piece.encode())
+        ids = self._encode_piece(piece)
         packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import base64
-import heapq
-import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
+import tiktoken
+
 from lakesmelt.errors import ConfigError
 
 # The pre-tokeniser of GPT-2: contractions, then words, numbers and other marks with one leading space, then spaces.
@@ -17,8 +17,7 @@ GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 MAX_FILE_BYTES = 64 * 1024**2
 """The largest file of ranks that is sent to the tasks."""
 
-# From this many bytes on, a heap finds the next merge faster than a look at all pairs. The tokens are the same.
-_LONG_PIECE = 100
+_WHOLE_PIECE = "(?s).+"
 
 
 @dataclass(frozen=True)
@@ -43,48 +42,10 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Starting from single bytes, join the leftmost two neighbours of the lowest rank until none has one."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        merge = _merge_by_scan if len(piece) < _LONG_PIECE else _merge_by_heap
-        return [self.ranks[token] for token in merge(piece, self.ranks)]
-
-
-def _merge_by_scan(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    rank_of, none = ranks.get, math.inf
-    tokens = [piece[at : at + 1] for at in range(len(piece))]
-    pair_ranks = [rank_of(piece[at : at + 2], none) for at in range(len(piece) - 1)]
-    while pair_ranks and (lowest := min(pair_ranks)) is not none:
-        at = pair_ranks.index(lowest)
-        merged = tokens[at] = tokens[at] + tokens.pop(at + 1)
-        del pair_ranks[at]
-        if at:
-            pair_ranks[at - 1] = rank_of(tokens[at - 1] + merged, none)
-        if at < len(pair_ranks):
-            pair_ranks[at] = rank_of(merged + tokens[at + 1], none)
-    return tokens
-
-
-def _merge_by_heap(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    end_of = {at: at + 1 for at in range(len(piece))}
-    start_of = {end: start for start, end in end_of.items()}
-    pairs: list[tuple[int, int, int]] = []
-
-    def offer(start: int, end: int) -> None:
-        if (rank := ranks.get(piece[start:end])) is not None:
-            heapq.heappush(pairs, (rank, start, end))
+    def piece_encoder(self) -> Callable[[str], list[int]]:
+        """A function that gives the ids of one piece, which it doesn't split any further.
 
-    for at in range(len(piece) - 1):
-        offer(at, at + 2)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = end_of.get(start)
-        if end_of.get(middle) == end:
-            del end_of[middle], start_of[middle]
-            end_of[start], start_of[end] = end, start
-            if start in start_of:
-                offer(start_of[start], end)
-            if end in end_of:
-                offer(start, end_of[end])
-    return [piece[start:end] for start, end in end_of.items()]
+        Starting from single bytes, it joins the leftmost two neighbours of the lowest rank until none has one.
+        """
+        merges = tiktoken.Encoding("pieces", pat_str=_WHOLE_PIECE, mergeable_ranks=dict(self.ranks), special_tokens={})
+        return merges.encode_ordinary

@@ -9,6 +9,8 @@ import re
 import string
 import zlib
 from collections import defaultdict
+from collections.abc import Mapping
+from itertools import pairwise
 
 import tiktoken
 import xxhash
@@ -132,6 +134,14 @@ def tokenizer(vocabulary: Vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
 
 
+def merged(piece: str, ranks: Mapping[bytes, int]) -> list[int]:
+    tokens = [bytes([byte]) for byte in piece.encode()]
+    while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(tokens)) if a + b in ranks]:
+        _, at = min(pairs)
+        tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
+    return [ranks[token] for token in tokens]
+
+
 def fingerprint(text: str | None) -> int:
     shingles = runs_of(spaced_words((text or "").translate(_LOWER)), 4)
     hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]

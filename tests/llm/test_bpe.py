@@ -28,12 +28,17 @@ def test_stitched_chunks_have_the_pieces_of_the_whole_text(text, step, overlap):
     assert bpe.stitch(chunks, PATTERN) == PATTERN.findall(text)
 
 
-def test_short_and_long_pieces_merge_as_in_tiktoken(vocabulary):
-    random, tokenizer = Random(1), brute_force.tokenizer(vocabulary)
-    for letters in ("a", "ab", "etaoinshr", "é日語", "=-", "01"):
+def test_short_and_long_pieces_merge_by_lowest_rank_and_are_not_split_again(vocabulary):
+    random, encode_piece = Random(1), vocabulary.piece_encoder()
+    for letters in ("a", "ab", "etaoinshr", "é日語", "=-", "01", "a \n'1"):
         for length in (1, 2, 7, 30, 99, 100, 101, 3000):
             piece = "".join(random.choices(letters, k=length))
-            assert vocabulary.encode_piece(piece.encode()) == tokenizer.encode_ordinary(piece)
+            assert encode_piece(piece) == brute_force.merged(piece, vocabulary.ranks)
+
+
+def test_a_piece_of_millions_of_characters_is_encoded_whole(vocabulary):
+    piece = "ab" * 1_500_000
+    assert brute_force.tokenizer(vocabulary).decode(vocabulary.piece_encoder()(piece)) == piece
 
 
 def test_chunked_texts_get_the_ids_of_one_pass_and_decode_to_themselves(spark, vocabulary):
