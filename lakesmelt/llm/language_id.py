@@ -27,10 +27,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 _MAX_DRAW = 2**63 - 1
 
-# One in so many training texts is set aside to calibrate rejection, which takes between so many of them.
+# One in so many training texts is set aside to calibrate rejection, which needs at least so many of them.
 _CALIBRATION_FOLDS = 5
 _MIN_CALIBRATION_TEXTS = 10
-_MAX_CALIBRATION_TEXTS = 100_000
 
 # Below about this many characters, chance moves a text's entropy more than its topic does.
 _STEADY_LENGTH = 1_000
@@ -88,14 +87,16 @@ def train_language_identifier(
     order: int = 4,
     sample_bytes_per_language: int = 8 * 1024**2,
     max_ngrams: int = 2_000_000,
+    max_calibration_texts: int = 100_000,
     false_rejection_rate: float = 0.001,
 ) -> LanguageIdentifier:
     """Learn a model of n-grams of ``order`` characters for each language, and calibrate rejection.
 
     Training takes whole texts, drawn by their hash, of about ``sample_bytes_per_language`` for each language.
     Spark counts their n-grams; the models keep the ``max_ngrams`` most frequent, in equal shares, which bounds
-    their size. A fifth of the sample is scored by models of the rest, and the limit is set to reject at most
-    ``false_rejection_rate`` of it. With fewer than ten such texts, no text with letters is ever rejected.
+    their size. A fifth of the sample, up to ``max_calibration_texts``, is scored by models of the other four
+    fifths, and the limit is set to reject at most ``false_rejection_rate`` of it. With fewer than ten such texts,
+    no text with letters is ever rejected.
 
     Rows without a language or a letter teach nothing, and repeated texts count once. Other columns are ignored.
     """
@@ -112,7 +113,7 @@ def train_language_identifier(
     models = _models(counts, "in_all", order)
     trial = LanguageIdentifier(order, _models(counts, "in_rest", order))
     scored = trial.identify(sample.where("set_aside")).where("language.bits_per_char IS NOT NULL")
-    unseen = scored.select("draw", "language.*").orderBy("draw").limit(_MAX_CALIBRATION_TEXTS).toArrow()
+    unseen = scored.select("draw", "language.*").orderBy("draw").limit(max_calibration_texts).toArrow()
     if unseen.num_rows < _MIN_CALIBRATION_TEXTS:
         return LanguageIdentifier(order, models)
     return LanguageIdentifier(order, models, *_calibrate(unseen, list(models), false_rejection_rate))
