@@ -6,14 +6,19 @@ that found none. In the end, blocks that play the same part on different pages s
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, deque
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+import numpy as np
+
 from lakesmelt.llm.html_tree import Block
 
-# Long lists of siblings are matched stretch by stretch, which keeps the work linear in their length.
-_STRETCH = 64
+# These two bound the memory, and leave the matching exact: a larger table is solved in halves, and
+# matchings that were forgotten are worked out again.
+_TABLE_CELLS = 4_000_000
+_KNOWN_MATCHINGS = 200_000
 
 
 @dataclass(eq=False)
@@ -23,6 +28,7 @@ class Slot:
     tag: str
     style: str
     shape: int
+    """That of a block which fills this slot and all inside it."""
     children: list[Slot] = field(default_factory=list)
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
@@ -40,40 +46,80 @@ class Matching(NamedTuple):
     """For each child of the block that has a partner, the partner's position and their own matching."""
 
 
+Known = dict[tuple[int, int], Matching]
+"""Matchings by the shapes of their slot and block, which are all that they depend on."""
+
+
 def align(pages: list[Block]) -> dict[Block, Slot]:
     """The slot of every block of every page."""
-    layout, slots = Slot("body", "", 0), {}
+    layout, slots, known = Slot("body", "", 0), {}, {}
     for page in pages:
-        _absorb(layout, page, match(layout, page), slots)
+        _absorb(layout, page, match(layout, page, known), slots)
     return slots
 
 
-def match(slot: Slot, block: Block) -> Matching:
+def match(slot: Slot, block: Block, known: Known | None = None) -> Matching:
     """The heaviest mapping of nodes with equal tags that keeps their parents and their order."""
     if slot.tag != block.tag:
         return Matching(0, {})
-    pairs = {}
-    # Leading children of the very same shape can't do better than with each other.
-    for at, (own, other) in enumerate(zip(slot.children, block.children, strict=False)):
-        if own.shape != other.shape:
-            break
-        pairs[at] = at, match(own, other)
-    for start in range(len(pairs), min(len(slot.children), len(block.children)), _STRETCH):
-        stretch = slice(start, start + _STRETCH)
-        for row, column, matching in _match_siblings(slot.children[stretch], block.children[stretch]):
-            pairs[start + column] = start + row, matching
-    return Matching(1 + (slot.style == block.style) + sum(inner.weight for _, inner in pairs.values()), pairs)
-
-
-def _match_siblings(slots: list[Slot], blocks: list[Block]) -> list[tuple[int, int, Matching]]:
-    matchings = [[match(slot, block) for block in blocks] for slot in slots]
-    best = [[0] * (len(blocks) + 1) for _ in range(len(slots) + 1)]
-    for row, own in enumerate(matchings):
-        for column, matching in enumerate(own):
-            skipping = max(best[row][column + 1], best[row + 1][column])
-            best[row + 1][column + 1] = max(skipping, best[row][column] + matching.weight)
-
-    pairs, row, column = [], len(slots), len(blocks)
+    weight = 1 + (slot.style == block.style)
+    if not (slot.children and block.children):
+        return Matching(weight, {})
+    known, shapes = {} if known is None else known, (slot.shape, block.shape)
+    if shapes not in known:
+        pairs = {
+            column: (row, match(slot.children[row], block.children[column], known))
+            for row, column in _match_siblings(slot.children, block.children, known)
+        }
+        if len(known) >= _KNOWN_MATCHINGS:
+            known.clear()
+        known[shapes] = Matching(weight + sum(inner.weight for _, inner in pairs.values()), pairs)
+    return known[shapes]
+
+
+def _match_siblings(slots: list[Slot], blocks: list[Block], known: Known) -> list[tuple[int, int]]:
+    """The positions of the partners in the heaviest matching of the two whole lists."""
+    # Leading and trailing siblings of the very same shape can't do better than with each other.
+    head = _count_alike(slots, blocks)
+    tail = _count_alike(slots[head:][::-1], blocks[head:][::-1])
+    pairs = [(at, at) for at in range(head)] + [(len(slots) - at, len(blocks) - at) for at in range(1, tail + 1)]
+    slots, blocks = slots[head : len(slots) - tail], blocks[head : len(blocks) - tail]
+    if not (slots and blocks):
+        return pairs
+
+    (distinct_slots, rows), (distinct_blocks, columns) = _by_shape(slots), _by_shape(blocks)
+    weights = np.empty((len(distinct_slots), len(distinct_blocks)), np.int32)
+    for row, slot in enumerate(distinct_slots):
+        weights[row] = [match(slot, block, known).weight for block in distinct_blocks]
+    return pairs + [(head + row, head + column) for row, column in _heaviest_pairs(weights, rows, columns)]
+
+
+def _count_alike(slots: list[Slot], blocks: list[Block]) -> int:
+    unlike = (at for at, (slot, block) in enumerate(zip(slots, blocks, strict=False)) if slot.shape != block.shape)
+    return next(unlike, min(len(slots), len(blocks)))
+
+
+def _by_shape[Node: (Slot, Block)](nodes: list[Node]) -> tuple[list[Node], np.ndarray]:
+    """One node of each shape, and for every node the position of its shape among those."""
+    examples = {node.shape: node for node in nodes}
+    positions = {shape: at for at, shape in enumerate(examples)}
+    return list(examples.values()), np.array([positions[node.shape] for node in nodes])
+
+
+def _heaviest_pairs(weights: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tuple[int, int]]:
+    """The pairs of positions in ``rows`` and ``columns`` that don't cross and have the greatest sum of ``weights``."""
+    if len(rows) > 1 and len(rows) * len(columns) > _TABLE_CELLS:
+        # Find where the best path crosses the middle row, and solve each side alone (Hirschberg, 1975).
+        half = len(rows) // 2
+        (upper,) = deque(_best_sums(weights, rows[:half], columns), maxlen=1)
+        (lower,) = deque(_best_sums(weights, rows[half:][::-1], columns[::-1]), maxlen=1)
+        split = int(np.argmax(upper + lower[::-1]))
+        before = _heaviest_pairs(weights, rows[:half], columns[:split])
+        after = _heaviest_pairs(weights, rows[half:], columns[split:])
+        return before + [(half + row, split + column) for row, column in after]
+
+    best = list(_best_sums(weights, rows, columns))
+    pairs, row, column = [], len(rows), len(columns)
     while row and column:
         if best[row][column] == best[row - 1][column]:
             row -= 1
@@ -81,10 +127,21 @@ def _match_siblings(slots: list[Slot], blocks: list[Block]) -> list[tuple[int, i
             column -= 1
         else:
             row, column = row - 1, column - 1
-            pairs.append((row, column, matchings[row][column]))
+            pairs.append((row, column))
     return pairs
 
 
+def _best_sums(weights: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
+    """For each prefix of ``rows``, its best sum with each prefix of ``columns``, the empty ones included."""
+    best = np.zeros(len(columns) + 1, np.int32)
+    yield best
+    for row in rows:
+        reached = best.copy()
+        np.maximum(best[1:], best[:-1] + weights[row].take(columns), out=reached[1:])
+        best = np.maximum.accumulate(reached)
+        yield best
+
+
 def _absorb(slot: Slot, block: Block, matching: Matching, slots: dict[Block, Slot]) -> None:
     slots[block] = slot
     slot.pages += 1
@@ -104,3 +161,4 @@ def _absorb(slot: Slot, block: Block, matching: Matching, slots: dict[Block, Slo
             merged.append(Slot(child.tag, child.style, child.shape))
         _absorb(merged[-1], child, inner, slots)
     slot.children = merged + slot.children[taken:]
+    slot.shape = hash((slot.tag, slot.style, *(child.shape for child in slot.children)))

@@ -6,9 +6,10 @@ from random import Random
 
 import pytest
 
+from lakesmelt.llm import tree_matching
 from lakesmelt.llm.html_extraction import Wrapper, extract_main_text
 from lakesmelt.llm.html_tree import pack, parse, unpack
-from lakesmelt.llm.tree_matching import align
+from lakesmelt.llm.tree_matching import align, match
 from lakesmelt.session import requiring
 from tests.comparing import assert_rows, frame, largest_share
 from tests.llm.odd_corpus import prose, with_clashing_columns
@@ -40,6 +41,18 @@ def unlabelled_page(random: Random) -> tuple[str, str]:
     return html, "\n".join([title, *paragraphs])
 
 
+def textbook_weight(slot, block) -> int:
+    """Simple tree matching, straight from its definition."""
+    if slot.tag != block.tag:
+        return 0
+    best = [0] * (len(block.children) + 1)
+    for own in slot.children:
+        above, best = best, [0]
+        for at, other in enumerate(block.children):
+            best.append(max(best[at], above[at + 1], above[at] + textbook_weight(own, other)))
+    return 1 + (slot.style == block.style) + best[-1]
+
+
 def test_tree_matching_aligns_blocks_across_optional_siblings():
     first, second = tree("<div><h1>a</h1><p>b</div><ul><li>c</ul>"), tree("<div>new</div><div><h1>d</h1><p>e<p>f</div>")
     slots = align([first, second])
@@ -48,6 +61,31 @@ def test_tree_matching_aligns_blocks_across_optional_siblings():
     assert [slot.pages for slot in slots[first].children] == [1, 2, 1]
 
 
+@pytest.mark.parametrize("bounds", [{}, {"_TABLE_CELLS": 4, "_KNOWN_MATCHINGS": 3}], ids=["roomy", "little memory"])
+def test_tree_matching_finds_the_heaviest_matching_of_long_lists(monkeypatch, bounds):
+    for name, value in bounds.items():
+        monkeypatch.setattr(tree_matching, name, value)
+    random = Random(4)
+    parts = ["<h2>x</h2>", "<p>x</p>", "<p class=a>x</p>", "<div>x</div>", "<div><h2>x</h2><p>x</div>", "<pre>x</pre>"]
+    for _ in range(30):
+        *earlier, page = (tree("".join(random.choices(parts, k=random.choice([2, 5, 150])))) for _ in range(4))
+        layout = align(earlier)[earlier[0]]
+        assert match(layout, page).weight == textbook_weight(layout, page)
+
+
+@pytest.mark.parametrize("long_at", [0, 5, 9])
+@pytest.mark.parametrize("with_postscript", [False, True])
+def test_a_template_block_after_a_long_article_meets_that_of_the_short_ones(long_at, with_postscript):
+    random, pages, texts = Random(5), [], []
+    for number in range(10):
+        blocks = [(tag, prose(random, 8)) for tag in ["h1", *["h2", "p"] * (40 if number == long_at else 1)]]
+        after = [(["pre", "blockquote"][number == long_at], prose(random, 8))] * with_postscript
+        body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in [*blocks, ("div", "Thanks for reading"), *after])
+        pages.append(f"<article>{body}</article>")
+        texts.append("\n".join(text for _, text in blocks + after))
+    assert extracted(*pages) == texts
+
+
 def test_the_template_is_learned_where_markup_tells_nothing():
     random = Random(3)
     pages, texts = zip(*(unlabelled_page(random) for _ in range(12)), strict=True)
