@@ -4,15 +4,17 @@ The pages of each host are dealt into cohorts of bounded size, and the trees of
 Text that stays the same from page to page is the site's template. Slots whose text varies are content,
 and the article is the part of the layout where most varying prose gathers. Menus, adverts and comments
 can vary too; they are told by lying outside that part, by consisting of links, or by their markup.
+Pages that carry the same article count as one, so that a text never becomes template by being copied.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import takewhile
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterator, Mapping
+from itertools import combinations, takewhile
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +23,13 @@ from pyspark.sql.types import StringType
 from lakesmelt.llm.batches import map_texts
 from lakesmelt.llm.expressions import column
 from lakesmelt.llm.html_tree import PROSE_TAGS, TEXT, Block, pack, parse, unpack
-from lakesmelt.llm.tree_matching import Slot, align
+from lakesmelt.llm.tree_matching import Slot, align, tally
 from lakesmelt.operators.skew import lookup_join
 
 _HOST = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
-# A text is template if this share of the pages has it in the same slot. A bare paragraph or heading
-# also needs several such pages, since two articles can open with the same line.
+# A text is template if this share of the different articles has it in the same slot. Inside an article
+# it also needs several of them, since two articles can open with the same line or quote the same code.
 _TEMPLATE_SHARE = 0.8
 _PAGES_FOR_PROSE = 4
 
@@ -38,6 +40,9 @@ _TITLED_FAVOUR = 4
 # If more than this share of the articles is constant, the pages are copies of one article.
 _COPY_SHARE = 2 / 3
 
+# Articles are compared by their runs of so many words.
+_SHINGLE_WORDS = 3
+
 # Blocks that are a piece of an article, never all of it.
 _PIECE_TAGS = PROSE_TAGS | {"dl", "figure", "ol", "table", "tbody", "thead", "tr", "ul"}
 
@@ -53,7 +58,8 @@ def extract_main_text(
 
     Null, empty and article-less pages get an empty text, and broken markup is read as far as it goes.
     Pages without a URL count as one host. A page that is alone on its host has no template. Repeated
-    rows each get their text, and count once as evidence. Other columns are ignored.
+    rows, and copies of an article with other menus, other adverts or small edits, each get their text,
+    and count once as evidence. Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce(column(url_col).cast("string"), F.lit("")), _HOST, 1))
     named = pages.select(
@@ -90,24 +96,21 @@ class Wrapper:
     """What some pages of one site have in common, and where they keep their articles."""
 
     def __init__(self, pages: list[Block]) -> None:
-        self._n_pages = len(pages)
         self._slots = align(pages)
-        self._paths = {page: list(self._readable((page,))) for page in pages}
-        self._prose: dict[Slot, float] = defaultdict(float)
-        self._chars: dict[Slot, int] = defaultdict(int)
-        self._template_chars: dict[Slot, int] = defaultdict(int)
-        for paths in self._paths.values():
-            for path in paths:
-                if path[-1].texts:
-                    self._credit(path)
+        # Pages of equal text tell roughly where the articles are, and those tell which further pages are copies.
+        # A page without text has no article, and so is a copy of no other.
+        equal = _equal_groups({page: tuple(_unfurnished_texts(page)) or page for page in pages})
+        self._learn(equal)
+        if self._has_recurring_text() and (articles := self._by_article(pages)) != equal:
+            self._learn(articles)
 
     def main_text(self, page: Block) -> str:
         """The article of one of the pages."""
-        leaves = [path for path in self._paths[page] if path[-1].texts]
+        leaves = self._leaves(page)
         if not leaves:
             return ""
         region = self._article(page)
-        article = [path for path in leaves if path[: len(region)] == region]
+        article = self._leaves(page, region)
         if not region[-1].holds("h1"):
             before = takewhile(lambda path: path[: len(region)] != region, leaves)
             article[:0] = [path for path in before if path[-1].tag == "h1" and self._varying(path)][-1:]
@@ -116,6 +119,42 @@ class Wrapper:
         copies = _is_titled(region) and self._template_chars[slot] > _COPY_SHARE * self._chars[slot]
         return "\n".join(text for path in article for text in (path[-1].texts if copies else self._varying(path)))
 
+    def _learn(self, groups: list[list[Block]]) -> None:
+        """Weigh the evidence of the pages, each group of copies counting as one page."""
+        tally(self._slots, groups)
+        self._n_articles = len(groups)
+        self._paths = {page: list(self._readable((page,))) for group in groups for page in group}
+        self._prose: dict[Slot, float] = defaultdict(float)
+        self._chars: dict[Slot, float] = defaultdict(float)
+        self._template_chars: dict[Slot, float] = defaultdict(float)
+        for group in groups:
+            for page in group:
+                for leaf in self._leaves(page):
+                    self._credit(leaf, 1 / len(group))
+
+    def _has_recurring_text(self) -> bool:
+        """Without it nothing is template, however the pages are grouped."""
+        slots = {self._slots[path[-1]] for paths in self._paths.values() for path in paths}
+        return any(count > 1 for slot in slots for count in slot.texts.values())
+
+    def _by_article(self, pages: list[Block]) -> list[list[Block]]:
+        """The pages, grouped by their articles. Only a titled or declared article is known again after edits."""
+        titled, others = {}, {}
+        for page in pages:
+            region = self._article(page) if self._leaves(page) else (page,)
+            texts = tuple(text for leaf in self._leaves(page, region) for text in leaf[-1].texts)
+            (titled if texts and _is_titled(region) else others)[page] = texts or page
+        groups = _similar_groups(titled)
+        if 1 < len(groups) < len(titled) and (common := set.intersection(*map(set, titled.values()))):
+            # What even different articles all have must not make the short ones copies of each other.
+            own = {page: tuple(text for text in texts if text not in common) for page, texts in titled.items()}
+            groups = _similar_groups(own)
+        return groups + _equal_groups(others)
+
+    def _leaves(self, page: Block, region: Path = ()) -> list[Path]:
+        """The readable blocks with text, of the whole page or of a region."""
+        return [path for path in self._paths[page] if path[-1].texts and path[: len(region)] == region]
+
     def _readable(self, path: Path) -> Iterator[Path]:
         """The blocks at and below ``path``, without furniture and without slots that mostly hold links."""
         block, slot = path[-1], self._slots[path[-1]]
@@ -124,19 +163,21 @@ class Wrapper:
             for child in block.children:
                 yield from self._readable((*path, child))
 
-    def _varying(self, leaf: Path) -> list[str]:
+    def _varying(self, leaf: Path, *, in_article: bool = True) -> list[str]:
         """The texts of a leaf that are not template."""
         block, slot = leaf[-1], self._slots[leaf[-1]]
         element = leaf[-2] if block.tag == TEXT else block
         if element.style:
-            needed = max(2, _TEMPLATE_SHARE * slot.pages)
+            several = min(_PAGES_FOR_PROSE, self._n_articles) if in_article else 2
+            needed = max(2, several, _TEMPLATE_SHARE * slot.pages)
         else:
-            needed = max(_PAGES_FOR_PROSE if _is_declared(leaf) else 2, _TEMPLATE_SHARE * self._n_pages)
+            needed = max(_PAGES_FOR_PROSE if _is_declared(leaf) else 2, _TEMPLATE_SHARE * self._n_articles)
         return [text for text in block.texts if slot.texts[text] < needed]
 
-    def _credit(self, leaf: Path) -> None:
+    def _credit(self, leaf: Path, weight: float) -> None:
         """Count a leaf's text for the slots around it: its prose fully for the nearest, and half for the next."""
-        chars, varying = sum(map(len, leaf[-1].texts)), sum(map(len, self._varying(leaf)))
+        chars = weight * sum(map(len, leaf[-1].texts))
+        varying = weight * sum(map(len, self._varying(leaf, in_article=False)))
         around = [self._slots[block] for block in reversed(leaf[:-1])]
         for slot in around:
             self._chars[slot] += chars
@@ -158,6 +199,53 @@ class Wrapper:
         return path
 
 
+def _unfurnished_texts(block: Block) -> Iterator[str]:
+    if not block.furniture:
+        yield from block.texts
+        for child in block.children:
+            yield from _unfurnished_texts(child)
+
+
+def _equal_groups(keys: Mapping[Block, Hashable]) -> list[list[Block]]:
+    groups = defaultdict(list)
+    for page, key in keys.items():
+        groups[key].append(page)
+    return list(groups.values())
+
+
+def _similar_groups(texts: dict[Block, tuple[str, ...]]) -> list[list[Block]]:
+    """The pages in groups. Two are in the same group if each has most of its runs of words in common with the other."""
+    equal = _equal_groups(texts)
+    if len(equal) < 2:
+        return equal
+    shingles = [_shingles(texts[page]) for page, *_ in equal]
+    pooled = np.sort(np.concatenate(shingles))
+    recurring = pooled[1:][pooled[1:] == pooled[:-1]]
+    # A page that shares too little with all the others together shares too little with each of them.
+    possible = [at for at, own in enumerate(shingles) if _count_among(own, recurring) > _COPY_SHARE * len(own)]
+
+    labels = np.arange(len(equal))
+    for one, other in combinations(possible, 2):
+        fewer, more = sorted((shingles[one], shingles[other]), key=len)
+        if labels[one] != labels[other] and _count_among(fewer, more) > _COPY_SHARE * len(more):
+            labels[labels == labels[other]] = labels[one]
+    return [[page for at in np.flatnonzero(labels == label) for page in equal[at]] for label in np.unique(labels)]
+
+
+def _shingles(texts: tuple[str, ...]) -> np.ndarray:
+    """The distinct 64-bit hashes of all runs of words, in ascending order."""
+    words = " ".join(texts).split()
+    runs = zip(*(words[start:] for start in range(_SHINGLE_WORDS)), strict=False)
+    hashes = np.sort(np.fromiter(map(hash, runs), np.int64))
+    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+
+
+def _count_among(hashes: np.ndarray, ascending: np.ndarray) -> int:
+    if not len(ascending):
+        return 0
+    return np.count_nonzero(ascending.take(np.searchsorted(ascending, hashes), mode="clip") == hashes)
+
+
 def _is_declared(path: Path) -> bool:
     return any(block.tag in ("article", "main") for block in path)
 

@@ -6,7 +6,7 @@ that found none. In the end, blocks that play the same part on different pages s
 
 from __future__ import annotations
 
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -33,8 +33,8 @@ class Slot:
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
     """On how many pages each text stands here."""
-    chars: int = 0
-    link_chars: int = 0
+    chars: float = 0
+    link_chars: float = 0
 
 
 class Matching(NamedTuple):
@@ -55,9 +55,27 @@ def align(pages: list[Block]) -> dict[Block, Slot]:
     layout, slots, known = Slot("body", "", 0), {}, {}
     for page in pages:
         _absorb(layout, page, match(layout, page, known), slots)
+    tally(slots, [[page] for page in pages])
     return slots
 
 
+def tally(slots: dict[Block, Slot], groups: list[list[Block]]) -> None:
+    """Count anew what the pages have put in their slots, taking each group of pages as one page."""
+    for slot in set(slots.values()):
+        slot.pages, slot.texts, slot.chars, slot.link_chars = 0, Counter(), 0, 0
+    for group in groups:
+        filled = defaultdict(list)
+        for page in group:
+            for block in page.walk():
+                filled[slots[block]].append(block)
+        for slot, blocks in filled.items():
+            slot.pages += 1
+            if texts := [text for block in blocks for text in block.texts]:
+                slot.texts.update(set(texts))
+                slot.chars += sum(map(len, texts)) / len(blocks)
+                slot.link_chars += sum(block.link_chars for block in blocks) / len(blocks)
+
+
 def match(slot: Slot, block: Block, known: Known | None = None) -> Matching:
     """The heaviest mapping of nodes with equal tags that keeps their parents and their order."""
     if slot.tag != block.tag:
@@ -144,12 +162,6 @@ def _best_sums(weights: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> It
 
 def _absorb(slot: Slot, block: Block, matching: Matching, slots: dict[Block, Slot]) -> None:
     slots[block] = slot
-    slot.pages += 1
-    if block.texts:
-        slot.texts.update(set(block.texts))
-        slot.chars += sum(map(len, block.texts))
-        slot.link_chars += block.link_chars
-
     merged, taken = [], 0
     for at, child in enumerate(block.children):
         if at in matching.children:

@@ -41,6 +41,12 @@ def unlabelled_page(random: Random) -> tuple[str, str]:
     return html, "\n".join([title, *paragraphs])
 
 
+def article_page(random: Random, lines: list[str], ending: str = "") -> str:
+    """A page with a headline and paragraphs, and with a menu and an advert of its own."""
+    article = f"<article><h1>{lines[0]}</h1><p>{'<p>'.join(lines[1:])}</p>{ending}</article>"
+    return f"<nav>{prose(random, 4)}</nav><div class=ad>{prose(random, 6)}</div>{article}"
+
+
 def textbook_weight(slot, block) -> int:
     """Simple tree matching, straight from its definition."""
     if slot.tag != block.tag:
@@ -98,6 +104,37 @@ def test_copies_of_an_article_are_not_taken_for_template():
     assert set(extracted(*pages)) == {"Title\nThe same text."}
 
 
+@pytest.mark.parametrize("copied", [True, False], ids=["two copies", "two articles"])
+def test_a_styled_block_of_only_two_pages_among_many_stays(copied):
+    random = Random(6)
+    articles = [[prose(random, 5), prose(random, 40)] for _ in range(20)]
+    with_code = [articles.pop()] * 2 if copied else [articles.pop(), articles.pop()]
+    pages = [article_page(random, lines, "<pre class=code>print(1)</pre>") for lines in with_code]
+    pages += [article_page(random, lines) for lines in articles]
+    expected = [[*lines, "print(1)"] for lines in with_code] + articles
+    assert extracted(*pages) == ["\n".join(lines) for lines in expected]
+
+
+@pytest.mark.parametrize("ending", ["", "<div>Thanks for reading</div><div class=e>Tell a friend</div>"])
+@pytest.mark.parametrize("difference", ["furniture", "unmarked advert", "edit"])
+def test_many_copies_of_a_short_article_beside_other_articles_keep_their_text(difference, ending):
+    random = Random(8)
+    title, first, last = prose(random, 5), prose(random, 30), prose(random, 25)
+    articles = [[title, first, f"{last} {number}" if difference == "edit" else last] for number in range(56)]
+    articles += [[prose(random, 5), prose(random, 250), prose(random, 250)] for _ in range(8)]
+    pages = [article_page(random, lines, ending) for lines in articles]
+    if difference == "unmarked advert":
+        pages = [f"{page}<div class=x>{prose(random, 4)}</div>" for page in pages]
+    assert extracted(*pages) == ["\n".join(lines) for lines in articles]
+
+
+def test_a_long_template_does_not_make_short_articles_copies():
+    random = Random(10)
+    articles = [[prose(random, 3), prose(random, n_words)] for n_words in [10] * 8 + [900] * 2]
+    ending = f"<div>{prose(random, 100)}</div>"
+    assert extracted(*(article_page(random, lines, ending) for lines in articles)) == [*map("\n".join, articles)]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
