@@ -98,28 +98,40 @@ class Level:
     discounted: HashArray
     left_over: HashArray
 
+    @classmethod
+    def of(cls, grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, discount: float) -> Level:
+        """The level that keeps these n-grams. ``totals`` count each one's context over all n-grams, kept or not.
+
+        The share of those that are not kept goes to the shorter context, so the probabilities still add up to one.
+        """
+        contexts, examples, context_of = np.unique(_hashes(grams[:, :-1]), return_index=True, return_inverse=True)
+        hashes = _hashes(grams)
+        order = np.argsort(hashes)
+        discounted = ((counts - discount) / totals).astype(np.float32)
+        spare = totals[examples] - np.bincount(context_of, counts) + discount * np.bincount(context_of)
+        left_over = (spare / totals[examples]).astype(np.float32)
+        return cls(HashArray(hashes[order], discounted[order]), HashArray(contexts, left_over))
+
 
 CharacterModel = Sequence[Level]
 """The levels of a model, from single characters up."""
 
 
+def discount_of(once: int, twice: int) -> float:
+    """The discount of a level with so many n-grams seen once and twice: n1 / (n1 + 2 n2) (Chen and Goodman, 1998)."""
+    return max(once, 1) / (max(once, 1) + 2 * max(twice, 1))
+
+
 def estimate(grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-    """The model of a language that has these distinct n-grams so often.
+    """The whole model of a language that has these distinct n-grams so often, worked out in memory.
 
-    Shorter n-grams count the distinct characters seen before them. Each level has one discount,
-    n1 / (n1 + 2 n2), from its numbers of n-grams seen once and twice (Chen and Goodman, 1998).
+    Shorter n-grams count the distinct characters seen before them.
     """
     levels = []
     while grams.shape[1]:
-        once, twice = (max(np.count_nonzero(counts == times), 1) for times in (1, 2))
-        discount = once / (once + 2 * twice)
-        contexts, context_of, followers = np.unique(_hashes(grams[:, :-1]), return_inverse=True, return_counts=True)
-        totals = np.bincount(context_of, counts)
-        hashes = _hashes(grams)
-        order = np.argsort(hashes)
-        discounted = ((counts - discount) / totals[context_of]).astype(np.float32)
-        left_over = (discount * followers / totals).astype(np.float32)
-        levels.append(Level(HashArray(hashes[order], discounted[order]), HashArray(contexts, left_over)))
+        discount = discount_of(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
+        _, context_of = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
+        levels.append(Level.of(grams, counts, np.bincount(context_of, counts)[context_of], discount))
 
         _, examples, counts = np.unique(_hashes(grams[:, 1:]), return_index=True, return_counts=True)
         grams = grams[examples, 1:]

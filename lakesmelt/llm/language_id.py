@@ -10,17 +10,17 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
 from lakesmelt.llm.batches import map_texts, text_slices, utf8
 from lakesmelt.llm.expressions import column
-from lakesmelt.llm.kneser_ney import CharacterModel, NGrams, cross_entropies, estimate
+from lakesmelt.llm.kneser_ney import CharacterModel, Level, NGrams, cross_entropies, discount_of
 from lakesmelt.session import checkpointed
 
 UNDETERMINED = "und"
@@ -36,6 +36,9 @@ _STEADY_LENGTH = 1_000
 # However few texts calibrate it, the limit is at least so many median deviations above the usual.
 _MIN_DEVIATIONS = 8
 
+# What tells one level of one model from the others. A trial model is of the texts that are not set aside.
+_LEVEL = ["trial", "lang", "length"]
+
 _PREDICTION = "struct<lang: string, score: double, bits_per_char: double, n_chars: long, rejected: boolean>"
 
 
@@ -93,10 +96,11 @@ def train_language_identifier(
     """Learn a model of n-grams of ``order`` characters for each language, and calibrate rejection.
 
     Training takes whole texts, drawn by their hash, of about ``sample_bytes_per_language`` for each language.
-    Spark counts their n-grams; the models keep the ``max_ngrams`` most frequent, in equal shares, which bounds
-    their size. A fifth of the sample, up to ``max_calibration_texts``, is scored by models of the other four
-    fifths, and the limit is set to reject at most ``false_rejection_rate`` of it. With fewer than ten such texts,
-    no text with letters is ever rejected.
+    Spark takes the discounts, context totals and continuation counts from all their n-grams. Only then do the
+    models keep the ``max_ngrams`` most frequent of each length, in equal shares, which bounds their size.
+    A fifth of the sample, up to ``max_calibration_texts``, is scored by models of the other four fifths, and
+    the limit is set to reject at most ``false_rejection_rate`` of it. With fewer than ten such texts, no text
+    with letters is ever rejected.
 
     Rows without a language or a letter teach nothing, and repeated texts count once. Other columns are ignored.
     """
@@ -109,9 +113,9 @@ def train_language_identifier(
         return LanguageIdentifier(order, {})
 
     sample = _sample(rows, sizes, sample_bytes_per_language)
-    counts = _count_ngrams(sample, order, max(max_ngrams // len(sizes), 1))
-    models = _models(counts, "in_all", order)
-    trial = LanguageIdentifier(order, _models(counts, "in_rest", order))
+    counts = _all_levels(_count_ngrams(sample, order), order)
+    models, trial_models = _models(counts, max(max_ngrams // len(sizes), 1))
+    trial = LanguageIdentifier(order, trial_models)
     scored = trial.identify(sample.where("set_aside")).where("language.bits_per_char IS NOT NULL")
     unseen = scored.select("draw", "language.*").orderBy("draw").limit(max_calibration_texts).toArrow()
     if unseen.num_rows < _MIN_CALIBRATION_TEXTS:
@@ -127,8 +131,8 @@ def _sample(rows: DataFrame, sizes: list[Row], wanted_bytes: int) -> DataFrame:
     return checkpointed(chosen.withColumn("set_aside", F.col("draw") % _CALIBRATION_FOLDS == 0))
 
 
-def _count_ngrams(sample: DataFrame, order: int, per_language: int) -> pa.Table:
-    """Each language's most frequent n-grams, with their counts in all texts and in those not set aside."""
+def _count_ngrams(sample: DataFrame, order: int) -> DataFrame:
+    """All n-grams of each language, with their counts in all texts and in those not set aside."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -149,18 +153,40 @@ def _count_ngrams(sample: DataFrame, order: int, per_language: int) -> pa.Table:
 
     by_language = sample.sortWithinPartitions("lang")
     partial = by_language.mapInArrow(count, "lang string, gram binary, in_all long, in_rest long")
-    totals = partial.groupBy("lang", "gram").agg(F.sum("in_all").alias("in_all"), F.sum("in_rest").alias("in_rest"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("in_all"), "gram"))
-    return totals.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank").toArrow()
-
-
-def _models(counts: pa.Table, count_col: str, order: int) -> dict[str, CharacterModel]:
-    seen, models = counts.filter(pc.field(count_col) > 0), {}
-    for lang in seen["lang"].unique().to_pylist():
-        own = seen.filter(pc.field("lang") == lang)
-        grams = np.frombuffer(b"".join(own["gram"].to_numpy()), np.uint32).reshape(-1, order)
-        models[lang] = estimate(grams, own[count_col].to_numpy())
-    return models
+    return partial.groupBy("lang", "gram").agg(F.sum("in_all").alias("in_all"), F.sum("in_rest").alias("in_rest"))
+
+
+def _all_levels(longest: DataFrame, order: int) -> DataFrame:
+    """The ``count`` of each ``gram`` in each level. Shorter n-grams count the distinct characters seen before them."""
+    levels = [longest]
+    for _ in range(order - 1):
+        endings = levels[-1].groupBy("lang", F.expr("substring(gram, 5)").alias("gram"))
+        levels.append(endings.agg(*(F.count_if(F.col(name) > 0).alias(name) for name in ("in_all", "in_rest"))))
+    counts = reduce(DataFrame.union, levels).selectExpr(
+        "lang", "gram", "length(gram) div 4 AS length", "stack(2, false, in_all, true, in_rest) AS (trial, count)"
+    )
+    return checkpointed(counts.where("count > 0"))
+
+
+def _models(counts: DataFrame, per_level: int) -> tuple[dict[str, CharacterModel], dict[str, CharacterModel]]:
+    """The models and the trial models, estimated from all ``counts`` and then pruned to so many n-grams a level."""
+    rare = (F.count_if(F.col("count") == times) for times in (1, 2))
+    levels = counts.groupBy(_LEVEL).agg(*rare, F.count("*").alias("size")).collect()
+    context = Window.partitionBy(*_LEVEL, F.expr("substring(gram, 1, length(gram) - 4)"))
+    rows = counts.withColumn("total", F.sum("count").over(context))
+    if any(level.size > per_level for level in levels):
+        rank = F.row_number().over(Window.partitionBy(_LEVEL).orderBy(F.desc("count"), "gram"))
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= per_level).drop("rank")
+    kept = rows.toArrow().sort_by([(name, "ascending") for name in _LEVEL])
+
+    models, trial_models, start = {}, {}, 0
+    for trial, lang, length, once, twice, size in sorted(levels):
+        own = kept.slice(start, min(size, per_level))
+        start += own.num_rows
+        grams = np.frombuffer(b"".join(own["gram"].to_numpy()), np.uint32).reshape(-1, length)
+        level = Level.of(grams, own["count"].to_numpy(), own["total"].to_numpy(), discount_of(once, twice))
+        (trial_models if trial else models).setdefault(lang, []).append(level)
+    return models, trial_models
 
 
 def _calibrate(unseen: pa.Table, languages: list[str], false_rejection_rate: float) -> tuple[dict[str, float], float]:

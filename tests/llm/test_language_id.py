@@ -51,6 +51,29 @@ def test_hash_arrays_give_the_textbook_probabilities():
     assert entropies[:, 0] == pytest.approx([expected[0], 0, expected[1]], rel=1e-5)
 
 
+@pytest.mark.parametrize("per_language", [20, 100_000])
+def test_pruning_leaves_the_estimates_of_the_kept_ngrams_as_they_are(spark, per_language):
+    random = Random(5)
+    texts = {lang: [speech(random, own, 30) for _ in range(20)] for lang, own in SYLLABLES.items()}
+    texts["xa"].append("a rare quiz")
+    labelled = frame(spark, "lang string, text string", *((lang, text) for lang in texts for text in texts[lang]))
+    models = train_language_identifier(labelled, max_ngrams=per_language * len(texts)).models
+    for lang, own in texts.items():
+        seen = NGrams.of([text.encode() for text in own], 4)
+        for level, whole in zip(models[lang], estimate(seen.distinct, np.bincount(seen.occurrences)), strict=True):
+            assert len(level.discounted.hashes) == min(len(whole.discounted.hashes), per_language)
+            assert level.discounted.values == pytest.approx(whole.discounted.get(level.discounted.hashes, 0))
+            if len(whole.discounted.hashes) <= per_language:
+                assert level.left_over.values == pytest.approx(whole.left_over.values)
+
+
+def test_the_share_of_pruned_ngrams_goes_to_the_shorter_context(spark):
+    labelled = frame(spark, "lang string, text string", ("xa", "aaaaaabbc"))
+    (level,) = train_language_identifier(labelled, order=1, max_ngrams=1).models["xa"]
+    # Six of ten characters are "a", and the discount is a half.
+    assert [*level.discounted.values, *level.left_over.values] == pytest.approx([0.55, 0.45])
+
+
 @pytest.fixture(scope="module")
 def identifier(spark):
     random = Random(2)
