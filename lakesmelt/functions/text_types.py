@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql.types import (
     BooleanType,
+    ByteType,
     DataType,
     DateType,
     DecimalType,
@@ -21,6 +22,7 @@ from pyspark.sql.types import (
     IntegralType,
     LongType,
     NullType,
+    ShortType,
     StringType,
     TimestampNTZType,
     TimestampType,
@@ -44,6 +46,9 @@ _BIT = {candidate.simpleString(): 1 << place for place, candidate in enumerate(_
 # Two more bits are for whole numbers that a double may round, and for those of them beyond 64 bits.
 _LONG_WHOLE, _WIDE_WHOLE = 1 << len(_CANDIDATES), 2 << len(_CANDIDATES)
 
+_GREATEST = {ByteType(): 2**7 - 1, ShortType(): 2**15 - 1, IntegerType(): 2**31 - 1, LongType(): 2**63 - 1}
+_WIDEST_WHOLE = DecimalType(38, 0)
+
 LONG_WHOLE_DIGITS = 16
 """From this many digits on, two whole numbers can be the same double."""
 
@@ -57,6 +62,22 @@ def is_long_whole(text: str) -> str:
     return _matches(text, rf"[+-]?0*+\d{{{LONG_WHOLE_DIGITS},}}")
 
 
+def _in_range(whole: str, target: IntegralType | DecimalType) -> str:
+    """SQL that is true where ``whole``, the text of a whole number, is within the range of ``target``.
+
+    The digits are compared as text. Asking ``try_cast`` would cost an exception for every number that is too
+    large, which takes many times longer than reading its record.
+    """
+    if isinstance(target, DecimalType):
+        width, limit = target.precision - target.scale, None
+    else:
+        greatest = _GREATEST[target]
+        width, limit = len(str(greatest)), f"IF(contains({whole}, '-'), '{greatest + 1}', '{greatest}')"
+    digits = f"trim(LEADING '+-0' FROM trim({whole}))"
+    within_limit = f" AND lpad({digits}, {width}, '0') <= {limit}" if limit else ""
+    return f"(octet_length({whole}) < {width} OR (octet_length({digits}) <= {width}{within_limit}))"
+
+
 def type_evidence(text: str) -> str:
     """SQL aggregate that notes the narrowest type of every value; see ``type_from_evidence``.
 
@@ -74,10 +95,10 @@ def type_evidence(text: str) -> str:
         WHEN contains({text}, '-') AND {_matches(text, _DATE)}
             THEN IF(try_cast({text} AS date) IS NULL, {_BIT["string"]}, {_BIT["date"]})
         WHEN NOT contains({text}, '.') AND {_matches(text, _WHOLE)} THEN CASE
-            WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_BIT["int"]}
+            WHEN {_in_range(text, IntegerType())} THEN {_BIT["int"]}
             WHEN octet_length({text}) < {LONG_WHOLE_DIGITS} OR NOT {is_long_whole(text)} THEN {_BIT["bigint"]}
-            WHEN try_cast({text} AS bigint) IS NOT NULL THEN {_BIT["bigint"] | _LONG_WHOLE}
-            WHEN try_cast({text} AS decimal(38, 0)) IS NOT NULL THEN {_WIDE_WHOLE | _LONG_WHOLE}
+            WHEN {_in_range(text, LongType())} THEN {_BIT["bigint"] | _LONG_WHOLE}
+            WHEN {_in_range(text, _WIDEST_WHOLE)} THEN {_WIDE_WHOLE | _LONG_WHOLE}
             ELSE {_BIT["double"] | _LONG_WHOLE} END
         WHEN {_matches(text, _NUMBER)} THEN {_BIT["double"]}
         WHEN {_matches(text, _TIMESTAMP)} AND try_cast({text} AS timestamp) IS NOT NULL THEN {_BIT["timestamp"]}
@@ -99,7 +120,7 @@ def lossless_type(evidence: int) -> DataType:
     narrowest = type_from_evidence(evidence)
     if narrowest != DoubleType() or not evidence & _LONG_WHOLE:
         return narrowest
-    return StringType() if evidence & _BIT["double"] else DecimalType(38, 0)
+    return StringType() if evidence & _BIT["double"] else _WIDEST_WHOLE
 
 
 def text_as(text: str, target: DataType) -> str:
@@ -110,12 +131,14 @@ def text_as(text: str, target: DataType) -> str:
         return f"from_json({_with_keys_of(text, target)}, {literal(name)})"
     match target:
         case IntegralType():
-            return _whole_number(text, name)
+            return _whole_number(text, target)
         case DecimalType():
-            fits = f"{_matches(text, _NUMBER)} AND {cast} = try_cast({text} AS double)"
+            unrounded = f"{_matches(text, _NUMBER)} AND {cast} = try_cast({text} AS double)"
+            fits = f"IF({_matches(text, _WHOLE)}, {_in_range(text, target)}, {unrounded})"
         case FloatType() | DoubleType():
             unrounded = f"try_cast({cast} AS decimal(38, 0)) = try_cast({text} AS decimal(38, 0))"
-            fits = f"{_matches(text, _NUMBER)} AND (NOT {is_long_whole(text)} OR {unrounded})"
+            exact = f"({_in_range(text, _WIDEST_WHOLE)} AND {unrounded})"
+            fits = f"{_matches(text, _NUMBER)} AND (NOT {is_long_whole(text)} OR {exact})"
         case DateType():
             fits = _matches(text, _DATE)
         case TimestampType() | TimestampNTZType():
@@ -136,11 +159,12 @@ def _with_keys_of(json_text: str, target: DataType) -> str:
     return json_text
 
 
-def _whole_number(text: str, name: str) -> str:
+def _whole_number(text: str, target: IntegralType) -> str:
     """Accept any spelling of a whole value: ``417``, ``417.0`` or ``4.17e2``."""
+    name, whole = type_sql(target), f"substring_index({text}, '.', 1)"
     expanded = f"try_cast(try_cast({text} AS decimal(38, 0)) AS {name})"
     zero_fraction = _WHOLE + r"(?:\.0*)?"
     return f"""CASE
-        WHEN {_matches(text, zero_fraction)} THEN try_cast(substring_index({text}, '.', 1) AS {name})
+        WHEN {_matches(text, zero_fraction)} THEN IF({_in_range(whole, target)}, try_cast({whole} AS {name}), NULL)
         WHEN {_matches(text, _PLAIN_NUMBER + _EXPONENT)} AND {expanded} = try_cast({text} AS double) THEN {expanded}
         END"""

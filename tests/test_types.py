@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 from lakesmelt.functions.columns import literal
 from lakesmelt.functions.conversions import as_text, converted, is_unfit, select_as
-from lakesmelt.functions.text_types import text_as, type_evidence, type_from_evidence
+from lakesmelt.functions.text_types import lossless_type, text_as, type_evidence, type_from_evidence
 from lakesmelt.functions.types import common_type, holds, with_new_fields
+from lakesmelt.session import requiring
 
 SCALARS = [
     *(T.NullType(), T.BooleanType(), T.StringType(), T.ByteType(), T.IntegerType(), T.LongType(), T.FloatType()),
@@ -110,6 +111,50 @@ def test_text_is_never_cut_or_rounded_to_fit(spark, target, values):
     assert list(spark.range(1).selectExpr(*columns).first()) == list(values.values())
 
 
+def _spellings(number: int) -> list[str]:
+    return [str(number), f"{number:+}", f"  {number} ", f"{number:+060}"]
+
+
+def _with_no_failed_cast(spark, sql: str, texts: list[str]) -> list:
+    """The value of ``sql`` for each ``cell``. A failed cast, whose costly exception ``try_cast`` hides, raises here."""
+    cells = f"posexplode(array({', '.join(map(literal, texts))})) AS cells(place, cell)"
+    with requiring(spark, {"spark.sql.ansi.enabled": True}):
+        rows = spark.sql(f"SELECT place, {sql.replace('try_cast', 'cast')} FROM {cells} GROUP BY place, cell").collect()
+    return [value for _, value in sorted(rows)]
+
+
+def test_whole_numbers_of_any_length_get_their_type_without_a_failed_cast(spark):
+    numbers = {
+        "int": [0, 2**31 - 1, -(2**31)],
+        "bigint": [2**31, -(2**31) - 1, 10**18 - 1, 2**63 - 1, -(2**63)],
+        "decimal(38,0)": [2**63, -(2**63) - 1, 10**19, 10**38 - 1, 1 - 10**38],
+        "string": [10**38, -(10**38), 2**256],
+    }
+    expected = {text: name for name in numbers for number in numbers[name] for text in _spellings(number)}
+    evidence = _with_no_failed_cast(spark, type_evidence("cell"), list(expected))
+    assert [lossless_type(seen).simpleString() for seen in evidence] == list(expected.values())
+
+
+@pytest.mark.parametrize(
+    ("target", "fitting", "unfit"),
+    [
+        ("tinyint", [0, 99, 127, -128], [128, -129, 1000]),
+        ("smallint", [2**15 - 1, -(2**15)], [2**15, -(2**15) - 1]),
+        ("int", [2**31 - 1, -(2**31)], [2**31, -(2**31) - 1, 10**10]),
+        ("bigint", [10**18 - 1, 2**63 - 1, -(2**63)], [2**63, -(2**63) - 1, 10**19, 2**256]),
+        ("decimal(2,2)", [0], [1, -1]),
+        ("decimal(4,2)", [99, -99], [100, -100]),
+        ("decimal(38,0)", [2**63, 10**38 - 1, 1 - 10**38], [10**38, -(10**38)]),
+        ("double", [2**53, -(10**20)], [2**53 + 1, 2**70 + 1, 2**256 + 1]),
+    ],
+)
+def test_whole_numbers_beyond_a_type_become_null_without_a_failed_cast(spark, target, fitting, unfit):
+    numbers = {number: number for number in fitting} | dict.fromkeys(unfit)
+    expected = {text: value for number, value in numbers.items() for text in _spellings(number)}
+    values = _with_no_failed_cast(spark, text_as("cell", T.DataType.fromDDL(target)), list(expected))
+    assert values == list(expected.values())
+
+
 @pytest.mark.parametrize(
     ("value", "target", "unfit"),
     [
